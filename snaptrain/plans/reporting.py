@@ -1,0 +1,25 @@
+"""Telling the operator what went wrong. The full lists are always in a written table."""
+
+import logging
+
+from pyspark.sql import DataFrame
+
+_EXAMPLES = 5
+
+logger = logging.getLogger("snaptrain")
+
+
+class JobError(RuntimeError):
+    """A job wrote all its results, and some of them are failures."""
+
+
+def report(problems: DataFrame, what: str, strict: bool = False) -> None:
+    """Log the first few `problems` as errors; if `strict` and there are any, raise `JobError`."""
+    examples = problems.take(_EXAMPLES + 1)
+    if not examples:
+        return
+    listed = [str(row.asDict()) for row in examples[:_EXAMPLES]]
+    message = f"{what}: {', '.join(listed)}{' and more' if len(examples) > _EXAMPLES else ''}"
+    logger.error(message)
+    if strict:
+        raise JobError(message)

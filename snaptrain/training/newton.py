@@ -1,0 +1,87 @@
+"""Newton's method for penalised logistic regression, on many models at once inside a task.
+
+Arrays have one row per model. A model's coefficients are its intercept, then its weights.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+
+MAX_STEPS = 200
+
+# The search ends when a full step promises less than this share of the loss.
+_TOLERANCE = 1e-11
+_DAMPING = 1e-13
+
+
+class Search(NamedTuple):
+    """The `best` coefficients so far, their `loss`, and the `trial` to evaluate next."""
+
+    best: np.ndarray
+    loss: np.ndarray
+    trial: np.ndarray
+    done: np.ndarray
+
+
+class Slope(NamedTuple):
+    """The negative log-likelihood at the trial coefficients, with its two derivatives."""
+
+    loss: np.ndarray
+    gradient: np.ndarray
+    hessian: np.ndarray
+
+
+def advance(search: Search, slope: Slope, penalty: float) -> Search:
+    """Step onward from a trial that lowered the loss; otherwise go half the way back."""
+    n_models, size = search.trial.shape
+    ridge = np.r_[0.0, np.full(size - 1, penalty)]
+    loss = slope.loss + (ridge * search.trial**2).sum(axis=1) / 2
+    gradient = slope.gradient + ridge * search.trial
+    hessian = slope.hessian.reshape(n_models, size, size) + np.diag(ridge)
+
+    scale = np.sqrt(np.diagonal(hessian, axis1=1, axis2=2)) + _DAMPING
+    system = hessian / scale[:, :, None] / scale[:, None, :] + _DAMPING * np.eye(size)
+    overflowed = ~np.isfinite(system).all(axis=(1, 2))
+    system[overflowed] = np.eye(size)
+    step = np.linalg.solve(system, (gradient / scale)[:, :, None])[:, :, 0] / scale
+
+    improved = ~(loss > search.loss)
+    converged = (gradient * step).sum(axis=1) <= _TOLERANCE * loss
+    return Search(
+        best=np.where(improved[:, None], search.trial, search.best),
+        loss=np.where(improved, np.where(overflowed, np.nan, loss), search.loss),
+        trial=np.where(improved[:, None], search.trial - step, (search.trial + search.best) / 2),
+        done=improved & (converged | overflowed),
+    )
+
+
+def _slope(design: np.ndarray, sizes: np.ndarray, trial: np.ndarray) -> Slope:
+    starts = np.cumsum(sizes) - sizes
+    margin = (design * np.repeat(trial, sizes, axis=0)).sum(axis=1)
+    miss = np.exp(-np.logaddexp(0, margin))
+    weighted = design * (miss * (1 - miss))[:, None]
+    return Slope(
+        np.add.reduceat(np.logaddexp(0, -margin), starts),
+        np.add.reduceat(design * -miss[:, None], starts),
+        np.stack([np.add.reduceat(weighted * x[:, None], starts) for x in design.T], axis=1),
+    )
+
+
+def minimise(design: np.ndarray, sizes: np.ndarray, penalty: float) -> Search:
+    """Fit one model to each consecutive block of `sizes` rows; an empty block stays at zero.
+
+    A row of `design` is 1 and the features, all negated if its label is false.
+    """
+    shape = (len(sizes), design.shape[1])
+    search = Search(np.zeros(shape), np.full(len(sizes), np.inf), np.zeros(shape), sizes == 0)
+    active = np.flatnonzero(sizes)
+    for _ in range(MAX_STEPS):
+        if not active.size:
+            break
+        current = Search(*(field[active] for field in search))
+        advanced = advance(current, _slope(design, sizes[active], current.trial), penalty)
+        for field, values in zip(search, advanced):
+            field[active] = values
+        design = design[np.repeat(~advanced.done, sizes[active])]
+        active = active[~advanced.done]
+    return search
