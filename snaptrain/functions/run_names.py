@@ -10,7 +10,7 @@ RUN_NAME = r"\A([^\n]*?)_([0-9]{14})_[^\n]*\n?\z"
 DEFAULT_GROUP = r"\A[a-z,0-9]{2,}\z"
 SUFFIX_LENGTH = 6
 
-_REGEX_SYNTAX = r"[\\^$.|?*+()\[\]{}]"
+_REGEX_SYNTAX = r"\\^$.|?*+()\[\]{}"
 
 
 def follows_convention(display_name: Column | str) -> Column:
@@ -46,7 +46,7 @@ def allow_list_entries(allow_list: Column | str) -> Column:
 
 def has_patterns(allow_list: Column | str) -> Column:
     """Whether an allow-list uses regular-expression syntax rather than plain names only."""
-    return F.regexp_like(allow_list, F.lit(_REGEX_SYNTAX))
+    return F.regexp_like(allow_list, F.lit(f"[{_REGEX_SYNTAX}]"))
 
 
 def allow_list_patterns(allow_list: Column | str) -> Column:
@@ -66,3 +66,16 @@ def allow_list_patterns(allow_list: Column | str) -> Column:
 def matches_any(group: Column | str, patterns: Column | str) -> Column:
     """Whether `group` matches one of the `allow_list_patterns`."""
     return F.exists(patterns, lambda pattern: F.regexp_like(group, pattern))
+
+
+def literal_start(entry: Column) -> Column:
+    """Text with which a group that matches `entry`, followed by a line feed, is sure to start.
+
+    A pattern's last plain character is left out, as a quantifier may make it optional.
+    """
+    plain = F.regexp_extract(entry, rf"\A([^{_REGEX_SYNTAX}]*)[^{_REGEX_SYNTAX}]", 1)
+    return (
+        F.when(~has_patterns(entry), F.concat(entry, F.lit("\n")))
+        .when(entry.contains("|"), "")
+        .otherwise(plain)
+    )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_HEAD_SIZES = [0, 16, 32, 64, 128, 256]
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
@@ -23,10 +25,33 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     Outer, semi and anti joins split only the left side.
     """
     route = F.xxhash64(*on)
-    joined = left.withColumn("_route", route).join(
-        right.withColumn("_route", route), ["_route", *on], how
+    left, right = left.withColumn("_route", route), right.withColumn("_route", route)
+    return left.join(right, ["_route", *on], how).drop("_route")
+
+
+def prefix_join(
+    texts: DataFrame, text: str, prefixes: DataFrame, prefix: str, on: Sequence[str]
+) -> DataFrame:
+    """Join the rows that agree in `on` and whose `text` starts with the other's `prefix`.
+
+    Prefixes are filed under a head, their first 0, 16, 32, 64, ... characters. A text looks up
+    its own few heads to learn which lengths of prefix exist there, and is cut to just those for
+    an equi-join. No pair is formed that does not match, however much the prefixes have in common.
+    """
+    head_sizes = F.lit(_HEAD_SIZES)
+    head_size = F.array_max(F.filter(head_sizes, lambda size: size <= F.length(prefix)))
+    # A head has at most one length for each character of its longest prefix.
+    lengths = prefixes.groupBy(*on, F.left(prefix, head_size).alias("_head")).agg(
+        F.collect_set(F.length(prefix)).alias("_lengths")
     )
-    return joined.select([name for name in joined.columns if name != "_route"])
+
+    def cut(rows: DataFrame, sizes: Column, name: str) -> DataFrame:
+        fitting = rows.withColumn("_size", F.explode(sizes)).where("_size <= _length")
+        return fitting.withColumn(name, F.left(text, "_size"))
+
+    heads = cut(texts.withColumn("_length", F.length(text)), head_sizes, "_head")
+    candidates = cut(skew_join(heads, lengths, [*on, "_head"]), F.col("_lengths"), prefix)
+    return skew_join(candidates.selectExpr(*texts.columns, prefix), prefixes, [*on, prefix])
 
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -56,9 +81,9 @@ def with_rarest(rows: DataFrame, key: Sequence[str], items: str, population: Dat
     everybody shares from pairing everybody up. Rows with equal keys must be equal.
     """
     (item,) = population.columns
-    rest = F.struct(*(name for name in rows.columns if name not in key))
-    elements = rows.select("*", F.posexplode_outer(items).alias("_position", item)).select(
-        *key, item, F.when(F.coalesce("_position", F.lit(0)) == 0, rest).alias("_rest")
+    rest = ", ".join(name for name in rows.columns if name not in key)
+    elements = rows.selectExpr("*", f"posexplode_outer({items}) AS (_position, {item})").selectExpr(
+        *key, item, f"if(_position > 0, NULL, struct({rest})) AS _rest"
     )
     return (
         skew_join(elements, population.groupBy(item).count(), [item], "left")
@@ -67,5 +92,5 @@ def with_rarest(rows: DataFrame, key: Sequence[str], items: str, population: Dat
             F.any_value("_rest", ignoreNulls=True).alias("_rest"),
             F.min_by(item, F.struct("count", item)).alias(item),
         )
-        .select(*key, "_rest.*", item)
+        .selectExpr(*key, "_rest.*", item)
     )

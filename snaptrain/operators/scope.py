@@ -4,116 +4,139 @@ A run is in scope if its name follows the convention, its group is allowed, and
 entry its input in that slot starts with the asset's name. Testing every config against every run
 is quadratic, so the test is turned into equi-joins:
 
-1. Each distinct input path is cut to the lengths of the assets watched in its slot and joined to
-   them. That gives each run its *facts*: the watched entries it meets, and its group.
-2. Each config becomes rules, sets of facts that must all hold. A rule is joined to the runs by
-   the one fact that the fewest rules share, and its other facts are checked on the result.
+1. Input paths are cut to their *stems*, without the version, and the few distinct stems are joined
+   to the watched assets that they start with.
+2. Each config is joined to the runs by one *anchor*, the watched entry or listed group that the
+   fewest configs share. Its other conditions are checked on the result.
 
-Runs with the same facts look alike to every config. Results per group fold such runs into one
-row between the two steps, so many configs on a busy asset do not multiply its history.
+Runs of one group with the same stems, a *profile*, look alike to every config. Results per group
+fold each profile into one row before the join, so configs never multiply a busy asset's history.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptrain.functions import run_names
-from snaptrain.functions.inputs import path_asset
+from snaptrain.functions.inputs import path_asset, path_version
 from snaptrain.operators.configs import has_bad_watch_entry
-from snaptrain.operators.keyed import shuffle_partitions, skew_join, with_rarest
+from snaptrain.operators.keyed import prefix_join, shuffle_partitions, skew_join, with_rarest
 from snaptrain.operators.runs import named_runs, template_rank
 
+PROFILE = ["group_name", "slots", "stems"]
 
-def _input_fact(slot: Column, asset: Column) -> Column:
-    return F.concat_ws(":", F.length(slot), slot, asset)
 
+def _with_version_marks(configs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add `marks`, the characters that follow the last colon in some watched asset."""
+    assets = configs.selectExpr("explode(watched.asset) AS asset")
+    marks = F.collect_set(F.substring(path_version(F.col("asset")), 1, 1))
+    return runs.withColumn("marks", assets.select(F.concat_ws("", marks)).scalar())
 
-def _with_group_fact(facts: str, group: str) -> Column:
-    return F.array_compact(F.array_append(facts, F.concat(F.lit("group:"), group)))
 
+def _stem(path: Column) -> Column:
+    """`path` up to its last colon, unless a watched asset such as 'orders:2025' may look further."""
+    version = path_version(path)
+    is_unseen = ~F.contains("marks", F.substring(version, 1, 1))
+    return F.when(is_unseen, F.left(path, F.length(path) - F.length(version))).otherwise(path)
 
-def _lane_fact(lane: Column) -> Column:
-    return F.concat_ws(":", F.lit("lane"), lane)
+
+def with_stems(configs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Replace `inputs` by arrays `slots` and `stems`, which match the same watched entries."""
+    arrays = {"slots": F.map_keys("inputs"), "stems": F.transform(F.map_values("inputs"), _stem)}
+    return _with_version_marks(configs, runs).withColumns(arrays).drop("inputs", "marks")
 
 
-def _watched_prefixes(configs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each distinct `slot` and `input_path` with every watched `asset` that it starts with."""
-    watched = configs.select(F.inline("watched")).dropna().distinct()
-    # The array is no longer than the slot's longest asset name.
-    lengths = watched.groupBy("slot").agg(F.collect_set(F.length("asset")).alias("lengths"))
-    paths = runs.select(F.explode("inputs").alias("slot", "input_path")).distinct()
-    prefixes = (
-        skew_join(paths, lengths, ["slot"])
-        .select("slot", "input_path", F.explode("lengths").alias("length"))
-        .where(F.col("length") <= F.length("input_path"))
-        .select("slot", "input_path", F.left("input_path", "length").alias("asset"))
+def _stemmed_inputs(configs: DataFrame, runs: DataFrame) -> DataFrame:
+    return (
+        _with_version_marks(configs, runs)
+        .selectExpr("run_id", "marks", "explode(inputs) AS (slot, input_path)")
+        .withColumn("stem", _stem(F.col("input_path")))
     )
-    return skew_join(prefixes, watched, ["slot", "asset"])
 
 
-def _with_input_facts(configs: DataFrame, runs: DataFrame, *keep: str) -> DataFrame:
-    inputs = runs.select("run_id", *keep, F.explode_outer("inputs").alias("slot", "input_path"))
-    facts = _watched_prefixes(configs, runs).select(
-        "slot", "input_path", _input_fact(F.col("slot"), F.col("asset")).alias("fact")
+def _watched_stems(configs: DataFrame, inputs: DataFrame) -> DataFrame:
+    """Each distinct `slot` and `stem` with every watched `asset` that it starts with."""
+    watched = configs.selectExpr("inline(watched)").dropna().distinct()
+    return prefix_join(inputs.select("slot", "stem").distinct(), "stem", watched, "asset", ["slot"])
+
+
+def _rules(configs: DataFrame) -> DataFrame:
+    """A rule for each `listed_group` of a plain allow-list, else one for the config.
+
+    Its anchor is a `slot` and `asset`. Without a slot it is the listed group, or nothing at all.
+    """
+    is_pattern = run_names.has_patterns("model_groups")
+    plain_names = F.when(~is_pattern, run_names.allow_list_entries("model_groups"))
+    as_entry = F.expr("named_struct('slot', string(NULL), 'asset', listed_group)")
+    needs = F.nvl2("listed_group", F.array_append("watched", as_entry), "watched")
+    rules = (
+        configs.where(~has_bad_watch_entry())
+        .select(
+            "config_id",
+            "watched",
+            F.when(is_pattern, run_names.allow_list_patterns("model_groups")).alias("patterns"),
+            F.explode_outer(plain_names).alias("listed_group"),
+        )
+        .withColumn("needs", needs)
     )
-    return (
-        skew_join(inputs, facts, ["slot", "input_path"], "left")
-        .groupBy("run_id", *keep)
-        .agg(F.sort_array(F.collect_list("fact")).alias("facts"))
+    all_needs = rules.selectExpr("explode(needs) AS anchor")
+    return with_rarest(rules, ["config_id", "listed_group"], "needs", all_needs).selectExpr(
+        "config_id", "watched", "patterns", "listed_group", "anchor.*"
     )
 
 
-def _with_needs(configs: DataFrame) -> DataFrame:
-    """The configs whose watch list can be met, with the facts that it `needs`."""
-    needs = F.transform("watched", lambda entry: _input_fact(entry["slot"], entry["asset"]))
-    return configs.where(~has_bad_watch_entry()).withColumn("needs", needs)
+def _input_key(slot: Column, stem: Column) -> Column:
+    return F.concat(F.length(slot).cast("string"), F.lit(":"), slot, stem)
+
+
+def _group_key(group: str) -> Column:
+    return F.concat(F.lit("group:"), group)
 
 
-def _match(rules: DataFrame, rule_key: list[str], subjects: DataFrame) -> DataFrame:
-    """Pair each rule with the subjects, runs or folded runs, whose `facts` cover its `needs`."""
-    # A rule that needs nothing matches everything. It meets the subjects lane by lane, so that
+def _lane_key(lane: Column) -> Column:
+    return F.concat_ws(":", F.lit("lane"), lane)
+
+
+def _readers(configs: DataFrame, runs: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Pair each of the `_rules` with the subjects at its anchor that read all its assets."""
+    # A rule without an anchor matches everything. It meets the subjects lane by lane, so that
     # they do not all arrive at one task.
     n_lanes = shuffle_partitions(subjects)
-    every_lane = F.transform(F.sequence(F.lit(0), F.lit(n_lanes - 1)), _lane_fact)
-    identity = "run_id" if "run_id" in subjects.columns else "facts"
-    own_lane = _lane_fact(F.pmod(F.hash(identity), F.lit(n_lanes)))
+    every_lane = F.transform(F.sequence(F.lit(0), F.lit(n_lanes - 1)), _lane_key)
+    identity = ["run_id"] if "run_id" in subjects.columns else PROFILE
+    own_lane = _lane_key(F.pmod(F.hash(*identity), F.lit(n_lanes)))
+
+    rule_keys = (
+        F.when(F.isnotnull("slot"), F.array(_input_key(F.col("slot"), F.col("stem"))))
+        .when(F.isnotnull("asset"), F.array(_group_key("asset")))
+        .otherwise(every_lane)
+    )
+    input_keys = F.coalesce(F.zip_with("slots", "stems", _input_key), F.array())
+    subject_keys = F.concat(input_keys, F.array(_group_key("group_name"), own_lane))
 
-    anchored = with_rarest(rules, rule_key, "needs", rules.select(F.explode("needs").alias("fact")))
-    anchors = F.when(F.isnull("fact"), every_lane).otherwise(F.array("fact"))
+    stems = _watched_stems(configs, _stemmed_inputs(configs, runs))
+    rules = skew_join(_rules(configs), stems, ["slot", "asset"], "left")
     candidates = skew_join(
-        subjects.withColumn("fact", F.explode(F.array_append("facts", own_lane))),
-        anchored.withColumn("fact", F.explode(anchors)),
-        ["fact"],
+        subjects.withColumn("key", F.explode(subject_keys)),
+        rules.withColumn("key", F.explode(rule_keys)),
+        ["key"],
     )
-    return candidates.where(F.array_size(F.array_except("needs", "facts")) == 0)
 
+    def is_read(entry: Column) -> Column:
+        position = F.array_position("slots", entry["slot"]).cast("int")
+        return F.get("stems", position - 1).startswith(entry["asset"])
 
-def run_profiles(configs: DataFrame, runs: DataFrame, *keep: str) -> DataFrame:
-    """Each conventionally named run with `group_name`, `training_ts`, `keep` and its `facts`."""
-    profiles = _with_input_facts(configs, named_runs(runs), "group_name", "training_ts", *keep)
-    return profiles.withColumn("facts", _with_group_fact("facts", "group_name"))
+    return candidates.where(F.forall("watched", is_read))
 
 
-def match_scopes(configs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Pair `run_profiles`, or totals of them by `group_name` and `facts`, with each `config_id`."""
-    is_pattern = run_names.has_patterns("model_groups")
-    plain_names = F.when(~is_pattern, run_names.allow_list_entries("model_groups"))
-    rules = (
-        _with_needs(configs)
-        .select(
-            "config_id",
-            "needs",
-            F.when(is_pattern, run_names.allow_list_patterns("model_groups")).alias("patterns"),
-            F.explode_outer(plain_names).alias("listed_group"),
-        )
-        .withColumn("needs", _with_group_fact("needs", "listed_group"))
-    )
+def match_scopes(configs: DataFrame, runs: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Add to `subjects`, rows with the `PROFILE` of one of `runs`, each `config_id` they match."""
     is_allowed = (
-        F.when(F.isnotnull("listed_group"), True)
+        F.when(F.isnotnull("listed_group"), F.col("listed_group") == F.col("group_name"))
         .when(F.isnotnull("patterns"), run_names.matches_any("group_name", "patterns"))
         .otherwise(run_names.is_default_group("group_name"))
     )
-    matches = _match(rules, ["config_id", "listed_group"], profiles)
-    return matches.where(is_allowed).select("config_id", *profiles.columns)
+    matches = _readers(configs, runs, subjects).where(is_allowed)
+    return matches.selectExpr("config_id", *subjects.columns)
 
 
 def filter_asset_consumers(configs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -121,35 +144,58 @@ def filter_asset_consumers(configs: DataFrame, runs: DataFrame) -> DataFrame:
 
     `same_asset` is false where the path only shares that prefix, as 'orders-old:2' with 'orders'.
     """
-    inputs = runs.select("run_id", F.explode("inputs").alias("slot", "input_path"))
+    inputs = _stemmed_inputs(configs, runs)
     same_asset = path_asset(F.col("input_path")).eqNullSafe(F.col("asset"))
-    prefixes = _watched_prefixes(configs, runs).withColumn("same_asset", same_asset)
-    return skew_join(inputs, prefixes, ["slot", "input_path"]).select(
-        "slot", "asset", "run_id", "input_path", "same_asset"
+    return skew_join(inputs, _watched_stems(configs, inputs), ["slot", "stem"]).select(
+        "slot", "asset", "run_id", "input_path", same_asset.alias("same_asset")
     )
 
 
 def filter_all_assets(configs: DataFrame, runs: DataFrame) -> DataFrame:
     """For each config, the runs that read all its watched assets, whatever their names."""
-    rules = _with_needs(configs).select("config_id", "needs")
-    matches = _match(rules, ["config_id"], _with_input_facts(configs, runs, "display_name"))
-    return matches.select("config_id", "run_id", "display_name")
+    no_group = F.lit(None).cast("string")
+    subjects = with_stems(configs, runs).withColumn("group_name", no_group)
+    readers = _readers(configs.withColumn("model_groups", no_group), runs, subjects)
+    return readers.select("config_id", "run_id", "display_name")
 
 
 def filter_model_groups(configs: DataFrame, runs: DataFrame) -> DataFrame:
-    """For each config with an allow-list, the runs of the listed groups, whatever they read."""
+    """For each config with an allow-list, the runs of the listed groups, whatever they read.
+
+    An entry is tried only on the distinct groups that start with its literal beginning.
+    """
     named = named_runs(runs).select("run_id", "group_name", "training_ts")
-    groups = named.select("group_name", F.array().cast("array<string>").alias("facts")).distinct()
-    lists = configs.where(F.isnotnull("model_groups")).withColumn(
-        "watched", F.array().cast(configs.schema["watched"].dataType)
+    entries = configs.select("config_id", F.explode(run_names.allow_list_entries("model_groups")).alias("entry"))
+    patterns = entries.select(
+        "config_id",
+        run_names.literal_start(F.col("entry")).alias("start"),
+        run_names.allow_list_patterns("entry").alias("patterns"),
+    )
+    groups = named.select("group_name").distinct().withColumn("line", F.concat("group_name", F.lit("\n")))
+    allowed = (
+        prefix_join(groups, "line", patterns, "start", [])
+        .where(run_names.matches_any("group_name", "patterns"))
+        .select("config_id", "group_name")
+        .distinct()
     )
-    allowed = match_scopes(lists, groups.withColumn("facts", _with_group_fact("facts", "group_name")))
     return skew_join(named, allowed, ["group_name"]).select("config_id", *named.columns)
 
 
 def filter_in_scope(configs: DataFrame, runs: DataFrame) -> DataFrame:
     """For each config, the runs in its scope."""
-    return match_scopes(configs, run_profiles(configs, runs)).drop("facts")
+    matches = match_scopes(configs, runs, with_stems(configs, named_runs(runs)))
+    return matches.select("config_id", "run_id", "group_name", "training_ts")
+
+
+def _fold_candidates(candidates: DataFrame, keys: list[str]) -> DataFrame:
+    return candidates.groupBy(keys).agg(
+        F.min("rank").alias("rank"),
+        F.min_by("display_name", "rank").alias("display_name"),
+        F.min_by("created_at", "rank").alias("created_at"),
+        F.max("rival").alias("rival"),
+        F.max("last_created_at").alias("last_created_at"),
+        F.sum("n_candidates").alias("n_candidates"),
+    )
 
 
 def group_templates(configs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -159,33 +205,25 @@ def group_templates(configs: DataFrame, runs: DataFrame) -> DataFrame:
     `n_candidates`, whether another is `tied` with it, and whether it `hides_later_run`, one that
     was created after it.
     """
-    # `runner_up` breaks ties the other way, so it is another run exactly if there is a tie.
-    newest = template_rank("display_name", "training_ts", "created_at")
-    totals = {
-        "newest": (F.min, newest),
-        "runner_up": (F.max, F.struct("training_ts", "list_pos", "run_id")),
-        "last_created_at": (F.max, F.col("created_at")),
-        "n_candidates": (F.sum, F.lit(1)),
-    }
-    folded = (
-        run_profiles(configs, runs, "list_pos", "display_name", "created_at")
-        .groupBy("group_name", "facts")
-        .agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
+    candidates = with_stems(configs, named_runs(runs)).withColumns(
+        {
+            "rank": template_rank("training_ts"),
+            # This breaks ties the other way, so it picks another run exactly if there is a tie.
+            "rival": F.struct("training_ts", "list_pos", "run_id"),
+            "last_created_at": F.col("created_at"),
+            "n_candidates": F.lit(1),
+        }
     )
-    return (
-        match_scopes(configs, folded)
-        .groupBy("config_id", "group_name")
-        .agg(*(total(name).alias(name) for name, (total, _) in totals.items()))
-        .select(
-            "config_id",
-            "group_name",
-            "newest.run_id",
-            "newest.display_name",
-            "newest.training_ts",
-            "n_candidates",
-            (F.col("runner_up.run_id") != F.col("newest.run_id")).alias("tied"),
-            (F.col("last_created_at") > F.col("newest.created_at")).alias("hides_later_run"),
-        )
+    matches = match_scopes(configs, runs, _fold_candidates(candidates, PROFILE))
+    return _fold_candidates(matches, ["config_id", "group_name"]).selectExpr(
+        "config_id",
+        "group_name",
+        "rank.run_id",
+        "display_name",
+        "rank.training_ts",
+        "n_candidates",
+        "rival.run_id != rank.run_id AS tied",
+        "last_created_at > created_at AS hides_later_run",
     )
 
 

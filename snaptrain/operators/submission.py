@@ -9,8 +9,8 @@ from snaptrain.functions import run_names
 from snaptrain.operators.keyed import skew_join, with_serial
 from snaptrain.operators.ordered import interleave, running_min
 from snaptrain.operators.planning import new_display_name, with_template
-from snaptrain.operators.runs import template_rank
-from snaptrain.operators.scope import match_scopes, run_profiles
+from snaptrain.operators.runs import named_runs, template_rank
+from snaptrain.operators.scope import PROFILE, match_scopes, with_stems
 from snaptrain.sources.scratch import materialize
 
 
@@ -57,21 +57,25 @@ def clone_templates(
 def missing_groups(batches: DataFrame, configs: DataFrame, runs: DataFrame) -> DataFrame:
     """The groups that were in scope when a batch started but have no run in it, as a plan.
 
-    `parent_run_id` is the template as it was at that time. It is looked up among the runs with
-    the same facts, so that a history is never repeated for each batch or config.
+    `parent_run_id` is the template as it was at that time. It is looked up within each profile,
+    so that a history is never repeated for each batch or config.
     """
-    profiles = run_profiles(configs, runs, "list_pos", "created_at", "batch_id")
-    profiles = materialize(profiles.withColumn("profile", F.sha2(F.to_json("facts"), 256)))
-    in_scope = match_scopes(configs, profiles.select("profile", "group_name", "facts").distinct())
+    profile = F.unhex(F.sha2(F.to_json(F.struct(*PROFILE)), 224)).alias("profile")
+    profiles = materialize(
+        with_stems(configs, named_runs(runs)).select(
+            *PROFILE, profile, "batch_id", "created_at", template_rank().alias("rank")
+        )
+    )
+    in_scope = match_scopes(configs, runs, profiles.select("profile", *PROFILE).distinct())
     started = batches.where(F.isnotnull("asset_version")).select(
         "batch_id", "config_id", "asset_version", F.col("started_at").alias("at")
     )
     submitted = profiles.select("batch_id", "profile", F.lit(True).alias("submitted")).distinct()
-    due = skew_join(in_scope.drop("facts"), started, ["config_id"]).join(
+    due = skew_join(in_scope.drop("slots", "stems"), started, ["config_id"]).join(
         submitted, ["batch_id", "profile"], "left"
     )
     created = profiles.groupBy("profile", F.col("created_at").alias("at")).agg(
-        F.min(template_rank()).alias("candidate")
+        F.min("rank").alias("candidate")
     )
     missing = (
         interleave(created, due, ["profile"])

@@ -28,7 +28,7 @@ def export_latest_snapshots(workspace: Workspace) -> DataFrame:
     label = f"export-{uuid.uuid4().hex}"
     entries = latest_pinned(workspace.read(ASSETS))
     # Sorted files let a reader skip to one asset, without a folder for each of millions of them.
-    snapshots = entry_snapshots(entries, workspace.read(TRAINING_ROWS)).sortWithinPartitions(ENTRY_KEY)
+    snapshots = entry_snapshots(entries, workspace.read(TRAINING_ROWS)).sortWithinPartitions("asset_name")
     written = workspace.replace(EXPORTED_ROWS, snapshots, label)
     return workspace.replace(EXPORT_MANIFEST, snapshot_manifest(entries, written), label)
 

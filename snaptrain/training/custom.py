@@ -13,8 +13,9 @@ from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from typing import Any
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from snaptrain.training.trainer import Trainer, TrainingRun
 
 _RUN = ["config_id", "group_name", "asset_version", "parent_run_id"]
 _SUMMARIES = "feed binary, summary binary, error string"
-_SUMMARIES_PER_FRAME = 1000
+_SUMMARIES_PER_BATCH = 1000
 
 # A feed, and a call that gives the summary of one piece of it.
 _Piece = tuple[bytes, Callable[[], Any]]
@@ -130,29 +131,29 @@ def _summarize(data: DataFrame, columns: Iterable[str], summarize: Callable, mer
     """One pickled `summary`, or an `error`, per `feed`. A task holds one Arrow batch at a time."""
     columns = list(columns)
 
-    def data_pieces(frames: Iterable[pd.DataFrame]) -> Iterator[_Piece]:
-        for frame in frames:
-            feeds, settings = frame["feed"].to_numpy(), frame["summary_settings"].to_numpy()
-            values = frame[columns]
-            starts = np.flatnonzero(feeds[1:] != feeds[:-1]) + 1
-            for start, end in pairwise([0, *starts, len(frame)]):
+    def data_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[_Piece]:
+        for batch in batches:
+            values = batch.select(columns).to_pandas()
+            ends = pc.run_end_encode(batch["feed"]).run_ends.to_pylist()
+            for start, end in pairwise([0, *ends]):
+                settings = json.loads(batch["summary_settings"][start].as_py())
                 piece = values.iloc[start:end]
-                yield feeds[start], partial(summarize, piece, json.loads(settings[start]))
+                yield batch["feed"][start].as_py(), partial(summarize, piece, settings)
 
-    def summary_pieces(frames: Iterable[pd.DataFrame]) -> Iterator[_Piece]:
-        for frame in frames:
-            for feed, summary, error in frame.itertuples(index=False):
-                yield feed, partial(_load, summary, error)
+    def summary_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[_Piece]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield row["feed"], partial(_load, row["summary"], row["error"])
 
     # Rebalancing brings a small feed together in one task and splits a large one over many.
     return (
         data.select("feed", "summary_settings", *columns)
         .hint("rebalance", "feed")
         .sortWithinPartitions("feed")
-        .mapInPandas(lambda frames: _merge_feeds(data_pieces(frames), merge), _SUMMARIES)
+        .mapInArrow(lambda batches: _merge_feeds(data_pieces(batches), merge), _SUMMARIES)
         .repartition("feed")
         .sortWithinPartitions("feed")
-        .mapInPandas(lambda frames: _merge_feeds(summary_pieces(frames), merge), _SUMMARIES)
+        .mapInArrow(lambda batches: _merge_feeds(summary_pieces(batches), merge), _SUMMARIES)
     )
 
 
@@ -170,7 +171,7 @@ def _load(summary: bytes | None, error: str | None) -> Any:
     return pickle.loads(summary)
 
 
-def _merge_feeds(pieces: Iterable[_Piece], merge: Callable) -> Iterator[pd.DataFrame]:
+def _merge_feeds(pieces: Iterable[_Piece], merge: Callable) -> Iterator[pa.RecordBatch]:
     def merged(feed: bytes, own: Iterable[_Piece]) -> tuple[bytes, bytes | None, str | None]:
         summaries = []
         # Only the trainer's faults are caught. One in reading must fail the task, to be retried.
@@ -185,8 +186,9 @@ def _merge_feeds(pieces: Iterable[_Piece], merge: Callable) -> Iterator[pd.DataF
             return feed, None, _describe(error)
 
     results = (merged(feed, own) for feed, own in groupby(pieces, key=itemgetter(0)))
-    while batch := list(islice(results, _SUMMARIES_PER_FRAME)):
-        yield pd.DataFrame(batch, columns=["feed", "summary", "error"])
+    schema = pa.schema({"feed": pa.binary(), "summary": pa.binary(), "error": pa.string()})
+    while batch := list(islice(results, _SUMMARIES_PER_BATCH)):
+        yield pa.record_batch(list(zip(*batch)), schema=schema)
 
 
 def _fit(trainer: Trainer, run: Any) -> tuple[str | None, str | None]:
