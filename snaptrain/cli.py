@@ -6,10 +6,13 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
+from pyspark.sql import DataFrame, SparkSession
+
 from snaptrain.operators.status import FAILED
 from snaptrain.plans import exchange, models, monitoring, registration, retraining, submission
 from snaptrain.plans.reporting import JobError
 from snaptrain.session import build_session
+from snaptrain.sources.tables import Table
 from snaptrain.sources.workspace import Workspace
 from snaptrain.streaming import catalog, data, status
 from snaptrain.streaming.runner import Pace
@@ -31,6 +34,11 @@ _OPTIONS = {
         "required": True,
         "help": "a Trainer class, as package.module:Class",
     },
+    "--query": {
+        "type": lambda name: pkgutil.resolve_name(f"snaptrain.queries.{name}"),
+        "required": True,
+        "help": "a function in snaptrain.queries, such as history.stale_models",
+    },
     "--interval": {"help": "such as '1 minute'; without it the stream ends once it has caught up"},
     "--files-per-batch": {"type": int, "help": "the most files in a micro-batch"},
     "--lateness": {
@@ -57,6 +65,12 @@ def _watch_batches(workspace: Workspace, options: Options) -> None:
         status.close_batches(workspace, failures=options.failures)
 
 
+def _write_report(workspace: Workspace, query: Callable[[SparkSession, str], DataFrame]) -> None:
+    """Run a query on the input tables and write its result as table `<query>_report`."""
+    rows = query(workspace.spark, workspace.source)
+    workspace.replace(Table(f"{query.__name__}_report", rows.schema.toDDL()), rows)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="snaptrain", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
@@ -96,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     batch("resume", submission.resume_batches, "--now")
     batch("export", exchange.export_latest_snapshots)
     batch("model-versions", monitoring.record_model_versions)
+    batch("report", _write_report, "--query")
     batch("train-lines", models.train_planned_groups)
     batch("train-ridge", models.train_ridge_models)
     batch("train-classifiers", models.train_classifiers)

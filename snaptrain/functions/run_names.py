@@ -6,31 +6,32 @@ from pyspark.sql import functions as F
 from snaptrain.functions.clock import version_stamp
 
 # The naming convention, the groups accepted without an allow-list, and a new name's suffix.
-RUN_NAME = r"\A([^\n]*?)_([0-9]{14})_[^\n]*\n?\z"
-DEFAULT_GROUP = r"\A[a-z,0-9]{2,}\z"
+RUN_NAME = r"\A(%s)_([0-9]{14})_[^\n]*\n?\z"
+ANY_GROUP = r"[^\n]*?"
+DEFAULT_GROUP = "[a-z,0-9]{2,}"
 SUFFIX_LENGTH = 6
 
 _REGEX_SYNTAX = r"\\^$.|?*+()\[\]{}"
 
 
-def follows_convention(display_name: Column | str) -> Column:
-    """Whether a name has a group, a 14-digit field and a suffix, all on one line."""
-    return F.regexp_like(display_name, F.lit(RUN_NAME))
+def follows_convention(display_name: Column | str, group: str = ANY_GROUP) -> Column:
+    """Whether a name has such a `group`, a 14-digit field and a suffix, all on one line."""
+    return F.regexp_like(display_name, F.lit(RUN_NAME % group))
 
 
-def group_name(display_name: Column | str) -> Column:
-    """The text before a conventional name's first 14-digit field."""
-    return F.regexp_extract(display_name, RUN_NAME, 1)
+def group_name(display_name: Column | str, group: str = ANY_GROUP) -> Column:
+    """The text before a conventional name's first 14-digit field; empty for any other name."""
+    return F.regexp_extract(display_name, RUN_NAME % group, 1)
 
 
-def training_ts(display_name: Column | str) -> Column:
-    """A conventional name's first 14-digit field, as text and never checked as a date."""
-    return F.regexp_extract(display_name, RUN_NAME, 2)
+def training_ts(display_name: Column | str, group: Column | str) -> Column:
+    """The 14 digits that follow a name's `group`, as text and never checked as a date."""
+    return F.substring(display_name, F.length(group) + 2, 14)
 
 
 def is_default_group(group: Column | str) -> Column:
     """Whether a config without an allow-list accepts `group`."""
-    return F.regexp_like(group, F.lit(DEFAULT_GROUP))
+    return F.regexp_like(group, F.lit(rf"\A{DEFAULT_GROUP}\z"))
 
 
 def new_run_name(group: Column, now: Column, *identity: Column | str) -> Column:
@@ -53,7 +54,8 @@ def allow_list_patterns(allow_list: Column | str) -> Column:
     """An allow-list's entries as patterns for a whole group name, without the malformed ones."""
 
     def compiles(pattern: Column) -> Column:
-        return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
+        compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+        return compiled.isNotNull()
 
     def anchored(pattern: Column) -> Column:
         return F.concat(F.lit(r"(?d)\A(?:"), pattern, F.lit(r")\z"))

@@ -11,6 +11,7 @@ from snaptrain.operators.registration import LIVE, LIVE_SUFFIX, PINNED, PINNED_S
 from snaptrain.operators.runs import run_inputs, versions_read
 
 ENTRY_KEY = ["asset_name", "asset_version"]
+SIDES = ("old", "new")
 
 # 2^14 registers give a standard error of 0.8%; the sketch of a small set stays small and sparse.
 _SKETCH_LOG_SIZE = 14
@@ -150,10 +151,8 @@ def approx_asset_consumers(runs: DataFrame) -> DataFrame:
     def distinct(column: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(column, _SKETCH_LOG_SIZE))
 
-    group = F.col("group_name")
-    grouped = runs.withColumn("group_name", run_names.group_name("display_name")).withColumn(
-        "group_name", F.when(run_names.is_default_group(group), group)
-    )
+    group = run_names.group_name("display_name", run_names.DEFAULT_GROUP)
+    grouped = runs.withColumn("group_name", F.nullif(group, F.lit("")))
     return (
         run_inputs(grouped, "run_id", "group_name")
         .where(F.col("input_path").contains(":"))

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaptrain.operators.catalog import ENTRY_KEY, last_two_pinned, pinned_entries
+from snaptrain.operators.catalog import ENTRY_KEY, SIDES, pinned_entries
 from snaptrain.operators.keyed import latest_by, skew_join
 from snaptrain.operators.ordered import OrderedGroups, interleave, running_min, running_sum
-from snaptrain.operators.snapshots import snapshot_as_of
+from snaptrain.operators.snapshots import last_two_snapshots, snapshot_as_of
 
 RECORD_KEY = ("record_id", "table_uri")
 CHANGE_ORDER = ("committed_at", "change_id")
@@ -23,6 +23,10 @@ INSERTED = "inserted"
 UPDATED = "updated"
 DELETED = "deleted"
 
+# The pinned versions that are compared with one another, and their order.
+_SERIES = ["asset_name", "table_uri"]
+_VERSION_ORDER = ["as_of", "asset_version"]
+
 
 def _value_columns(changes: DataFrame) -> list[str]:
     return [name for name in changes.columns if name not in (*RECORD_KEY, *CHANGE_ORDER, "op")]
@@ -58,41 +62,27 @@ def keyed_snapshot_as_of(changes: DataFrame, as_of: Column) -> DataFrame:
 def version_diff(assets: DataFrame, changes: DataFrame) -> DataFrame:
     """Record by record, what differs between each asset's two latest pinned versions."""
     values = _value_columns(changes)
-    sides = ("old", "new")
 
-    def is_in(side: str) -> Column:
-        entry = F.col(side)
-        return (F.col("table_uri") == entry["table_uri"]) & (F.col("committed_at") <= entry["as_of"])
+    def record_in(side: str) -> Column:
+        order = F.when(F.col(f"in_{side}"), F.struct(*CHANGE_ORDER))
+        return F.max_by(_record(values), order).alias(side)
 
-    # The two versions usually share a table, whose log is then read once for both.
-    tables = F.array_distinct(F.array("old.table_uri", "new.table_uri"))
-    pairs = last_two_pinned(assets).withColumn("table_uri", F.explode(tables))
-    order = F.struct(*CHANGE_ORDER)
     return (
-        skew_join(changes, pairs, ["table_uri"])
-        .where(is_in("old") | is_in("new"))
-        .groupBy(
-            "record_id",
-            "asset_name",
-            *(F.col(side)["asset_version"].alias(f"{side}_version") for side in sides),
-        )
-        .agg(*(F.max_by(_record(values), F.when(is_in(side), order)).alias(side) for side in sides))
+        last_two_snapshots(assets, changes)
+        .groupBy("record_id", "asset_name", "old_version", "new_version")
+        .agg(*map(record_in, SIDES))
         .select(
             "asset_name",
             "record_id",
             "old_version",
             "new_version",
             _change_type(F.col("old"), F.col("new")).alias("change_type"),
-            *(F.col(side)[name].alias(f"{side}_{name}") for name in values for side in sides),
+            *(F.col(side)[name].alias(f"{side}_{name}") for name in values for side in SIDES),
         )
         .where(F.isnotnull("change_type"))
     )
 
 
-_SERIES = ["asset_name", "table_uri"]
-_VERSION_ORDER = ["as_of", "asset_version"]
-
-
 def _first_versions(entries: DataFrame, changes: DataFrame) -> DataFrame:
     """For each commit and each asset on its table, the first pinned version that holds it."""
     commits = skew_join(

@@ -127,7 +127,7 @@ def refresh_sets(configs: DataFrame, assets: DataFrame) -> DataFrame:
     a chain of configs, form a set. It is named after its least asset.
     """
     lists = configs.select(F.array_compact(_watched_assets()).alias("names"))
-    links = lists.withColumn("first", F.get("names", 0)).select("first", F.explode("names").alias("asset"))
+    links = lists.select(F.get("names", 0).alias("first"), F.explode("names").alias("asset"))
     components = connected_components(links).toDF("asset", "set_id")
     # Counting a config only at its first asset counts it once in its set.
     members = (
@@ -141,9 +141,8 @@ def refresh_sets(configs: DataFrame, assets: DataFrame) -> DataFrame:
     )
     sized = skew_join(members, sizes, ["set_id"])
     held = skew_join(assets.withColumnRenamed("asset_name", "asset"), sized, ["asset"])
-    latest = (
-        _complete_versions(held).groupBy("set_id").agg(F.max("asset_version").alias("common_version"))
-    )
+    common = _complete_versions(held)
+    latest = common.groupBy("set_id").agg(F.max("asset_version").alias("common_version"))
     return skew_join(sized, latest, ["set_id"], "left").select(
         "asset", "set_id", "n_assets", "n_configs", "common_version"
     )

@@ -44,7 +44,7 @@ def climb(parents: DataFrame) -> Ancestry:
         finished = arrivals if finished is None else finished.unionByName(arrivals)
         # Depths have no gaps: if a pass brings nobody to a root, only cycles are left.
         if not (n_arrived and n_climbing):
-            return Ancestry(finished.select("node", F.col("ancestor").alias("root"), "depth"), jumps)
+            return Ancestry(finished.selectExpr("node", "ancestor AS root", "depth"), jumps)
         jumps.append(climbing.select("node", "ancestor"))
         onward = finished.unionByName(climbing).toDF("ancestor", "next", "next_depth", "arrived")
         pointers = skew_join(climbing.drop("arrived"), onward, ["ancestor"]).select(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _HEAD_SIZES = [0, 16, 32, 64, 128, 256]
+_LANES_PER_TASK = 4
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -15,7 +16,9 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split.
 
     Spark splits an oversized partition only if both sides come straight from a shuffle and no
@@ -67,13 +70,15 @@ def with_serial(rows: DataFrame, name: str, key: Sequence[str], above: Column |
     Rows are hashed into lanes that take turns at the numbers, so there is no global sort and a
     retried task hands out the same numbers again. Uneven lanes leave a few gaps.
     """
-    lanes = shuffle_partitions(rows)
+    lanes = _LANES_PER_TASK * shuffle_partitions(rows)
     lane = F.pmod(F.xxhash64(*key), F.lit(lanes))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("bigint") - 1
     return rows.withColumn(name, turn * lanes + lane + 1).withColumn(name, F.col(name) + above)
 
 
-def with_rarest(rows: DataFrame, key: Sequence[str], items: str, population: DataFrame) -> DataFrame:
+def with_rarest(
+    rows: DataFrame, key: Sequence[str], items: str, population: DataFrame
+) -> DataFrame:
     """One row per `key`, with the element of array `items` that is rarest in `population`.
 
     `population` has a single column, whose name the new one takes. A join that needs all the

@@ -1,6 +1,6 @@
 """The chains of templates from which runs were cloned."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptrain.operators.graph import Ancestry, climb
@@ -35,19 +35,22 @@ def template_descendants(runs: DataFrame) -> DataFrame:
     """
     ancestry = _ancestry(runs)
     created = runs.select(F.col("run_id").alias("node"), "created_at")
-    totals = ancestry.roots.join(created, "node").select(
+    totals = ancestry.roots.join(created, "node").selectExpr(
         "node",
         "created_at",
-        *(F.lit(0).cast("bigint").alias(name) for name in ("n_children", "n_descendants", "generations")),
-        F.lit(None).cast("timestamp").alias("last_cloned_at"),
+        "0L AS n_children",
+        "0L AS n_descendants",
+        "0L AS generations",
+        "timestamp(NULL) AS last_cloned_at",
     )
     for power, jump in enumerate(ancestry.jumps):
         totals = _hand_up(totals, jump, 2**power)
-    return totals.where(F.col("n_descendants") > 0).drop("created_at").withColumnRenamed("node", "run_id")
+    templates = totals.where(F.col("n_descendants") > 0)
+    return templates.drop("created_at").withColumnRenamed("node", "run_id")
 
 
 def _hand_up(totals: DataFrame, jump: DataFrame, distance: int) -> DataFrame:
-    handed: dict[str, Column] = {
+    handed = {
         "node": F.col("ancestor"),
         "created_at": F.lit(None).cast("timestamp"),
         "n_children": F.lit(int(distance == 1)).cast("bigint"),

@@ -7,7 +7,7 @@ rows from one piece to the next. Where no group is too large, the plan is the pl
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -60,20 +60,18 @@ class OrderedGroups:
     is_cut: bool
 
     @classmethod
-    def of_table(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+    def of_table(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Order rows that are cheap to read again, such as the scan of a table."""
         return cls._cut(rows, rows.count(), keys, order)
 
     @classmethod
-    def of_result(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+    def of_result(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Order rows that are costly to compute, by storing them first."""
         stored, (n_rows,) = materialize_counting(rows, F.lit(True))
         return cls._cut(stored, n_rows, keys, order)
 
     @classmethod
-    def _cut(
-        cls, rows: DataFrame, n_rows: int, keys: Sequence[str], order: Sequence[str]
-    ) -> "OrderedGroups":
+    def _cut(cls, rows: DataFrame, n_rows: int, keys: Sequence[str], order: Sequence[str]) -> Self:
         least = int(rows.sparkSession.conf.get(MIN_PIECE_ROWS, str(_DEFAULT_MIN_PIECE_ROWS)))
         piece_rows = max(least, n_rows // (_PIECES_PER_TASK * shuffle_partitions(rows)))
         if n_rows > piece_rows:
@@ -89,11 +87,11 @@ class OrderedGroups:
         """The rows with the columns added so far."""
         return self._frame.drop("_is_cut", "_piece")
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """Filter the rows or add columns between two window steps."""
         return replace(self, _frame=step(self._frame))
 
-    def running(self, **columns: Running) -> "OrderedGroups":
+    def running(self, **columns: Running) -> Self:
         """Add aggregates over each row and all earlier rows of its group."""
         so_far = self._within_piece().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         totals = {name: column.aggregate(column.value) for name, column in columns.items()}
@@ -105,26 +103,28 @@ class OrderedGroups:
             frame = self._with_carry(frame, totals, carry).withColumns(combined).drop("_carry")
         return replace(self, _frame=frame)
 
-    def previous(self, **columns: Column) -> "OrderedGroups":
+    def previous(self, **columns: Column) -> Self:
         """Add columns evaluated on the row before; null on a group's first row."""
         return self._neighbour(F.lag, F.max_by, columns)
 
-    def following(self, **columns: Column) -> "OrderedGroups":
+    def following(self, **columns: Column) -> Self:
         """Add columns evaluated on the row after; null on a group's last row."""
         return self._neighbour(F.lead, F.min_by, columns)
 
-    def _neighbour(
-        self, shift: Callable, pick_edge: Callable, columns: dict[str, Column]
-    ) -> "OrderedGroups":
+    def _neighbour(self, shift: Callable, pick_edge: Callable, columns: dict[str, Column]) -> Self:
+        window = self._within_piece()
+        if not self.is_cut:
+            shifted = {name: shift(column).over(window) for name, column in columns.items()}
+            return replace(self, _frame=self._frame.withColumns(shifted))
+        # As a struct, a neighbour's null values differ from there being no neighbour in the piece.
         values = F.struct(*(column.alias(name) for name, column in columns.items()))
-        frame = self._frame.withColumn("_neighbour", shift(values).over(self._within_piece()))
-        neighbour = F.col("_neighbour")
-        if self.is_cut:
-            edge = {"_edge": pick_edge(values, F.struct(*self.order))}
-            frame = self._with_carry(frame, edge, shift("_edge").over(self._across_pieces()))
-            neighbour = F.coalesce("_neighbour", "_carry")
-        frame = frame.withColumns({name: neighbour[name] for name in columns})
-        return replace(self, _frame=frame.drop("_neighbour", "_carry"))
+        frame = self._with_carry(
+            self._frame.withColumn("_neighbour", shift(values).over(window)),
+            {"_edge": pick_edge(values, F.struct(*self.order))},
+            shift("_edge").over(self._across_pieces()),
+        )
+        found = {name: F.coalesce("_neighbour", "_carry")[name] for name in columns}
+        return replace(self, _frame=frame.withColumns(found).drop("_neighbour", "_carry"))
 
     def _within_piece(self) -> WindowSpec:
         pieces = ["_is_cut", "_piece"] if self.is_cut else []

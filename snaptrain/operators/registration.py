@@ -46,13 +46,12 @@ def with_names(sources: DataFrame) -> DataFrame:
             "asset_stem": F.concat("container", F.lit("-"), slug),
         }
     )
+    location = ("subscription_id", "resource_group", "workspace", "datastore", "data_path")
     return named.withColumns(
         {
             "pinned_name": F.concat("asset_stem", F.lit(PINNED_SUFFIX)),
             "live_name": F.concat("asset_stem", F.lit(LIVE_SUFFIX)),
-            "table_uri": F.format_string(
-                TABLE_URI, "subscription_id", "resource_group", "workspace", "datastore", "data_path"
-            ),
+            "table_uri": F.format_string(TABLE_URI, *location),
         }
     )
 

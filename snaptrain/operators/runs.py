@@ -7,19 +7,26 @@ from snaptrain.functions import run_names
 from snaptrain.functions.inputs import path_asset, path_version
 
 
-def named_runs(runs: DataFrame) -> DataFrame:
+def named_runs(runs: DataFrame, group: str = run_names.ANY_GROUP) -> DataFrame:
     """The runs named `<group>_<14 digits>_<suffix>`, with `group_name` and `training_ts`."""
-    return runs.where(run_names.follows_convention("display_name")).withColumns(
-        {
-            "group_name": run_names.group_name("display_name"),
-            "training_ts": run_names.training_ts("display_name"),
-        }
+    return (
+        runs.where(run_names.follows_convention("display_name", group))
+        .withColumn("group_name", run_names.group_name("display_name", group))
+        .withColumn("training_ts", run_names.training_ts("display_name", "group_name"))
     )
 
 
 def default_group_runs(runs: DataFrame) -> DataFrame:
     """The `named_runs` whose group needs no allow-list."""
-    return named_runs(runs).where(run_names.is_default_group("group_name"))
+    return named_runs(runs, run_names.DEFAULT_GROUP)
+
+
+def listed_runs(runs: DataFrame, allow_list: str) -> DataFrame:
+    """The `named_runs` whose group is on a comma-separated `allow_list`."""
+    # As a subquery, the list is checked for malformed patterns once and not for every run.
+    patterns = runs.sparkSession.range(1).select(run_names.allow_list_patterns(F.lit(allow_list)))
+    candidates = named_runs(runs).withColumn("patterns", patterns.scalar())
+    return candidates.where(run_names.matches_any("group_name", "patterns")).drop("patterns")
 
 
 def template_rank(*payload: str) -> Column:
@@ -41,8 +48,8 @@ def run_inputs(runs: DataFrame, *keep: str) -> DataFrame:
 
 def versions_read(runs: DataFrame, *keep: str) -> DataFrame:
     """The `keep` columns with each `asset_name` and `asset_version` that a run reads, once."""
-    path = F.col("input_path")
-    paths = runs.select(*keep, F.explode(F.array_distinct(F.map_values("inputs"))).alias("input_path"))
+    path = F.col("path")
+    paths = runs.select(*keep, F.explode(F.array_distinct(F.map_values("inputs"))).alias("path"))
     return paths.where(path.contains(":")).select(
         *keep, path_asset(path).alias("asset_name"), path_version(path).alias("asset_version")
     )

@@ -33,7 +33,7 @@ def _with_version_marks(configs: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _stem(path: Column) -> Column:
-    """`path` up to its last colon, unless a watched asset such as 'orders:2025' may look further."""
+    """`path` up to its last colon, unless a watched asset like 'orders:2025' may look further."""
     version = path_version(path)
     is_unseen = ~F.contains("marks", F.substring(version, 1, 1))
     return F.when(is_unseen, F.left(path, F.length(path) - F.length(version))).otherwise(path)
@@ -165,13 +165,14 @@ def filter_model_groups(configs: DataFrame, runs: DataFrame) -> DataFrame:
     An entry is tried only on the distinct groups that start with its literal beginning.
     """
     named = named_runs(runs).select("run_id", "group_name", "training_ts")
-    entries = configs.select("config_id", F.explode(run_names.allow_list_entries("model_groups")).alias("entry"))
+    entries = configs.withColumn("entry", F.explode(run_names.allow_list_entries("model_groups")))
     patterns = entries.select(
         "config_id",
         run_names.literal_start(F.col("entry")).alias("start"),
         run_names.allow_list_patterns("entry").alias("patterns"),
     )
-    groups = named.select("group_name").distinct().withColumn("line", F.concat("group_name", F.lit("\n")))
+    line = F.concat("group_name", F.lit("\n"))
+    groups = named.select("group_name").distinct().withColumn("line", line)
     allowed = (
         prefix_join(groups, "line", patterns, "start", [])
         .where(run_names.matches_any("group_name", "patterns"))

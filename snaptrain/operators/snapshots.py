@@ -3,14 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaptrain.operators.catalog import ENTRY_KEY, pinned_entries, resolve_inputs
+from snaptrain.operators.catalog import (
+    ENTRY_KEY,
+    SIDES,
+    last_two_pinned,
+    pinned_entries,
+    resolve_inputs,
+)
 from snaptrain.operators.keyed import skew_join
 from snaptrain.operators.ordered import OrderedGroups, interleave, running_sum
 
 
-def snapshot_as_of(rows: DataFrame, as_of: Column, commit_column: str = "committed_at") -> DataFrame:
-    """The `rows`, of any schema, that were committed at or before `as_of`."""
-    return rows.where(F.col(commit_column) <= as_of)
+def snapshot_as_of(rows: DataFrame, as_of: Column, committed: str = "committed_at") -> DataFrame:
+    """The `rows`, of any schema, whose time in column `committed` is at or before `as_of`."""
+    return rows.where(F.col(committed) <= as_of)
 
 
 def entry_snapshots(entries: DataFrame, rows: DataFrame) -> DataFrame:
@@ -18,6 +24,26 @@ def entry_snapshots(entries: DataFrame, rows: DataFrame) -> DataFrame:
     return snapshot_as_of(skew_join(rows, entries, ["table_uri"]), F.col("as_of"))
 
 
+def last_two_snapshots(assets: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each asset's `last_two_pinned` with the rows that either holds, flagged `in_old`, `in_new`.
+
+    The two usually share a table, whose rows then come once for both.
+    """
+
+    def is_in(entry: Column) -> Column:
+        is_held = F.col("committed_at") <= entry["as_of"]
+        return is_held & (F.col("table_uri") == entry["table_uri"])
+
+    tables = F.array_distinct(F.array("old.table_uri", "new.table_uri"))
+    versions = [F.col(side)["asset_version"].alias(f"{side}_version") for side in SIDES]
+    pairs = last_two_pinned(assets).select("*", *versions, F.explode(tables).alias("table_uri"))
+    return (
+        skew_join(rows, pairs, ["table_uri"])
+        .withColumns({f"in_{side}": is_in(F.col(side)) for side in SIDES})
+        .where("in_old OR in_new")
+    )
+
+
 def snapshot_manifest(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each entry with the row count, group count and last commit of its `entry_snapshots`."""
     contents = snapshots.groupBy(ENTRY_KEY).agg(
@@ -33,7 +59,9 @@ def _with_row_counts(lookups: DataFrame, rows: DataFrame) -> DataFrame:
     commits = rows.groupBy("table_uri", F.col("committed_at").alias("at")).count()
     timeline = interleave(commits, lookups, ["table_uri"])
     totals = (
-        timeline.rows.where(~F.col("is_lookup")).groupBy("table_uri").agg(F.sum("count").alias("n_all"))
+        timeline.rows.where(~F.col("is_lookup"))
+        .groupBy("table_uri")
+        .agg(F.sum("count").alias("n_all"))
     )
     counted = timeline.running(n_rows=running_sum(F.zeroifnull("count"))).rows.where("is_lookup")
     return skew_join(counted.select(*lookups.columns, "n_rows"), totals, ["table_uri"])

@@ -60,7 +60,9 @@ def into_wait(seconds: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros("started_at") + offset)
 
 
-def run_status_as_of(batches: DataFrame, runs: DataFrame, events: DataFrame, at: Column) -> DataFrame:
+def run_status_as_of(
+    batches: DataFrame, runs: DataFrame, events: DataFrame, at: Column
+) -> DataFrame:
     """The `status` and `status_ts` of every submitted run at a moment; null without an event.
 
     `at` is a fixed time, or an expression on the batch such as `into_wait(600)`.
@@ -76,12 +78,14 @@ def run_status_as_of(batches: DataFrame, runs: DataFrame, events: DataFrame, at:
         .groupBy("run_id")
         .agg(deciding_event().alias("event"))
     )
-    return submitted.join(seen, "run_id", "left").select(
-        "run_id", "batch_id", "display_name", "event.status", F.col("event.event_ts").alias("status_ts")
+    return submitted.join(seen, "run_id", "left").selectExpr(
+        "run_id", "batch_id", "display_name", "event.status", "event.event_ts AS status_ts"
     )
 
 
-def unfinished_runs(batches: DataFrame, runs: DataFrame, events: DataFrame, at: Column) -> DataFrame:
+def unfinished_runs(
+    batches: DataFrame, runs: DataFrame, events: DataFrame, at: Column
+) -> DataFrame:
     """The wait list: submitted runs that have not completed `at` a moment, failed ones included."""
     statuses = run_status_as_of(batches, runs, events, at)
     return statuses.where(~has_status(COMPLETED)).drop("status_ts")
@@ -111,10 +115,10 @@ def run_durations(runs: DataFrame, events: DataFrame) -> DataFrame:
     summary = events.groupBy("run_id").agg(
         deciding_event().alias("final"), first_event(RUNNING).alias("start")
     )
-    completions = events.where(has_status(COMPLETED)).groupBy("run_id").agg(F.min(event()).alias("end"))
+    ends = events.where(has_status(COMPLETED)).groupBy("run_id").agg(F.min(event()).alias("end"))
     failures = events.where(has_status(FAILED)).select("run_id", *EVENT_ORDER, "status").distinct()
     n_failures = (
-        skew_join(failures, completions, ["run_id"], "left")
+        skew_join(failures, ends, ["run_id"], "left")
         .where(F.isnull("end") | (event() < F.col("end")))
         .groupBy("run_id")
         .agg(F.count("*").alias("n_failures"))
@@ -145,7 +149,7 @@ def run_durations(runs: DataFrame, events: DataFrame) -> DataFrame:
 
 def _in_order(events: DataFrame) -> OrderedGroups:
     """Each run's events in order, for steps to which a repeated event makes no difference."""
-    log = OrderedGroups.of_table(events.select("run_id", *EVENT_ORDER, "status"), ["run_id"], EVENT_ORDER)
+    log = OrderedGroups.of_table(events.drop("received_at"), ["run_id"], EVENT_ORDER)
     # Copies of one event cannot be cut apart, so an oversized run is worth an extra shuffle.
     return log.transform(DataFrame.distinct) if log.is_cut else log
 
@@ -213,7 +217,7 @@ def peak_concurrent_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def approx_duration_quantiles(runs: DataFrame, events: DataFrame, timeout_s: int) -> DataFrame:
-    """Per compute target, percentiles of the seconds to completion, and how many top `timeout_s`."""
+    """Per compute target, percentiles of the time to completion, and the runs over `timeout_s`."""
     duration = seconds_between("created_at", "completed_at")
     quantiles = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
     estimates = F.percentile_approx(duration, list(quantiles.values()), _QUANTILE_ACCURACY)

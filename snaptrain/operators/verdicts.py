@@ -77,21 +77,21 @@ def _run_changes(seen: DataFrame) -> DataFrame:
     )
 
 
-def _settle(
-    batches: DataFrame, runs: DataFrame, changes: DataFrame, failures: Sequence[str]
-) -> DataFrame:
+def _first_settled(runs: DataFrame, changes: DataFrame, failures: Sequence[str]) -> DataFrame:
+    """Per batch, `n_runs` and the `end`: the first `poll` with none pending, and those `failed`."""
+
     def gained(*statuses: str) -> Column:
-        return has_status(*statuses).cast("int") - has_status(*statuses, column="before").cast("int")
+        was_among = has_status(*statuses, column="before")
+        return has_status(*statuses).cast("int") - was_among.cast("int")
 
-    steps = changes.select(
-        "batch_id", "poll", gained(COMPLETED, *failures).alias("ended"), gained(*failures).alias("failed")
-    ).where((F.col("ended") != 0) | (F.col("failed") != 0))
-    members = runs.select("batch_id", F.lit(0).cast("bigint").alias("poll"), F.lit(1).alias("joined"))
-    counters = ("joined", "ended", "failed")
+    gains = {"ended": gained(COMPLETED, *failures), "failed": gained(*failures)}
+    steps = changes.withColumns(gains).where("ended != 0 OR failed != 0")
+    members = runs.selectExpr("batch_id", "0L AS poll", "1 AS joined")
+    counters = ("joined", *gains)
     so_far = Window.partitionBy("batch_id").orderBy("poll")
     is_settled = F.col("ended") == F.col("joined")
     # A poll's steps are added up first: one run may end just as another recovers.
-    settled = (
+    return (
         steps.unionByName(members, allowMissingColumns=True)
         .groupBy("batch_id", "poll")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counters))
@@ -102,23 +102,24 @@ def _settle(
             F.min(F.when(is_settled, F.struct("poll", "failed"))).alias("end"),
         )
     )
+
+
+def _settle(
+    batches: DataFrame, runs: DataFrame, changes: DataFrame, failures: Sequence[str]
+) -> DataFrame:
+    """Add the verdict to each batch. One without runs settles at its first poll, if it has any."""
     settles = (F.col("timeout_s") >= 0) & (F.isnotnull("end") | F.isnull("n_runs"))
-    n_failed = F.zeroifnull("end.failed")
+    poll, n_failed = (F.when(settles, F.zeroifnull(name)) for name in ("end.poll", "end.failed"))
     verdict = F.when(~settles, TIMED_OUT).when(n_failed > 0, HAS_FAILED).otherwise(SUCCEEDED)
-    return (
-        polled_batches(batches)
-        .join(settled, "batch_id", "left")
-        .withColumns(
-            {
-                "n_runs": F.zeroifnull("n_runs"),
-                "verdict": verdict,
-                "settled_at": F.when(settles, into_wait(F.zeroifnull("end.poll") * F.col("delay_s"))),
-                "n_failed": F.when(settles, n_failed),
-                "settled_poll": F.col("end.poll"),
-            }
-        )
-        .drop("end")
-    )
+    columns = {
+        "n_runs": F.zeroifnull("n_runs"),
+        "verdict": verdict,
+        "settled_poll": poll,
+        "settled_at": into_wait(poll * F.col("delay_s")),
+        "n_failed": n_failed,
+    }
+    settled = _first_settled(runs, changes, failures)
+    return polled_batches(batches).join(settled, "batch_id", "left").withColumns(columns)
 
 
 def judge_batches(

@@ -11,7 +11,9 @@ from snaptrain.sources.listings import ListingFormat, read_listing
 from snaptrain.sources.tables import ASSETS, TRAINING_ROWS, Table
 from snaptrain.sources.workspace import Workspace
 
-EXPORTED_ROWS = Table("exported_rows", f"asset_name string, asset_version string, {TRAINING_ROWS.ddl}")
+EXPORTED_ROWS = Table(
+    "exported_rows", f"asset_name string, asset_version string, {TRAINING_ROWS.ddl}"
+)
 EXPORT_MANIFEST = Table(
     "export_manifest",
     "asset_name string, asset_version string, table_uri string, as_of timestamp, n_rows bigint,"
@@ -27,9 +29,9 @@ def export_latest_snapshots(workspace: Workspace) -> DataFrame:
     """
     label = f"export-{uuid.uuid4().hex}"
     entries = latest_pinned(workspace.read(ASSETS))
+    snapshots = entry_snapshots(entries, workspace.read(TRAINING_ROWS))
     # Sorted files let a reader skip to one asset, without a folder for each of millions of them.
-    snapshots = entry_snapshots(entries, workspace.read(TRAINING_ROWS)).sortWithinPartitions("asset_name")
-    written = workspace.replace(EXPORTED_ROWS, snapshots, label)
+    written = workspace.replace(EXPORTED_ROWS, snapshots.sortWithinPartitions("asset_name"), label)
     return workspace.replace(EXPORT_MANIFEST, snapshot_manifest(entries, written), label)
 
 
@@ -42,7 +44,9 @@ def read_export(workspace: Workspace, asset_name: str, asset_version: str) -> Da
     return workspace.read_commit(EXPORTED_ROWS, label).where(is_wanted).drop(*ENTRY_KEY)
 
 
-def load_listing(workspace: Workspace, location: str, file_format: ListingFormat = "json") -> DataFrame:
+def load_listing(
+    workspace: Workspace, location: str, file_format: ListingFormat = "json"
+) -> DataFrame:
     """The runs in the listing at `location`; its unusable records are quarantined."""
     listing = read_listing(workspace.spark, location, file_format)
     workspace.replace(REJECTED_RECORDS, listing.rejected)

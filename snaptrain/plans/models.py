@@ -1,6 +1,6 @@
 """Train models outside a submission and save them with their group and data version.
 
-Models are upserted by those keys, so a job that is run again saves none twice. A group that cannot
+Models are stored by those keys, so a job that is run again saves none twice. A group that cannot
 be trained is saved as 'Failed' with its `error`.
 """
 
@@ -31,21 +31,27 @@ _WEIGHTS = (
 )
 
 GROUP_MODELS = Table(
-    "group_models", f"config_id bigint, group_name string, asset_version string, {_LINE}", _BY_CONFIG
+    "group_models",
+    f"config_id bigint, group_name string, asset_version string, {_LINE}",
+    key=_BY_CONFIG,
 )
 BACKFILLED_MODELS = Table(
-    "backfilled_models", f"asset_name string, asset_version string, model_group string, {_LINE}", _BY_ASSET
+    "backfilled_models",
+    f"asset_name string, asset_version string, model_group string, {_LINE}",
+    key=_BY_ASSET,
 )
-RIDGE_MODELS = Table("ridge_models", _WEIGHTS, _BY_ASSET)
-CLASSIFIER_MODELS = Table("classifier_models", _WEIGHTS, _BY_ASSET)
+RIDGE_MODELS = Table("ridge_models", _WEIGHTS, key=_BY_ASSET)
+CLASSIFIER_MODELS = Table("classifier_models", _WEIGHTS, key=_BY_ASSET)
 POOLED_MODELS = Table(
-    "pooled_models", "as_of timestamp, n_rows bigint, intercept double, weights array<double>", ("as_of",)
+    "pooled_models",
+    "as_of timestamp, n_rows bigint, intercept double, weights array<double>",
+    key=("as_of",),
 )
 CUSTOM_MODELS = Table(
     "custom_models",
     "config_id bigint, group_name string, asset_version string, parent_run_id string,"
     " status string, model string, error string",
-    _BY_CONFIG,
+    key=_BY_CONFIG,
 )
 
 

@@ -33,7 +33,8 @@ def upsert_datastores(workspace: Workspace, label: str | None = None) -> DataFra
 
 def publish_versions(workspace: Workspace, accepted: DataFrame, label: str | None) -> DataFrame:
     """Tell retraining the versions of `accepted` requests, whose entries must be written by now."""
-    return workspace.upsert(PUBLISHED_VERSIONS, accepted.select(PUBLISHED_VERSIONS.columns).distinct(), label)
+    versions = accepted.select(PUBLISHED_VERSIONS.columns).distinct()
+    return workspace.upsert(PUBLISHED_VERSIONS, versions, label)
 
 
 def register_datasets(workspace: Workspace, label: str | None = None) -> DataFrame:
@@ -54,7 +55,7 @@ def register_datasets(workspace: Workspace, label: str | None = None) -> DataFra
 
 
 def published_entries(published: DataFrame) -> DataFrame:
-    """`asset_name`, `asset_version` and `registered_at` of the entries behind published versions."""
+    """The name, version and `registered_at` of the catalog entries behind published versions."""
     names = F.explode(F.array("pinned_name", "live_name"))
     return (
         published.withColumn("asset_name", names)
@@ -65,7 +66,8 @@ def published_entries(published: DataFrame) -> DataFrame:
 
 def repair_registrations(workspace: Workspace, now: datetime) -> DataFrame:
     """Add the live entries that pinned ones lack; return them with their `pinned_name`."""
-    added = workspace.append(ASSETS, catalog.missing_live_entries(workspace.read(ASSETS), instant(now)))
+    missing = catalog.missing_live_entries(workspace.read(ASSETS), instant(now))
+    added = workspace.append(ASSETS, missing)
     pinned_name = catalog.swap_suffix(
         F.col("asset_name"), registration.LIVE_SUFFIX, registration.PINNED_SUFFIX
     )

@@ -49,23 +49,25 @@ def refresh_cycle(workspace: Workspace, now: datetime, strict: bool = False) ->
     """Register the pending requests, then retrain each config whose assets all got a version.
 
     It retrains on the greatest such version, whatever its `data_version`. The result is the new
-    `RUN_MODELS`, each with its config's `verdict`. Repeating a cycle with the same `now` resumes it.
+    `RUN_MODELS`, each with its config's `verdict`. Repeating it with the same `now` resumes it.
     """
     label = Submission(now).label("refresh")
     published = published_entries(register_datasets(workspace, label))
-    unpinned = check_configs(workspace, label).withColumn("data_version", F.lit(None).cast("string"))
-    configs = with_version(unpinned.where("is_valid"), published).where(F.isnotnull("asset_version"))
+    valid = check_configs(workspace, label).where("is_valid")
+    unpinned = valid.withColumn("data_version", F.lit(None).cast("string"))
+    configs = with_version(unpinned, published).where(F.isnotnull("asset_version"))
     submitted = submit_configs(workspace, configs, workspace.read(RUNS), now, label)
     models = _train(workspace, submitted, label)
     outcomes = _conclude(workspace, models, label, strict)
-    return skew_join(models, outcomes.select("config_id", F.col("outcome").alias("verdict")), ["config_id"])
+    return skew_join(models, outcomes.selectExpr("config_id", "outcome AS verdict"), ["config_id"])
 
 
 def _train(workspace: Workspace, submitted: DataFrame, label: str) -> DataFrame:
     """Write each submitted run's model, and only then log the status with which it ended."""
     models = workspace.read_commit(RUN_MODELS, label)
     if models is None:
-        plan = submitted.select("watched", *(c for c in RUN_MODELS.columns if c in submitted.columns))
+        inherited = [name for name in RUN_MODELS.columns if name in submitted.columns]
+        plan = submitted.select(*inherited, "watched")
         trained = train_planned(plan, workspace.read(ASSETS), workspace.read(TRAINING_ROWS))
         models = workspace.append(RUN_MODELS, trained, label)
     ended = F.col("created_at")

@@ -18,6 +18,7 @@ from snaptrain.operators import scope
 from snaptrain.operators.configs import validate_configs, with_version
 from snaptrain.operators.keyed import skew_join
 from snaptrain.operators.planning import parent_runs
+from snaptrain.operators.runs import listed_runs
 from snaptrain.operators.submission import (
     clone_templates,
     highest,
@@ -73,8 +74,8 @@ def check_configs(workspace: Workspace, label: str | None = None) -> DataFrame:
 def check_scopes(workspace: Workspace, strict: bool = False) -> DataFrame:
     """Count each config's scope and report the empty ones as errors."""
     counts = materialize(scope.scope_counts(workspace.read(RETRAIN_CONFIGS), workspace.read(RUNS)))
-    errors = workspace.append(CONFIG_ERRORS, counts.where("is_empty").withColumn("error", F.lit(NO_SCOPE)))
-    report(errors, "Configs with nothing to retrain", strict)
+    errors = counts.where("is_empty").withColumn("error", F.lit(NO_SCOPE))
+    report(workspace.append(CONFIG_ERRORS, errors), "Configs with nothing to retrain", strict)
     return counts
 
 
@@ -85,12 +86,10 @@ def submit_runs(workspace: Workspace, submission: Submission) -> DataFrame:
     if submission.version is not None:
         configs = configs.withColumn("data_version", F.lit(submission.version))
     if submission.groups is not None:
-        groups = F.lit(submission.groups)
-        configs = configs.withColumn("model_groups", F.coalesce("model_groups", groups))
-        patterns = workspace.spark.range(1).select(run_names.allow_list_patterns(groups)).first()[0]
-        group = run_names.group_name("display_name")
-        runs = runs.where(F.array_contains(F.array(F.lit(False), *map(group.rlike, patterns)), True))
-    return submit_configs(workspace, with_version(configs, workspace.read(ASSETS)), runs, submission.now, label)
+        configs = configs.fillna({"model_groups": submission.groups})
+        runs = listed_runs(runs, submission.groups)
+    versioned = with_version(configs, workspace.read(ASSETS))
+    return submit_configs(workspace, versioned, runs, submission.now, label)
 
 
 def submit_configs(
@@ -123,7 +122,12 @@ def _config_errors(configs: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def record_submission(
-    workspace: Workspace, configs: DataFrame, parents: DataFrame, now: datetime, origin: str, label: str
+    workspace: Workspace,
+    configs: DataFrame,
+    parents: DataFrame,
+    now: datetime,
+    origin: str,
+    label: str,
 ) -> DataFrame:
     """Write to `SUBMISSIONS` a batch for each config and `asset_version`, with a run per parent."""
     runs, earlier = workspace.read(RUNS), workspace.read(SUBMISSIONS)
@@ -132,7 +136,7 @@ def record_submission(
         above=highest("batch_id", workspace.read(BATCHES), runs, earlier),
     )
     plan = skew_join(parents, batches, ["config_id"])
-    clones = clone_templates(plan, runs, instant(now), origin, above=highest("list_pos", runs, earlier))
+    clones = clone_templates(plan, runs, instant(now), origin, highest("list_pos", runs, earlier))
     return workspace.append(SUBMISSIONS, clones, label)
 
 

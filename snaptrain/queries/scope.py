@@ -41,9 +41,9 @@ def scan_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_run_names(spark: SparkSession, folder: str) -> DataFrame:
     """The group and timestamp in each conventional name, and whether it needs no allow-list."""
-    return named_runs(*read_tables(spark, folder, RUNS)).select(
-        "run_id", "group_name", "training_ts", is_default_group("group_name").alias("is_default_group")
-    )
+    runs = named_runs(*read_tables(spark, folder, RUNS))
+    is_default = is_default_group("group_name").alias("is_default_group")
+    return runs.select("run_id", "group_name", "training_ts", is_default)
 
 
 def filter_run_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,4 +85,5 @@ def latest_run_per_group(spark: SparkSession, folder: str) -> DataFrame:
 
 def template_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Flags on the templates that deserve a look before they are cloned."""
-    return planning.template_audit(*read_tables(spark, folder, RETRAIN_CONFIGS, RUNS, STATUS_EVENTS))
+    tables = read_tables(spark, folder, RETRAIN_CONFIGS, RUNS, STATUS_EVENTS)
+    return planning.template_audit(*tables)

@@ -12,7 +12,8 @@ from snaptrain.sources.workspace import Workspace
 
 def snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The append-only training tables as they stood at `SNAPSHOT_TIME`."""
-    return snapshots.snapshot_as_of(*read_tables(spark, folder, TRAINING_ROWS), instant(SNAPSHOT_TIME))
+    (rows,) = read_tables(spark, folder, TRAINING_ROWS)
+    return snapshots.snapshot_as_of(rows, instant(SNAPSHOT_TIME))
 
 
 def keyed_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:

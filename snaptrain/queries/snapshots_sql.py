@@ -14,7 +14,8 @@ version_records AS (
 
 _DIFFERENCES = """
 differences AS (
-    SELECT asset_name, record_id, coalesce(o.old_version, n.old_version) AS old_version, new_version,
+    SELECT asset_name, record_id, coalesce(o.old_version, n.old_version) AS old_version,
+           new_version,
            CASE WHEN o.record_id IS NULL THEN 'inserted' WHEN n.record_id IS NULL THEN 'deleted'
                 WHEN o.tier IS DISTINCT FROM n.tier OR o.quantity IS DISTINCT FROM n.quantity
                     OR o.note IS DISTINCT FROM n.note THEN 'updated' END AS change_type,

@@ -19,7 +19,8 @@ def batch_verdict(spark: SparkSession, folder: str) -> DataFrame:
 def run_status_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The status of every submitted run, `SECONDS_INTO_WAIT` after its batch started."""
     at = status.into_wait(SECONDS_INTO_WAIT)
-    return status.run_status_as_of(*read_tables(spark, folder, *_LOG_TABLES), at).drop("display_name")
+    statuses = status.run_status_as_of(*read_tables(spark, folder, *_LOG_TABLES), at)
+    return statuses.drop("display_name")
 
 
 def unfinished_runs(spark: SparkSession, folder: str) -> DataFrame:

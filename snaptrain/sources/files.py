@@ -24,6 +24,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether there is a folder at `location`."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isDirectory()
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the folders in `parent` that a Spark write has marked as complete."""
     file_system, pattern = _locate(spark, f"{literal(parent)}/*/_SUCCESS")

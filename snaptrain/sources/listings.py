@@ -27,7 +27,9 @@ def write_listing(runs: DataFrame, location: str, file_format: ListingFormat = "
     runs.select(RUNS.columns).write.format(file_format).options(**options).save(location)
 
 
-def read_listing(spark: SparkSession, location: str, file_format: ListingFormat = "json") -> Listing:
+def read_listing(
+    spark: SparkSession, location: str, file_format: ListingFormat = "json"
+) -> Listing:
     """Read a listing with the declared run schema.
 
     A line that is no JSON object of that schema is rejected as 'unreadable', and a record

@@ -9,6 +9,7 @@ Nothing is overwritten or deleted. A table has one writer at a time.
 import uuid
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from snaptrain.sources import files, scratch
 from snaptrain.sources.tables import Table
 
 _APPEND, _UPSERT, _REPLACE = "append", "upsert", "replace"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # Upserts are merged on reading; after this many the table is rewritten in one piece.
 MAX_PENDING_UPSERTS = 16
@@ -45,7 +47,7 @@ class Workspace:
     target: str | None = None
 
     @classmethod
-    def temporary(cls, spark: SparkSession, source: str) -> "Workspace":
+    def temporary(cls, spark: SparkSession, source: str) -> Self:
         """A workspace for a trial: its results last until the application ends."""
         return cls(spark, source, scratch.new_folder(spark))
 
@@ -53,12 +55,11 @@ class Workspace:
         """The current contents of `table`."""
         commits = self._current_commits(table)
         is_replaced = bool(commits) and commits[0].kind == _REPLACE
-        has_source = not is_replaced and self._has_source(table)
-        locations = [f"{self.source}/{table.name}.parquet"] if has_source else []
+        sources = [] if is_replaced else self._source_locations(table)
         if any(commit.kind == _UPSERT for commit in commits):
-            return self._merge(table, locations + [commit.location for commit in commits])
+            return self._merge(table, sources + [commit.location for commit in commits])
         # The source is scanned by itself because it may be laid out in partition folders.
-        scans = [self._scan(table, *locations)] if has_source else []
+        scans = [self._scan(table, source) for source in sources]
         if commits or not scans:
             scans.append(self._scan(table, *(commit.location for commit in commits)))
         return reduce(DataFrame.unionByName, scans)
@@ -80,9 +81,11 @@ class Workspace:
         reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        self._has_source(table)
-        # Only as a pattern can the location be a single file, or be missing so far.
-        arrivals = reader.parquet(f"{files.literal(self.source)}/{{{table.name}.parquet}}")
+        sources = self._source_locations(table)
+        is_folder = any(files.is_folder(self.spark, source) for source in sources)
+        # Only as a pattern can a stream's location be a single file, or be missing so far.
+        name = f"{table.name}.parquet" if is_folder else f"{{{table.name}.parquet}}"
+        arrivals = reader.parquet(f"{files.literal(self.source)}/{name}")
         if table.external:
             return arrivals
         return arrivals.unionByName(reader.parquet(f"{files.literal(self.path(table.name))}/*"))
@@ -110,12 +113,14 @@ class Workspace:
             raise ValueError("This workspace has no target to write to.")
         return "/".join([self.target, *parts])
 
-    def _has_source(self, table: Table) -> bool:
-        if files.exists(self.spark, f"{self.source}/{table.name}.parquet"):
-            return True
+    def _source_locations(self, table: Table) -> list[str]:
+        """The table's location in `source`, or none if it is missing and may be."""
+        location = f"{self.source}/{table.name}.parquet"
+        if files.exists(self.spark, location):
+            return [location]
         if table.external or not files.exists(self.spark, self.source):
             raise FileNotFoundError(f"There is no table {table.name} in {self.source}.")
-        return False
+        return []
 
     def _commits(self, table: Table) -> list[_Commit]:
         if self.target is None:
@@ -154,6 +159,5 @@ class Workspace:
             number = commits[-1].number + 1 if commits else 1
             folder = f"{number:08d}_{kind}_{uuid.uuid4().hex[:8]}_{label or ''}"
             location = self.path(table.name, folder)
-            writer = rows.to(table.schema).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(location)
+            rows.to(table.schema).write.option(_MARK_SUCCESS, True).parquet(location)
         return self._scan(table, location)

@@ -28,7 +28,9 @@ from snaptrain.streaming.runner import CATCH_UP, Pace, start
 FIRINGS = Table("firings", "config_id bigint, asset_version string, ready_at timestamp")
 
 _SEEN_REQUESTS = Table("seen_requests", REGISTRATIONS.ddl)
-_SEEN_ENTRIES = Table("seen_entries", "asset_name string, asset_version string, registered_at timestamp")
+_SEEN_ENTRIES = Table(
+    "seen_entries", "asset_name string, asset_version string, registered_at timestamp"
+)
 _FIRING_KEY = ["config_id", "asset_version"]
 _TRIGGERED = "triggered"
 
@@ -50,13 +52,14 @@ def register_requests(workspace: Workspace, pace: Pace = CATCH_UP) -> StreamingQ
         workspace.upsert(REJECTED_REQUESTS, registration.rejected_requests(requests), label)
         arrived = registration.accepted_requests(requests)
         seen = registration.accepted_requests(workspace.read(_SEEN_REQUESTS))
-        datastores = registration.requested_datastores(_sharing(seen, arrived, ["datastore"]))
-        workspace.upsert(DATASTORES, datastores, label)
-        entries = registration.requested_entries(_sharing(seen, arrived, ["asset_stem", "asset_version"]))
-        workspace.upsert(ASSETS, entries, label)
+        for_datastores = _sharing(seen, arrived, ["datastore"])
+        for_entries = _sharing(seen, arrived, ["asset_stem", "asset_version"])
+        workspace.upsert(DATASTORES, registration.requested_datastores(for_datastores), label)
+        workspace.upsert(ASSETS, registration.requested_entries(for_entries), label)
         publish_versions(workspace, arrived, label)
 
-    return start(workspace, "register", workspace.stream(REGISTRATIONS, pace.files_per_batch), register, pace)
+    stream = workspace.stream(REGISTRATIONS, pace.files_per_batch)
+    return start(workspace, "register", stream, register, pace)
 
 
 def retrain_on_version(
@@ -80,7 +83,8 @@ def retrain_on_version(
             .groupBy(ENTRY_KEY)
             .agg(F.max("registered_at").alias("registered_at"))
         )
-        due = with_every_version(configs, candidates).join(workspace.read(FIRINGS), _FIRING_KEY, "anti")
+        complete = with_every_version(configs, candidates)
+        due = complete.join(workspace.read(FIRINGS), _FIRING_KEY, "anti")
         fired = workspace.append(FIRINGS, due, label)
         if not fired.isEmpty():
             batches = skew_join(fired, configs, ["config_id"])

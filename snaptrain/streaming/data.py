@@ -26,7 +26,8 @@ def merge_changes(workspace: Workspace, pace: Pace = CATCH_UP) -> StreamingQuery
     def merge(changes: DataFrame, label: str) -> None:
         workspace.upsert(LIVE_RECORDS, deciding_changes(changes), label)
 
-    return start(workspace, "live", workspace.stream(RECORD_CHANGES, pace.files_per_batch), merge, pace)
+    stream = workspace.stream(RECORD_CHANGES, pace.files_per_batch)
+    return start(workspace, "live", stream, merge, pace)
 
 
 def live_records(workspace: Workspace) -> DataFrame:

@@ -32,7 +32,9 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def start(workspace: Workspace, name: str, stream: DataFrame, handle: Handler, pace: Pace) -> StreamingQuery:
+def start(
+    workspace: Workspace, name: str, stream: DataFrame, handle: Handler, pace: Pace
+) -> StreamingQuery:
     """Start the stream `name`, or resume it from its checkpoint in the workspace."""
     context = workspace.spark.sparkContext
 

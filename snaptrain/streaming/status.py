@@ -89,7 +89,8 @@ def watch_batches(
             horizon = F.timestamp_micros(F.lit(received - lateness // timedelta(microseconds=1)))
             close_batches(workspace, horizon, failures)
 
-    return start(workspace, "verdicts", workspace.stream(STATUS_EVENTS, pace.files_per_batch), watch, pace)
+    stream = workspace.stream(STATUS_EVENTS, pace.files_per_batch)
+    return start(workspace, "verdicts", stream, watch, pace)
 
 
 def close_batches(
@@ -100,8 +101,9 @@ def close_batches(
     Without a horizon the log is over, and every batch still open gets its verdict. A batch that has
     one is never judged again, and its sightings are dropped.
     """
-    batches, seen = _open_batches(workspace), workspace.read(_OPEN_SIGHTINGS)
-    judged = verdicts.judge_batches(batches, workspace.read(RUNS), verdicts.merge_sightings(seen), failures)
+    batches, runs = _open_batches(workspace), workspace.read(RUNS)
+    seen = workspace.read(_OPEN_SIGHTINGS)
+    judged = verdicts.judge_batches(batches, runs, verdicts.merge_sightings(seen), failures)
     if horizon is not None:
         judged = judged.where(F.coalesce("settled_at", "last_poll_at") < horizon)
     closed = workspace.append(FINAL_VERDICTS, judged)

@@ -127,7 +127,9 @@ def _record_summaries(inputs: DataFrame, changes: DataFrame, trainer: Trainer) -
     )
 
 
-def _summarize(data: DataFrame, columns: Iterable[str], summarize: Callable, merge: Callable) -> DataFrame:
+def _summarize(
+    data: DataFrame, columns: Iterable[str], summarize: Callable, merge: Callable
+) -> DataFrame:
     """One pickled `summary`, or an `error`, per `feed`. A task holds one Arrow batch at a time."""
     columns = list(columns)
 
@@ -197,7 +199,7 @@ def _fit(trainer: Trainer, run: Any) -> tuple[str | None, str | None]:
         for fed in () if run.summaries is None else run.summaries:
             data[fed["kind"]][fed["slot"]] = _load(fed["summary"], fed["error"])
         settings = json.loads(run.run_settings or "{}")
-        model = trainer.fit(TrainingRun(run.group_name, run.asset_version, settings, run.main_slot, **data))
-        return json.dumps(model, allow_nan=False, sort_keys=True), None
+        task = TrainingRun(run.group_name, run.asset_version, settings, run.main_slot, **data)
+        return json.dumps(trainer.fit(task), allow_nan=False, sort_keys=True), None
     except Exception as error:
         return None, _describe(error)

@@ -1,139 +1,159 @@
-"""The least-squares line of `y` on `x1`, per group, as of any number of instants.
+"""The least-squares line of `y` on `x1` per group, as aggregates that hold no group in memory.
 
-The training rows are read once and reduced to the moments of each commit. A running sum of those
-gives the line as of every instant asked for, so twenty versions cost about as much as one.
+A fit uses the rows whose feature and label are finite. It fails unless they hold two different
+values of the feature.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaptrain.operators.catalog import ENTRY_KEY, last_two_pinned, pinned_entries
+from snaptrain.operators.catalog import ENTRY_KEY, SIDES, last_two_pinned, pinned_entries
 from snaptrain.operators.keyed import skew_join
 from snaptrain.operators.ordered import interleave, running_max, running_min, running_sum
+from snaptrain.sources.scratch import materialize
 from snaptrain.training.common import GROUP_KEY, all_finite, with_status
 
 FEATURE, LABEL = "x1", "y"
-LINE_COLUMNS = ["n_rows", "status", "slope", "intercept", "error"]
 
 _END_OF_TIME = 2**63 - 1
 
 
-def _commit_moments(rows: DataFrame) -> DataFrame:
-    usable = all_finite(FEATURE, LABEL)
-    points = rows.where(usable & F.isnotnull("model_group"))
-    return points.groupBy(*GROUP_KEY, F.unix_micros("committed_at").alias("at")).agg(
-        F.count("*").alias("n"),
-        F.avg(FEATURE).alias("mean_x"),
-        F.avg(LABEL).alias("mean_y"),
-        F.var_pop(FEATURE).alias("var_x"),
-        F.covar_pop(FEATURE, LABEL).alias("cov_xy"),
-        F.min(FEATURE).alias("min_x"),
-        F.max(FEATURE).alias("max_x"),
-    )
-
+def _points(rows: DataFrame) -> DataFrame:
+    usable = rows.where(all_finite(FEATURE, LABEL) & F.isnotnull("model_group"))
+    return usable.select(*GROUP_KEY, "committed_at", FEATURE, LABEL)
 
-def fit_lines(requests: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add the `LINE_COLUMNS` for each request's `model_group`, `table_uri` and `as_of`.
 
-    A null `as_of` takes the whole table. The fit uses the rows whose feature and label are finite,
-    and fails unless they hold two different values of the feature.
-    """
-    lookups = requests.withColumn("at", F.coalesce(F.unix_micros("as_of"), F.lit(_END_OF_TIME)))
-    # Sums are taken about the means of the group's first commit. About zero, they would cancel
-    # each other for values that are large and close together.
-    n = F.col("n")
-    first_commit = running_min(F.when(n > 0, F.struct("at", "mean_x", "mean_y")))
-    dx, dy = (F.col(mean) - F.col("origin")[mean] for mean in ("mean_x", "mean_y"))
-    sums = (
-        interleave(_commit_moments(rows), lookups, GROUP_KEY)
-        .running(origin=first_commit)
-        .running(
-            n_rows=running_sum(n),
-            x=running_sum(n * dx),
-            y=running_sum(n * dy),
-            xx=running_sum(n * (F.col("var_x") + dx * dx)),
-            xy=running_sum(n * (F.col("cov_xy") + dx * dy)),
-            low=running_min("min_x"),
-            high=running_max("max_x"),
-        )
-        .rows.where("is_lookup")
-    )
-    x, y, xx, xy = (F.col(name) / F.col("n_rows") for name in ("x", "y", "xx", "xy"))
-    intercept = F.col("origin.mean_y") + y - F.col("slope") * (F.col("origin.mean_x") + x)
-    lines = sums.withColumn("slope", F.try_divide(xy - x * y, xx - x * x)).withColumns(
-        {"intercept": intercept, "n_rows": F.zeroifnull("n_rows")}
-    )
+def _as_models(fits: DataFrame, *keep: str) -> DataFrame:
     error = (
         F.when(F.isnull("table_uri"), "the catalog has no entry for the asset at this version")
         .when(F.col("n_rows") == 0, "the group has no usable rows")
-        .when(F.col("low") == F.col("high"), f"{FEATURE} has only one value")
+        .when(~F.col("varies"), f"{FEATURE} has only one value")
     )
-    return with_status(lines, ["slope", "intercept"], error).select(*requests.columns, *LINE_COLUMNS)
+    model = ["slope", "intercept"]
+    judged = with_status(fits.fillna(0, "n_rows"), model, error)
+    return judged.select(*keep, "n_rows", "status", *model, "error")
 
 
 def train_planned(plan: DataFrame, assets: DataFrame, rows: DataFrame) -> DataFrame:
     """Fit each planned group on its config's first `watched` asset at its `asset_version`.
 
-    The other columns of `plan` are kept.
+    A live asset stands for its whole table. Configs that plan a group on the same snapshot share
+    the fit. The other columns of `plan` are kept.
     """
     named = plan.withColumns(
         {"asset_name": F.get("watched", 0)["asset"], "model_group": F.col("group_name")}
-    ).drop("watched")
-    requests = skew_join(named, assets.select(*ENTRY_KEY, "table_uri", "as_of"), ENTRY_KEY, "left")
-    return fit_lines(requests, rows).select(*plan.drop("watched").columns, *LINE_COLUMNS)
+    )
+    until = F.coalesce(F.unix_micros("as_of"), F.lit(_END_OF_TIME)).alias("until")
+    entries = assets.select(*ENTRY_KEY, "table_uri", until)
+    requests = materialize(skew_join(named.drop("watched"), entries, ENTRY_KEY, "left"))
+    snapshot = [*GROUP_KEY, "until"]
+    slope = F.try_divide(F.covar_pop(FEATURE, LABEL), F.var_pop(FEATURE))
+    fits = (
+        skew_join(_points(rows), requests.select(snapshot).distinct(), GROUP_KEY)
+        .where(F.unix_micros("committed_at") <= F.col("until"))
+        .groupBy(snapshot)
+        .agg(
+            F.count("*").alias("n_rows"),
+            (F.min(FEATURE) < F.max(FEATURE)).alias("varies"),
+            slope.alias("slope"),
+            (F.avg(LABEL) - slope * F.avg(FEATURE)).alias("intercept"),
+        )
+    )
+    return _as_models(skew_join(requests, fits, snapshot, "left"), *plan.drop("watched").columns)
 
 
 def _commit_spans(rows: DataFrame) -> DataFrame:
-    return (
-        rows.where(F.isnotnull("model_group"))
-        .groupBy(GROUP_KEY)
-        .agg(F.min("committed_at").alias("first_commit"), F.max("committed_at").alias("last_commit"))
-    )
+    grouped = rows.where(F.isnotnull("model_group")).groupBy(GROUP_KEY)
+    return grouped.agg(F.min("committed_at").alias("first"), F.max("committed_at").alias("last"))
 
 
 def backfill_models(assets: DataFrame, rows: DataFrame) -> DataFrame:
     """A line for every group in every pinned version, each on the data as it stood then."""
-    requests = skew_join(pinned_entries(assets), _commit_spans(rows), ["table_uri"]).where(
-        F.col("first_commit") <= F.col("as_of")
+    wanted = (
+        skew_join(pinned_entries(assets), _commit_spans(rows), ["table_uri"])
+        .where(F.col("first") <= F.col("as_of"))
+        .select(*ENTRY_KEY, *GROUP_KEY, "as_of")
     )
-    lines = fit_lines(requests.drop("first_commit", "last_commit"), rows)
-    return lines.select(*ENTRY_KEY, "model_group", *LINE_COLUMNS)
+    return _as_models(_lines_as_of(wanted, _points(rows)), *ENTRY_KEY, "model_group")
 
 
 def retrain_gain(assets: DataFrame, rows: DataFrame) -> DataFrame:
     """The error of each group's line on an asset's last two versions, on rows that neither saw."""
-    sides = ("old", "new")
-    pair = [*GROUP_KEY, "asset_name", "old_version", "new_version", "cutoff"]
-    pairs = last_two_pinned(assets).withColumns(
-        {
-            "table_uri": F.col("new.table_uri"),
-            "cutoff": F.greatest("old.as_of", "new.as_of"),
-            **{f"{side}_version": F.col(side)["asset_version"] for side in sides},
-        }
+    points = _points(rows)
+    pairs = last_two_pinned(assets).selectExpr(
+        "*", "new.table_uri", "greatest(old.as_of, new.as_of) AS cutoff"
     )
-    requests = (
+    test_set = F.struct("asset_name", *GROUP_KEY, "cutoff").alias("test_set")
+    wanted = (
         skew_join(pairs, _commit_spans(rows), ["table_uri"])
-        .where(F.col("last_commit") > F.col("cutoff"))
-        .select(F.struct(*pair).alias("pair"), "model_group", F.inline(F.array(*sides)))
+        .where(F.col("last") > F.col("cutoff"))
+        .select(test_set, "model_group", F.inline(F.array(*SIDES)))
     )
     line = F.struct("asset_version", "slope", "intercept")
     rivals = (
-        fit_lines(requests, rows)
-        .where(F.isnull("error"))
-        .groupBy("pair")
-        .agg(F.min(line).alias("old"), F.max(line).alias("new"), F.count("*").alias("n_fits"))
-        .where(F.col("n_fits") == len(sides))
-        .select("pair.*", *sides)
+        _lines_as_of(wanted, points)
+        .where("varies")
+        .groupBy("test_set")
+        .agg(F.min(line).alias("old"), F.max(line).alias("new"))
+        .where("old.asset_version != new.asset_version")
+        .select("test_set.*", *SIDES)
     )
 
-    # Residuals come from the rows themselves; from moments a close fit would drown in rounding.
+    # Residuals come from the rows themselves; from sums, a close fit would drown in rounding.
     def rmse(side: str) -> Column:
         predicted = F.col(side)["intercept"] + F.col(side)["slope"] * F.col(FEATURE)
         return F.sqrt(F.avg(F.pow(F.col(LABEL) - predicted, 2))).alias(f"{side}_rmse")
 
+    versions = (F.col(side)["asset_version"].alias(f"{side}_version") for side in SIDES)
     return (
-        skew_join(rows.where(all_finite(FEATURE, LABEL)), rivals, GROUP_KEY)
+        skew_join(points, rivals, GROUP_KEY)
         .where(F.col("committed_at") > F.col("cutoff"))
-        .groupBy("asset_name", "model_group", "old_version", "new_version")
-        .agg(F.count("*").alias("n_test"), *map(rmse, sides))
+        .groupBy("asset_name", "model_group", *versions)
+        .agg(F.count("*").alias("n_test"), *map(rmse, SIDES))
+    )
+
+
+def _lines_as_of(wanted: DataFrame, points: DataFrame) -> DataFrame:
+    """Add `n_rows`, `varies`, `slope` and `intercept` for each `wanted` group at its `as_of`.
+
+    No row is repeated for the versions that hold it. Rows are reduced to the moments of their
+    commit, and running sums of those give the line at every instant.
+    """
+    commits = points.groupBy(*GROUP_KEY, F.col("committed_at").alias("at")).agg(
+        F.count("*").alias("n"),
+        F.avg(FEATURE).alias("mean_x"),
+        F.avg(LABEL).alias("mean_y"),
+        F.var_pop(FEATURE).alias("var_x"),
+        F.covar_pop(FEATURE, LABEL).alias("cov_xy"),
+        F.min(FEATURE).alias("min_x"),
+        F.max(FEATURE).alias("max_x"),
+    )
+    # Sums are taken about the means of the group's first commit. About zero, they would cancel
+    # each other for values that are large and close together.
+    n = F.col("n")
+    first_commit = running_min(F.when(n > 0, F.struct("at", "mean_x", "mean_y")))
+    origin_x, origin_y = F.col("origin.mean_x"), F.col("origin.mean_y")
+    dx, dy = F.col("mean_x") - origin_x, F.col("mean_y") - origin_y
+    sums = (
+        interleave(commits, wanted.withColumnRenamed("as_of", "at"), GROUP_KEY)
+        .running(origin=first_commit)
+        .running(
+            n_rows=running_sum(n),
+            x=running_sum(n * dx),
+            y=running_sum(n * dy),
+            xx=running_sum(n * (F.col("var_x") + dx * dx)),
+            xy=running_sum(n * (F.col("cov_xy") + dx * dy)),
+            low=running_min("min_x"),
+            high=running_max("max_x"),
+        )
+        .rows.where("is_lookup")
+    )
+    x, y, xx, xy = (F.col(name) / F.col("n_rows") for name in ("x", "y", "xx", "xy"))
+    slope = F.try_divide(xy - x * y, xx - x * x)
+    return sums.withColumns(
+        {
+            "varies": F.col("low") < F.col("high"),
+            "slope": slope,
+            "intercept": origin_y + y - slope * (origin_x + x),
+        }
     )

@@ -45,12 +45,13 @@ def classifier_models(
     def fit(held: DataFrame) -> DataFrame:
         usable = all_finite(*FEATURES) & F.isnotnull(LABEL)
         sign = F.when(F.col(LABEL), 1.0).otherwise(-1.0)
-        examples = held.select(*SNAPSHOT_GROUP_KEY, F.when(usable, F.array(sign, *FEATURES)).alias("example"))
+        example = F.when(usable, F.array(sign, *FEATURES))
+        examples = held.select(*SNAPSHOT_GROUP_KEY, example.alias("example"))
         if not n_large:
             return _as_models(_fit_packed(examples, penalty))
-        small_fits = _fit_packed(skew_join(examples, large, GROUP_KEY, "anti"), penalty)
-        large_fits = _fit_spread(materialize(skew_join(examples, large, GROUP_KEY, "semi")), penalty)
-        return _as_models(small_fits.unionByName(large_fits))
+        packed = _fit_packed(skew_join(examples, large, GROUP_KEY, "anti"), penalty)
+        spread = _fit_spread(materialize(skew_join(examples, large, GROUP_KEY, "semi")), penalty)
+        return _as_models(packed.unionByName(spread))
 
     return fit_latest_snapshots(assets, rows, fit)
 
@@ -123,18 +124,18 @@ def _slopes(examples: DataFrame, fits: DataFrame) -> DataFrame:
         "example[0] AS z0",
         *(f"example[0] * (example[{i}] - centre[{i - 1}]) AS z{i}" for i in terms[1:]),
     )
-    margin = F.expr(" + ".join(f"trial[{i}] * z{i}" for i in terms))
-    loss = F.expr("sum(greatest(-margin, 0) + log1p(exp(-abs(margin))))")
-    gradient = [F.expr(f"sum(-miss * z{i})") for i in terms]
-    hessian = [
-        F.expr(f"sum(miss * (1 - miss) * z{min(i, j)} * z{max(i, j)})") for i, j in product(terms, terms)
-    ]
-    slope = F.struct(loss.alias("loss"), F.array(gradient).alias("gradient"), F.array(hessian).alias("hessian"))
+    margin = " + ".join(f"trial[{i}] * z{i}" for i in terms)
+    loss = "sum(greatest(-margin, 0) + log1p(exp(-abs(margin))))"
+    gradient = ", ".join(f"sum(-miss * z{i})" for i in terms)
+    # Spelled alike, the two halves of the symmetric matrix are summed only once.
+    cells = map(sorted, product(terms, terms))
+    hessian = ", ".join(f"sum(miss * (1 - miss) * z{i} * z{j})" for i, j in cells)
+    slope = f"struct({loss} AS loss, array({gradient}) AS gradient, array({hessian}) AS hessian)"
     return (
-        design.withColumn("margin", margin)
+        design.withColumn("margin", F.expr(margin))
         .withColumn("miss", 1 / (1 + F.exp("margin")))
         .groupBy(SNAPSHOT_GROUP_KEY)
-        .agg(slope.alias("slope"))
+        .agg(F.expr(slope).alias("slope"))
     )
 
 

@@ -16,7 +16,8 @@ _MAX_LOG_ODDS = 36.0
 def fit_pooled(rows: DataFrame, as_of: Column) -> DataFrame | None:
     """The logistic regression of `converted` on the labelled rows committed by `as_of`.
 
-    The model is one row of `as_of`, `n_rows`, `intercept` and `weights`; None if a class is missing.
+    The model is one row of `as_of`, `n_rows`, `intercept` and `weights`; it is None if
+    the rows lack a class.
     """
     examples = snapshot_as_of(rows, as_of).where(all_finite(*FEATURES) & F.isnotnull(LABEL))
     n_rows, n_true = examples.select(F.count("*"), F.count_if(LABEL)).first()

@@ -73,7 +73,8 @@ def _eliminate(equations: DataFrame, size: int) -> DataFrame:
         cells = {}
         for i, j in product(range(size + 1), range(pivot + 1, size + 1)):
             scaled = f"try_divide(a{pivot}_{j}, a{pivot}_{pivot})"
-            cells[f"a{i}_{j}"] = F.expr(scaled if i == pivot else f"a{i}_{j} - a{i}_{pivot} * {scaled}")
+            reduced = f"a{i}_{j} - a{i}_{pivot} * {scaled}"
+            cells[f"a{i}_{j}"] = F.expr(scaled if i == pivot else reduced)
         equations = equations.withColumns(cells)
     return equations
 

@@ -26,7 +26,8 @@ _VERSIONS = ["1", "2", "10", "v1", "", "20250303080000", "20250310080000", "é"]
 _PREFIXES = ["lake", "lake-x-mltable:1", "lake-x-uri:", "shared", "long-" * 7, "dätä-\U0001f600"]
 _TABLES = ["t/1", "t/2", "t/3", "T/1", ""]
 _SLOTS = ["main", "extra", "", "a=b"]
-_GROUPS = ["aa", "aa", "aa", "ab", "m1", "m10", "a,b", "m", "Up", "my_model", "", "ü\U0001f600", "a\rb"]
+_GROUPS = ["aa", "aa", "aa", "ab", "m1", "m10", "a,b"]
+_GROUPS += ["m", "Up", "my_model", "", "ü\U0001f600", "a\rb"]
 _ALLOW_LISTS = [
     "aa",
     "aa,ab,aa",
@@ -47,8 +48,10 @@ _ALLOW_LISTS = [
 _STAMPS = ["20250101000000", "20250101000000", "20240229235959", "20250229000000", "9" * 14]
 _ODD_STAMPS = ["20250101000060", "20250101240000", "00000101000000", "15821010000000", "2025"]
 _SUFFIXES = ["x", "x", "x", "", "x\n", "x\ny", "x\r", "20260101000000_x"]
-_STATUSES = ["Running"] * 4 + ["Completed"] * 4 + ["Failed"] * 4 + ["Canceled", "completed", "", None]
-_WAITS = ["30"] * 12 + [" 45 ", "+7", "-0", "0", "-5", "45m", "1.0", "", "1234567890", "٣", "5\n", None]
+_STATUSES = ["Running"] * 4 + ["Completed"] * 4 + ["Failed"] * 4
+_STATUSES += ["Canceled", "completed", "", None]
+_WAITS = ["30"] * 12 + [" 45 ", "+7", "-0", "0", "-5"]
+_WAITS += ["45m", "1.0", "", "1234567890", "٣", "5\n", None]
 
 
 def generate(seed: int) -> dict[str, list[dict]]:
@@ -91,7 +94,7 @@ def _requests(random: Random) -> list[dict]:
             request_id,
             _maybe(random, random.choice(_CONTAINERS)),
             _maybe(random, random.choice(_PATHS)),
-            requested_at=at(random.choice([0, 0.9, 0.999999]), days=random.choice([0, 5.77, 7, 42])),
+            requested_at=at(random.choice([0, 0.9, 0.999999]), random.choice([0, 5.77, 7, 42])),
             storage_account=_maybe(random, random.choice(["one", "two"])),
         )
         for request_id in range(-5, 120)
@@ -119,10 +122,13 @@ def _configs(random: Random) -> list[dict]:
         slot, asset = random.choice(_SLOTS[:2] * 3 + _SLOTS), random.choice(_ASSETS * 2 + _PREFIXES)
         return _maybe(random, (_maybe(random, slot, 0.02), _maybe(random, asset, 0.02)), 0.02)
 
+    def watch_list():
+        return [watch_entry() for _ in range(random.choice([0, 1, 1, 1, 2, 2, 3]))]
+
     return [
         config(
             config_id,
-            _maybe(random, [watch_entry() for _ in range(random.choice([0, 1, 1, 1, 2, 2, 3]))], 0.04),
+            _maybe(random, watch_list(), 0.04),
             model_groups=_maybe(random, random.choice(_ALLOW_LISTS), 0.45),
             data_version=_maybe(random, random.choice([*_VERSIONS, "unknown", "a:b"]), 0.7),
             refresh_timeout=random.choice(_WAITS[:12] * 2 + _WAITS),
@@ -143,6 +149,8 @@ def _runs(random: Random) -> list[dict]:
 
     ids = ["", "\U0001f600", "￮", *(f"r{number}" for number in range(300))]
     usual = [{slot: path() for slot in _SLOTS if random.random() < 0.7} for _ in range(60)]
+    cycles = {"r10": "r10", "r20": "r22", "r21": "r20", "r22": "r21"}
+    settings = ['{"rate": 0.2}', "{}", "not json", "[]"]
     runs = []
     for number, run_id in enumerate(ids):
         inputs = random.choice([*usual, {}])
@@ -154,11 +162,11 @@ def _runs(random: Random) -> list[dict]:
                 list_pos=random.randrange(-50, 500),
                 inputs=_maybe(random, dict(random.sample(list(inputs.items()), len(inputs))), 0.05),
                 created_at=_day(random),
-                parent_run_id={"r10": "r10", "r20": "r22", "r21": "r20", "r22": "r21"}.get(run_id, parent),
+                parent_run_id=cycles.get(run_id, parent),
                 batch_id=_maybe(random, random.randrange(100), 0.2),
                 experiment=_maybe(random, random.choice(["", ' "quoted"\\ \n '])),
                 compute_target=_maybe(random, random.choice(["cpu", "CPU", ""])),
-                run_settings=_maybe(random, random.choice(['{"rate": 0.2}', "{}", "not json", "[]"])),
+                run_settings=_maybe(random, random.choice(settings)),
             )
         )
     return runs
@@ -179,6 +187,9 @@ def _batches(random: Random) -> list[dict]:
 
 
 def _events(random: Random, runs: list[dict]) -> list[dict]:
+    def n_events(run_id):
+        return 150 if run_id == "r5" else random.choice([0, 1, 3, 4, 6])
+
     sequence = [-(2**63), -65, -1, *range(200), 2**63 - 1]
     return [
         {
@@ -189,7 +200,7 @@ def _events(random: Random, runs: list[dict]) -> list[dict]:
             "status": random.choice(_STATUSES),
         }
         for run_id in ["purged", *(row["run_id"] for row in runs)]
-        for seq in random.sample(sequence, 150 if run_id == "r5" else random.choice([0, 1, 3, 4, 6]))
+        for seq in random.sample(sequence, n_events(run_id))
     ]
 
 

@@ -54,3 +54,9 @@ def test_a_trainer_is_named_by_its_class(workspace):
 
     assert _run(workspace, "train-custom", "--trainer", trainer) == 0
     assert values(workspace.read(CUSTOM_MODELS), "group_name") == ["model", "nodata"]
+
+
+def test_any_query_can_be_written_as_a_report(spark, workspace):
+    assert _run(workspace, "report", "--query", "catalog.latest_asset_versions") == 0
+    written = spark.read.parquet(workspace.path("latest_asset_versions_report", "*"))
+    assert values(written, "asset_name", "latest_version") == [("train", "v2"), ("val", "v2")]

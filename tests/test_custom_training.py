@@ -67,19 +67,20 @@ def test_a_trainer_gets_its_settings_and_the_snapshot_behind_every_input(workspa
         ],
     )
 
-    saved = [json.loads(model) for model in values(models.train_with(workspace, _listing_trainer()), "model")]
+    saved = values(models.train_with(workspace, _listing_trainer()), "model")
 
     main = [10, 20, 20, 30, 40]
-    expected = {"settings": {"scale": 10, "note": ["a"]}, "main": main, "all": [*main, 50], "tiers": ["1:then"]}
-    assert saved == [expected, expected]
+    fed = {"main": main, "all": [*main, 50], "tiers": ["1:then"]}
+    assert list(map(json.loads, saved)) == [{"settings": {"scale": 10, "note": ["a"]}, **fed}] * 2
 
 
 def test_a_failing_group_does_not_disturb_the_others(workspace_with):
     labels = {"fine": 1, "badrow": 666, "badfit": 13, "badsettings": 1}
+    settings = {"badsettings": "{"}
     workspace = workspace_with(
         retrain_configs=[config(1, WATCHED)],
         runs=[
-            run(g, f"{g}_{STAMP}_x", inputs={"main": "train:v1"}, run_settings={"badsettings": "{"}.get(g))
+            run(g, f"{g}_{STAMP}_x", inputs={"main": "train:v1"}, run_settings=settings.get(g))
             for g in [*labels, "nodata"]
         ],
         assets=CATALOG,
@@ -102,9 +103,10 @@ def test_gradient_descent_predicts_held_out_rows(workspace_with):
     random = np.random.default_rng(4)
     features = random.normal(size=(400, 4)) * [1, 10, 0, 0.1] + 3
     labels = features @ [2, -1, 0, 5] + 7 + random.normal(scale=0.1, size=400)
+    inputs = {"main": "train:v1", "holdout": "test:1"}
     workspace = workspace_with(
         retrain_configs=[config(1, WATCHED)],
-        runs=[run("a", inputs={"main": "train:v1", "holdout": "test:1"}, run_settings='{"rate": 0.3}')],
+        runs=[run("a", inputs=inputs, run_settings='{"rate": 0.3}')],
         assets=[*CATALOG, entry("test", "1", table_uri="test")],
         training_rows=[
             example(x1, y, x2=x2, x3=x3, x4=x4, table_uri="test" if i < 100 else "table")
@@ -113,7 +115,9 @@ def test_gradient_descent_predicts_held_out_rows(workspace_with):
         + [example(np.nan, None)],
     )
 
-    (model,) = map(json.loads, values(models.train_with(workspace, GradientDescentTrainer()), "model"))
+    saved = models.train_with(workspace, GradientDescentTrainer())
+
+    (model,) = map(json.loads, values(saved, "model"))
     assert model["n_rows"] == 300
     assert model["weights"] == pytest.approx([2, -1, 0, 5], abs=0.15)
     errors = labels[:100] - model["intercept"] - features[:100] @ model["weights"]
@@ -125,6 +129,7 @@ def test_every_planned_group_ends_with_a_model_or_an_error(spark, awkward_dir):
     trained = retrain_custom_trainer(spark, awkward_dir)
 
     columns = ["config_id", "group_name", "asset_version", "parent_run_id"]
-    assert_matches_sql(trained.select(columns), f"SELECT {', '.join(columns)} FROM ({RETRAIN_PLAN})", awkward_dir)
+    planned = f"SELECT {', '.join(columns)} FROM ({RETRAIN_PLAN})"
+    assert_matches_sql(trained.select(columns), planned, awkward_dir)
     endings = trained.selectExpr("status", "model IS NOT NULL", "error IS NOT NULL").distinct()
     assert values(endings) == [("Completed", True, False), ("Failed", False, True)]

@@ -13,7 +13,9 @@ from tests.rows import STAMP, events, run, values
 def test_duration_quantiles(workspace_with):
     random = Random(6)
     durations = sorted(random.randrange(-100, 10**6) / 4 for _ in range(30_000))
-    log = [e for i, d in enumerate(durations) for e in events(str(i), (d + 9, "Completed"), (d, "Completed"))]
+    log = events("alone", (2700, "Completed")) * 2 + events("no target", (2700, "Completed"))
+    for number, duration in enumerate(durations):
+        log += events(str(number), (duration + 9, "Completed"), (duration, "Completed"))
     workspace = workspace_with(
         runs=[
             *(run(str(i), compute_target="cpu") for i in range(len(durations))),
@@ -21,7 +23,7 @@ def test_duration_quantiles(workspace_with):
             run("unfinished", compute_target="gpu"),
             run("no target"),
         ],
-        status_events=log + [e for r in ("alone", "alone", "no target") for e in events(r, (2700, "Completed"))],
+        status_events=log,
     )
 
     alone, (_, n_runs, n_over, *estimates) = values(
@@ -31,7 +33,8 @@ def test_duration_quantiles(workspace_with):
     assert alone == ("", 1, 0, 2700.0, 2700.0, 2700.0)
     assert (n_runs, n_over) == (len(durations), sum(d > 2700 for d in durations))
     for q, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
-        assert durations[math.floor((q - 0.001) * n_runs)] <= estimate <= durations[math.ceil((q + 0.001) * n_runs)]
+        low, high = math.floor((q - 0.001) * n_runs), math.ceil((q + 0.001) * n_runs)
+        assert durations[low] <= estimate <= durations[high]
 
 
 def test_consumer_counts(spark):
@@ -56,8 +59,8 @@ def test_consumer_counts(spark):
 
 def test_only_versioned_paths_and_default_groups_count_as_consumers(workspace_with):
     inputs = {"a": "asset:1", "b": "unversioned", "c": None, "d": ":"}
-    workspace = workspace_with(
-        runs=[run("1", None, inputs=inputs), run("2", f"Up_{STAMP}_x", inputs=inputs), run("3", inputs=None)]
-    )
+    readers = [run("1", None, inputs=inputs), run("2", f"Up_{STAMP}_x", inputs=inputs)]
+    workspace = workspace_with(runs=[*readers, run("3", inputs=None)])
 
-    assert values(catalog.approx_asset_consumers(workspace.read(RUNS))) == [("", 2, 2, 0), ("asset", 2, 2, 0)]
+    consumers = catalog.approx_asset_consumers(workspace.read(RUNS))
+    assert values(consumers) == [("", 2, 2, 0), ("asset", 2, 2, 0)]

@@ -46,7 +46,10 @@ def test_an_export_appears_whole_with_its_manifest(workspace_with):
         training_rows=[example(float("nan"), None)] * 2 + [example(1, 1, committed_at=at(1))],
     )
     manifest = exchange.export_latest_snapshots(workspace)
-    assert values(manifest, "asset_name", "n_rows", "last_commit") == [("a/b", 2, at()), ("empty", 0, None)]
+    assert values(manifest, "asset_name", "n_rows", "last_commit") == [
+        ("a/b", 2, at()),
+        ("empty", 0, None),
+    ]
 
     workspace_with(assets=[entry("a/b", "2", at(1))])
     with patch.object(exchange, "snapshot_manifest", side_effect=Stopped), pytest.raises(Stopped):

@@ -92,7 +92,8 @@ def test_serial_numbers_are_unique_nearly_dense_and_repeatable(skewed):
 
 def test_prefix_join_finds_exactly_the_prefixes(spark):
     random = Random(7)
-    texts = ["".join(random.choices("a\U0001f600", [50, 1], k=random.randrange(300))) for _ in range(150)]
+    lengths = (random.randrange(300) for _ in range(150))
+    texts = ["".join(random.choices("a\U0001f600", [50, 1], k=length)) for length in lengths]
     prefixes = [text[: random.choice([0, 15, 16, 17, 32, 64, 255, 256, 290])] for text in texts]
 
     joined = prefix_join(
@@ -108,8 +109,8 @@ def test_prefix_join_finds_exactly_the_prefixes(spark):
 
 
 def test_a_long_chain_is_climbed_in_few_passes(spark):
-    cycle = "WHEN id = 1000 THEN 1002"
-    parents = spark.range(1010).selectExpr("id AS node", f"CASE {cycle} WHEN id > 0 THEN id - 1 END AS parent")
+    chain_then_cycle = "CASE WHEN id = 1000 THEN 1002 WHEN id > 0 THEN id - 1 END AS parent"
+    parents = spark.range(1010).selectExpr("id AS node", chain_then_cycle)
 
     ancestry = graph.climb(parents)
 

@@ -3,11 +3,9 @@ from datetime import UTC, datetime
 from snaptrain.operators import catalog, registration
 from snaptrain.plans import registration as jobs
 from snaptrain.sources.tables import ASSETS, DATASTORES, REGISTRATIONS
-from tests.rows import MONDAY, at, entry, request, values
+from tests.rows import MONDAY, URI, at, entry, request, values
 from tests.stopping import stop_after_every_write
 
-URI = "azureml://subscriptions/sub/resourcegroups/group/workspaces/space/datastores"
-
 
 def test_a_version_is_the_utc_second_of_its_request(workspace_with):
     skipped_by_local_clocks = datetime(2025, 3, 9, 2, 30, tzinfo=UTC)
@@ -22,7 +20,8 @@ def test_a_version_is_the_utc_second_of_its_request(workspace_with):
 
 def test_names_come_from_container_and_path(workspace_with):
     paths = ["/leading/middle/trailing/", "-a//b-/", "/"]
-    workspace = workspace_with(registrations=[request(i, "my-lake", p) for i, p in enumerate(paths)])
+    requests = [request(number, "my-lake", path) for number, path in enumerate(paths)]
+    workspace = workspace_with(registrations=requests)
 
     names = registration.derive_asset_names(workspace.read(REGISTRATIONS))
     assert values(names, "pinned_name", "live_name", "table_uri") == [

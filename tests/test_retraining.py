@@ -10,10 +10,11 @@ from snaptrain.queries import retraining as queries
 from snaptrain.queries.retraining_sql import SUBMITTED_RUNS_WITHOUT_IDS
 from snaptrain.sources.tables import ASSETS, BATCHES, RUNS, STATUS_EVENTS
 from tests.comparison import assert_matches_sql
-from tests.rows import INPUTS, STAMP, at, batch, config, entry, example, request, run, values
+from tests.rows import INPUTS, STAMP, URI, at, batch, config, entry, example, request, run, values
 from tests.stopping import stop_after_every_write
 
 NOW = at(days=7)
+REBOUND = {"training_data": "train:v2", "validation_data": "val:v2"}
 
 
 @pytest.fixture
@@ -29,7 +30,7 @@ def workspace(workspace_with):
         runs=[
             run(
                 "template",
-                inputs={"training_data": "train_old:v1", "validation_data": "val:v1", "lookup": None},
+                inputs=INPUTS | {"training_data": "train_old:v1", "lookup": None},
                 list_pos=40,
                 batch_id=70,
                 experiment="sales",
@@ -52,8 +53,9 @@ def test_a_clone_has_rebound_inputs_and_the_templates_payload(workspace):
     assert len({clone.batch_id for clone in clones}) == len(clones) == 2
     for clone in clones:
         assert re.fullmatch("model_20250310080000_[0-9a-zA-Z]{6}", clone.display_name)
-        assert clone.inputs == {"training_data": "train:v2", "validation_data": "val:v2", "lookup": None}
-        assert (clone.parent_run_id, clone.experiment, clone.compute_target) == ("template", "sales", None)
+        assert clone.inputs == REBOUND | {"lookup": None}
+        assert clone.parent_run_id == "template"
+        assert (clone.experiment, clone.compute_target, clone.run_settings) == ("sales", None, "{}")
 
 
 def test_submitted_runs_match_the_plan_and_get_fresh_ids(spark, awkward_dir, awkward_tables):
@@ -103,17 +105,21 @@ def test_a_later_submission_clones_the_runs_of_the_one_before(workspace):
 
     assert set(values(later, "parent_run_id")) <= set(earlier)
     assert values(later, "config_id", "asset_version") == [(1, "v9"), (2, "v9"), (5, "v9")]
-    for column, table, n_rows in [("run_id", RUNS, 8), ("list_pos", RUNS, 8), ("batch_id", BATCHES, 7)]:
+    unique = [("run_id", RUNS, 8), ("list_pos", RUNS, 8), ("batch_id", BATCHES, 7)]
+    for column, table, n_rows in unique:
         assert len(set(values(workspace.read(table), column))) == n_rows
 
 
 def test_the_refresh_cycle_retrains_on_what_it_registered(workspace_with):
-    uri = "azureml://subscriptions/sub/resourcegroups/group/workspaces/space/datastores/lake/paths/orders"
+    uri = f"{URI}/lake/paths/orders"
     watched = [("data", "lake-orders-mltable")]
     workspace = workspace_with(
         registrations=[request(1)],
         assets=[entry("lake-orders-mltable", "v1"), entry("stale", "v1")],
-        retrain_configs=[config(1, watched, data_version="v1"), config(2, [*watched, ("more", "stale")])],
+        retrain_configs=[
+            config(1, watched, data_version="v1"),
+            config(2, [*watched, ("more", "stale")]),
+        ],
         runs=[run("template", inputs={"data": "lake-orders-mltable:v1", "more": "stale:v1"})],
         training_rows=[
             example(x1, y, table_uri=uri, committed_at=at(late))
@@ -121,7 +127,9 @@ def test_the_refresh_cycle_retrains_on_what_it_registered(workspace_with):
         ],
     )
 
-    result, _ = stop_after_every_write(lambda: retraining.refresh_cycle(workspace, NOW, strict=True))
+    result, _ = stop_after_every_write(
+        lambda: retraining.refresh_cycle(workspace, NOW, strict=True)
+    )
 
     assert values(result, "config_id", "asset_version", "n_rows", "slope", "verdict") == [
         (1, "20250303080000", 2, 2.0, "succeeded")
@@ -147,7 +155,7 @@ def test_resuming_submits_only_missing_groups_from_the_template_of_the_time(work
     added = submission.resume_batches(workspace, at(-1))
 
     assert sorted((row.batch_id, row.parent_run_id, row.inputs) for row in added.collect()) == [
-        (1, "then", {"training_data": "train:v2", "validation_data": "val:v2"}),
+        (1, "then", REBOUND),
         (2, "then", INPUTS | {"training_data": "tr:v1"}),
     ]
     assert values(submission.resume_batches(workspace, NOW)) == []

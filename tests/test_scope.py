@@ -16,7 +16,7 @@ def test_the_default_naming_convention(workspace_with):
     accepted = [f"a,b_{STAMP}_", f"m1_{STAMP}_x\n", f"model_{STAMP}_\r_x"]
     rejected = [f"{group}_{STAMP}_x" for group in ("m", "Model", "my-model", "my_model", " ab")]
     rejected += [f"model_{STAMP}", f"model_{STAMP}0_x", f"model_{STAMP}_x\n\n", "", None]
-    workspace = workspace_with(runs=[run(str(i), name) for i, name in enumerate(accepted + rejected)])
+    workspace = workspace_with(runs=[run(repr(name), name) for name in accepted + rejected])
 
     assert values(default_group_runs(workspace.read(RUNS)), "display_name") == accepted
 
@@ -108,7 +108,9 @@ def test_the_template_is_the_newest_run_in_scope(workspace_with):
 
 
 def test_an_empty_scope_is_an_error_that_stops_no_other_config(workspace_with, caplog):
-    workspace = workspace_with(retrain_configs=[config(1), config(2, [("s", "x")])], runs=[run("a")])
+    workspace = workspace_with(
+        retrain_configs=[config(1), config(2, [("s", "x")])], runs=[run("a")]
+    )
 
     counts = submission.check_scopes(workspace)
 
@@ -148,7 +150,7 @@ def test_the_default_version_is_the_latest_that_all_assets_have(workspace_with):
         assets=[entry("train", "1"), entry("train", "2"), entry("val", "1")],
     )
 
-    resolved = configs.resolve_config_versions(workspace.read(RETRAIN_CONFIGS), workspace.read(ASSETS))
+    resolved = configs.resolve_config_versions(*map(workspace.read, (RETRAIN_CONFIGS, ASSETS)))
     assert values(resolved) == [
         (1, "1", "latest", 1, True),
         (2, "2", "given", 1, False),

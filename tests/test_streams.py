@@ -39,7 +39,8 @@ def test_live_table(shuffled_into_files):
     workspace = shuffled_into_files("record_changes", 4)
     _run_with_stops(lambda: data.merge_changes(workspace, FILE_BY_FILE))
 
-    assert_matches_sql(data.live_records(workspace), streams_sql.STREAM_LIVE_TABLE, workspace.source)
+    records = data.live_records(workspace)
+    assert_matches_sql(records, streams_sql.STREAM_LIVE_TABLE, workspace.source)
 
 
 def test_new_data_counts(shuffled_into_files):
@@ -53,7 +54,8 @@ def test_run_status(shuffled_into_files):
     workspace = shuffled_into_files("status_events", 3)
     _run_with_stops(lambda: status.track_run_status(workspace, FILE_BY_FILE))
 
-    assert_matches_sql(workspace.read(status.RUN_STATUS), streams_sql.STREAM_RUN_STATUS, workspace.source)
+    statuses = workspace.read(status.RUN_STATUS)
+    assert_matches_sql(statuses, streams_sql.STREAM_RUN_STATUS, workspace.source)
 
 
 def test_verdicts_with_events_in_any_order(shuffled_into_files):
@@ -88,10 +90,12 @@ def test_registration(shuffled_into_files, awkward_tables):
     workspace = shuffled_into_files("registrations", 2)
     _run_with_stops(lambda: catalog.register_requests(workspace, FILE_BY_FILE))
 
-    assert_matches_sql(workspace.read(ASSETS), streams_sql.STREAM_REGISTER_DATASETS, workspace.source)
+    assets = workspace.read(ASSETS)
+    assert_matches_sql(assets, streams_sql.STREAM_REGISTER_DATASETS, workspace.source)
     datastores = f"SELECT * EXCLUDE (action) FROM ({catalog_sql.UPSERT_DATASTORES})"
     assert_matches_sql(workspace.read(DATASTORES), datastores, workspace.source)
-    handled = [i for t in (PUBLISHED_VERSIONS, REJECTED_REQUESTS) for i in values(workspace.read(t), "request_id")]
+    handled = values(workspace.read(PUBLISHED_VERSIONS), "request_id")
+    handled += values(workspace.read(REJECTED_REQUESTS), "request_id")
     assert sorted(handled) == sorted({row["request_id"] for row in awkward_tables["registrations"]})
 
 
@@ -102,7 +106,8 @@ def test_retraining_fires_once_per_config_and_version(shuffled_into_files, awkwa
     fired = catalog.triggered_runs(workspace)
     firings = fired.select("config_id", "asset_version", "group_name", "parent_run_id", "ready_at")
     assert_matches_sql(firings, streams_sql.STREAM_RETRAIN_ON_VERSION, workspace.source)
-    run_ids, batch_ids = values(workspace.read(RUNS), "run_id"), values(workspace.read(BATCHES), "batch_id")
+    run_ids = values(workspace.read(RUNS), "run_id")
+    batch_ids = values(workspace.read(BATCHES), "batch_id")
     n_firings = len(set(values(fired, "config_id", "asset_version")))
     assert len(set(run_ids)) == len(run_ids) == len(awkward_tables["runs"]) + fired.count()
     assert len(set(batch_ids)) == len(batch_ids) == len(awkward_tables["batches"]) + n_firings
@@ -132,4 +137,5 @@ def test_a_stream_with_an_interval_keeps_running(workspace_with):
     finally:
         query.stop()
 
-    assert values(workspace.read(data.NEW_DATA), "asset_version", "n_new_rows") == [("20250303080000", 2)]
+    counts = workspace.read(data.NEW_DATA)
+    assert values(counts, "asset_version", "n_new_rows") == [("20250303080000", 2)]

@@ -27,8 +27,9 @@ def _latest_examples(tables, label):
     groups = defaultdict(list)
     for name, latest in {e["asset_name"]: e for e in pinned}.items():
         for row in tables["training_rows"]:
-            is_held = row["table_uri"] == latest["table_uri"] and row["committed_at"] <= latest["as_of"]
-            if is_held and row["model_group"] is not None:
+            if row["table_uri"] != latest["table_uri"] or row["committed_at"] > latest["as_of"]:
+                continue
+            if row["model_group"] is not None:
                 groups[name, row["model_group"]].append([1, *(row[c] for c in [*FEATURES, label])])
     matrices = {key: np.array(rows, dtype=float) for key, rows in groups.items()}
     usable = {key: m[np.isfinite(m).all(axis=1)] for key, m in matrices.items()}
@@ -97,12 +98,15 @@ def test_ridge_solves_the_penalised_least_squares(spark, awkward_dir, awkward_ta
     assert {model.status for model in fitted.values()} == {"Completed", "Failed"}
     for key, (design, labels) in expected.items():
         model = fitted[key]
-        assert (model.n_rows, model.status) == (len(labels), "Completed" if len(labels) > 4 else "Failed")
+        assert model.n_rows == len(labels)
+        assert model.status == ("Completed" if len(labels) > 4 else "Failed")
         if model.status == "Failed":
             assert model.error and all(model[name] is None for name in [*COEFFICIENTS, "loss"])
             continue
-        best, (loss,), *_ = np.linalg.lstsq(np.vstack([design, PENALTY]), np.r_[labels, np.zeros(5)])
-        assert [model[name] for name in [*COEFFICIENTS, "loss"]] == pytest.approx([*best, loss], abs=1e-9)
+        penalised = np.vstack([design, PENALTY]), np.r_[labels, np.zeros(5)]
+        best, (loss,), *_ = np.linalg.lstsq(*penalised)
+        found = [model[name] for name in [*COEFFICIENTS, "loss"]]
+        assert found == pytest.approx([*best, loss], abs=1e-9)
 
 
 @pytest.mark.parametrize("max_task_rows", [50_000, 25], ids=["inside tasks", "partly spread"])
@@ -142,20 +146,24 @@ def test_classifiers_cope_with_extreme_features(workspace_with, max_task_rows):
 
     fitted = _by_group(logistic.classifier_models(*_data(workspace), max_task_rows=max_task_rows))
     assert fitted["a", "far"].loss == pytest.approx(fitted["a", "near"].loss, rel=1e-6)
-    assert fitted["a", "separable"].w1 * (1 + np.exp(3 * fitted["a", "separable"].w1)) == pytest.approx(6, rel=1e-4)
+    weight = fitted["a", "separable"].w1
+    assert weight * (1 + np.exp(3 * weight)) == pytest.approx(6, rel=1e-4)
     assert fitted["a", "overflowing"].status == "Failed"
 
 
 def test_the_saved_pooled_classifier_scores_later_rows_like_the_best_fit(workspace_with):
-    past, later = _random_examples(800, seed=2), _random_examples(300, seed=3, committed_at=at(1e-6))
-    odd = [{**later[0], "row_id": 1000 + i, "x1": x} for i, x in enumerate([1e9, -1e9, None, np.inf])]
+    past = _random_examples(800, seed=2)
+    later = _random_examples(300, seed=3, committed_at=at(1e-6))
+    extremes = enumerate([1e9, -1e9, None, np.inf], start=1000)
+    odd = [{**later[0], "row_id": row_id, "x1": x1} for row_id, x1 in extremes]
     workspace = workspace_with(training_rows=[*past, {**past[0], "converted": None}, *later, *odd])
 
     models.train_pooled_classifier(workspace, MONDAY)
     reloaded = workspace.read(models.POOLED_MODELS)
     scores = sorted(score_later_rows(reloaded, workspace.read(TRAINING_ROWS)).collect())
 
-    design, unseen = (np.array([[1, *(r[c] for c in FEATURES)] for r in rows]) for rows in (past, later))
+    matrix = np.array([[1, *(row[name] for name in FEATURES)] for row in past + later])
+    design, unseen = matrix[: len(past)], matrix[len(past) :]
     best = _logistic(design, np.array([row["converted"] for row in past]), 0 * PENALTY)
     *usual, highest, lowest = (score.probability for score in scores)
     assert values(reloaded, "as_of", "n_rows") == [(MONDAY, 800)]

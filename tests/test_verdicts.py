@@ -16,10 +16,10 @@ CASES = {
     "exactly at the last poll": ([[(20, "Completed")]], "succeeded", 20),
     "before the deadline, after the last poll": ([[(21, "Completed")]], "timed_out", None),
     "failure": ([[(0, "Failed"), (1, "Completed")]], "failed", 0),
-    "recovery while waiting": ([[(0, "Failed"), (5, "Completed")], [(15, "Completed")]], "succeeded", 20),
-    "one ends as one recovers": ([[(0, "Failed"), (5, "Running")], [(4, "Completed")]], "timed_out", None),
+    "recovery": ([[(0, "Failed"), (5, "Completed")], [(15, "Completed")]], "succeeded", 20),
+    "end meets retry": ([[(0, "Failed"), (5, "Running")], [(4, "Completed")]], "timed_out", None),
     "completion never seen": ([[(1, "Completed"), (2, "Running")]], "timed_out", None),
-    "completion is kept": ([[(0, "Completed"), (5, "Failed")], [(15, "Completed")]], "succeeded", 20),
+    "stays completed": ([[(0, "Completed"), (5, "Failed")], [(15, "Completed")]], "succeeded", 20),
     "canceled": ([[(0, "Canceled")]], "timed_out", None),
     "silent beside a failure": ([[], [(0, "Failed")]], "timed_out", None),
 }
@@ -30,7 +30,9 @@ def _log(workspace):
 
 
 def _workspace(workspace_with, logs_by_batch, timeout_s=25):
-    members = [(b, f"{b}-{r}", log) for b, logs in enumerate(logs_by_batch) for r, log in enumerate(logs)]
+    members = [
+        (b, f"{b}-{r}", log) for b, logs in enumerate(logs_by_batch) for r, log in enumerate(logs)
+    ]
     return workspace_with(
         batches=[batch(b, timeout_s=timeout_s) for b in range(len(logs_by_batch))],
         runs=[run(run_id, batch_id=b) for b, run_id, _ in members],
@@ -41,7 +43,8 @@ def _workspace(workspace_with, logs_by_batch, timeout_s=25):
 def test_verdicts(workspace_with):
     workspace = _workspace(workspace_with, [logs for logs, _, _ in CASES.values()])
 
-    found = sorted(values(verdicts.batch_verdict(*_log(workspace)), "batch_id", "verdict", "settled_at"))
+    judged = verdicts.batch_verdict(*_log(workspace))
+    found = sorted(values(judged, "batch_id", "verdict", "settled_at"))
     assert {name: row[1:] for name, row in zip(CASES, found, strict=True)} == {
         name: (verdict, None if seconds is None else at(seconds))
         for name, (_, verdict, seconds) in CASES.items()
@@ -65,7 +68,8 @@ def test_verdicts_equal_those_of_a_polling_loop(workspace_with):
     states = ["Completed", "Completed", "Failed", "Failed", "Running", None]
 
     def log():
-        return [(random.randrange(-5, 70), random.choice(states)) for _ in range(random.randrange(7))]
+        n_events = random.randrange(7)
+        return [(random.randrange(-5, 70), random.choice(states)) for _ in range(n_events)]
 
     logs_by_batch = [[log() for _ in range(random.randrange(4))] for _ in range(1500)]
     workspace = _workspace(workspace_with, logs_by_batch, timeout_s=55)
@@ -92,7 +96,8 @@ def test_failed_and_overdue_runs_are_named(workspace_with):
         ],
     )
 
-    assert values(verdicts.failed_runs(*_log(workspace)), "run_id", "settled_at") == [("0-1", at(10))]
+    failed = verdicts.failed_runs(*_log(workspace))
+    assert values(failed, "run_id", "settled_at") == [("0-1", at(10))]
     assert values(verdicts.timed_out_runs(*_log(workspace))) == [
         ("1-1", 1, "Queued", "Completed", at(40)),
         ("1-2", 1, None, None, None),
@@ -100,8 +105,12 @@ def test_failed_and_overdue_runs_are_named(workspace_with):
 
 
 def test_the_wait_list_keeps_all_but_completed_runs(workspace_with):
-    logs = [[(1, "Completed"), (2, "Running")], [(1, "Running"), (9, "Completed")], [(1, "Failed")], []]
-    workspace = _workspace(workspace_with, [logs])
+    logs = [[(1, "Completed"), (2, "Running")], [(1, "Running"), (9, "Completed")]]
+    workspace = _workspace(workspace_with, [[*logs, [(1, "Failed")], []]])
 
     waiting = status.unfinished_runs(*_log(workspace), status.into_wait(5))
-    assert values(waiting, "run_id", "status") == [("0-1", "Running"), ("0-2", "Failed"), ("0-3", None)]
+    assert values(waiting, "run_id", "status") == [
+        ("0-1", "Running"),
+        ("0-2", "Failed"),
+        ("0-3", None),
+    ]
