@@ -1,142 +1,23 @@
-"""Which runs are in which config's retraining scope.
+"""Which runs are in which config's retraining scope, and which of them are the templates.
 
 A run is in scope if its name follows the convention, its group is allowed, and for every watched
-entry its input in that slot starts with the asset's name. Testing every config against every run
-is quadratic, so the test is turned into equi-joins:
-
-1. Input paths are cut to their *stems*, without the version, and the few distinct stems are joined
-   to the watched assets that they start with.
-2. Each config is joined to the runs by one *anchor*, the watched entry or listed group that the
-   fewest configs share. Its other conditions are checked on the result.
-
-Runs of one group with the same stems, a *profile*, look alike to every config. Results per group
-fold each profile into one row before the join, so configs never multiply a busy asset's history.
+entry its input in that slot starts with the asset's name.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptrain.functions import run_names
-from snaptrain.functions.inputs import path_asset, path_version
-from snaptrain.operators.configs import has_bad_watch_entry
-from snaptrain.operators.keyed import prefix_join, shuffle_partitions, skew_join, with_rarest
+from snaptrain.functions.inputs import path_asset
+from snaptrain.operators.keyed import prefix_join, skew_join
 from snaptrain.operators.runs import named_runs, template_rank
-
-PROFILE = ["group_name", "slots", "stems"]
-
-
-def _with_version_marks(configs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add `marks`, the characters that follow the last colon in some watched asset."""
-    assets = configs.selectExpr("explode(watched.asset) AS asset")
-    marks = F.collect_set(F.substring(path_version(F.col("asset")), 1, 1))
-    return runs.withColumn("marks", assets.select(F.concat_ws("", marks)).scalar())
-
-
-def _stem(path: Column) -> Column:
-    """`path` up to its last colon, unless a watched asset like 'orders:2025' may look further."""
-    version = path_version(path)
-    is_unseen = ~F.contains("marks", F.substring(version, 1, 1))
-    return F.when(is_unseen, F.left(path, F.length(path) - F.length(version))).otherwise(path)
-
-
-def with_stems(configs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Replace `inputs` by arrays `slots` and `stems`, which match the same watched entries."""
-    arrays = {"slots": F.map_keys("inputs"), "stems": F.transform(F.map_values("inputs"), _stem)}
-    return _with_version_marks(configs, runs).withColumns(arrays).drop("inputs", "marks")
-
-
-def _stemmed_inputs(configs: DataFrame, runs: DataFrame) -> DataFrame:
-    return (
-        _with_version_marks(configs, runs)
-        .selectExpr("run_id", "marks", "explode(inputs) AS (slot, input_path)")
-        .withColumn("stem", _stem(F.col("input_path")))
-    )
-
-
-def _watched_stems(configs: DataFrame, inputs: DataFrame) -> DataFrame:
-    """Each distinct `slot` and `stem` with every watched `asset` that it starts with."""
-    watched = configs.selectExpr("inline(watched)").dropna().distinct()
-    return prefix_join(inputs.select("slot", "stem").distinct(), "stem", watched, "asset", ["slot"])
-
-
-def _rules(configs: DataFrame) -> DataFrame:
-    """A rule for each `listed_group` of a plain allow-list, else one for the config.
-
-    Its anchor is a `slot` and `asset`. Without a slot it is the listed group, or nothing at all.
-    """
-    is_pattern = run_names.has_patterns("model_groups")
-    plain_names = F.when(~is_pattern, run_names.allow_list_entries("model_groups"))
-    as_entry = F.expr("named_struct('slot', string(NULL), 'asset', listed_group)")
-    needs = F.nvl2("listed_group", F.array_append("watched", as_entry), "watched")
-    rules = (
-        configs.where(~has_bad_watch_entry())
-        .select(
-            "config_id",
-            "watched",
-            F.when(is_pattern, run_names.allow_list_patterns("model_groups")).alias("patterns"),
-            F.explode_outer(plain_names).alias("listed_group"),
-        )
-        .withColumn("needs", needs)
-    )
-    all_needs = rules.selectExpr("explode(needs) AS anchor")
-    return with_rarest(rules, ["config_id", "listed_group"], "needs", all_needs).selectExpr(
-        "config_id", "watched", "patterns", "listed_group", "anchor.*"
-    )
-
-
-def _input_key(slot: Column, stem: Column) -> Column:
-    return F.concat(F.length(slot).cast("string"), F.lit(":"), slot, stem)
-
-
-def _group_key(group: str) -> Column:
-    return F.concat(F.lit("group:"), group)
-
-
-def _lane_key(lane: Column) -> Column:
-    return F.concat_ws(":", F.lit("lane"), lane)
-
-
-def _readers(configs: DataFrame, runs: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Pair each of the `_rules` with the subjects at its anchor that read all its assets."""
-    # A rule without an anchor matches everything. It meets the subjects lane by lane, so that
-    # they do not all arrive at one task.
-    n_lanes = shuffle_partitions(subjects)
-    every_lane = F.transform(F.sequence(F.lit(0), F.lit(n_lanes - 1)), _lane_key)
-    identity = ["run_id"] if "run_id" in subjects.columns else PROFILE
-    own_lane = _lane_key(F.pmod(F.hash(*identity), F.lit(n_lanes)))
-
-    rule_keys = (
-        F.when(F.isnotnull("slot"), F.array(_input_key(F.col("slot"), F.col("stem"))))
-        .when(F.isnotnull("asset"), F.array(_group_key("asset")))
-        .otherwise(every_lane)
-    )
-    input_keys = F.coalesce(F.zip_with("slots", "stems", _input_key), F.array())
-    subject_keys = F.concat(input_keys, F.array(_group_key("group_name"), own_lane))
-
-    stems = _watched_stems(configs, _stemmed_inputs(configs, runs))
-    rules = skew_join(_rules(configs), stems, ["slot", "asset"], "left")
-    candidates = skew_join(
-        subjects.withColumn("key", F.explode(subject_keys)),
-        rules.withColumn("key", F.explode(rule_keys)),
-        ["key"],
-    )
-
-    def is_read(entry: Column) -> Column:
-        position = F.array_position("slots", entry["slot"]).cast("int")
-        return F.get("stems", position - 1).startswith(entry["asset"])
-
-    return candidates.where(F.forall("watched", is_read))
-
-
-def match_scopes(configs: DataFrame, runs: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Add to `subjects`, rows with the `PROFILE` of one of `runs`, each `config_id` they match."""
-    is_allowed = (
-        F.when(F.isnotnull("listed_group"), F.col("listed_group") == F.col("group_name"))
-        .when(F.isnotnull("patterns"), run_names.matches_any("group_name", "patterns"))
-        .otherwise(run_names.is_default_group("group_name"))
-    )
-    matches = _readers(configs, runs, subjects).where(is_allowed)
-    return matches.selectExpr("config_id", *subjects.columns)
+from snaptrain.operators.scope_index import (
+    PROFILE,
+    ScopeIndex,
+    stemmed_inputs,
+    stemmer,
+    watched_stems,
+)
 
 
 def filter_asset_consumers(configs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -144,9 +25,9 @@ def filter_asset_consumers(configs: DataFrame, runs: DataFrame) -> DataFrame:
 
     `same_asset` is false where the path only shares that prefix, as 'orders-old:2' with 'orders'.
     """
-    inputs = _stemmed_inputs(configs, runs)
+    inputs = stemmed_inputs(runs, stemmer(configs))
     same_asset = path_asset(F.col("input_path")).eqNullSafe(F.col("asset"))
-    return skew_join(inputs, _watched_stems(configs, inputs), ["slot", "stem"]).select(
+    return skew_join(inputs, watched_stems(configs, inputs), ["slot", "stem"]).select(
         "slot", "asset", "run_id", "input_path", same_asset.alias("same_asset")
     )
 
@@ -154,8 +35,8 @@ def filter_asset_consumers(configs: DataFrame, runs: DataFrame) -> DataFrame:
 def filter_all_assets(configs: DataFrame, runs: DataFrame) -> DataFrame:
     """For each config, the runs that read all its watched assets, whatever their names."""
     no_group = F.lit(None).cast("string")
-    subjects = with_stems(configs, runs).withColumn("group_name", no_group)
-    readers = _readers(configs.withColumn("model_groups", no_group), runs, subjects)
+    index = ScopeIndex(configs.withColumn("model_groups", no_group), runs)
+    readers = index.match_assets(index.with_profile(runs.withColumn("group_name", no_group)))
     return readers.select("config_id", "run_id", "display_name")
 
 
@@ -184,7 +65,8 @@ def filter_model_groups(configs: DataFrame, runs: DataFrame) -> DataFrame:
 
 def filter_in_scope(configs: DataFrame, runs: DataFrame) -> DataFrame:
     """For each config, the runs in its scope."""
-    matches = match_scopes(configs, runs, with_stems(configs, named_runs(runs)))
+    index = ScopeIndex(configs, runs)
+    matches = index.match(index.with_profile(named_runs(runs)))
     return matches.select("config_id", "run_id", "group_name", "training_ts")
 
 
@@ -206,7 +88,8 @@ def group_templates(configs: DataFrame, runs: DataFrame) -> DataFrame:
     `n_candidates`, whether another is `tied` with it, and whether it `hides_later_run`, one that
     was created after it.
     """
-    candidates = with_stems(configs, named_runs(runs)).withColumns(
+    index = ScopeIndex(configs, runs)
+    candidates = index.with_profile(named_runs(runs)).withColumns(
         {
             "rank": template_rank("training_ts"),
             # This breaks ties the other way, so it picks another run exactly if there is a tie.
@@ -215,7 +98,8 @@ def group_templates(configs: DataFrame, runs: DataFrame) -> DataFrame:
             "n_candidates": F.lit(1),
         }
     )
-    matches = match_scopes(configs, runs, _fold_candidates(candidates, PROFILE))
+    # Folding first keeps the configs on a busy asset from multiplying its history.
+    matches = index.match(_fold_candidates(candidates, PROFILE))
     return _fold_candidates(matches, ["config_id", "group_name"]).selectExpr(
         "config_id",
         "group_name",

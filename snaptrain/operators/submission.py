@@ -10,7 +10,7 @@ from snaptrain.operators.keyed import skew_join, with_serial
 from snaptrain.operators.ordered import interleave, running_min
 from snaptrain.operators.planning import new_display_name, with_template
 from snaptrain.operators.runs import named_runs, template_rank
-from snaptrain.operators.scope import PROFILE, match_scopes, with_stems
+from snaptrain.operators.scope_index import PROFILE, ScopeIndex
 from snaptrain.sources.scratch import materialize
 
 
@@ -60,13 +60,14 @@ def missing_groups(batches: DataFrame, configs: DataFrame, runs: DataFrame) -> D
     `parent_run_id` is the template as it was at that time. It is looked up within each profile,
     so that a history is never repeated for each batch or config.
     """
+    index = ScopeIndex(configs, runs)
     profile = F.unhex(F.sha2(F.to_json(F.struct(*PROFILE)), 224)).alias("profile")
     profiles = materialize(
-        with_stems(configs, named_runs(runs)).select(
+        index.with_profile(named_runs(runs)).select(
             *PROFILE, profile, "batch_id", "created_at", template_rank().alias("rank")
         )
     )
-    in_scope = match_scopes(configs, runs, profiles.select("profile", *PROFILE).distinct())
+    in_scope = index.match(profiles.select("profile", *PROFILE).distinct())
     started = batches.where(F.isnotnull("asset_version")).select(
         "batch_id", "config_id", "asset_version", F.col("started_at").alias("at")
     )

@@ -73,7 +73,7 @@ def retrain_on_version(
     fires once per version. Configs and templates are those at the start of the stream, and the
     runs that it submits never become its templates.
     """
-    configs = check_configs(workspace).where(F.col("is_valid") & (F.col("n_watched") > 0))
+    configs = materialize(check_configs(workspace).where("is_valid AND n_watched > 0"))
     parents = materialize(parent_runs(configs, workspace.read(RUNS).where(~is_from(_TRIGGERED))))
 
     def fire(entries: DataFrame, label: str) -> None:

@@ -10,8 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from snaptrain.sources.tables import Table
 from snaptrain.sources.workspace import Workspace
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No event is dropped for lateness, so the state would outgrow any heap and is kept on disk.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 # Takes a micro-batch and the label for its writes, which is the same if the batch is replayed.
 Handler = Callable[[DataFrame, str], object]
@@ -66,18 +72,18 @@ def start_aggregation(
         if then:
             then(written, label)
 
-    with _state_on_disk(workspace.spark):
+    with _defaults(workspace.spark, _STATE_DEFAULTS):
         return start(workspace, table.name, totals, upsert, pace)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Default to RocksDB: no event is dropped for lateness, so the state outgrows any heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Briefly apply the `settings` that the session lacks. A stream copies them as it starts."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in missing:
+            spark.conf.unset(name)
