@@ -1,3 +1 @@
 """Versioned training data and model retraining as Spark jobs."""
-
-__version__ = "0.1.0"

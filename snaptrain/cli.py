@@ -1,4 +1,4 @@
-"""Start one job on a workspace, as a scheduler's task would: `snaptrain JOB SOURCE TARGET`."""
+"""Run one job on a workspace, as a scheduler's task would."""
 
 import argparse
 import logging
@@ -6,136 +6,123 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-
 from snaptrain.operators.status import FAILED
 from snaptrain.plans import exchange, models, monitoring, registration, retraining, submission
-from snaptrain.plans.reporting import JobError
+from snaptrain.plans.errors import JobError, logger
+from snaptrain.plans.reports import REPORTS, write_report
+from snaptrain.plans.submission import Submission
 from snaptrain.session import build_session
-from snaptrain.sources.tables import Table
 from snaptrain.sources.workspace import Workspace
 from snaptrain.streaming import catalog, data, status
 from snaptrain.streaming.runner import Pace
+from snaptrain.training.trainer import Trainer
+
+
+def _trainer(name: str) -> Trainer:
+    try:
+        return pkgutil.resolve_name(name)()
+    except (ImportError, AttributeError, TypeError) as error:
+        raise argparse.ArgumentTypeError(f"cannot create {name}: {error}") from error
 
-Options = argparse.Namespace
-Job = Callable[[Workspace, Options], object]
 
 _OPTIONS = {
-    "--now": {
+    "now": {
         "type": datetime.fromisoformat,
-        "help": "the job's clock, in UTC; give a stopped job's time again to resume it",
-    },
-    "--version": {"help": "data version to retrain on, in place of each config's own"},
-    "--groups": {"help": "comma-separated model groups or patterns; only these are retrained"},
-    "--strict": {"action": "store_true", "help": "exit with 1 unless everything succeeded"},
-    "--failures": {"nargs": "+", "default": [FAILED], "help": "statuses that count as failed"},
-    "--trainer": {
-        "type": lambda name: pkgutil.resolve_name(name)(),
-        "required": True,
-        "help": "a Trainer class, as package.module:Class",
-    },
-    "--query": {
-        "type": lambda name: pkgutil.resolve_name(f"snaptrain.queries.{name}"),
-        "required": True,
-        "help": "a function in snaptrain.queries, such as history.stale_models",
-    },
-    "--interval": {"help": "such as '1 minute'; without it the stream ends once it has caught up"},
-    "--files-per-batch": {"type": int, "help": "the most files in a micro-batch"},
-    "--lateness": {
-        "type": lambda seconds: timedelta(seconds=int(seconds)),
-        "help": "seconds an event may be late; without it verdicts wait for the stream's end",
+        "help": "the job's time in UTC, by default the present; repeat it to resume a stopped job",
     },
+    "version": {"help": "data version to retrain on, in place of each config's own"},
+    "groups": {"help": "comma-separated model groups or patterns; only these are retrained"},
+    "trainer": {"type": _trainer, "help": "a Trainer as module:Class; by default lines are fitted"},
+    "strict": {"action": "store_true", "help": "exit with 1 unless everything succeeded"},
+    "failures": {"nargs": "+", "default": [FAILED], "help": "statuses that count as failed"},
+    "name": {"choices": sorted(REPORTS), "required": True},
+    "interval": {"help": "such as '1 minute'; without it the stream ends once it has caught up"},
+    "files_per_batch": {"type": int, "help": "the most files in a micro-batch"},
+    "lateness": {"type": int, "help": "seconds an event may be late; by default without limit"},
 }
-_SUBMISSION = ("--now", "--version", "--groups")
-_PACE = ("--interval", "--files-per-batch")
+_SUBMISSION = ("now", "version", "groups")
+_PACE = ("interval", "files_per_batch")
+
+
+def _submit(workspace: Workspace, **options) -> None:
+    submission.submit_runs(workspace, Submission(**options))
+
+
+def _retrain(workspace: Workspace, trainer: Trainer | None, strict: bool, **options) -> None:
+    retraining.retrain_models(workspace, Submission(**options), trainer, strict)
 
 
-def _submission(options: Options) -> submission.Submission:
-    return submission.Submission(options.now, options.version, options.groups)
+def _train(workspace: Workspace, trainer: Trainer | None) -> None:
+    if trainer is None:
+        models.train_planned_groups(workspace)
+    else:
+        models.train_with(workspace, trainer)
 
 
-def _pace(options: Options) -> Pace:
-    return Pace(options.interval, options.files_per_batch)
+def _train_pooled(workspace: Workspace, now: datetime) -> None:
+    models.train_pooled_classifier(workspace, as_of=now)
 
 
-def _watch_batches(workspace: Workspace, options: Options) -> None:
-    query = status.watch_batches(workspace, options.lateness, _pace(options), options.failures)
-    query.awaitTermination()
-    if options.lateness is None:
-        status.close_batches(workspace, failures=options.failures)
+def _awaited(start: Callable) -> Callable:
+    return lambda workspace, **pace: start(workspace, Pace(**pace)).awaitTermination()
 
 
-def _write_report(workspace: Workspace, query: Callable[[SparkSession, str], DataFrame]) -> None:
-    """Run a query on the input tables and write its result as table `<query>_report`."""
-    rows = query(workspace.spark, workspace.source)
-    workspace.replace(Table(f"{query.__name__}_report", rows.schema.toDDL()), rows)
+def _watch(workspace: Workspace, lateness: int | None, failures: list[str], **pace) -> None:
+    bound = None if lateness is None else timedelta(seconds=lateness)
+    status.watch_batches(workspace, bound, Pace(**pace), failures).awaitTermination()
+    if bound is None:
+        status.close_batches(workspace, failures=failures)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="snaptrain", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
 
-    def add(name: str, described_by: Callable, job: Job, *flags: str) -> None:
-        summary = described_by.__doc__.splitlines()[0]
+    def add(name: str, summary: str, job: Callable, *options: str) -> None:
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("source", help="folder of the input tables")
         command.add_argument("target", help="folder for everything that jobs write")
-        for flag in flags:
-            command.add_argument(flag, **_OPTIONS[flag])
-        command.set_defaults(job=job, now=datetime.now(UTC).replace(microsecond=0))
-
-    def batch(name: str, job: Callable, *flags: str) -> None:
-        def run(workspace: Workspace, options: Options) -> None:
-            job(workspace, *(getattr(options, flag.removeprefix("--")) for flag in flags))
-
-        add(name, job, run, *flags)
-
-    def stream(name: str, job: Callable) -> None:
-        add(name, job, lambda w, options: job(w, _pace(options)).awaitTermination(), *_PACE)
-
-    def submit(workspace: Workspace, options: Options) -> None:
-        submission.submit_runs(workspace, _submission(options))
-
-    def retrain(workspace: Workspace, options: Options) -> None:
-        retraining.retrain_models(workspace, _submission(options), options.strict)
-
-    batch("register", registration.register_datasets)
-    add("retrain", retraining.retrain_models, retrain, *_SUBMISSION, "--strict")
-    batch("refresh", retraining.refresh_cycle, "--now", "--strict")
-    add("submit", submission.submit_runs, submit, *_SUBMISSION)
-    batch("verdicts", monitoring.record_verdicts, "--failures", "--strict")
-    batch("check-configs", submission.check_configs)
-    batch("check-scopes", submission.check_scopes, "--strict")
-    batch("repair", registration.repair_registrations, "--now")
-    batch("resume", submission.resume_batches, "--now")
-    batch("export", exchange.export_latest_snapshots)
-    batch("model-versions", monitoring.record_model_versions)
-    batch("report", _write_report, "--query")
-    batch("train-lines", models.train_planned_groups)
-    batch("train-ridge", models.train_ridge_models)
-    batch("train-classifiers", models.train_classifiers)
-    batch("train-pooled", models.train_pooled_classifier, "--now")
-    batch("train-custom", models.train_with, "--trainer")
-    batch("backfill", models.backfill_models)
-    stream("stream-register", catalog.register_requests)
-    stream("stream-retrain", catalog.retrain_on_version)
-    stream("stream-status", status.track_run_status)
-    add("stream-verdicts", status.watch_batches, _watch_batches, *_PACE, "--lateness", "--failures")
-    stream("stream-changes", data.merge_changes)
-    stream("stream-new-data", data.count_new_data)
+        for option in options:
+            command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
+        command.set_defaults(job=job)
+
+    add("refresh", "register, then retrain", retraining.refresh_cycle, "now", "trainer", "strict")
+    add("register", "register the requested datasets", registration.register_datasets)
+    add("retrain", "submit and train all configs", _retrain, *_SUBMISSION, "trainer", "strict")
+    add("submit", "submit runs without training them", _submit, *_SUBMISSION)
+    add("verdicts", "decide how each batch ended", monitoring.record_verdicts, "failures", "strict")
+    add("check-configs", "quarantine invalid configs", submission.check_configs)
+    add("check-scopes", "find configs with nothing to retrain", submission.check_scopes, "strict")
+    add("repair", "add missing live entries", registration.repair_registrations, "now")
+    add("resume", "submit the groups that batches left out", submission.resume_batches, "now")
+    add("export", "write out the latest snapshots", exchange.export_latest_snapshots)
+    add("model-versions", "write each group's model history", monitoring.record_model_versions)
+    add("report", "write a report on the workspace", write_report, "name")
+    add("train", "train the planned groups without submitting runs", _train, "trainer")
+    add("train-ridge", "fit ridge models on the latest versions", models.train_ridge_models)
+    add("train-classifiers", "fit classifiers on the latest versions", models.train_classifiers)
+    add("train-pooled", "fit one classifier on all rows so far", _train_pooled, "now")
+    add("backfill", "fit lines on every pinned version", models.backfill_models)
+    add("stream-register", "register new requests", _awaited(catalog.register_requests), *_PACE)
+    add("stream-retrain", "submit on new versions", _awaited(catalog.retrain_on_version), *_PACE)
+    add("stream-status", "track each run's status", _awaited(status.track_run_status), *_PACE)
+    add("stream-verdicts", "give batches their verdicts", _watch, *_PACE, "lateness", "failures")
+    add("stream-changes", "keep the keyed tables current", _awaited(data.merge_changes), *_PACE)
+    add("stream-new-data", "count new rows per refresh", _awaited(data.count_new_data), *_PACE)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that `arguments` name and return the exit status."""
-    options = _parser().parse_args(arguments)
+    options = vars(_parser().parse_args(arguments))
+    command, job, source, target = map(options.pop, ("command", "job", "source", "target"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logger = logging.getLogger("snaptrain")
     logger.setLevel(logging.INFO)
-    logger.info("Starting %s at %s", options.command, options.now.isoformat())
-    spark = build_session(f"snaptrain {options.command}")
+    if "now" in options:
+        options["now"] = options["now"] or datetime.now(UTC).replace(microsecond=0)
+        logger.info("Starting %s with --now %s", command, options["now"].isoformat())
     try:
-        options.job(Workspace(spark, options.source, options.target), options)
+        job(Workspace(build_session(f"snaptrain {command}"), source, target), **options)
     except JobError:
         return 1
     return 0

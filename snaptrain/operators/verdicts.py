@@ -122,7 +122,7 @@ def _settle(
     return polled_batches(batches).join(settled, "batch_id", "left").withColumns(columns)
 
 
-def judge_batches(
+def decide_batches(
     batches: DataFrame, runs: DataFrame, seen: DataFrame, failures: Sequence[str] = (FAILED,)
 ) -> DataFrame:
     """The `polled_batches` with the `VERDICT_COLUMNS`, taking the `sightings` as complete."""
@@ -138,7 +138,7 @@ def batch_verdict(
     holding its batch until the deadline.
     """
     seen = sightings(polled_runs(batches, runs), events)
-    return judge_batches(batches, runs, seen, failures).select(VERDICT_COLUMNS)
+    return decide_batches(batches, runs, seen, failures).select(VERDICT_COLUMNS)
 
 
 def _stored_changes(batches: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:
@@ -202,7 +202,7 @@ def weekly_refresh_report(batches: DataFrame, runs: DataFrame, events: DataFrame
     """Per week of the refresh schedule: batches and runs submitted, verdicts and the mean wait."""
     verdicts = (SUCCEEDED, HAS_FAILED, TIMED_OUT)
     return (
-        judge_batches(batches, runs, sightings(polled_runs(batches, runs), events))
+        decide_batches(batches, runs, sightings(polled_runs(batches, runs), events))
         .groupBy(week_start(week_number("started_at")).alias("week_start"))
         .agg(
             F.count("*").alias("n_batches"),

@@ -14,12 +14,12 @@ class JobError(RuntimeError):
 
 
 def report(problems: DataFrame, what: str, strict: bool = False) -> None:
-    """Log the first few `problems` as errors; if `strict` and there are any, raise `JobError`."""
-    examples = problems.take(_EXAMPLES + 1)
-    if not examples:
+    """Log the number of `problems` and a few of them; if `strict`, any raise a `JobError`."""
+    n_problems = problems.count()
+    if not n_problems:
         return
-    listed = [str(row.asDict()) for row in examples[:_EXAMPLES]]
-    message = f"{what}: {', '.join(listed)}{' and more' if len(examples) > _EXAMPLES else ''}"
+    examples = ", ".join(str(row.asDict()) for row in problems.take(_EXAMPLES))
+    message = f"{what}: {n_problems}, such as {examples}"
     logger.error(message)
     if strict:
         raise JobError(message)

@@ -95,5 +95,6 @@ def train_pooled_classifier(workspace: Workspace, as_of: datetime) -> DataFrame:
 def train_with(workspace: Workspace, trainer: Trainer) -> DataFrame:
     """Save the model that `trainer` makes for every group that a config plans to retrain."""
     plan = with_template(_plan(workspace), workspace.read(RUNS))
-    models = custom.train_custom(plan, *_data(workspace), workspace.read(RECORD_CHANGES), trainer)
-    return workspace.upsert(CUSTOM_MODELS, models)
+    runs, key = plan.withColumn("inputs", plan["new_inputs"]), [*_BY_CONFIG, "parent_run_id"]
+    data = (*_data(workspace), workspace.read(RECORD_CHANGES))
+    return workspace.upsert(CUSTOM_MODELS, custom.train_custom(runs, key, *data, trainer))

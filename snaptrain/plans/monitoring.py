@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snaptrain.operators.history import model_version_history
 from snaptrain.operators.status import FAILED
 from snaptrain.operators.verdicts import SUCCEEDED, batch_verdict
-from snaptrain.plans.reporting import report
+from snaptrain.plans.errors import report
 from snaptrain.sources.tables import BATCHES, RUNS, STATUS_EVENTS, Table
 from snaptrain.sources.workspace import Workspace
 

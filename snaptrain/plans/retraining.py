@@ -9,8 +9,8 @@ from snaptrain.operators.configs import with_version
 from snaptrain.operators.keyed import skew_join
 from snaptrain.operators.status import FAILED, has_status
 from snaptrain.operators.verdicts import HAS_FAILED, SUCCEEDED
+from snaptrain.plans.errors import report
 from snaptrain.plans.registration import published_entries, register_datasets
-from snaptrain.plans.reporting import report
 from snaptrain.plans.submission import (
     CONFIG_ERRORS,
     Submission,
@@ -18,15 +18,25 @@ from snaptrain.plans.submission import (
     submit_configs,
     submit_runs,
 )
-from snaptrain.sources.tables import ASSETS, RUNS, STATUS_EVENTS, TRAINING_ROWS, Table
+from snaptrain.sources.tables import (
+    ASSETS,
+    RECORD_CHANGES,
+    RUNS,
+    STATUS_EVENTS,
+    TRAINING_ROWS,
+    Table,
+)
 from snaptrain.sources.workspace import Workspace
+from snaptrain.training.custom import train_custom
 from snaptrain.training.lines import train_planned
+from snaptrain.training.trainer import Trainer
 
+# A line fills `n_rows`, `slope` and `intercept`; a `Trainer` fills `model`.
 RUN_MODELS = Table(
     "run_models",
     "run_id string, display_name string, created_at timestamp, config_id bigint, group_name string,"
     " asset_version string, parent_run_id string, n_rows bigint, status string, slope double,"
-    " intercept double, error string",
+    " intercept double, model string, error string",
 )
 RETRAIN_OUTCOMES = Table(
     "retrain_outcomes",
@@ -35,17 +45,25 @@ RETRAIN_OUTCOMES = Table(
 )
 
 
-def retrain_models(workspace: Workspace, submission: Submission, strict: bool = False) -> DataFrame:
+def retrain_models(
+    workspace: Workspace,
+    submission: Submission,
+    trainer: Trainer | None = None,
+    strict: bool = False,
+) -> DataFrame:
     """Submit and train every config's groups; return one row of `RETRAIN_OUTCOMES` per config.
 
-    With `strict`, the job ends with a `JobError` unless every config succeeded.
+    Without a `trainer`, each model is a least-squares line. With `strict`, the job ends with a
+    `JobError` unless every config succeeded.
     """
     label = submission.label()
-    models = _train(workspace, submit_runs(workspace, submission), label)
+    models = _train(workspace, submit_runs(workspace, submission), trainer, label)
     return _conclude(workspace, models, label, strict)
 
 
-def refresh_cycle(workspace: Workspace, now: datetime, strict: bool = False) -> DataFrame:
+def refresh_cycle(
+    workspace: Workspace, now: datetime, trainer: Trainer | None = None, strict: bool = False
+) -> DataFrame:
     """Register the pending requests, then retrain each config whose assets all got a version.
 
     It retrains on the greatest such version, whatever its `data_version`. The result is the new
@@ -57,19 +75,26 @@ def refresh_cycle(workspace: Workspace, now: datetime, strict: bool = False) ->
     unpinned = valid.withColumn("data_version", F.lit(None).cast("string"))
     configs = with_version(unpinned, published).where(F.isnotnull("asset_version"))
     submitted = submit_configs(workspace, configs, workspace.read(RUNS), now, label)
-    models = _train(workspace, submitted, label)
+    models = _train(workspace, submitted, trainer, label)
     outcomes = _conclude(workspace, models, label, strict)
     return skew_join(models, outcomes.selectExpr("config_id", "outcome AS verdict"), ["config_id"])
 
 
-def _train(workspace: Workspace, submitted: DataFrame, label: str) -> DataFrame:
+def _fit(workspace: Workspace, submitted: DataFrame, trainer: Trainer | None) -> DataFrame:
+    identity = [name for name in RUN_MODELS.columns if name in submitted.columns]
+    data = workspace.read(ASSETS), workspace.read(TRAINING_ROWS)
+    if trainer is None:
+        return train_planned(submitted.select(*identity, "watched"), *data)
+    return train_custom(submitted, identity, *data, workspace.read(RECORD_CHANGES), trainer)
+
+
+def _train(
+    workspace: Workspace, submitted: DataFrame, trainer: Trainer | None, label: str
+) -> DataFrame:
     """Write each submitted run's model, and only then log the status with which it ended."""
     models = workspace.read_commit(RUN_MODELS, label)
     if models is None:
-        inherited = [name for name in RUN_MODELS.columns if name in submitted.columns]
-        plan = submitted.select(*inherited, "watched")
-        trained = train_planned(plan, workspace.read(ASSETS), workspace.read(TRAINING_ROWS))
-        models = workspace.append(RUN_MODELS, trained, label)
+        models = workspace.append(RUN_MODELS, _fit(workspace, submitted, trainer), label)
     ended = F.col("created_at")
     events = models.withColumns({"seq": F.lit(0), "event_ts": ended, "received_at": ended})
     workspace.append(STATUS_EVENTS, events, label)

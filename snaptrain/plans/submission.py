@@ -26,7 +26,7 @@ from snaptrain.operators.submission import (
     missing_groups,
     with_batch_ids,
 )
-from snaptrain.plans.reporting import report
+from snaptrain.plans.errors import report
 from snaptrain.sources.scratch import materialize
 from snaptrain.sources.tables import ASSETS, BATCHES, RETRAIN_CONFIGS, RUNS, Table
 from snaptrain.sources.workspace import Workspace

@@ -1,6 +1,6 @@
 """Where jobs read their tables and write their results.
 
-`source` holds the input tables as `<name>.parquet`, a file or a folder, and is never written.
+`source` holds the input tables as `<name>.<format>`, a file or a folder, and is never written.
 Every write is a plain Parquet folder of its own, a commit, under `<target>/<name>/`. It counts
 once Spark has marked it with `_SUCCESS`, so a job that is stopped leaves nothing half visible.
 Nothing is overwritten or deleted. A table has one writer at a time.
@@ -45,6 +45,7 @@ class Workspace:
     spark: SparkSession
     source: str
     target: str | None = None
+    source_format: str = "parquet"
 
     @classmethod
     def temporary(cls, spark: SparkSession, source: str) -> Self:
@@ -56,10 +57,10 @@ class Workspace:
         commits = self._current_commits(table)
         is_replaced = bool(commits) and commits[0].kind == _REPLACE
         sources = [] if is_replaced else self._source_locations(table)
+        reader = self.spark.read.format(self.source_format).schema(table.schema)
+        scans = [reader.load(files.literal(source)).to(table.schema) for source in sources]
         if any(commit.kind == _UPSERT for commit in commits):
-            return self._merge(table, sources + [commit.location for commit in commits])
-        # The source is scanned by itself because it may be laid out in partition folders.
-        scans = [self._scan(table, source) for source in sources]
+            return _merge(table, scans + [self._scan(table, commit.location) for commit in commits])
         if commits or not scans:
             scans.append(self._scan(table, *(commit.location for commit in commits)))
         return reduce(DataFrame.unionByName, scans)
@@ -84,8 +85,9 @@ class Workspace:
         sources = self._source_locations(table)
         is_folder = any(files.is_folder(self.spark, source) for source in sources)
         # Only as a pattern can a stream's location be a single file, or be missing so far.
-        name = f"{table.name}.parquet" if is_folder else f"{{{table.name}.parquet}}"
-        arrivals = reader.parquet(f"{files.literal(self.source)}/{name}")
+        name = f"{table.name}.{self.source_format}"
+        pattern = name if is_folder else "{" + name + "}"
+        arrivals = reader.load(f"{files.literal(self.source)}/{pattern}", self.source_format)
         if table.external:
             return arrivals
         return arrivals.unionByName(reader.parquet(f"{files.literal(self.path(table.name))}/*"))
@@ -115,7 +117,7 @@ class Workspace:
 
     def _source_locations(self, table: Table) -> list[str]:
         """The table's location in `source`, or none if it is missing and may be."""
-        location = f"{self.source}/{table.name}.parquet"
+        location = f"{self.source}/{table.name}.{self.source_format}"
         if files.exists(self.spark, location):
             return [location]
         if table.external or not files.exists(self.spark, self.source):
@@ -142,16 +144,6 @@ class Workspace:
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(table.schema).parquet(*map(files.literal, locations))
 
-    def _merge(self, table: Table, locations: list[str]) -> DataFrame:
-        if len(locations) == 1:
-            return self._scan(table, *locations)
-        layers = (
-            self._scan(table, location).withColumn("_layer", F.lit(layer))
-            for layer, location in enumerate(locations)
-        )
-        stacked = reduce(DataFrame.unionByName, layers)
-        return latest_by(stacked, table.key, [*table.precedence, "_layer"]).select(table.columns)
-
     def _write(self, table: Table, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         commits = self._commits(table)
         location = next((commit.location for commit in commits if commit.label == label), None)
@@ -161,3 +153,12 @@ class Workspace:
             location = self.path(table.name, folder)
             rows.to(table.schema).write.option(_MARK_SUCCESS, True).parquet(location)
         return self._scan(table, location)
+
+
+def _merge(table: Table, layers: list[DataFrame]) -> DataFrame:
+    """Per key, the winning row among `layers`, which go from oldest to newest."""
+    if len(layers) == 1:
+        return layers[0]
+    numbered = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers))
+    stacked = reduce(DataFrame.unionByName, numbered)
+    return latest_by(stacked, table.key, [*table.precedence, "_layer"]).select(table.columns)

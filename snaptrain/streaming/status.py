@@ -73,14 +73,20 @@ def watch_batches(
 ) -> StreamingQuery:
     """Append one verdict per batch to `FINAL_VERDICTS` as soon as no event can change it.
 
-    `lateness` is the longest that an event may take to arrive. A verdict is final once the log's
-    `received_at` is that far past the poll that settled the batch, or past its last poll, so a
-    batch whose runs fall silent or never report times out too. With None, events may be
-    arbitrarily late, and the verdicts wait for `close_batches`.
+    `lateness` is the longest that an event may take to arrive. A verdict is final once the clock is
+    that far past the poll that settled the batch, or past its last poll, so a batch whose runs fall
+    silent or never report times out too. With None, events may be arbitrarily late, and the
+    verdicts wait for `close_batches`.
+
+    The clock is the log's latest `received_at`. A stream with an interval and no limit on its files
+    is never behind the log, so it also follows the real time, which passes without any event.
     """
 
     def watch(events: DataFrame, label: str) -> None:
-        polled = verdicts.polled_runs(_open_batches(workspace), workspace.read(RUNS))
+        batches = _open_batches(workspace)
+        if batches.isEmpty():
+            return
+        polled = verdicts.polled_runs(batches, workspace.read(RUNS))
         workspace.append(_OPEN_SIGHTINGS, verdicts.sightings(polled, events), label)
         if lateness is None:
             return
@@ -90,7 +96,12 @@ def watch_batches(
             close_batches(workspace, horizon, failures)
 
     stream = workspace.stream(STATUS_EVENTS, pace.files_per_batch)
-    return start(workspace, "verdicts", stream, watch, pace)
+    if lateness is None or not pace.interval or pace.files_per_batch:
+        return start(workspace, "verdicts", stream, watch, pace)
+    # A checkpoint is tied to its sources, hence another name. Seeing events again is harmless.
+    ticks = workspace.spark.readStream.format("rate").load().selectExpr("timestamp AS received_at")
+    timed = stream.unionByName(ticks, allowMissingColumns=True)
+    return start(workspace, "timed-verdicts", timed, watch, pace)
 
 
 def close_batches(
@@ -99,16 +110,17 @@ def close_batches(
     """Make final the verdicts decided before `horizon`, up to which all events must have been seen.
 
     Without a horizon the log is over, and every batch still open gets its verdict. A batch that has
-    one is never judged again, and its sightings are dropped.
+    one is never decided again, and its sightings are dropped.
     """
     batches, runs = _open_batches(workspace), workspace.read(RUNS)
     seen = workspace.read(_OPEN_SIGHTINGS)
-    judged = verdicts.judge_batches(batches, runs, verdicts.merge_sightings(seen), failures)
+    decided = verdicts.decide_batches(batches, runs, verdicts.merge_sightings(seen), failures)
     if horizon is not None:
-        judged = judged.where(F.coalesce("settled_at", "last_poll_at") < horizon)
-    closed = workspace.append(FINAL_VERDICTS, judged)
-    still_open = skew_join(seen, workspace.read(FINAL_VERDICTS), ["batch_id"], "anti")
-    workspace.replace(_OPEN_SIGHTINGS, still_open)
+        decided = decided.where(F.coalesce("settled_at", "last_poll_at") < horizon)
+    closed = workspace.append(FINAL_VERDICTS, decided)
+    if not closed.isEmpty():
+        still_open = skew_join(seen, workspace.read(FINAL_VERDICTS), ["batch_id"], "anti")
+        workspace.replace(_OPEN_SIGHTINGS, still_open if horizon is not None else seen.limit(0))
     return closed
 
 

@@ -1,22 +1,16 @@
-"""Run a `Trainer` for every planned group, on the snapshots behind all its inputs.
+"""Run a `Trainer` for every run, on the snapshots behind all its inputs.
 
 The data behind an input is a *feed*: a group's rows in a snapshot of an append-only table, or all
-records in a snapshot of a keyed one. Each feed is summarized once, however many runs read it. Like
-a built-in aggregate, this takes a partial step in every task and a final merge after a shuffle.
+records in a snapshot of a keyed one. Each feed is summarized once, however many runs read it.
 """
 
 import json
 import pickle
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial, reduce
-from itertools import groupby, islice, pairwise
-from operator import itemgetter
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from typing import Any
 
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,48 +21,48 @@ from snaptrain.operators.keyed import latest_by, shuffle_partitions, skew_join
 from snaptrain.operators.status import COMPLETED, FAILED
 from snaptrain.sources.scratch import materialize
 from snaptrain.training.common import GROUP_KEY
+from snaptrain.training.summaries import Outcome, attempt, summarize_feeds
 from snaptrain.training.trainer import Trainer, TrainingRun
 
-_RUN = ["config_id", "group_name", "asset_version", "parent_run_id"]
-_SUMMARIES = "feed binary, summary binary, error string"
-_SUMMARIES_PER_BATCH = 1000
-
-# A feed, and a call that gives the summary of one piece of it.
-_Piece = tuple[bytes, Callable[[], Any]]
-
 
 def train_custom(
-    plan: DataFrame, assets: DataFrame, rows: DataFrame, changes: DataFrame, trainer: Trainer
+    runs: DataFrame,
+    key: Sequence[str],
+    assets: DataFrame,
+    rows: DataFrame,
+    changes: DataFrame,
+    trainer: Trainer,
 ) -> DataFrame:
-    """Train each group of a plan `with_template`, giving its `status`, JSON `model` and `error`."""
-    inputs = materialize(_planned_inputs(plan, assets, trainer))
+    """The `key` columns of each run, which identify it, with its `status`, `model` and `error`.
+
+    `runs` also has `group_name`, `asset_version`, `watched`, `inputs` and `run_settings`.
+    """
+    inputs = materialize(_resolved_inputs(runs, key, assets, trainer))
     summaries = {"rows": _row_summaries(inputs, rows, trainer)}
     if trainer.record_columns:
         summaries["records"] = _record_summaries(inputs, changes, trainer)
-    feeds = inputs.select(*_RUN, "slot", *summaries).unpivot(
-        [*_RUN, "slot"], list(summaries), "kind", "feed"
-    )
-    # A run has no more summaries than it has input slots.
+    feeds = inputs.select("run", "slot", F.explode("feeds").alias("kind", "feed"))
+    # A run has no more summaries than two for each of its input slots.
     fed = (
         skew_join(feeds, reduce(DataFrame.union, summaries.values()), ["feed"])
-        .groupBy(_RUN)
+        .groupBy("run")
         .agg(F.collect_list(F.struct("kind", "slot", "summary", "error")).alias("summaries"))
     )
-    runs = inputs.where("is_first").join(fed, _RUN, "left")
+    tasks = inputs.select("run", "details").dropna().join(fed, "run", "left")
 
-    def fit_all(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            models, errors = zip(*(_fit(trainer, run) for run in frame.itertuples()))
-            yield frame[_RUN].assign(model=models, error=errors)
+    def fit_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch["details"].to_pylist(), batch["summaries"].to_pylist())
+            outcomes = [_fit(trainer, details, found or []) for details, found in pairs]
+            texts = (pa.array(column, pa.string()) for column in zip(*outcomes))
+            yield pa.record_batch([batch["run"], *texts], names=["run", "model", "error"])
 
     # Fitting is costly for its bytes, so the runs are spread by number and not by size.
-    fitted = (
-        runs.select(*_RUN, "main_slot", "run_settings", "summaries")
-        .repartition(shuffle_partitions(runs), *_RUN)
-        .mapInPandas(fit_all, f"{plan.select(_RUN).schema.toDDL()}, model string, error string")
+    fitted = tasks.repartition(shuffle_partitions(tasks), "run").mapInArrow(
+        fit_all, f"{tasks.select('run').schema.toDDL()}, model string, error string"
     )
     status = F.when(F.isnull("error"), COMPLETED).otherwise(FAILED)
-    return fitted.select(*_RUN, status.alias("status"), "model", "error")
+    return fitted.select("run.*", status.alias("status"), "model", "error")
 
 
 def _feed_id(*columns: str) -> Column:
@@ -76,32 +70,36 @@ def _feed_id(*columns: str) -> Column:
     return F.unhex(F.sha2(F.to_json(identity), 224))
 
 
-def _planned_inputs(plan: DataFrame, assets: DataFrame, trainer: Trainer) -> DataFrame:
-    """Each run's resolved inputs with their feeds, `rows` and `records`; a row even without any."""
-    path = F.col("path")
-    is_first = F.zeroifnull("position") == 0
+def _resolved_inputs(
+    runs: DataFrame, key: Sequence[str], assets: DataFrame, trainer: Trainer
+) -> DataFrame:
+    """A row for each input of each `run`, and at least one, with the ids of its two `feeds`.
+
+    Only a run's first row has its `details`, which may be large.
+    """
     settings = F.from_json("run_settings", "map<string, variant>")
     needed = F.map_filter(settings, lambda name, _: name.isin(*trainer.summary_settings))
-    named = (
-        plan.withColumn("summary_settings", F.coalesce(F.to_json(needed), F.lit("{}")))
-        .select("*", F.posexplode_outer("new_inputs").alias("position", "slot", "path"))
-        .select(
-            *_RUN,
-            "slot",
-            "summary_settings",
-            is_first.alias("is_first"),
-            F.when(is_first, F.col("run_settings")).alias("run_settings"),
-            F.get("watched", 0)["slot"].alias("main_slot"),
-            F.col("group_name").alias("model_group"),
-            path_asset(path).alias("input_asset"),
-            path_version(path).alias("input_version"),
-        )
+    main_slot = F.get("watched", 0)["slot"].alias("main_slot")
+    path = F.col("path")
+    inputs = runs.select(
+        F.struct(*key).alias("run"),
+        F.struct("group_name", "asset_version", "run_settings", main_slot).alias("details"),
+        F.col("group_name").alias("model_group"),
+        F.coalesce(F.to_json(needed), F.lit("{}")).alias("summary_settings"),
+        "inputs",
+    ).select("*", F.posexplode_outer("inputs").alias("position", "slot", "path"))
+    named = inputs.drop("inputs").withColumns(
+        {
+            "details": F.when(F.zeroifnull("position") == 0, F.col("details")),
+            "asset_name": path_asset(path),
+            "asset_version": path_version(path),
+        }
     )
-    input_key = ["input_asset", "input_version"]
-    entries = assets.select(*ENTRY_KEY, "table_uri", "as_of").toDF(*input_key, "table_uri", "as_of")
-    return skew_join(named, entries, input_key, "left").withColumns(
-        {"rows": _feed_id("model_group", "summary_settings"), "records": _feed_id()}
+    feeds = F.create_map(
+        F.lit("rows"), _feed_id("model_group", "summary_settings"), F.lit("records"), _feed_id()
     )
+    resolved = skew_join(named, assets.select(*ENTRY_KEY, "table_uri", "as_of"), ENTRY_KEY, "left")
+    return resolved.withColumn("feeds", feeds).drop("position", "path", *ENTRY_KEY)
 
 
 def _is_held() -> Column:
@@ -109,17 +107,17 @@ def _is_held() -> Column:
 
 
 def _row_summaries(inputs: DataFrame, rows: DataFrame, trainer: Trainer) -> DataFrame:
-    feeds = inputs.select(F.col("rows").alias("feed"), *GROUP_KEY, "as_of", "summary_settings")
+    feeds = inputs.selectExpr("feeds['rows'] AS feed", *GROUP_KEY, "as_of", "summary_settings")
     held = skew_join(rows, feeds.distinct(), GROUP_KEY).where(_is_held())
-    return _summarize(held, trainer.row_columns, trainer.summarize_rows, trainer.merge)
+    return summarize_feeds(held, trainer.row_columns, trainer.summarize_rows, trainer.merge)
 
 
 def _record_summaries(inputs: DataFrame, changes: DataFrame, trainer: Trainer) -> DataFrame:
-    feeds = inputs.select(F.col("records").alias("feed"), "table_uri", "as_of").distinct()
-    held = skew_join(changes, feeds, ["table_uri"]).where(_is_held())
+    feeds = inputs.selectExpr("feeds['records'] AS feed", "table_uri", "as_of")
+    held = skew_join(changes, feeds.distinct(), ["table_uri"]).where(_is_held())
     columns = dict.fromkeys(["feed", "record_id", *CHANGE_ORDER, "op", *trainer.record_columns])
     records = latest_by(held.select(*columns), ["record_id", "feed"], CHANGE_ORDER)
-    return _summarize(
+    return summarize_feeds(
         records.where(F.col("op") != DELETE).withColumn("summary_settings", F.lit("{}")),
         trainer.record_columns,
         lambda piece, _: trainer.summarize_records(piece),
@@ -127,79 +125,24 @@ def _record_summaries(inputs: DataFrame, changes: DataFrame, trainer: Trainer) -
     )
 
 
-def _summarize(
-    data: DataFrame, columns: Iterable[str], summarize: Callable, merge: Callable
-) -> DataFrame:
-    """One pickled `summary`, or an `error`, per `feed`. A task holds one Arrow batch at a time."""
-    columns = list(columns)
-
-    def data_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[_Piece]:
-        for batch in batches:
-            values = batch.select(columns).to_pandas()
-            ends = pc.run_end_encode(batch["feed"]).run_ends.to_pylist()
-            for start, end in pairwise([0, *ends]):
-                settings = json.loads(batch["summary_settings"][start].as_py())
-                piece = values.iloc[start:end]
-                yield batch["feed"][start].as_py(), partial(summarize, piece, settings)
-
-    def summary_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[_Piece]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield row["feed"], partial(_load, row["summary"], row["error"])
-
-    # Rebalancing brings a small feed together in one task and splits a large one over many.
-    return (
-        data.select("feed", "summary_settings", *columns)
-        .hint("rebalance", "feed")
-        .sortWithinPartitions("feed")
-        .mapInArrow(lambda batches: _merge_feeds(data_pieces(batches), merge), _SUMMARIES)
-        .repartition("feed")
-        .sortWithinPartitions("feed")
-        .mapInArrow(lambda batches: _merge_feeds(summary_pieces(batches), merge), _SUMMARIES)
-    )
-
-
-class _EarlierFailure(Exception):
-    """A failure of the trainer in an earlier task, already described."""
-
+def _fit(trainer: Trainer, details: dict[str, Any], summaries: list[dict[str, Any]]) -> Outcome:
+    """A run's model as JSON, unless one of its summaries or the fit itself failed."""
+    errors = [summary["error"] for summary in summaries if summary["error"]]
+    if errors:
+        return None, min(errors)
 
-def _describe(error: Exception) -> str:
-    return str(error) if isinstance(error, _EarlierFailure) else f"{type(error).__name__}: {error}"
-
-
-def _load(summary: bytes | None, error: str | None) -> Any:
-    if error is not None:
-        raise _EarlierFailure(error)
-    return pickle.loads(summary)
-
-
-def _merge_feeds(pieces: Iterable[_Piece], merge: Callable) -> Iterator[pa.RecordBatch]:
-    def merged(feed: bytes, own: Iterable[_Piece]) -> tuple[bytes, bytes | None, str | None]:
-        summaries = []
-        # Only the trainer's faults are caught. One in reading must fail the task, to be retried.
-        for _, summarize in own:
-            try:
-                summaries = [reduce(merge, [*summaries, summarize()])]
-            except Exception as error:
-                return feed, None, _describe(error)
-        try:
-            return feed, cloudpickle.dumps(summaries[0]), None
-        except Exception as error:
-            return feed, None, _describe(error)
-
-    results = (merged(feed, own) for feed, own in groupby(pieces, key=itemgetter(0)))
-    schema = pa.schema({"feed": pa.binary(), "summary": pa.binary(), "error": pa.string()})
-    while batch := list(islice(results, _SUMMARIES_PER_BATCH)):
-        yield pa.record_batch(list(zip(*batch)), schema=schema)
+    def by_slot(kind: str) -> dict[str, Any]:
+        return {s["slot"]: pickle.loads(s["summary"]) for s in summaries if s["kind"] == kind}
 
+    def fit() -> str:
+        run = TrainingRun(
+            group_name=details["group_name"],
+            asset_version=details["asset_version"],
+            settings=json.loads(details["run_settings"] or "{}"),
+            main_slot=details["main_slot"],
+            rows=by_slot("rows"),
+            records=by_slot("records"),
+        )
+        return json.dumps(trainer.fit(run), allow_nan=False, sort_keys=True)
 
-def _fit(trainer: Trainer, run: Any) -> tuple[str | None, str | None]:
-    try:
-        data: dict[str, dict[str, Any]] = {"rows": {}, "records": {}}
-        for fed in () if run.summaries is None else run.summaries:
-            data[fed["kind"]][fed["slot"]] = _load(fed["summary"], fed["error"])
-        settings = json.loads(run.run_settings or "{}")
-        task = TrainingRun(run.group_name, run.asset_version, settings, run.main_slot, **data)
-        return json.dumps(trainer.fit(task), allow_nan=False, sort_keys=True), None
-    except Exception as error:
-        return None, _describe(error)
+    return attempt(fit)

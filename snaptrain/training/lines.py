@@ -30,8 +30,8 @@ def _as_models(fits: DataFrame, *keep: str) -> DataFrame:
         .when(~F.col("varies"), f"{FEATURE} has only one value")
     )
     model = ["slope", "intercept"]
-    judged = with_status(fits.fillna(0, "n_rows"), model, error)
-    return judged.select(*keep, "n_rows", "status", *model, "error")
+    decided = with_status(fits.fillna(0, "n_rows"), model, error)
+    return decided.select(*keep, "n_rows", "status", *model, "error")
 
 
 def train_planned(plan: DataFrame, assets: DataFrame, rows: DataFrame) -> DataFrame:

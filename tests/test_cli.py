@@ -1,7 +1,12 @@
+import re
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+
 import pytest
 
 from snaptrain.cli import main
 from snaptrain.plans.models import CUSTOM_MODELS
+from snaptrain.plans.reports import REPORTS
 from snaptrain.plans.retraining import RETRAIN_OUTCOMES
 from snaptrain.sources.tables import ASSETS, BATCHES
 from snaptrain.streaming.status import FINAL_VERDICTS
@@ -52,11 +57,39 @@ def test_a_stream_ends_once_it_has_caught_up(workspace):
 def test_a_trainer_is_named_by_its_class(workspace):
     trainer = "snaptrain.training.trainer:GradientDescentTrainer"
 
-    assert _run(workspace, "train-custom", "--trainer", trainer) == 0
+    assert _run(workspace, "train", "--trainer", trainer) == 0
     assert values(workspace.read(CUSTOM_MODELS), "group_name") == ["model", "nodata"]
 
 
-def test_any_query_can_be_written_as_a_report(spark, workspace):
-    assert _run(workspace, "report", "--query", "catalog.latest_asset_versions") == 0
+def test_a_report_covers_what_jobs_have_written(spark, workspace):
+    _run(workspace, "register")
+
+    assert _run(workspace, "report", "--name", "latest_asset_versions") == 0
     written = spark.read.parquet(workspace.path("latest_asset_versions_report", "*"))
-    assert values(written, "asset_name", "latest_version") == [("train", "v2"), ("val", "v2")]
+    assert values(written, "asset_name", "latest_version") == [
+        ("lake-orders-mltable", "20250303080000"),
+        ("lake-orders-uri", "20250303080000"),
+        ("train", "v2"),
+        ("val", "v2"),
+    ]
+
+
+def test_every_job_and_report_runs_with_its_defaults(workspace, capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    jobs = re.findall(r"^    ([a-z-]+) ", capsys.readouterr().out, re.MULTILINE)
+    calls = [[job] for job in jobs if job != "report"]
+    calls += [["report", "--name", name] for name in REPORTS]
+
+    def run_alone(call: list[str]) -> int:
+        return _run(replace(workspace, target=workspace.path(call[-1])), *call)
+
+    assert len(jobs) > 20
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        assert set(pool.map(run_alone, calls)) == {0}
+
+
+def test_an_unknown_trainer_is_a_usage_error(workspace, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        _run(workspace, "retrain", "--trainer", "no.such:Trainer")
+    assert "cannot create no.such:Trainer" in capsys.readouterr().err

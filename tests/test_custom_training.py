@@ -4,8 +4,11 @@ import numpy as np
 import pytest
 
 from snaptrain.plans import models
+from snaptrain.plans.retraining import RUN_MODELS, retrain_models
+from snaptrain.plans.submission import Submission
 from snaptrain.queries.models import retrain_custom_trainer
 from snaptrain.queries.retraining_sql import RETRAIN_PLAN
+from snaptrain.sources.tables import STATUS_EVENTS
 from snaptrain.training.trainer import GradientDescentTrainer, Trainer
 from tests.comparison import assert_matches_sql
 from tests.rows import STAMP, at, change, config, entry, example, run, values
@@ -99,6 +102,23 @@ def test_a_failing_group_does_not_disturb_the_others(workspace_with):
     ]
 
 
+def test_the_whole_retraining_job_takes_a_trainer(workspace_with):
+    labels = {"fine": 1, "badfit": 13}
+    workspace = workspace_with(
+        retrain_configs=[config(1, WATCHED)],
+        runs=[run(group, f"{group}_{STAMP}_x", inputs={"main": "train:v1"}) for group in labels],
+        assets=CATALOG,
+        training_rows=[example(0, y, model_group=group) for group, y in labels.items()],
+    )
+
+    outcomes = retrain_models(workspace, Submission(at(days=1)), _listing_trainer())
+
+    assert values(outcomes) == [(1, "failed", "v2", 2, 1, ["badfit"])]
+    assert values(workspace.read(RUN_MODELS), "model") == ['{"main": [1.0], "settings": {}}', None]
+    logged = values(workspace.read(STATUS_EVENTS), "status", "event_ts")
+    assert logged == [("Completed", at(days=1)), ("Failed", at(days=1))]
+
+
 def test_gradient_descent_predicts_held_out_rows(workspace_with):
     random = np.random.default_rng(4)
     features = random.normal(size=(400, 4)) * [1, 10, 0, 0.1] + 3

@@ -4,7 +4,7 @@ from dataclasses import replace
 import pytest
 
 from snaptrain.plans import monitoring, retraining, submission
-from snaptrain.plans.reporting import JobError
+from snaptrain.plans.errors import JobError
 from snaptrain.plans.submission import Submission
 from snaptrain.queries import retraining as queries
 from snaptrain.queries.retraining_sql import SUBMITTED_RUNS_WITHOUT_IDS

@@ -3,7 +3,7 @@ import pytest
 from snaptrain.operators import configs, scope
 from snaptrain.operators.runs import default_group_runs
 from snaptrain.plans import submission
-from snaptrain.plans.reporting import JobError
+from snaptrain.plans.errors import JobError
 from snaptrain.sources.tables import ASSETS, RETRAIN_CONFIGS, RUNS
 from tests.rows import INPUTS, STAMP, at, config, entry, run, values
 

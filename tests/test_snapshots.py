@@ -5,7 +5,7 @@ import pytest
 from snaptrain.functions.clock import instant
 from snaptrain.operators import changes, snapshots
 from snaptrain.sources.assets import read_asset, read_delta
-from snaptrain.sources.tables import ASSETS, RECORD_CHANGES, RUNS, TRAINING_ROWS
+from snaptrain.sources.tables import ASSETS, RECORD_CHANGES, RUNS
 from tests.rows import MONDAY, at, change, entry, example, run, values
 
 

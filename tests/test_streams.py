@@ -1,6 +1,7 @@
 """The streams end as the batch jobs do, however their input is cut, ordered and interrupted."""
 
-from datetime import timedelta
+import time
+from datetime import UTC, datetime, timedelta
 from random import Random
 
 import pytest
@@ -86,6 +87,28 @@ def test_a_verdict_is_written_as_soon_as_no_late_event_can_change_it(workspace_w
     assert verdicts_after(past_the_deadline) == [(1, "succeeded"), (2, "failed"), (3, "timed_out")]
 
 
+def test_a_running_stream_times_out_a_batch_when_the_whole_log_is_silent(workspace_with):
+    now = datetime.now(UTC)
+    workspace = workspace_with(
+        batches=[
+            batch(1, started_at=now, timeout_s=2, delay_s=1),
+            batch(2, started_at=now, timeout_s=3600),
+        ],
+        runs=[run("hangs", batch_id=1), run("has time", batch_id=2)],
+    )
+
+    query = status.watch_batches(workspace, timedelta(seconds=1), Pace(interval="1 second"))
+    give_up = time.monotonic() + 120
+    try:
+        while workspace.read(status.FINAL_VERDICTS).isEmpty() and time.monotonic() < give_up:
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+
+    final = workspace.read(status.FINAL_VERDICTS)
+    assert values(final, "batch_id", "verdict") == [(1, "timed_out")]
+
+
 def test_registration(shuffled_into_files, awkward_tables):
     workspace = shuffled_into_files("registrations", 2)
     _run_with_stops(lambda: catalog.register_requests(workspace, FILE_BY_FILE))

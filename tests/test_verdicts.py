@@ -3,8 +3,8 @@ from random import Random
 import pytest
 
 from snaptrain.operators import status, verdicts
+from snaptrain.plans.errors import JobError
 from snaptrain.plans.monitoring import BATCH_VERDICTS, record_verdicts
-from snaptrain.plans.reporting import JobError
 from snaptrain.sources.tables import BATCHES, RUNS, STATUS_EVENTS
 from tests.rows import at, batch, events, run, values
 
@@ -43,8 +43,8 @@ def _workspace(workspace_with, logs_by_batch, timeout_s=25):
 def test_verdicts(workspace_with):
     workspace = _workspace(workspace_with, [logs for logs, _, _ in CASES.values()])
 
-    judged = verdicts.batch_verdict(*_log(workspace))
-    found = sorted(values(judged, "batch_id", "verdict", "settled_at"))
+    decided = verdicts.batch_verdict(*_log(workspace))
+    found = sorted(values(decided, "batch_id", "verdict", "settled_at"))
     assert {name: row[1:] for name, row in zip(CASES, found, strict=True)} == {
         name: (verdict, None if seconds is None else at(seconds))
         for name, (_, verdict, seconds) in CASES.items()

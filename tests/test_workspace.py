@@ -9,6 +9,7 @@ from snaptrain.sources import scratch
 from snaptrain.sources import workspace as workspace_module
 from snaptrain.sources.tables import ASSETS, RUNS, TRAINING_ROWS, Table
 from snaptrain.sources.workspace import Workspace
+from snaptrain.streaming.runner import CATCH_UP, start
 from tests.rows import entry, run, values, write_tables
 
 PRICES = Table("prices", "item string, day int, price int", key=("item",))
@@ -84,6 +85,19 @@ def test_only_tables_that_jobs_write_may_be_missing(spark, tmp_path):
         Workspace(spark, str(tmp_path / "mistyped")).read(ASSETS)
 
 
+@pytest.mark.parametrize("source_format", ["parquet", "json", "orc"])
+def test_a_source_may_be_partitioned_and_in_any_format(spark, tmp_path, prices, source_format):
+    rows = prices("('tea', 1, 3), ('jam', 2, NULL)")
+    rows.write.save(str(tmp_path / f"prices.{source_format}"), source_format, partitionBy="item")
+    workspace = Workspace(spark, str(tmp_path), str(tmp_path / "target"), source_format)
+
+    def copy(arrived, label):
+        workspace.append(DATED_PRICES, arrived, label)
+
+    start(workspace, "copy", workspace.stream(PRICES), copy, CATCH_UP).awaitTermination()
+    assert values(workspace.read(PRICES)) == values(workspace.read(DATED_PRICES)) == values(rows)
+
+
 def test_locations_may_hold_pattern_characters(spark, tmp_path):
     source = write_tables(tmp_path / "in [1]", runs=[run("old")])
     workspace = Workspace(spark, source, str(tmp_path / "out {a,b}"))
