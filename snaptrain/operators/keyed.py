@@ -25,7 +25,7 @@ def skew_join(
     later step counts on the join's partitioning, which rules out any join next to an aggregation
     on the same key. Joining on the key's hash as well meets both conditions, and lets the sort
     compare a number before long, similar names. A side that proves small is still broadcast.
-    Outer, semi and anti joins split only the left side.
+    Size means compressed bytes, and outer, semi and anti joins split only the left side.
     """
     route = F.xxhash64(*on)
     left, right = left.withColumn("_route", route), right.withColumn("_route", route)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptrain.functions import run_names
-from snaptrain.functions.inputs import path_version
+from snaptrain.functions.inputs import path_asset, path_version
 from snaptrain.operators.configs import has_bad_watch_entry
 from snaptrain.operators.keyed import prefix_join, shuffle_partitions, skew_join, with_rarest
 from snaptrain.sources.scratch import materialize
@@ -83,22 +83,24 @@ class ScopeIndex:
 def stemmer(configs: DataFrame) -> Callable[[Column], Column]:
     """A function that drops the version from a path if no watched asset could tell.
 
-    An asset such as 'orders:2025' reaches into the version. Paths therefore stay whole if their
-    version begins with a character that follows the last colon of some watched asset.
+    An asset such as 'orders:2025' reaches into the version, and any path that it matches that way
+    has the same `_colon_mark`. Paths with such a mark stay whole, which is never wrong.
     """
     assets = configs.selectExpr("explode(watched.asset) AS asset")
-    initial = F.substring(path_version(F.col("asset")), 1, 1)
-    (watched_initials,) = assets.select(F.concat_ws("", F.collect_set(initial))).first()
+    (watched_marks,) = assets.select(F.collect_set(_colon_mark(F.col("asset")))).first()
 
     def stem(path: Column) -> Column:
-        version = path_version(path)
-        is_unwatched = ~F.lit(watched_initials).contains(F.substring(version, 1, 1))
-        without_version = F.left(path, F.length(path) - F.length(version))
-        return F.when(is_unwatched, without_version).otherwise(path)
+        may_be_cut = path.contains(":") & ~_colon_mark(path).isin(watched_marks)
+        return F.when(may_be_cut, F.concat(path_asset(path), F.lit(":"))).otherwise(path)
 
     return stem
 
 
+def _colon_mark(path: Column) -> Column:
+    """One of 2**13 numbers, from the text up to the first character after the last colon."""
+    return F.ascii(path_version(path)) % 128 * 64 + F.pmod(F.hash(path_asset(path)), F.lit(64))
+
+
 def stemmed_inputs(runs: DataFrame, stem: Callable[[Column], Column]) -> DataFrame:
     """`run_id`, `slot`, `input_path` and `stem` of every input."""
     inputs = runs.selectExpr("run_id", "explode(inputs) AS (slot, input_path)")

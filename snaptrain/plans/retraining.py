@@ -41,7 +41,7 @@ RUN_MODELS = Table(
 RETRAIN_OUTCOMES = Table(
     "retrain_outcomes",
     "config_id bigint, outcome string, asset_version string, n_runs bigint, n_failed bigint,"
-    " failed_groups array<string>",
+    " failed_groups array<string>, submitted_at timestamp",
 )
 
 
@@ -103,8 +103,8 @@ def _train(
 
 
 def _conclude(workspace: Workspace, models: DataFrame, label: str, strict: bool) -> DataFrame:
-    failed = has_status(FAILED)
-    trained = models.groupBy("config_id", "asset_version").agg(
+    failed, submitted_at = has_status(FAILED), F.col("created_at").alias("submitted_at")
+    trained = models.groupBy("config_id", "asset_version", submitted_at).agg(
         F.when(F.bool_or(failed), HAS_FAILED).otherwise(SUCCEEDED).alias("outcome"),
         F.count("*").alias("n_runs"),
         F.count_if(failed).alias("n_failed"),
@@ -112,6 +112,7 @@ def _conclude(workspace: Workspace, models: DataFrame, label: str, strict: bool)
     )
     untrained = workspace.read_commit(CONFIG_ERRORS, label).select(
         "config_id",
+        "submitted_at",
         F.col("error").alias("outcome"),
         F.lit(0).alias("n_runs"),
         F.lit(0).alias("n_failed"),
@@ -123,4 +124,4 @@ def _conclude(workspace: Workspace, models: DataFrame, label: str, strict: bool)
     if strict:
         unsuccessful = outcomes.where(F.col("outcome") != SUCCEEDED)
         report(unsuccessful.select("config_id", "outcome"), "Configs that did not succeed", strict)
-    return outcomes
+    return outcomes.drop("submitted_at")

@@ -32,7 +32,8 @@ from snaptrain.sources.tables import ASSETS, BATCHES, RETRAIN_CONFIGS, RUNS, Tab
 from snaptrain.sources.workspace import Workspace
 
 REJECTED_CONFIGS = Table("rejected_configs", f"{RETRAIN_CONFIGS.ddl}, problem string")
-CONFIG_ERRORS = Table("config_errors", "config_id bigint, error string")
+EMPTY_SCOPES = Table("empty_scopes", "config_id bigint, error string")
+CONFIG_ERRORS = Table("config_errors", "config_id bigint, error string, submitted_at timestamp")
 SUBMISSIONS = Table(
     "submissions",
     f"{RUNS.ddl}, config_id bigint, group_name string, asset_version string,"
@@ -49,7 +50,7 @@ _SUBMITTED, _RESUMED = "run", "resumed"
 
 @dataclass(frozen=True)
 class Submission:
-    """One submission of all configs. Repeating it with equal fields resumes it.
+    """One submission of all configs. Repeating it with equal fields, to the second, resumes it.
 
     `version` overrides every config's own. `groups` is an allow-list that narrows each config's
     list, and replaces the default group rule of a config that has none.
@@ -75,7 +76,7 @@ def check_scopes(workspace: Workspace, strict: bool = False) -> DataFrame:
     """Count each config's scope and report the empty ones as errors."""
     counts = materialize(scope.scope_counts(workspace.read(RETRAIN_CONFIGS), workspace.read(RUNS)))
     errors = counts.where("is_empty").withColumn("error", F.lit(NO_SCOPE))
-    report(workspace.append(CONFIG_ERRORS, errors), "Configs with nothing to retrain", strict)
+    report(workspace.replace(EMPTY_SCOPES, errors), "Configs with nothing to retrain", strict)
     return counts
 
 
@@ -103,11 +104,13 @@ def submit_configs(
     if submitted is None:
         parents = materialize(parent_runs(configs.where("is_valid"), runs))
         configs = materialize(configs)
-        workspace.append(CONFIG_ERRORS, _config_errors(configs, parents), label)
+        errors = _config_errors(configs, parents).withColumn("submitted_at", instant(now))
+        workspace.append(CONFIG_ERRORS, errors, label)
         ready = configs.where(F.col("is_valid") & F.isnotnull("asset_version"))
         submitted = record_submission(workspace, ready, parents, now, _SUBMITTED, label)
     record_runs_and_batches(workspace, submitted, label)
-    report(workspace.read_commit(CONFIG_ERRORS, label), "Configs that submitted nothing")
+    errors = workspace.read_commit(CONFIG_ERRORS, label)
+    report(errors.drop("submitted_at"), "Configs that submitted nothing")
     return submitted
 
 

@@ -118,9 +118,11 @@ def close_batches(
     if horizon is not None:
         decided = decided.where(F.coalesce("settled_at", "last_poll_at") < horizon)
     closed = workspace.append(FINAL_VERDICTS, decided)
-    if not closed.isEmpty():
+    if horizon is None:
+        workspace.replace(_OPEN_SIGHTINGS, seen.limit(0))
+    elif not closed.isEmpty():
         still_open = skew_join(seen, workspace.read(FINAL_VERDICTS), ["batch_id"], "anti")
-        workspace.replace(_OPEN_SIGHTINGS, still_open if horizon is not None else seen.limit(0))
+        workspace.replace(_OPEN_SIGHTINGS, still_open)
     return closed
 
 

@@ -91,6 +91,7 @@ def test_every_config_gets_its_outcome_wherever_the_job_stops(workspace, caplog)
         (2, None, None),
     ]
     assert [workspace.read(table).count() for table in (RUNS, BATCHES, STATUS_EVENTS)] == [5, 3, 3]
+    assert values(workspace.read(retraining.RETRAIN_OUTCOMES), "submitted_at") == [NOW] * 5
     assert "nodata_20250310080000_" in caplog.text
     verdicts = monitoring.record_verdicts(workspace).where("batch_id > 70")
     assert values(verdicts, "verdict", "settled_at") == [("failed", NOW), ("succeeded", NOW)]

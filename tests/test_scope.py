@@ -2,6 +2,7 @@ import pytest
 
 from snaptrain.operators import configs, scope
 from snaptrain.operators.runs import default_group_runs
+from snaptrain.operators.scope_index import stemmed_inputs, stemmer
 from snaptrain.plans import submission
 from snaptrain.plans.errors import JobError
 from snaptrain.sources.tables import ASSETS, RETRAIN_CONFIGS, RUNS
@@ -52,6 +53,18 @@ def test_a_watched_asset_may_reach_into_the_version(workspace_with):
     assert values(counts, "config_id", "n_in_scope") == [(0, 1), (1, 3), (2, 4), (3, 4)]
 
 
+def test_an_asset_that_names_a_version_keeps_only_its_own_paths_whole(workspace_with):
+    paths = ["orders:2025", "orders:3", "other:2025", "bare"]
+    workspace = workspace_with(
+        retrain_configs=[config(1, [("s", "orders:20")])],
+        runs=[run(path, inputs={"s": path}) for path in paths],
+    )
+    watchers, runs = _tables(workspace)
+
+    stems = values(stemmed_inputs(runs, stemmer(watchers)), "stem")
+    assert stems == ["bare", "orders:", "orders:2025", "other:"]
+
+
 @pytest.mark.parametrize("select", [scope.filter_model_groups, scope.filter_in_scope])
 def test_allow_lists_match_whole_groups(workspace_with, select):
     groups = ["modelA", "modelB", "m1", "m10", "my_model", ""]
@@ -115,7 +128,7 @@ def test_an_empty_scope_is_an_error_that_stops_no_other_config(workspace_with, c
     counts = submission.check_scopes(workspace)
 
     assert values(counts) == [(1, 1, 1, 1, False), (2, 1, 0, 0, True)]
-    assert values(workspace.read(submission.CONFIG_ERRORS)) == [(2, "no_scope")]
+    assert values(workspace.read(submission.EMPTY_SCOPES)) == [(2, "no_scope")]
     assert "nothing to retrain" in caplog.text
     with pytest.raises(JobError):
         submission.check_scopes(workspace, strict=True)
