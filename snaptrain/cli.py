@@ -90,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     add("register", "register the requested datasets", registration.register_datasets)
     add("retrain", "submit and train all configs", _retrain, *_SUBMISSION, "trainer", "strict")
     add("submit", "submit runs without training them", _submit, *_SUBMISSION)
-    add("verdicts", "decide how each batch ended", monitoring.record_verdicts, "failures", "strict")
+    add("verdicts", "decide the batches", monitoring.record_verdicts, "now", "failures", "strict")
     add("check-configs", "quarantine invalid configs", submission.check_configs)
     add("check-scopes", "find configs with nothing to retrain", submission.check_scopes, "strict")
     add("repair", "add missing live entries", registration.repair_registrations, "now")

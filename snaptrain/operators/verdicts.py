@@ -123,22 +123,37 @@ def _settle(
 
 
 def decide_batches(
-    batches: DataFrame, runs: DataFrame, seen: DataFrame, failures: Sequence[str] = (FAILED,)
+    batches: DataFrame,
+    runs: DataFrame,
+    seen: DataFrame,
+    failures: Sequence[str] = (FAILED,),
+    before: Column | None = None,
 ) -> DataFrame:
-    """The `polled_batches` with the `VERDICT_COLUMNS`, taking the `sightings` as complete."""
-    return _settle(batches, runs, _run_changes(seen), failures)
+    """The `polled_batches` with the `VERDICT_COLUMNS`, from the `sightings` of their runs.
+
+    With a time `before`, only the batches whose wait had ended by then; without, the log is taken
+    to be complete.
+    """
+    decided = _settle(batches, runs, _run_changes(seen), failures)
+    if before is None:
+        return decided
+    return decided.where(F.coalesce("settled_at", "last_poll_at") < before)
 
 
 def batch_verdict(
-    batches: DataFrame, runs: DataFrame, events: DataFrame, failures: Sequence[str] = (FAILED,)
+    batches: DataFrame,
+    runs: DataFrame,
+    events: DataFrame,
+    failures: Sequence[str] = (FAILED,),
+    before: Column | None = None,
 ) -> DataFrame:
     """Whether each batch 'succeeded', 'failed' or 'timed_out', and when it settled.
 
     `failures` are the statuses that count as failed. Add 'Canceled' to keep a canceled run from
-    holding its batch until the deadline.
+    holding its batch until the deadline. A batch still waiting at the time `before` is left out.
     """
     seen = sightings(polled_runs(batches, runs), events)
-    return decide_batches(batches, runs, seen, failures).select(VERDICT_COLUMNS)
+    return decide_batches(batches, runs, seen, failures, before).select(VERDICT_COLUMNS)
 
 
 def _stored_changes(batches: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:

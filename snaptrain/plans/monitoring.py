@@ -1,10 +1,12 @@
 """Jobs over the status log that keep their results as tables."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snaptrain.functions.clock import instant
 from snaptrain.operators.history import model_version_history
 from snaptrain.operators.status import FAILED
 from snaptrain.operators.verdicts import SUCCEEDED, batch_verdict
@@ -24,11 +26,18 @@ MODEL_VERSIONS = Table(
 
 
 def record_verdicts(
-    workspace: Workspace, failures: Sequence[str] = (FAILED,), strict: bool = False
+    workspace: Workspace,
+    now: datetime | None = None,
+    failures: Sequence[str] = (FAILED,),
+    strict: bool = False,
 ) -> DataFrame:
-    """Write every batch's verdict; with `strict`, then raise if one failed or timed out."""
+    """Write the verdict of every batch whose wait is over `now`; without a time, of all.
+
+    With `strict`, the job then ends with a `JobError` if a batch failed or timed out.
+    """
     log = map(workspace.read, (BATCHES, RUNS, STATUS_EVENTS))
-    verdicts = workspace.replace(BATCH_VERDICTS, batch_verdict(*log, failures))
+    before = None if now is None else instant(now)
+    verdicts = workspace.replace(BATCH_VERDICTS, batch_verdict(*log, failures, before))
     unsuccessful = verdicts.where(F.col("verdict") != SUCCEEDED).select("batch_id", "verdict")
     report(unsuccessful, "Batches that failed or timed out", strict)
     return verdicts

@@ -156,9 +156,17 @@ class Workspace:
 
 
 def _merge(table: Table, layers: list[DataFrame]) -> DataFrame:
-    """Per key, the winning row among `layers`, which go from oldest to newest."""
-    if len(layers) == 1:
-        return layers[0]
-    numbered = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers))
-    stacked = reduce(DataFrame.unionByName, numbered)
-    return latest_by(stacked, table.key, [*table.precedence, "_layer"]).select(table.columns)
+    """Per key, the winning row among `layers`, which go from oldest to newest.
+
+    The oldest is usually by far the largest. While the others are small, it is not shuffled.
+    """
+    base, *later = layers
+    if not later:
+        return base
+    key = list(table.key)
+    touched = reduce(DataFrame.union, later).select(key)
+    rivals = [base.join(touched, key, "semi"), *later] if table.precedence else later
+    numbered = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(rivals))
+    winners = latest_by(reduce(DataFrame.unionByName, numbered), key, [*table.precedence, "_layer"])
+    untouched = base.join(touched, key, "anti")
+    return untouched.unionByName(winners.drop("_layer")).select(table.columns)

@@ -78,9 +78,11 @@ def watch_batches(
     silent or never report times out too. With None, events may be arbitrarily late, and the
     verdicts wait for `close_batches`.
 
-    The clock is the log's latest `received_at`. A stream with an interval and no limit on its files
-    is never behind the log, so it also follows the real time, which passes without any event.
+    The clock is the log's `received_at`. A stream with an interval and no limit on its files is
+    never behind the log, so it also follows the real time, which passes without any event.
     """
+    # A limited micro-batch may mix fresh files with the start of a backlog that is still unread.
+    clock = F.min if pace.files_per_batch else F.max
 
     def watch(events: DataFrame, label: str) -> None:
         batches = _open_batches(workspace)
@@ -90,7 +92,7 @@ def watch_batches(
         workspace.append(_OPEN_SIGHTINGS, verdicts.sightings(polled, events), label)
         if lateness is None:
             return
-        (received,) = events.select(F.unix_micros(F.max("received_at"))).first()
+        (received,) = events.select(F.unix_micros(clock("received_at"))).first()
         if received is not None:
             horizon = F.timestamp_micros(F.lit(received - lateness // timedelta(microseconds=1)))
             close_batches(workspace, horizon, failures)
@@ -114,9 +116,8 @@ def close_batches(
     """
     batches, runs = _open_batches(workspace), workspace.read(RUNS)
     seen = workspace.read(_OPEN_SIGHTINGS)
-    decided = verdicts.decide_batches(batches, runs, verdicts.merge_sightings(seen), failures)
-    if horizon is not None:
-        decided = decided.where(F.coalesce("settled_at", "last_poll_at") < horizon)
+    merged = verdicts.merge_sightings(seen)
+    decided = verdicts.decide_batches(batches, runs, merged, failures, before=horizon)
     closed = workspace.append(FINAL_VERDICTS, decided)
     if horizon is None:
         workspace.replace(_OPEN_SIGHTINGS, seen.limit(0))

@@ -40,7 +40,8 @@ def test_retrain_takes_a_version_and_groups(workspace):
     options = ["--now", "2025-03-10T08:00", "--version", "v1", "--groups", "model", "--strict"]
 
     assert _run(workspace, "retrain", *options) == 0
-    assert values(workspace.read(RETRAIN_OUTCOMES)) == [(1, "succeeded", "v1", 1, 0, [])]
+    outcomes = values(workspace.read(RETRAIN_OUTCOMES))
+    assert outcomes == [(1, "succeeded", "v1", 1, 0, [], at(days=7))]
     assert max(values(workspace.read(BATCHES), "started_at")) == at(days=7)
 
 

@@ -5,14 +5,15 @@ from datetime import UTC, datetime, timedelta
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from snaptrain.plans.registration import PUBLISHED_VERSIONS, REJECTED_REQUESTS, register_datasets
 from snaptrain.queries import catalog_sql, streams_sql
-from snaptrain.sources.tables import ASSETS, BATCHES, DATASTORES, RUNS
+from snaptrain.sources.tables import ASSETS, BATCHES, DATASTORES, RUNS, STATUS_EVENTS
 from snaptrain.streaming import catalog, data, status
 from snaptrain.streaming.runner import Pace
 from tests.comparison import assert_matches_sql
-from tests.rows import batch, config, events, example, request, run, values
+from tests.rows import at, batch, config, events, example, request, run, values
 from tests.stopping import stop_after_every_write
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -87,6 +88,22 @@ def test_a_verdict_is_written_as_soon_as_no_late_event_can_change_it(workspace_w
     assert verdicts_after(past_the_deadline) == [(1, "succeeded"), (2, "failed"), (3, "timed_out")]
 
 
+def test_fresh_events_do_not_time_out_a_backlog_that_is_still_unread(workspace_with):
+    workspace = workspace_with(
+        batches=[batch(1)],
+        runs=[run("a", batch_id=1), run("b", batch_id=1)],
+        status_events=events("a", (5, "Completed")),
+    )
+    fresh = {"run_id": F.lit("fresh"), "received_at": F.lit(at(days=9))}
+    workspace.append(STATUS_EVENTS, workspace.read(STATUS_EVENTS).withColumns(fresh))
+    workspace_with(status_events=events("b", (6, "Completed")))
+
+    status.watch_batches(workspace, timedelta(seconds=30), FILE_BY_FILE).awaitTermination()
+    status.close_batches(workspace)
+
+    assert values(workspace.read(status.FINAL_VERDICTS), "verdict") == ["succeeded"]
+
+
 def test_a_running_stream_times_out_a_batch_when_the_whole_log_is_silent(workspace_with):
     now = datetime.now(UTC)
     workspace = workspace_with(

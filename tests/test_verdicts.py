@@ -87,6 +87,13 @@ def test_canceled_can_be_made_a_failure_and_a_strict_job_raises_after_writing(wo
     assert values(workspace.read(BATCH_VERDICTS)) == [(0, 1, "failed", at(0), 1)]
 
 
+def test_a_batch_that_is_still_waiting_has_no_verdict_yet(workspace_with):
+    workspace = _workspace(workspace_with, [[[(5, "Completed")]], [[(5, "Running")]]])
+
+    assert values(record_verdicts(workspace, at(15), strict=True), "verdict") == ["succeeded"]
+    assert values(record_verdicts(workspace, at(26)), "verdict") == ["succeeded", "timed_out"]
+
+
 def test_failed_and_overdue_runs_are_named(workspace_with):
     workspace = _workspace(
         workspace_with,

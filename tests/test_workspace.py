@@ -55,6 +55,16 @@ def test_upserts_win_by_precedence_and_then_by_arrival(workspace_with, prices):
     assert values(workspace.read(DATED_PRICES), "price") == [1, 3, 6]
 
 
+def test_a_small_upsert_does_not_make_readers_shuffle_the_table(spark, workspace_with, prices):
+    workspace = workspace_with()
+    stock = spark.range(999, numPartitions=1).selectExpr("string(id) AS item", "1 AS day")
+    workspace.replace(DATED_PRICES, stock)
+    workspace.upsert(DATED_PRICES, prices("('0', 2, 3)"))
+
+    items_as_read = [row.item for row in workspace.read(DATED_PRICES).collect()]
+    assert items_as_read == [*map(str, range(1, 999)), "0"]
+
+
 def test_many_upserts_are_compacted(workspace_with, prices, monkeypatch):
     monkeypatch.setattr(workspace_module, "MAX_PENDING_UPSERTS", 2)
     workspace = workspace_with()
