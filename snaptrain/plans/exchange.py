@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snaptrain.operators.catalog import ENTRY_KEY, latest_pinned
 from snaptrain.operators.snapshots import entry_snapshots, snapshot_manifest
 from snaptrain.sources.listings import ListingFormat, read_listing
+from snaptrain.sources.scratch import materialize
 from snaptrain.sources.tables import ASSETS, TRAINING_ROWS, Table
 from snaptrain.sources.workspace import Workspace
 
@@ -28,7 +29,7 @@ def export_latest_snapshots(workspace: Workspace) -> DataFrame:
     An export exists from the moment its manifest does; until then readers get the one before.
     """
     label = f"export-{uuid.uuid4().hex}"
-    entries = latest_pinned(workspace.read(ASSETS))
+    entries = materialize(latest_pinned(workspace.read(ASSETS)))
     snapshots = entry_snapshots(entries, workspace.read(TRAINING_ROWS))
     # Sorted files let a reader skip to one asset, without a folder for each of millions of them.
     written = workspace.replace(EXPORTED_ROWS, snapshots.sortWithinPartitions("asset_name"), label)

@@ -11,6 +11,7 @@ from snaptrain.operators.catalog import latest_pinned
 from snaptrain.operators.keyed import skew_join
 from snaptrain.operators.snapshots import entry_snapshots
 from snaptrain.operators.status import COMPLETED, FAILED
+from snaptrain.sources.scratch import materialize
 
 FEATURES = ("x1", "x2", "x3", "x4")
 
@@ -54,7 +55,7 @@ def fit_latest_snapshots(
     `fit` turns rows into one model per `SNAPSHOT_GROUP_KEY`, so assets that pin the same table at
     the same time share the work.
     """
-    entries = latest_pinned(assets)
+    entries = materialize(latest_pinned(assets))
     snapshots = entries.select("table_uri", "as_of").distinct()
     models = fit(entry_snapshots(snapshots, rows.where(F.isnotnull("model_group"))))
     results = [name for name in models.columns if name not in SNAPSHOT_GROUP_KEY]

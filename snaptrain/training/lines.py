@@ -106,7 +106,7 @@ def retrain_gain(assets: DataFrame, rows: DataFrame) -> DataFrame:
 
     versions = (F.col(side)["asset_version"].alias(f"{side}_version") for side in SIDES)
     return (
-        skew_join(points, rivals, GROUP_KEY)
+        skew_join(points, materialize(rivals), GROUP_KEY)
         .where(F.col("committed_at") > F.col("cutoff"))
         .groupBy("asset_name", "model_group", *versions)
         .agg(F.count("*").alias("n_test"), *map(rmse, SIDES))
