@@ -37,6 +37,34 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of the files and folders in `folder`; none if it does not exist."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    # Joined in the JVM, since a call per entry takes seconds on a large folder.
+    joined = spark._jvm.org.apache.commons.lang3.StringUtils.joinWith("\0", paths)
+    return sorted(location.rpartition("/")[2] for location in joined.split("\0") if location)
+
+
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder a location that is still free."""
+    file_system, path = _locate(spark, location)
+    new_path = spark._jvm.org.apache.hadoop.fs.Path(new_location)
+    if file_system.exists(new_path):
+        raise FileExistsError(new_location)
+    file_system.mkdirs(new_path.getParent())
+    if not file_system.rename(path, new_path):
+        raise OSError(f"Could not rename {location} to {new_location}.")
+
+
 def make_temporary_folder(spark: SparkSession, location: str) -> None:
     """Create a new folder that lasts until the application ends."""
     file_system, path = _locate(spark, location)
