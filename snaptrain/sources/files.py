@@ -44,7 +44,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
         return []
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
     # Joined in the JVM, since a call per entry takes seconds on a large folder.
-    joined = spark._jvm.org.apache.commons.lang3.StringUtils.joinWith("\0", paths)
+    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
     return sorted(location.rpartition("/")[2] for location in joined.split("\0") if location)
 
 
