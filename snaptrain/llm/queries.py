@@ -4,11 +4,14 @@ The folder holds `documents` (doc_id, text, lang, source), `pages` (page_id, url
 `benchmark` (item_id, text) as `<name>.parquet`.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrain.llm.columns import in_fold, word_count
 from snaptrain.llm.decontamination import find_benchmark_passages
+from snaptrain.llm.html_extraction import extract_main_text
 from snaptrain.llm.language_id import identify_languages, learn_languages
 from snaptrain.llm.lm_scoring import score_texts, train_language_model
 from snaptrain.llm.mixing import cycle_weights, mix_sources
@@ -16,10 +19,19 @@ from snaptrain.llm.quality import judge_quality
 from snaptrain.llm.secret_scan import BASE_RULES, scan_secrets
 from snaptrain.llm.simhash import group_near_duplicates
 from snaptrain.llm.tables import read_table, read_texts
-from snaptrain.sources.scratch import materialize
+from snaptrain.llm.url_filter import ALLOW, BLOCK, judge_urls
+from snaptrain.llm.warc import read_archives, write_archives
+from snaptrain.sources.scratch import materialize, new_folder
 
 # The weights that the sources get in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
+# Host, path and verdict of each URL rule.
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +70,12 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_texts(spark, folder, "pages")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint, and the least id in its group of near duplicates."""
     docs = read_texts(spark, folder, "documents").select("doc_id", "text")
@@ -81,6 +99,29 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether `URL_RULES` allow or block each page. A page that none of them fits is allowed."""
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.tvf.inline(listed).toDF("host", "path", "verdict")
+    judged = judge_urls(read_table(spark, folder, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "canonical_rule")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages in the shared folder, and list the records that reading it back gives."""
+    pages, archives = read_texts(spark, folder, "pages"), f"{new_folder(spark)}/archives"
+    write_archives(pages, archives, datetime.now(UTC))
+    id_type = pages.schema["page_id"].dataType
+    return read_archives(spark, archives).select(
+        F.col("page_id").cast(id_type),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(id_type),
+        "error",
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus."""
     docs = read_texts(spark, folder, "documents")
