@@ -141,7 +141,7 @@ class _BlockParser(HTMLParser):
             self._current = self._current.parent
 
     def _end_block(self) -> None:
-        if not self._pieces or self._current.is_hidden and self._current.container.is_hidden:
+        if not self._pieces or self._current.is_hidden:
             return
         if text := " ".join("".join(self._pieces).split()):
             linked = len(" ".join(" ".join(self._linked).split()))
