@@ -4,6 +4,9 @@ They go through Hadoop, so they work on every location that Spark itself can rea
 """
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,13 +33,6 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isDirectory()
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Sorted names of the folders in `parent` that a Spark write has marked as complete."""
-    file_system, pattern = _locate(spark, f"{literal(parent)}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the files and folders in `folder`; none if it does not exist."""
     file_system, path = _locate(spark, folder)
@@ -65,6 +61,17 @@ def rename(spark: SparkSession, location: str, new_location: str) -> None:
         raise OSError(f"Could not rename {location} to {new_location}.")
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new location in `parent` that readers ignore. What is left there at the end is removed."""
+    location = f"{parent}/_staging-{uuid.uuid4().hex}"
+    try:
+        yield location
+    finally:
+        file_system, path = _locate(spark, location)
+        file_system.delete(path, True)
+
+
 def make_temporary_folder(spark: SparkSession, location: str) -> None:
     """Create a new folder that lasts until the application ends."""
     file_system, path = _locate(spark, location)

@@ -1,12 +1,11 @@
 """Where jobs read their tables and write their results.
 
 `source` holds the input tables as `<name>.<format>`, a file or a folder, and is never written.
-Every write is a plain Parquet folder of its own, a commit, under `<target>/<name>/`. It counts
-once Spark has marked it with `_SUCCESS`, so a job that is stopped leaves nothing half visible.
-Nothing is overwritten or deleted. A table has one writer at a time.
+Every write is a plain Parquet folder of its own, a commit, under `<target>/<name>/`. It is written
+under a hidden name and then renamed, so neither a reader nor a stream ever sees half of one. No
+commit is overwritten or deleted. A table has one writer at a time.
 """
 
-import uuid
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -19,15 +18,19 @@ from snaptrain.sources import files, scratch
 from snaptrain.sources.tables import Table
 
 _APPEND, _UPSERT, _REPLACE = "append", "upsert", "replace"
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# The endings of a commit with new rows, and of one that only gathers earlier commits.
+_NEW, _COMPACTED = "commit", "compacted"
 
-# Upserts are merged on reading; after this many the table is rewritten in one piece.
-MAX_PENDING_UPSERTS = 16
+# With more commits to read than this, the newest are compacted. That changes no result.
+MAX_LIVE_COMMITS = 16
 
 
 @dataclass(frozen=True)
 class _Commit:
+    """It takes the place of the commits from `first` up to its own `number`."""
+
     number: int
+    first: int
     kind: str
     label: str
     location: str
@@ -39,13 +42,14 @@ class Workspace:
 
     A write may carry a `label`. If the table already has a commit with that label the write is
     skipped, which is how a restarted job avoids doing a step twice. Every write returns the rows
-    of its commit as read back.
+    of its commit as read back. Unless `keeps_empty`, adding no rows makes no commit.
     """
 
     spark: SparkSession
     source: str
     target: str | None = None
     source_format: str = "parquet"
+    keeps_empty: bool = True
 
     @classmethod
     def temporary(cls, spark: SparkSession, source: str) -> Self:
@@ -54,16 +58,12 @@ class Workspace:
 
     def read(self, table: Table) -> DataFrame:
         """The current contents of `table`."""
-        commits = self._current_commits(table)
+        commits = _live(self._commits(table))
         is_replaced = bool(commits) and commits[0].kind == _REPLACE
         sources = [] if is_replaced else self._source_locations(table)
         reader = self.spark.read.format(self.source_format).schema(table.schema)
         scans = [reader.load(files.literal(source)).to(table.schema) for source in sources]
-        if any(commit.kind == _UPSERT for commit in commits):
-            return _merge(table, scans + [self._scan(table, commit.location) for commit in commits])
-        if commits or not scans:
-            scans.append(self._scan(table, *(commit.location for commit in commits)))
-        return reduce(DataFrame.unionByName, scans)
+        return self._combine(table, scans, commits)
 
     def read_commit(self, table: Table, label: str) -> DataFrame | None:
         """The rows committed to `table` under `label`; None if there is no such commit."""
@@ -71,9 +71,8 @@ class Workspace:
         return next((self._scan(table, commit.location) for commit in found), None)
 
     def last_label(self, table: Table) -> str | None:
-        """The label of the latest commit to `table`."""
-        commits = self._commits(table)
-        return commits[-1].label if commits else None
+        """The label of the latest commit to `table` that has one."""
+        return next((c.label for c in reversed(self._commits(table)) if c.label), None)
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The rows of `table` as a stream of the files that arrive in `source` and `target`."""
@@ -90,24 +89,22 @@ class Workspace:
         arrivals = reader.load(f"{files.literal(self.source)}/{pattern}", self.source_format)
         if table.external:
             return arrivals
-        return arrivals.unionByName(reader.parquet(f"{files.literal(self.path(table.name))}/*"))
+        commits = reader.parquet(f"{files.literal(self.path(table.name))}/*.{_NEW}")
+        return arrivals.unionByName(commits)
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows` to `table`."""
         return self._write(table, rows, _APPEND, label)
 
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Make `rows`, which may be derived from `table` itself, its whole contents."""
+        """Make `rows` the whole contents of a table of results; any source no longer counts."""
         return self._write(table, rows, _REPLACE, label)
 
     def upsert(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Create or update `rows`, at most one per key, without rewriting the rest of `table`."""
         if not table.key:
             raise ValueError(f"Table {table.name} has no key to upsert by.")
-        written = self._write(table, rows, _UPSERT, label)
-        if len(self._current_commits(table)) > MAX_PENDING_UPSERTS:
-            self.replace(table, self.read(table))
-        return written
+        return self._write(table, rows, _UPSERT, label)
 
     def path(self, *parts: str) -> str:
         """A location under `target`."""
@@ -128,15 +125,21 @@ class Workspace:
         if self.target is None:
             return []
         commits = []
-        for folder in files.finished_folders(self.spark, self.path(table.name)):
-            number, kind, _attempt, label = folder.split("_", 3)
-            commits.append(_Commit(int(number), kind, label, self.path(table.name, folder)))
+        for folder in files.names_in(self.spark, self.path(table.name)):
+            name, _, ending = folder.rpartition(".")
+            if ending in (_NEW, _COMPACTED):
+                number, first, kind, label = name.split("_", 3)
+                location = self.path(table.name, folder)
+                commits.append(_Commit(int(number), int(first), kind, label, location))
         return commits
 
-    def _current_commits(self, table: Table) -> list[_Commit]:
-        commits = self._commits(table)
-        replacements = [i for i, commit in enumerate(commits) if commit.kind == _REPLACE]
-        return commits[max(replacements, default=0) :]
+    def _combine(self, table: Table, scans: list[DataFrame], commits: list[_Commit]) -> DataFrame:
+        locations = [commit.location for commit in commits]
+        if any(commit.kind == _UPSERT for commit in commits):
+            return _merge(table, scans + [self._scan(table, location) for location in locations])
+        if commits or not scans:
+            scans = [*scans, self._scan(table, *locations)]
+        return reduce(DataFrame.unionByName, scans)
 
     def _scan(self, table: Table, *locations: str) -> DataFrame:
         if not locations:
@@ -146,13 +149,44 @@ class Workspace:
 
     def _write(self, table: Table, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         commits = self._commits(table)
-        location = next((commit.location for commit in commits if commit.label == label), None)
-        if location is None:
-            number = commits[-1].number + 1 if commits else 1
-            folder = f"{number:08d}_{kind}_{uuid.uuid4().hex[:8]}_{label or ''}"
-            location = self.path(table.name, folder)
-            rows.to(table.schema).write.option(_MARK_SUCCESS, True).parquet(location)
-        return self._scan(table, location)
+        done = next((commit for commit in commits if commit.label == label), None)
+        if done:
+            return self._scan(table, done.location)
+        number = commits[-1].number + 1 if commits else 1
+        layers = [commit for commit in _live(commits) if commit.kind != _REPLACE]
+        if kind != _REPLACE and len(layers) >= MAX_LIVE_COMMITS:
+            self._compact(table, layers, number)
+            number += 1
+        first = 0 if kind == _REPLACE else number
+        name = f"{number:08d}_{first}_{kind}_{label or ''}.{_NEW}"
+        return self._publish(table, rows, name, self.keeps_empty or kind == _REPLACE)
+
+    def _compact(self, table: Table, layers: list[_Commit], number: int) -> None:
+        """Gather the newest `layers`, up to one that is larger than all after it together."""
+        sizes = [files.total_bytes(self.spark, layer.location) for layer in layers]
+        start = len(layers) - 2
+        while start and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        gathered = layers[start:]
+        kind = _UPSERT if any(layer.kind == _UPSERT for layer in gathered) else _APPEND
+        name = f"{number:08d}_{gathered[0].first}_{kind}_.{_COMPACTED}"
+        self._publish(table, self._combine(table, [], gathered), name, even_if_empty=True)
+
+    def _publish(self, table: Table, rows: DataFrame, name: str, even_if_empty: bool) -> DataFrame:
+        with files.staging_folder(self.spark, self.path(table.name)) as staged:
+            rows.to(table.schema).write.parquet(staged)
+            if not even_if_empty and self._scan(table, staged).isEmpty():
+                return self._scan(table)
+            files.rename(self.spark, staged, self.path(table.name, name))
+        return self._scan(table, self.path(table.name, name))
+
+
+def _live(commits: list[_Commit]) -> list[_Commit]:
+    """The `commits` whose place no later one has taken."""
+    live = []
+    for commit in commits:
+        live = [*(earlier for earlier in live if earlier.number < commit.first), commit]
+    return live
 
 
 def _merge(table: Table, layers: list[DataFrame]) -> DataFrame:

@@ -7,18 +7,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from snaptrain.sources.tables import INPUT_TABLES
-
 
 def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each input table in `folder`."""
+    """An in-process DuckDB with a view for each table in `folder`."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for table in INPUT_TABLES:
-        path = Path(folder) / f"{table.name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {table.name} AS FROM '{files}'")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 

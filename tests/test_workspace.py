@@ -1,14 +1,14 @@
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from snaptrain.sources import scratch
+from snaptrain.sources import files, scratch
 from snaptrain.sources import workspace as workspace_module
 from snaptrain.sources.tables import ASSETS, RUNS, TRAINING_ROWS, Table
-from snaptrain.sources.workspace import Workspace
+from snaptrain.sources.workspace import MAX_LIVE_COMMITS, Workspace
 from snaptrain.streaming.runner import CATCH_UP, start
 from tests.rows import entry, run, values, write_tables
 
@@ -65,16 +65,55 @@ def test_a_small_upsert_does_not_make_readers_shuffle_the_table(spark, workspace
     assert items_as_read == [*map(str, range(1, 999)), "0"]
 
 
-def test_many_upserts_are_compacted(workspace_with, prices, monkeypatch):
-    monkeypatch.setattr(workspace_module, "MAX_PENDING_UPSERTS", 2)
+def test_compaction_hides_neither_rows_nor_later_source_files(workspace_with):
+    workspace = workspace_with(assets=[entry("source", "0"), entry("changing", "0")])
+    changing, n_source = workspace.read(ASSETS).where("asset_name = 'changing'"), 1
+    for number in range(1, MAX_LIVE_COMMITS + 3):
+        workspace.upsert(ASSETS, changing.withColumn("kind", F.lit(str(number))), f"step-{number}")
+        if number == 1 or number >= MAX_LIVE_COMMITS:
+            workspace_with(assets=[entry("source", str(number))])
+            n_source += 1
+            found = values(workspace.read(ASSETS), "asset_name", "kind")
+            assert found == [("changing", str(number)), *[("source", "pinned")] * n_source]
+
+    assert values(workspace.upsert(ASSETS, changing, "step-1"), "kind") == ["1"]
+    assert len({Path(file).parent for file in workspace.read(ASSETS).inputFiles()}) == 4
+
+
+@pytest.mark.parametrize("write", [Workspace.upsert, Workspace.append])
+def test_small_writes_never_rewrite_a_large_one(spark, workspace_with, prices, monkeypatch, write):
+    monkeypatch.setattr(workspace_module, "MAX_LIVE_COMMITS", 3)
     workspace = workspace_with()
-    for day in range(4):
-        workspace.upsert(PRICES, prices(f"('tea', {day}, 0), ('item{day}', 0, 0)"), f"day-{day}")
-    workspace.upsert(PRICES, prices("('tea', 0, 0)"), "day-0")
+    large = write(workspace, PRICES, spark.range(20_000).selectExpr("md5(string(id)) AS item"))
+    for day in range(6):
+        write(workspace, PRICES, prices(f"('item{day}', {day}, 0)"))
 
     table = workspace.read(PRICES)
-    assert values(table, "item", "day") == [*((f"item{day}", 0) for day in range(4)), ("tea", 3)]
-    assert len({Path(file).parent for file in table.inputFiles()}) == 2
+    assert set(large.inputFiles()) < set(table.inputFiles())
+    assert len({Path(file).parent for file in table.inputFiles()}) == 3
+    assert (table.count(), values(table.dropna(), "day")) == (20_006, list(range(6)))
+
+
+def test_a_stream_sees_each_finished_commit_once_and_no_other(workspace_with, prices, monkeypatch):
+    monkeypatch.setattr(workspace_module, "MAX_LIVE_COMMITS", 2)
+    workspace, rename = workspace_with(), files.rename
+
+    def streamed():
+        seen = []
+        stream = workspace.stream(PRICES)
+        start(workspace, "s", stream, lambda rows, _: seen.extend(values(rows, "day")), CATCH_UP).awaitTermination()
+        return seen
+
+    def look_then_publish(*arguments):
+        assert streamed() == values(workspace.read(PRICES)) == []
+        rename(*arguments)
+
+    with patch.object(files, "rename", look_then_publish):
+        workspace.append(PRICES, prices("('tea', 0, 3)"))
+    assert streamed() == [0]
+    for day in (1, 2, 3):
+        workspace.append(PRICES, prices(f"('tea', {day}, 3)"))
+    assert streamed() == [1, 2, 3]
 
 
 def test_a_failed_write_leaves_nothing_visible(spark, workspace_with, prices):
@@ -116,10 +155,11 @@ def test_locations_may_hold_pattern_characters(spark, tmp_path):
     assert values(workspace.read(RUNS), "run_id") == ["old", "old"]
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    stored, counts = scratch.materialize_counting(spark.range(10), F.col("id") < 3, F.lit(True))
+def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
+    with patch.object(spark.sparkContext, "getCheckpointDir", return_value=str(tmp_path)):
+        stored, counts = scratch.materialize_counting(spark.range(10), F.col("id") < 3, F.lit(True))
 
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or str(tmp_path)
     assert counts == [3, 10]
     assert all(shared.removeprefix("file:") in file for file in stored.inputFiles())
 
