@@ -10,9 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptrain.operators.catalog import ENTRY_KEY, SIDES, pinned_entries
-from snaptrain.operators.keyed import latest_by, skew_join
-from snaptrain.operators.ordered import OrderedGroups, interleave, running_min, running_sum
+from snaptrain.operators.keyed import latest_by, product_join, shuffle_partitions, skew_join
+from snaptrain.operators.ordered import (
+    OrderedGroups,
+    interleave,
+    running_count,
+    running_min,
+    running_sum,
+)
 from snaptrain.operators.snapshots import last_two_snapshots, snapshot_as_of
+from snaptrain.sources.scratch import materialize
 
 RECORD_KEY = ("record_id", "table_uri")
 CHANGE_ORDER = ("committed_at", "change_id")
@@ -59,6 +66,37 @@ def keyed_snapshot_as_of(changes: DataFrame, as_of: Column) -> DataFrame:
     return present_records(deciding_changes(snapshot_as_of(changes, as_of)))
 
 
+def records_in_snapshots(snapshots: DataFrame, changes: DataFrame) -> DataFrame:
+    """For each `table_uri` and `as_of` in `snapshots`, the changes that set its present records.
+
+    A null `as_of` is the table as it is now. A change is copied only to the snapshots in which it
+    is the record's latest, however many others its table has.
+    """
+    # Time runs backwards, so a table's snapshots are numbered from the newest, and a commit gets
+    # the number of the oldest that holds it.
+    wanted = snapshots.select("table_uri", "as_of").dropna(subset="table_uri").distinct()
+    commits = changes.select("table_uri", "committed_at").distinct()
+    timeline = interleave(
+        wanted.withColumn("at", F.coalesce(-F.unix_micros("as_of"), F.lit(-(2**63)))),
+        commits.withColumn("at", -F.unix_micros("committed_at")),
+        ["table_uri"],
+    )
+    numbered = materialize(timeline.running(number=running_count(~F.col("is_lookup"))).rows)
+    held = numbered.where("is_lookup AND number > 0").select(*commits.columns, "number")
+    deciding = latest_by(
+        skew_join(changes, held, commits.columns), [*RECORD_KEY, "number"], CHANGE_ORDER
+    )
+    copies = (
+        OrderedGroups.of_result(deciding, RECORD_KEY, ["number"])
+        .previous(superseded=F.col("number"))
+        .rows.where(F.col("op") != DELETE)
+        .repartition(shuffle_partitions(changes), *RECORD_KEY)
+        .withColumn("number", F.explode(F.sequence(F.zeroifnull("superseded") + 1, "number")))
+    )
+    instants = numbered.where(~F.col("is_lookup")).select("table_uri", "number", "as_of")
+    return skew_join(copies, instants, ["table_uri", "number"]).select("as_of", *changes.columns)
+
+
 def version_diff(assets: DataFrame, changes: DataFrame) -> DataFrame:
     """Record by record, what differs between each asset's two latest pinned versions."""
     values = _value_columns(changes)
@@ -85,8 +123,8 @@ def version_diff(assets: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _first_versions(entries: DataFrame, changes: DataFrame) -> DataFrame:
     """For each commit and each asset on its table, the first pinned version that holds it."""
-    commits = skew_join(
-        changes.select("table_uri", "committed_at").distinct(),
+    commits = product_join(
+        materialize(changes.select("table_uri", "committed_at").distinct()),
         entries.select(_SERIES).distinct(),
         ["table_uri"],
     )

@@ -1,12 +1,15 @@
 """Joins, picks and numbering that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snaptrain.sources.scratch import materialize_counting
+
 _HEAD_SIZES = [0, 16, 32, 64, 128, 256]
 _LANES_PER_TASK = 4
+_PAIRS_PER_TILE = 10_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -32,14 +35,55 @@ def skew_join(
     return left.join(right, ["_route", *on], how).drop("_route")
 
 
+def product_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner equi-join for keys with many rows on both sides. It reads each side twice.
+
+    Adaptive execution sees only the bytes that go into a join, not the pairs that come out. Here
+    both sides are counted first, and the pairs of a large key are cut into a grid of tiles: a row
+    is hashed to one line of the grid and copied to each tile in it.
+    """
+    on, n_tasks = list(on), shuffle_partitions(left)
+    n_left, n_right = F.col("_left").cast("double"), F.col("_right")
+    n_tiles = F.least(n_left * n_right / _PAIRS_PER_TILE, F.lit(_LANES_PER_TASK * n_tasks))
+    height = F.ceil(F.least(F.sqrt(n_tiles * n_left / n_right), n_tiles))
+    grids, (n_large,) = materialize_counting(
+        left.groupBy(on)
+        .agg(F.count("*").alias("_left"))
+        .join(right.groupBy(on).agg(F.count("*").alias("_right")), on)
+        .where(n_tiles > 1)
+        .select(*on, height.alias("_rows"), F.ceil(n_tiles / height).alias("_columns")),
+        F.lit(True),
+    )
+    if not n_large:
+        return skew_join(left, right, on)
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        content = F.xxhash64(F.to_json(F.struct(*side.columns)))
+        n_own, n_other = (F.coalesce(name, F.lit(1)) for name in (own, other))
+        return (
+            skew_join(side, grids, on, "left")
+            .withColumn(own, F.pmod(content, n_own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+            .repartition(n_tasks, *on, "_rows", "_columns")
+        )
+
+    sides = tiled(left, "_rows", "_columns"), tiled(right, "_columns", "_rows")
+    return DataFrame.join(*sides, [*on, "_rows", "_columns"]).drop("_rows", "_columns")
+
+
 def prefix_join(
-    texts: DataFrame, text: str, prefixes: DataFrame, prefix: str, on: Sequence[str]
+    texts: DataFrame,
+    text: str,
+    prefixes: DataFrame,
+    prefix: str,
+    on: Sequence[str],
+    join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = skew_join,
 ) -> DataFrame:
     """Join the rows that agree in `on` and whose `text` starts with the other's `prefix`.
 
     Prefixes are filed under a head, their first 0, 16, 32, 64, ... characters. A text looks up
     its own few heads to learn which lengths of prefix exist there, and is cut to just those for
-    an equi-join. No pair is formed that does not match, however much the prefixes have in common.
+    the `join`. No pair is formed that does not match, however much the prefixes have in common.
     """
     head_sizes = F.lit(_HEAD_SIZES)
     head_size = F.array_max(F.filter(head_sizes, lambda size: size <= F.length(prefix)))
@@ -54,7 +98,7 @@ def prefix_join(
 
     heads = cut(texts.withColumn("_length", F.length(text)), head_sizes, "_head")
     candidates = cut(skew_join(heads, lengths, [*on, "_head"]), F.col("_lengths"), prefix)
-    return skew_join(candidates.selectExpr(*texts.columns, prefix), prefixes, [*on, prefix])
+    return join(candidates.selectExpr(*texts.columns, prefix), prefixes, [*on, prefix])
 
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from snaptrain.functions.inputs import path_asset, path_version
 from snaptrain.operators.catalog import ENTRY_KEY
-from snaptrain.operators.changes import CHANGE_ORDER, DELETE
-from snaptrain.operators.keyed import latest_by, shuffle_partitions, skew_join
+from snaptrain.operators.changes import CHANGE_ORDER, RECORD_KEY, records_in_snapshots
+from snaptrain.operators.keyed import shuffle_partitions, skew_join
 from snaptrain.operators.status import COMPLETED, FAILED
 from snaptrain.sources.scratch import materialize
 from snaptrain.training.common import GROUP_KEY
@@ -113,12 +113,10 @@ def _row_summaries(inputs: DataFrame, rows: DataFrame, trainer: Trainer) -> Data
 
 
 def _record_summaries(inputs: DataFrame, changes: DataFrame, trainer: Trainer) -> DataFrame:
-    feeds = inputs.selectExpr("feeds['records'] AS feed", "table_uri", "as_of")
-    held = skew_join(changes, feeds.distinct(), ["table_uri"]).where(_is_held())
-    columns = dict.fromkeys(["feed", "record_id", *CHANGE_ORDER, "op", *trainer.record_columns])
-    records = latest_by(held.select(*columns), ["record_id", "feed"], CHANGE_ORDER)
+    columns = dict.fromkeys([*RECORD_KEY, *CHANGE_ORDER, "op", *trainer.record_columns])
+    records = records_in_snapshots(inputs, changes.select(*columns))
     return summarize_feeds(
-        records.where(F.col("op") != DELETE).withColumn("summary_settings", F.lit("{}")),
+        records.withColumns({"feed": _feed_id(), "summary_settings": F.lit("{}")}),
         trainer.record_columns,
         lambda piece, _: trainer.summarize_records(piece),
         trainer.merge,

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptrain.operators.catalog import ENTRY_KEY, SIDES, last_two_pinned, pinned_entries
-from snaptrain.operators.keyed import skew_join
+from snaptrain.operators.keyed import product_join, skew_join
 from snaptrain.operators.ordered import interleave, running_max, running_min, running_sum
+from snaptrain.operators.status import COMPLETED, has_status
 from snaptrain.sources.scratch import materialize
 from snaptrain.training.common import GROUP_KEY, all_finite, with_status
 
@@ -64,19 +65,49 @@ def train_planned(plan: DataFrame, assets: DataFrame, rows: DataFrame) -> DataFr
 
 def _commit_spans(rows: DataFrame) -> DataFrame:
     grouped = rows.where(F.isnotnull("model_group")).groupBy(GROUP_KEY)
-    return grouped.agg(F.min("committed_at").alias("first"), F.max("committed_at").alias("last"))
+    spans = grouped.agg(F.min("committed_at").alias("first"), F.max("committed_at").alias("last"))
+    return materialize(spans)
 
 
 def backfill_models(assets: DataFrame, rows: DataFrame) -> DataFrame:
     """A line for every group in every pinned version, each on the data as it stood then."""
     wanted = (
-        skew_join(pinned_entries(assets), _commit_spans(rows), ["table_uri"])
+        product_join(pinned_entries(assets), _commit_spans(rows), ["table_uri"])
         .where(F.col("first") <= F.col("as_of"))
         .select(*ENTRY_KEY, *GROUP_KEY, "as_of")
     )
     return _as_models(_lines_as_of(wanted, _points(rows)), *ENTRY_KEY, "model_group")
 
 
+def score_as_of(models: DataFrame, assets: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each row, once per asset on its table, scored by the newest line that had not yet seen it.
+
+    `models` come from `backfill_models`. Without such a line, `asset_version` and `prediction` are
+    null.
+    """
+    entries, group = pinned_entries(assets), F.struct("model_group").alias("group")
+    series = ["asset_name", "table_uri", "group"]
+    line = F.struct("as_of", "asset_version", "slope", "intercept").alias("line")
+    # A line takes over a microsecond after its snapshot.
+    lines = (
+        models.where(has_status(COMPLETED))
+        .join(entries, ENTRY_KEY)
+        .select(*series[:2], group, (F.unix_micros("as_of") + 1).alias("at"), line)
+    )
+    scored = ["row_id", "committed_at", "model_group"]
+    lookups = product_join(
+        rows.select("table_uri", *scored, FEATURE), entries.select(series[:2]).distinct(), ["table_uri"]
+    ).select("*", group, F.unix_micros("committed_at").alias("at"))
+    prediction = F.col("newest.intercept") + F.col("newest.slope") * F.col(FEATURE)
+    return (
+        interleave(lines, lookups, series)
+        .running(newest=running_max("line"))
+        .rows.where("is_lookup")
+        .withColumn("prediction", F.when(all_finite(FEATURE), prediction))
+        .select("asset_name", *scored, "newest.asset_version", "prediction")
+    )
+
+
 def retrain_gain(assets: DataFrame, rows: DataFrame) -> DataFrame:
     """The error of each group's line on an asset's last two versions, on rows that neither saw."""
     points = _points(rows)
@@ -85,7 +116,7 @@ def retrain_gain(assets: DataFrame, rows: DataFrame) -> DataFrame:
     )
     test_set = F.struct("asset_name", *GROUP_KEY, "cutoff").alias("test_set")
     wanted = (
-        skew_join(pairs, _commit_spans(rows), ["table_uri"])
+        product_join(materialize(pairs), _commit_spans(rows), ["table_uri"])
         .where(F.col("last") > F.col("cutoff"))
         .select(test_set, "model_group", F.inline(F.array(*SIDES)))
     )

@@ -8,7 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from snaptrain.operators import graph, ordered
-from snaptrain.operators.keyed import prefix_join, skew_join, with_serial
+from snaptrain.operators.changes import records_in_snapshots
+from snaptrain.operators.keyed import prefix_join, product_join, skew_join, with_serial
 from snaptrain.operators.ordered import OrderedGroups
 from tests.comparison import assert_same_frames
 from tests.rows import values
@@ -126,3 +127,33 @@ def test_components_of_a_long_path_and_a_star(spark):
 
     expected = [(node, 0) for node in range(1, 100)] + [(node, 200) for node in range(201, 301)]
     assert sorted(values(components)) == expected
+
+
+@pytest.mark.parametrize("threshold", ["10m", -1], ids=["broadcasts on", "broadcasts off"])
+def test_the_pairs_of_a_small_hot_key_are_made_by_many_tasks(spark, set_conf, threshold):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", threshold)
+    left = spark.range(3010, numPartitions=1).selectExpr("greatest(id - 2999, 0) AS key", "id AS a")
+    right = spark.range(205, numPartitions=1).selectExpr("greatest(id - 199, 0) AS key", "id AS b")
+
+    pairs = product_join(left, right, ["key"])
+    assert pairs.count() == pairs.distinct().count() == 3000 * 200 + 5
+    assert _largest_task(pairs) < 3000 * 200 / 3
+
+
+def test_a_change_is_copied_only_to_the_snapshots_that_it_decides(spark):
+    changes = spark.range(300).selectExpr(
+        "id AS change_id",
+        "'table' AS table_uri",
+        "id % 7 AS record_id",
+        "timestamp_seconds(hash(id) % 50) AS committed_at",
+        "if(id % 5 = 0, 'delete', 'update') AS op",
+    )
+    snapshots = spark.range(-60, 60, 9).selectExpr(
+        "'table' AS table_uri", "timestamp_seconds(nullif(id, 57)) AS as_of"
+    )
+
+    held = changes.join(snapshots, "table_uri").where("as_of IS NULL OR committed_at <= as_of")
+    latest = F.max(F.struct("committed_at", "change_id", "op")).alias("last")
+    plain = held.groupBy("as_of", "record_id").agg(latest).where("last.op != 'delete'")
+    found = records_in_snapshots(snapshots.union(snapshots), changes)
+    assert values(found, "as_of", "change_id") == values(plain, "as_of", "last.change_id")
