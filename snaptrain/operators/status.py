@@ -15,6 +15,7 @@ from snaptrain.functions.clock import (
 )
 from snaptrain.operators.keyed import skew_join
 from snaptrain.operators.ordered import OrderedGroups, running_count, running_sum
+from snaptrain.sources.scratch import materialize
 
 # The statuses that have a meaning here; any other leaves a run pending.
 COMPLETED = "Completed"
@@ -112,14 +113,12 @@ def run_durations(runs: DataFrame, events: DataFrame) -> DataFrame:
 
     Events after the deciding one are ignored.
     """
-    summary = events.groupBy("run_id").agg(
-        deciding_event().alias("final"), first_event(RUNNING).alias("start")
-    )
-    ends = events.where(has_status(COMPLETED)).groupBy("run_id").agg(F.min(event()).alias("end"))
+    milestones = deciding_event().alias("final"), first_event(RUNNING).alias("start")
+    summary = materialize(events.groupBy("run_id").agg(*milestones))
     failures = events.where(has_status(FAILED)).select("run_id", *EVENT_ORDER, "status").distinct()
     n_failures = (
-        skew_join(failures, ends, ["run_id"], "left")
-        .where(F.isnull("end") | (event() < F.col("end")))
+        skew_join(failures, summary, ["run_id"])
+        .where(event() <= F.col("final"))
         .groupBy("run_id")
         .agg(F.count("*").alias("n_failures"))
     )

@@ -31,8 +31,10 @@ def export_latest_snapshots(workspace: Workspace) -> DataFrame:
     label = f"export-{uuid.uuid4().hex}"
     entries = materialize(latest_pinned(workspace.read(ASSETS)))
     snapshots = entry_snapshots(entries, workspace.read(TRAINING_ROWS))
-    # Sorted files let a reader skip to one asset, without a folder for each of millions of them.
-    written = workspace.replace(EXPORTED_ROWS, snapshots.sortWithinPartitions("asset_name"), label)
+    # Ranges of assets let a reader skip to one, without a folder for each of millions of them.
+    order = [*ENTRY_KEY, "row_id"]
+    clustered = snapshots.repartitionByRange(*order).sortWithinPartitions(*order)
+    written = workspace.replace(EXPORTED_ROWS, clustered, label)
     return workspace.replace(EXPORT_MANIFEST, snapshot_manifest(entries, written), label)
 
 

@@ -58,3 +58,17 @@ def test_an_export_appears_whole_with_its_manifest(workspace_with):
 
     exchange.export_latest_snapshots(workspace)
     assert_same_frames(exchange.read_export(workspace, "a/b", "2"), workspace.read(TRAINING_ROWS))
+
+
+def test_a_small_assets_export_lies_in_one_or_two_files(workspace_with, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    names = [f"asset{number}" for number in range(40)]
+    for row_id in range(4):
+        workspace_with(training_rows=[example(1, 1, table_uri=n, row_id=row_id) for n in names])
+    workspace = workspace_with(assets=[entry(name, "1", table_uri=name) for name in names])
+
+    exchange.export_latest_snapshots(workspace)
+
+    places = workspace.read(exchange.EXPORTED_ROWS).selectExpr("asset_name", "input_file_name() AS file")
+    assert len(set(values(places, "file"))) > 2
+    assert max(values(places.distinct().groupBy("asset_name").count(), "count")) <= 2
