@@ -5,11 +5,16 @@ be trained is saved as 'Failed' with its `error`.
 """
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snaptrain.functions.clock import instant
+from snaptrain.operators.catalog import latest_pinned
+from snaptrain.operators.keyed import skew_join
 from snaptrain.operators.planning import planned_groups, with_template
+from snaptrain.sources.scratch import materialize
 from snaptrain.sources.tables import (
     ASSETS,
     RECORD_CHANGES,
@@ -20,6 +25,9 @@ from snaptrain.sources.tables import (
 )
 from snaptrain.sources.workspace import Workspace
 from snaptrain.training import custom, lines, logistic, pooled, ridge
+from snaptrain.training.common import fit_snapshots, is_usable
+from snaptrain.training.groups import predict_groups
+from snaptrain.training.learner import Recipe
 from snaptrain.training.trainer import Trainer
 
 _BY_CONFIG = ("config_id", "group_name", "asset_version")
@@ -53,6 +61,24 @@ CUSTOM_MODELS = Table(
     " status string, model string, error string",
     key=_BY_CONFIG,
 )
+LEARNED_MODELS = Table(
+    "learned_models",
+    "asset_name string, asset_version string, model_group string, n_rows bigint, status string,"
+    " model string, error string",
+    key=_BY_ASSET,
+)
+ROW_PREDICTIONS = Table(
+    "row_predictions",
+    "asset_name string, row_id bigint, committed_at timestamp, model_group string,"
+    " asset_version string, prediction double",
+)
+
+
+class Trained(NamedTuple):
+    """Saved `models`, and rows with the `prediction` of those and whether they are `in_snapshot`."""
+
+    models: DataFrame
+    predictions: DataFrame
 
 
 def _plan(workspace: Workspace) -> DataFrame:
@@ -74,6 +100,28 @@ def backfill_models(workspace: Workspace) -> DataFrame:
     return workspace.replace(BACKFILLED_MODELS, lines.backfill_models(*_data(workspace)))
 
 
+def score_rows(workspace: Workspace) -> DataFrame:
+    """Write each row's prediction by the newest of the `BACKFILLED_MODELS` from before its commit."""
+    scored = lines.score_as_of(workspace.read(BACKFILLED_MODELS), *_data(workspace))
+    return workspace.replace(ROW_PREDICTIONS, scored)
+
+
+def train_latest(workspace: Workspace, recipe: Recipe) -> Trained:
+    """Save a model by `recipe` for every group in each asset's latest pinned version.
+
+    The predictions cover all usable rows of the asset's table, later ones included.
+    """
+    assets, rows = _data(workspace)
+    entries = materialize(latest_pinned(assets))
+    saved = workspace.upsert(LEARNED_MODELS, fit_snapshots(entries, rows, recipe))
+    own = {
+        "model_group": F.col(recipe.group).cast("string"),
+        "in_snapshot": F.col("committed_at") <= F.col("as_of"),
+    }
+    usable = skew_join(rows.where(is_usable(recipe)), entries, ["table_uri"]).withColumns(own)
+    return Trained(saved, predict_groups(usable.drop("table_uri", "as_of"), saved, _BY_ASSET, recipe))
+
+
 def train_ridge_models(workspace: Workspace) -> DataFrame:
     """Save a ridge regression for every group in each asset's latest pinned version."""
     return workspace.upsert(RIDGE_MODELS, ridge.ridge_models(*_data(workspace)))

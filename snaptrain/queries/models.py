@@ -7,8 +7,10 @@ from snaptrain.queries import POOLED_TRAINING_TIME, read_tables
 from snaptrain.sources.tables import ASSETS, TRAINING_ROWS
 from snaptrain.sources.workspace import Workspace
 from snaptrain.training import lines
+from snaptrain.training.common import FEATURES
 from snaptrain.training.pooled import score_later_rows
 from snaptrain.training.trainer import GradientDescentTrainer
+from snaptrain.training.trees import TREE_RECIPE
 
 
 def retrain_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +28,13 @@ def retrain_groups_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return models.train_classifiers(Workspace.temporary(spark, folder)).drop("error")
 
 
+def retrain_tree_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save a tree for every group of every asset's latest pinned version, and apply it."""
+    scored = models.train_latest(Workspace.temporary(spark, folder), TREE_RECIPE).predictions
+    key = ["asset_name", "asset_version", "model_group"]
+    return scored.select(*key, "row_id", *FEATURES, "y", "in_snapshot", "prediction")
+
+
 def retrain_pooled_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save one classifier as of `POOLED_TRAINING_TIME`; score later rows with it."""
     workspace = Workspace.temporary(spark, folder)
@@ -38,6 +47,13 @@ def backfill_models(spark: SparkSession, folder: str) -> DataFrame:
     return models.backfill_models(Workspace.temporary(spark, folder)).drop("error")
 
 
+def score_rows_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every row with the model that was its group's newest when the row was committed."""
+    workspace = Workspace.temporary(spark, folder)
+    models.backfill_models(workspace)
+    return models.score_rows(workspace)
+
+
 def retrain_gain(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each group's model on the latest version beats that on the one before."""
     return lines.retrain_gain(*read_tables(spark, folder, ASSETS, TRAINING_ROWS))

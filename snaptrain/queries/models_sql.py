@@ -39,3 +39,17 @@ WHERE o.recency = 2 AND n.recency = 1 AND x1 IS NOT NULL
     AND committed_at > greatest(o.as_of, n.as_of)
 GROUP BY ALL
 """
+
+SCORE_ROWS_AS_OF = f"""
+WITH lines AS (
+    SELECT * FROM ({BACKFILL_MODELS}) JOIN assets USING (asset_name, asset_version)
+    WHERE status = 'Completed')
+SELECT a.asset_name, row_id, committed_at, r.model_group, asset_version,
+       if(isfinite(x1), intercept + slope * x1, NULL) AS prediction
+FROM (SELECT *, row_number() OVER () AS copy FROM training_rows) r
+JOIN (SELECT DISTINCT asset_name, table_uri FROM assets WHERE as_of IS NOT NULL) a USING (table_uri)
+LEFT JOIN lines m ON m.asset_name = a.asset_name AND m.table_uri = r.table_uri
+    AND m.model_group = r.model_group AND as_of < committed_at
+QUALIFY row_number() OVER (
+    PARTITION BY a.asset_name, copy ORDER BY as_of DESC, asset_version DESC) = 1
+"""

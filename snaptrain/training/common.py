@@ -1,7 +1,7 @@
 """What the trainers share: usable rows, the snapshots to train on, and a model's status."""
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,8 @@ from snaptrain.operators.keyed import skew_join
 from snaptrain.operators.snapshots import entry_snapshots
 from snaptrain.operators.status import COMPLETED, FAILED
 from snaptrain.sources.scratch import materialize
+from snaptrain.training.groups import fit_groups
+from snaptrain.training.learner import Recipe
 
 FEATURES = ("x1", "x2", "x3", "x4")
 
@@ -20,18 +22,14 @@ GROUP_KEY = ["model_group", "table_uri"]
 SNAPSHOT_GROUP_KEY = [*GROUP_KEY, "as_of"]
 
 
-def all_finite(*columns: Column | str) -> Column:
+def all_finite(*columns: str) -> Column:
     """Whether none of the `columns` is null, NaN or infinite; never null."""
     # Spark orders NaN above infinity.
-    finite = reduce(operator.and_, (F.abs(column) < float("inf") for column in columns))
+    sizes = (F.abs(F.col(name).cast("double")) for name in columns)
+    finite = reduce(operator.and_, (size < float("inf") for size in sizes))
     return F.coalesce(finite, F.lit(False))
 
 
-def weight_columns(features: Sequence[str]) -> list[str]:
-    """`w1`, `w2`, ...: the names of the coefficients of `features`."""
-    return [f"w{number}" for number in range(1, len(features) + 1)]
-
-
 def with_status(fits: DataFrame, model: Sequence[str], error: Column) -> DataFrame:
     """Add `status` and `error`, and clear the `model` columns of the fits that failed.
 
@@ -47,18 +45,29 @@ def with_status(fits: DataFrame, model: Sequence[str], error: Column) -> DataFra
     )
 
 
-def fit_latest_snapshots(
-    assets: DataFrame, rows: DataFrame, fit: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """A model for each group in the latest pinned version of each asset.
+def is_usable(recipe: Recipe) -> Column:
+    """Whether a row of the training tables has a group, and finite features and label."""
+    return F.isnotnull(recipe.group) & all_finite(*recipe.features, recipe.label)
+
 
-    `fit` turns rows into one model per `SNAPSHOT_GROUP_KEY`, so assets that pin the same table at
-    the same time share the work.
+def fit_snapshots(entries: DataFrame, rows: DataFrame, recipe: Recipe) -> DataFrame:
+    """`fit_groups` for each `model_group` in each of the pinned `entries`.
+
+    Assets that pin the same table at the same time share the work.
     """
-    entries = materialize(latest_pinned(assets))
-    snapshots = entries.select("table_uri", "as_of").distinct()
-    models = fit(entry_snapshots(snapshots, rows.where(F.isnotnull("model_group"))))
-    results = [name for name in models.columns if name not in SNAPSHOT_GROUP_KEY]
-    return skew_join(models, entries, ["table_uri", "as_of"]).select(
-        "asset_name", "model_group", "asset_version", *results
+    group = F.col(recipe.group).cast("string")
+    grouped = rows.where(group.isNotNull()).withColumn("model_group", group)
+    held = entry_snapshots(entries.select("table_uri", "as_of").distinct(), grouped)
+    fits = fit_groups(held, SNAPSHOT_GROUP_KEY, recipe, is_usable(recipe))
+    return skew_join(fits, entries, ["table_uri", "as_of"]).select(
+        "asset_name", "model_group", "asset_version", "n_rows", "status", "model", "error"
     )
+
+
+def fit_linear_models(assets: DataFrame, rows: DataFrame, recipe: Recipe) -> DataFrame:
+    """`fit_snapshots` on the latest pinned versions, as `intercept`, `w1`, `w2`, ... and `loss`."""
+    fits = fit_snapshots(materialize(latest_pinned(assets)), rows, recipe)
+    model = F.from_json("model", "intercept double, weights array<double>, loss double")
+    weights = {f"w{n + 1}": model["weights"][n] for n in range(len(recipe.features))}
+    columns = {"intercept": model["intercept"], **weights, "loss": model["loss"]}
+    return fits.withColumns(columns).drop("model")

@@ -1,152 +1,193 @@
-"""Logistic regression per group, however unequal the groups' sizes.
+"""Penalised logistic regression by Newton's method, with a pass over the rows for each trial.
 
-A group of up to `max_task_rows` rows is packed into one array and fitted inside a task, thousands
-of groups at a time. A larger group stays spread over the cluster: each Newton step is an
-aggregation over all its rows, and only the sums come together.
+The search ends on a bound for the distance to the least loss, never on a count of steps. A row
+absurdly far from the others would swamp the curvature, so it is first pulled in along its own
+direction, which keeps the side on which any model puts it. Duality tells what that can have cost,
+and only if it matters does the search go on with the row in its place.
 """
 
-from itertools import product
+from dataclasses import dataclass, replace
+from math import inf, log
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from snaptrain.operators.keyed import skew_join
-from snaptrain.sources.scratch import materialize, materialize_counting
-from snaptrain.training import newton
-from snaptrain.training.common import (
-    FEATURES,
-    GROUP_KEY,
-    SNAPSHOT_GROUP_KEY,
-    all_finite,
-    fit_latest_snapshots,
-    weight_columns,
-    with_status,
-)
+from pyspark.sql import DataFrame
+
+from snaptrain.training.common import FEATURES, fit_linear_models
+from snaptrain.training.learner import Learner, Recipe
 
 LABEL = "converted"
 
-_SEARCH = "struct<best: array<double>, loss: double, trial: array<double>, done: boolean>"
-_WIDTH = len(FEATURES) + 1
+# As shares of the loss: what the search may leave, and what pulling in far rows may cost.
+_TOLERANCE = 1e-11
+_MAX_DOUBT = 1e-4
+# As shares of a sum's terms and of the loss: what cannot be told from rounding.
+_GRADIENT_NOISE = 1e-10
+_LOSS_NOISE = 1e-14
+_LEAP = 1e3
+_DAMPING = 1e-7
+_FAR_SPREADS = 1e8
+_MEDIAN_ROWS = 501
 
 
-def classifier_models(
-    assets: DataFrame, rows: DataFrame, penalty: float = 1.0, max_task_rows: int = 50_000
-) -> DataFrame:
-    """A classifier of `converted` for each group in the latest pinned version of each asset.
+class _Survey(NamedTuple):
+    """The first pass: counts, and the rows with the least hashes, from which to take medians."""
 
-    It minimises `loss`: the negative log-likelihood plus `penalty` / 2 times the squared weights.
-    A fit uses the labelled rows with finite features, and needs both classes among them.
-    """
-    sizes = rows.groupBy(GROUP_KEY).count().where(F.col("count") > max_task_rows).dropna()
-    large, (n_large,) = materialize_counting(sizes.select(GROUP_KEY), F.lit(True))
+    n_rows: int
+    n_true: int
+    sample: np.ndarray
 
-    def fit(held: DataFrame) -> DataFrame:
-        usable = all_finite(*FEATURES) & F.isnotnull(LABEL)
-        sign = F.when(F.col(LABEL), 1.0).otherwise(-1.0)
-        example = F.when(usable, F.array(sign, *FEATURES))
-        examples = held.select(*SNAPSHOT_GROUP_KEY, example.alias("example"))
-        if not n_large:
-            return _as_models(_fit_packed(examples, penalty))
-        packed = _fit_packed(skew_join(examples, large, GROUP_KEY, "anti"), penalty)
-        spread = _fit_spread(materialize(skew_join(examples, large, GROUP_KEY, "semi")), penalty)
-        return _as_models(packed.unionByName(spread))
 
-    return fit_latest_snapshots(assets, rows, fit)
+class _Slope(NamedTuple):
+    """The unpenalised loss at a trial with its gradient, and the `root` R of its Hessian R'R.
 
+    `true_loss` has far rows in their places, and `doubt` is the duality gap that they add.
+    """
 
-def _group_summary() -> list[Column]:
-    """Aggregates of `example`, the label as +1 or -1 and then the features; null if unusable.
+    loss: float
+    true_loss: float
+    doubt: float
+    gradient: np.ndarray
+    gradient_terms: np.ndarray
+    root: np.ndarray
 
-    The search measures features from their mean, `centre`, which keeps its equations well
-    conditioned.
-    """
-    example = F.col("example")
-    return [
-        F.count(example).alias("n_rows"),
-        F.coalesce(F.min(example[0]) < F.max(example[0]), F.lit(False)).alias("has_both"),
-        F.array(*(F.zeroifnull(F.avg(example[i])) for i in range(1, _WIDTH))).alias("centre"),
-    ]
 
+@dataclass(frozen=True)
+class _Search:
+    """The `best` coefficients so far, and the `step` being tried from there at some `length`.
 
-def _to_frame(search: newton.Search) -> pd.DataFrame:
-    return pd.DataFrame({name: list(values) for name, values in search._asdict().items()})
+    Features are measured from `centre`, and rows are pulled in to `reach` times their `spread`.
+    """
 
+    n_rows: int
+    centre: np.ndarray
+    spread: np.ndarray
+    reach: float
+    best: np.ndarray
+    step: np.ndarray | float = 0.0
+    length: float = 0.5
+    loss: float = inf
+    pull: float = inf
+    slope: _Slope | None = None
 
-def _to_arrays(frame: pd.DataFrame) -> list[np.ndarray]:
-    return [np.stack(frame[name].to_numpy()) for name in frame]
+    @property
+    def trial(self) -> np.ndarray:
+        return self.best + self.length * self.step
 
 
-def _fit_packed(examples: DataFrame, penalty: float) -> DataFrame:
-    @F.pandas_udf(_SEARCH)
-    def search(packs: pd.Series, centres: pd.Series) -> pd.DataFrame:
-        sizes = packs.map(len).to_numpy() // _WIDTH
-        design = np.concatenate(packs.to_numpy()).reshape(-1, _WIDTH)
-        design[:, 1:] -= np.repeat(np.stack(centres.to_numpy()), sizes, axis=0)
-        design[:, 1:] *= design[:, :1]
-        return _to_frame(newton.minimise(design, sizes, penalty))
+@dataclass(frozen=True)
+class Logistic(Learner):
+    """The least `loss`: negative log-likelihood plus a positive `penalty` / 2 times squared weights.
 
-    packs = examples.groupBy(SNAPSHOT_GROUP_KEY).agg(
-        *_group_summary(), F.flatten(F.collect_list("example")).alias("pack")
-    )
-    trainable = F.when(F.col("has_both"), F.col("pack")).otherwise(F.array())
-    return packs.withColumn("search", search(trainable, "centre")).drop("pack")
-
-
-def _fit_spread(examples: DataFrame, penalty: float) -> DataFrame:
-    @F.pandas_udf(_SEARCH)
-    def advance(search: pd.DataFrame, slope: pd.DataFrame) -> pd.DataFrame:
-        state, sums = newton.Search(*_to_arrays(search)), newton.Slope(*_to_arrays(slope))
-        return _to_frame(newton.advance(state, sums, penalty))
-
-    zeros = F.array_repeat(F.lit(0.0), _WIDTH)
-    start = F.struct(zeros, F.lit(float("inf")), zeros, ~F.col("has_both")).cast(_SEARCH)
-    fits = examples.groupBy(SNAPSHOT_GROUP_KEY).agg(*_group_summary()).withColumn("search", start)
-    is_open = ~F.col("search.done")
-    for _ in range(newton.MAX_STEPS):
-        fits, (n_open,) = materialize_counting(fits, is_open)
-        if not n_open:
-            break
-        open_fits = fits.where(is_open)
-        stepped = open_fits.join(_slopes(examples, open_fits), SNAPSHOT_GROUP_KEY)
-        stepped = stepped.withColumn("search", advance("search", "slope")).drop("slope")
-        fits = fits.where(~is_open).unionByName(stepped)
-    return fits
-
-
-def _slopes(examples: DataFrame, fits: DataFrame) -> DataFrame:
-    """Per group, the `newton.Slope` of all its examples at its trial coefficients."""
-    terms = range(_WIDTH)
-    design = skew_join(examples.dropna(), fits, SNAPSHOT_GROUP_KEY).selectExpr(
-        *SNAPSHOT_GROUP_KEY,
-        "search.trial",
-        "example[0] AS z0",
-        *(f"example[0] * (example[{i}] - centre[{i - 1}]) AS z{i}" for i in terms[1:]),
-    )
-    margin = " + ".join(f"trial[{i}] * z{i}" for i in terms)
-    loss = "sum(greatest(-margin, 0) + log1p(exp(-abs(margin))))"
-    gradient = ", ".join(f"sum(-miss * z{i})" for i in terms)
-    # Spelled alike, the two halves of the symmetric matrix are summed only once.
-    cells = map(sorted, product(terms, terms))
-    hessian = ", ".join(f"sum(miss * (1 - miss) * z{i} * z{j})" for i, j in cells)
-    slope = f"struct({loss} AS loss, array({gradient}) AS gradient, array({hessian}) AS hessian)"
-    return (
-        design.withColumn("margin", F.expr(margin))
-        .withColumn("miss", 1 / (1 + F.exp("margin")))
-        .groupBy(SNAPSHOT_GROUP_KEY)
-        .agg(F.expr(slope).alias("slope"))
+    The intercept is free and features are not scaled. They must be finite, and both classes occur.
+    """
+
+    penalty: float = 1.0
+
+    def summarize(
+        self, state: _Search | None, features: pd.DataFrame, labels: np.ndarray
+    ) -> _Survey | _Slope:
+        values = features.to_numpy(float)
+        if state is None:
+            return _Survey(len(labels), np.count_nonzero(labels), _sample(np.asarray_chkfinite(values)))
+        with np.errstate(all="ignore"):
+            return _slope(state, values - state.centre, np.where(labels, 1, -1))
+
+    def merge(self, first: _Survey | _Slope, second: _Survey | _Slope) -> _Survey | _Slope:
+        sums = (one + other for one, other in zip(first[:-1], second[:-1]))
+        stacked = np.vstack([first[-1], second[-1]])
+        if isinstance(first, _Survey):
+            return _Survey(*sums, _sample(stacked))
+        return _Slope(*sums, np.linalg.qr(stacked, "r"))
+
+    def update(self, state: _Search | None, summary: _Survey | _Slope) -> tuple[Any, bool]:
+        if state is None:
+            return _first_search(summary), False
+        with np.errstate(all="ignore"):
+            search, has_ended = self._advance(state, summary)
+        if not has_ended:
+            return search, False
+        weights = search.best[1:]
+        loss = search.slope.true_loss + self.penalty * weights @ weights / 2
+        if search.slope.doubt > _MAX_DOUBT * search.loss:
+            start = search.best * (loss < search.n_rows * log(2))
+            return _Search(search.n_rows, search.centre, search.spread, inf, start), False
+        intercept = search.best[0] - weights @ search.centre
+        return {"intercept": intercept, "weights": weights.tolist(), "loss": loss}, True
+
+    def apply(self, model: dict[str, Any], features: pd.DataFrame) -> np.ndarray:
+        log_odds = model["intercept"] + features.to_numpy(float) @ model["weights"]
+        return np.exp(-np.logaddexp(0, -log_odds))
+
+    def _advance(self, search: _Search, slope: _Slope) -> tuple[_Search, bool]:
+        """Step on from a trial that gained, or else shorten the step; tell whether that is the end."""
+        trial = search.trial
+        ridge = np.append(0.0, np.full(len(trial) - 1, self.penalty))
+        loss, gradient = slope.loss + ridge @ trial**2 / 2, slope.gradient + ridge * trial
+        pull = np.maximum(np.abs(gradient) - _GRADIENT_NOISE * slope.gradient_terms, 0)[1:].sum()
+        # A gain too small for the loss to show is a falling pull, or a weight's leap downhill.
+        leaps = (np.abs(trial) > _LEAP * np.abs(search.best)).any() and gradient @ search.step < 0
+        is_level = loss <= search.loss * (1 + _LOSS_NOISE)
+        if not (loss < search.loss or is_level and (pull < search.pull or leaps)):
+            length = 1.0 if search.length > 1 else min(search.length / 2, search.length**1.5)
+            shorter = replace(search, length=length)
+            return shorter, not np.abs(shorter.trial - search.best).max() > 0
+
+        step = _newton_step(slope.root, ridge, gradient)
+        # The penalty curves the loss at least this much, whatever the Hessian here makes it seem.
+        gap = pull**2 / (2 * self.penalty) - gradient @ step
+        # Separable classes halve the loss again and again, and longer steps cut that short.
+        length = max(2 * search.length, 1.0) if loss < search.loss / 2 else 1.0
+        reached = {"best": trial, "loss": min(loss, search.loss), "pull": pull, "slope": slope}
+        return replace(search, step=step, length=length, **reached), gap <= _TOLERANCE * loss
+
+
+def _sample(rows: np.ndarray) -> np.ndarray:
+    if len(rows) <= _MEDIAN_ROWS:
+        return rows
+    hashes = pd.util.hash_pandas_object(pd.DataFrame(rows), index=False).to_numpy()
+    return rows[np.argpartition(hashes, _MEDIAN_ROWS)[:_MEDIAN_ROWS]]
+
+
+def _first_search(survey: _Survey) -> _Search:
+    if survey.n_true in (0, survey.n_rows):
+        raise ValueError("the usable rows lack a class")
+    centre = np.median(survey.sample, axis=0)
+    spread = np.maximum(np.median(np.abs(survey.sample - centre), axis=0), 1)
+    reach = max(_FAR_SPREADS, 100.0 * survey.n_rows)
+    return _Search(survey.n_rows, centre, spread, reach, np.zeros(len(centre) + 1))
+
+
+def _slope(search: _Search, offsets: np.ndarray, signs: np.ndarray) -> _Slope:
+    scales = np.minimum(search.reach / np.abs(offsets / search.spread).max(axis=1, initial=1), 1)
+    design = np.column_stack([np.ones(len(signs)), offsets]) * (signs * scales)[:, None]
+    margins = design @ search.trial
+    losses, true_losses = np.logaddexp(0, -margins), np.logaddexp(0, -margins / scales)
+    misses = np.exp(-np.logaddexp(0, margins))
+    return _Slope(
+        loss=losses.sum(),
+        true_loss=true_losses.sum(),
+        doubt=(true_losses + misses * margins)[scales < 1].sum(),
+        gradient=-misses @ design,
+        gradient_terms=misses @ np.abs(design),
+        root=np.linalg.qr(design * np.sqrt(misses * np.exp(-losses))[:, None], "r"),
     )
 
 
-def _as_models(fits: DataFrame) -> DataFrame:
-    best = F.col("search.best")
-    weights = {name: best[i] for i, name in enumerate(weight_columns(FEATURES), start=1)}
-    shift = sum(weight * F.col("centre")[i] for i, weight in enumerate(weights.values()))
-    model = {"intercept": best[0] - shift, **weights, "loss": F.col("search.loss")}
-    error = F.when(~F.col("has_both"), "the usable rows lack a class").when(
-        ~F.col("search.done"), "the fit did not converge"
-    )
-    return with_status(fits.withColumns(model), list(model), error).select(
-        *SNAPSHOT_GROUP_KEY, "n_rows", "status", *model, "error"
-    )
+def _newton_step(root: np.ndarray, ridge: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Solved from the Hessian's root, whose numbers span only half as many digits."""
+    penalised = np.vstack([root, np.diag(np.sqrt(ridge))])
+    scale = np.maximum(np.abs(penalised).max(axis=0), np.finfo(float).tiny ** 0.5)
+    root = np.linalg.qr(np.vstack([penalised / scale, _DAMPING * np.eye(len(scale))]), "r")
+    return -np.linalg.solve(root, np.linalg.solve(root.T, gradient / scale)) / scale
+
+
+def classifier_models(
+    assets: DataFrame, rows: DataFrame, penalty: float = 1.0, **limits: int
+) -> DataFrame:
+    """A `Logistic` model of `converted` for each group in the latest pinned version of each asset.
+
+    `limits` go to the `Recipe`.
+    """
+    return fit_linear_models(assets, rows, Recipe(Logistic(penalty), FEATURES, LABEL, **limits))

@@ -1,84 +1,90 @@
-"""Ridge regression per group, in one pass over the rows and without leaving the JVM."""
+"""Ridge regression in exact arithmetic, in one pass over the rows.
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement, product
+In floating point, the loss and the weights of large or nearly equal features drown in the rounding
+of their sums of products. Here those sums and the solution are integers, rounded once at the end,
+so the result also does not depend on the order of the rows.
+"""
 
+from dataclasses import dataclass
+from typing import Any, NamedTuple
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from snaptrain.training.common import (
-    FEATURES,
-    SNAPSHOT_GROUP_KEY,
-    all_finite,
-    fit_latest_snapshots,
-    weight_columns,
-    with_status,
-)
-
-
-def fit_ridge(
-    rows: DataFrame,
-    keys: Sequence[str],
-    features: Sequence[str] = FEATURES,
-    label: str = "y",
-    penalty: float = 1.0,
-) -> DataFrame:
-    """Per key, minimise the squared errors plus `penalty` times the squared weights.
-
-    The intercept is free and features are not scaled. `loss` is the minimum. A fit uses the rows
-    whose features and label are finite, and needs more of them than there are features.
+
+from snaptrain.training.common import FEATURES, fit_linear_models
+from snaptrain.training.learner import Learner, Recipe
+
+_MANTISSA_BITS = 53
+
+
+class _Products(NamedTuple):
+    """The sums of products of any two columns: Python integers `cells` times 2 ** `exponent`."""
+
+    cells: np.ndarray
+    exponent: int
+
+
+def _exact_products(columns: np.ndarray) -> _Products:
+    """Cut the columns into whole-number digits so short that a matrix product loses nothing."""
+    bits = (_MANTISSA_BITS - len(columns).bit_length()) // 2
+    digits, exponents = [], []
+    while columns.any():
+        exponents.append(np.frexp(np.abs(columns).max(axis=0))[1] - bits)
+        digits.append(np.trunc(np.ldexp(columns, -exponents[-1])))
+        columns = columns - np.ldexp(digits[-1], exponents[-1])
+    wide, least = np.hstack(digits), int(np.min(exponents))
+    shifts = (np.concatenate(exponents) - least).astype(object)
+    cells = (wide.T @ wide).astype(np.int64).astype(object) << np.add.outer(shifts, shifts)
+    return _Products(cells.reshape(2 * np.shape(exponents)).sum(axis=(0, 2)), 2 * least)
+
+
+@dataclass(frozen=True)
+class Ridge(Learner):
+    """The least `loss`: squared errors plus a positive `penalty` times the squared weights.
+
+    The intercept is free and features are not scaled. They must be finite.
     """
-    usable = all_finite(*features, label)
-    last = len(features)
-    variables = range(last + 1)
-    points = rows.select(
-        *keys, *(F.when(usable, F.col(c)).alias(f"v{i}") for i, c in enumerate([*features, label]))
-    )
-    moments = points.groupBy(*keys).agg(
-        F.count("v0").alias("n_rows"),
-        *(F.expr(f"avg(v{i}) AS mean{i}") for i in variables),
-        *(
-            F.expr(f"covar_pop(v{i}, v{j}) AS cov{i}_{j}")
-            for i, j in combinations_with_replacement(variables, 2)
-        ),
-    )
-    equations = moments.withColumns(
-        {
-            f"a{i}_{j}": F.expr(
-                f"n_rows * cov{min(i, j)}_{max(i, j)} + {penalty if i == j < last else 0}D"
-            )
-            for i, j in product(variables, variables)
+
+    penalty: float = 1.0
+    min_rows: int = 1
+
+    def summarize(self, state: None, features: pd.DataFrame, labels: np.ndarray) -> _Products:
+        columns = np.column_stack([np.ones(len(labels)), features.to_numpy(float), labels])
+        return _exact_products(np.asarray_chkfinite(columns))
+
+    def merge(self, first: _Products, second: _Products) -> _Products:
+        least = min(first.exponent, second.exponent)
+        return _Products(sum(cells << exponent - least for cells, exponent in (first, second)), least)
+
+    def update(self, state: None, summary: _Products) -> tuple[dict[str, Any], bool]:
+        one = 1 << -summary.exponent
+        if summary.cells[0, 0] < self.min_rows * one:
+            raise ValueError(f"fewer than {self.min_rows} usable rows")
+        numerator, denominator = self.penalty.as_integer_ratio()
+        system, weights = summary.cells * denominator, range(1, len(summary.cells) - 1)
+        system[weights, weights] += numerator * one
+        # Bareiss's elimination divides without remainder, and leaves the loss below the solution.
+        divisor = 1
+        for pivot in range(len(system) - 1):
+            row = system[pivot]
+            system = (system * row[pivot] - np.outer(system[:, pivot], row)) // divisor
+            system[pivot], divisor = row, row[pivot]
+        model = {
+            "intercept": system[0, -1] / divisor,
+            "weights": [system[number, -1] / divisor for number in weights],
+            "loss": system[-1, -1] / (divisor * one * denominator),
         }
-    )
-    weights = weight_columns(features)
-    explained = " + ".join(f"a{i}_{last} * mean{i}" for i in range(last))
-    models = _eliminate(equations, last).select(
-        *keys,
-        "n_rows",
-        F.expr(f"mean{last} - ({explained})").alias("intercept"),
-        *(F.col(f"a{i}_{last}").alias(name) for i, name in enumerate([*weights, "loss"])),
-    )
-    model = ["intercept", *weights, "loss"]
-    error = F.when(F.col("n_rows") <= last, f"fewer than {last + 1} usable rows")
-    return with_status(models, model, error).select(*keys, "n_rows", "status", *model, "error")
-
-
-def _eliminate(equations: DataFrame, size: int) -> DataFrame:
-    """Gauss-Jordan elimination on the columns `a<i>_<j>`, one projection per unknown.
-
-    The last column ends up holding the solution, with the loss below it. The matrix is positive
-    definite, so no rows need swapping.
+        return model, True
+
+    def apply(self, model: dict[str, Any], features: pd.DataFrame) -> np.ndarray:
+        return model["intercept"] + features.to_numpy(float) @ model["weights"]
+
+
+def ridge_models(assets: DataFrame, rows: DataFrame, **limits: int) -> DataFrame:
+    """A `Ridge` of `y` for each group in the latest pinned version of each asset.
+
+    It needs more usable rows than there are features. `limits` go to the `Recipe`.
     """
-    for pivot in range(size):
-        cells = {}
-        for i, j in product(range(size + 1), range(pivot + 1, size + 1)):
-            scaled = f"try_divide(a{pivot}_{j}, a{pivot}_{pivot})"
-            reduced = f"a{i}_{j} - a{i}_{pivot} * {scaled}"
-            cells[f"a{i}_{j}"] = F.expr(scaled if i == pivot else reduced)
-        equations = equations.withColumns(cells)
-    return equations
-
-
-def ridge_models(assets: DataFrame, rows: DataFrame) -> DataFrame:
-    """`fit_ridge` for each group in the latest pinned version of each asset."""
-    return fit_latest_snapshots(assets, rows, lambda held: fit_ridge(held, SNAPSHOT_GROUP_KEY))
+    recipe = Recipe(Ridge(min_rows=len(FEATURES) + 1), FEATURES, "y", **limits)
+    return fit_linear_models(assets, rows, recipe)

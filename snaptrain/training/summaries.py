@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _SCHEMA = "feed binary, summary binary, error string"
 _SUMMARIES_PER_BATCH = 1000
@@ -49,15 +50,26 @@ def summarize_feeds(
                 yield feeds[start].as_py(), attempt(summarize, values.iloc[start:end], settings)
 
     # Rebalancing brings a small feed together in one task and splits a large one over many.
-    return (
-        data.select("feed", "summary_settings", *columns)
-        .hint("rebalance", "feed")
-        .sortWithinPartitions("feed")
-        .mapInArrow(lambda batches: _merge_pieces(summarize_pieces(batches), merge), _SCHEMA)
-        .repartition("feed")
-        .sortWithinPartitions("feed")
-        .mapInArrow(lambda batches: _merge_pieces(_load_pieces(batches), merge), _SCHEMA)
+    dealt = data.select("feed", "summary_settings", *columns).hint("rebalance", "feed")
+    return merge_summaries(dealt, summarize_pieces, merge)
+
+
+def merge_summaries(
+    data: DataFrame, summarize_pieces: Callable, merge: Callable, lanes: int = 1
+) -> DataFrame:
+    """The merged `summary`, or an `error`, of each `feed`.
+
+    `summarize_pieces` turns a task's batches, sorted by feed, into pairs of a feed and an `Outcome`.
+    If a feed may span very many tasks, `lanes` lets that many share the merging before the last.
+    """
+    merged = data.sortWithinPartitions("feed").mapInArrow(
+        lambda batches: _merge_pieces(summarize_pieces(batches), merge), _SCHEMA
     )
+    lane = F.spark_partition_id() % lanes
+    for keys in [["feed", lane], ["feed"]] if lanes > 1 else [["feed"]]:
+        gathered = merged.repartition(*keys).sortWithinPartitions("feed")
+        merged = gathered.mapInArrow(lambda b: _merge_pieces(_load_pieces(b), merge), _SCHEMA)
+    return merged
 
 
 def _load_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, Outcome]]:
@@ -84,6 +96,10 @@ def _merge_pieces(
             yield {"feed": feed, "summary": summary, "error": error}
 
     schema = pa.schema({"feed": pa.binary(), "summary": pa.binary(), "error": pa.string()})
-    merged = rows()
-    while batch := list(islice(merged, _SUMMARIES_PER_BATCH)):
+    return as_batches(rows(), schema)
+
+
+def as_batches(rows: Iterator[dict[str, Any]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """`rows` as Arrow batches; a missing value is null."""
+    while batch := list(islice(rows, _SUMMARIES_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(batch, schema)

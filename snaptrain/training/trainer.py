@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 
 from snaptrain.training.common import FEATURES
+from snaptrain.training.moments import Moments
 
 
 class TrainingRun(NamedTuple):
@@ -69,42 +70,42 @@ class GradientDescentTrainer(Trainer):
         self.epochs_per_step = epochs_per_step
         self.default_rate = default_rate
 
-    def summarize_rows(self, rows: pd.DataFrame, settings: dict[str, Any]) -> np.ndarray:
-        values = rows.to_numpy(dtype=float)
-        values = values[np.isfinite(values).all(axis=1)]
-        design = np.column_stack([np.ones(len(values)), values])
-        return design.T @ design
+    def summarize_rows(self, rows: pd.DataFrame, settings: dict[str, Any]) -> Moments:
+        return Moments.of(rows.to_numpy(dtype=float))
 
     def summarize_records(self, records: pd.DataFrame) -> np.ndarray:
         return np.array([len(records), np.nansum(records.to_numpy(dtype=float))])
 
-    def merge(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return first + second
+    def merge(self, first: Any, second: Any) -> Any:
+        return first.merge(second) if isinstance(first, Moments) else first + second
 
     def fit(self, run: TrainingRun) -> dict[str, Any]:
-        products = {slot: sums / sums[0, 0] for slot, sums in run.rows.items() if sums[0, 0]}
-        n_rows = int(run.rows[run.main_slot][0, 0]) if run.main_slot in products else 0
+        inputs = {slot: moments for slot, moments in run.rows.items() if moments.n_rows}
+        n_rows = inputs[run.main_slot].n_rows if run.main_slot in inputs else 0
         if n_rows <= len(FEATURES):
             raise ValueError(f"the main input has {n_rows} usable rows")
-        intercept, weights = self._descend(products[run.main_slot], run.settings)
-        residual = np.concatenate([[-intercept], -weights, [1]])
+        intercept, weights = self._descend(inputs[run.main_slot], run.settings)
+        residual = np.append(-weights, 1)
+
+        def rmse(moments: Moments) -> float:
+            bias = residual @ moments.means - intercept
+            return (max(residual @ moments.covariance @ residual, 0) + bias**2) ** 0.5
+
         return {
             "n_rows": n_rows,
             "intercept": intercept,
             "weights": weights.tolist(),
-            "rmse": {slot: max(residual @ p @ residual, 0) ** 0.5 for slot, p in products.items()},
+            "rmse": {slot: rmse(moments) for slot, moments in inputs.items()},
             "lookups": {
                 slot: {"n_records": int(n_records), "quantity": int(quantity)}
                 for slot, (n_records, quantity) in run.records.items()
             },
         }
 
-    def _descend(self, products: np.ndarray, settings: dict[str, Any]) -> tuple[float, np.ndarray]:
-        means = products[0, 1:]
-        covariance = products[1:, 1:] - np.outer(means, means)
+    def _descend(self, moments: Moments, settings: dict[str, Any]) -> tuple[float, np.ndarray]:
+        means, covariance = moments.means, moments.covariance
         variance = covariance.diagonal()[:-1]
-        is_constant = variance <= 1e-12 * means[:-1] ** 2
-        scale = np.append(np.sqrt(np.where(is_constant, np.inf, variance)), 1)
+        scale = np.append(np.sqrt(np.where(variance > 0, variance, np.inf)), 1)
         # An epoch on standardized features is a linear map of (weights, -1), so all the epochs
         # together are one matrix power.
         epoch = np.eye(len(means))

@@ -14,6 +14,7 @@ from tests.rows import MONDAY, at, entry, example, values
 
 FEATURES = ["x1", "x2", "x3", "x4"]
 COEFFICIENTS = ["intercept", "w1", "w2", "w3", "w4"]
+OUTLIERS = [1e12, 1e15, 1e18]
 PENALTY = np.diag([0.0, 1, 1, 1, 1])
 
 
@@ -134,6 +135,9 @@ def test_classifiers_cope_with_extreme_features(workspace_with, max_task_rows):
         constant = {"x2": 1, "x3": 1, "x4": 0, "model_group": group}
         return [example(x, None, converted=x > 0, **constant) for x in (-x1, x1)]
 
+    def with_outlier(x1):
+        return [*_random_examples(200, seed=1, model_group=str(x1)), pair(str(x1), x1)[1]]
+
     workspace = workspace_with(
         assets=[entry("a", "1")],
         training_rows=[
@@ -141,6 +145,7 @@ def test_classifiers_cope_with_extreme_features(workspace_with, max_task_rows):
             *_random_examples(200, seed=1, model_group="far", offset=1e9),
             *pair("separable", 3.0),
             *pair("overflowing", 1e300),
+            *(row for outlier in OUTLIERS for row in with_outlier(outlier)),
         ],
     )
 
@@ -148,7 +153,10 @@ def test_classifiers_cope_with_extreme_features(workspace_with, max_task_rows):
     assert fitted["a", "far"].loss == pytest.approx(fitted["a", "near"].loss, rel=1e-6)
     weight = fitted["a", "separable"].w1
     assert weight * (1 + np.exp(3 * weight)) == pytest.approx(6, rel=1e-4)
-    assert fitted["a", "overflowing"].status == "Failed"
+    assert fitted["a", "overflowing"].status == "Completed"
+    assert fitted["a", "overflowing"].loss == 0 < fitted["a", "overflowing"].w1
+    for outlier in OUTLIERS:
+        assert fitted["a", str(outlier)].loss == pytest.approx(fitted["a", "near"].loss, rel=1e-6)
 
 
 def test_the_saved_pooled_classifier_scores_later_rows_like_the_best_fit(workspace_with):
