@@ -9,15 +9,10 @@ from pyspark.sql import functions as F
 
 from snaptrain.functions import run_names
 from snaptrain.functions.inputs import path_asset
-from snaptrain.operators.keyed import prefix_join, skew_join
+from snaptrain.operators.keyed import prefix_join, product_join, skew_join
 from snaptrain.operators.runs import named_runs, template_rank
-from snaptrain.operators.scope_index import (
-    PROFILE,
-    ScopeIndex,
-    stemmed_inputs,
-    stemmer,
-    watched_stems,
-)
+from snaptrain.operators.scope_index import PROFILE, ScopeIndex, watched_stems, with_profile
+from snaptrain.sources.scratch import materialize
 
 
 def filter_asset_consumers(configs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -25,7 +20,8 @@ def filter_asset_consumers(configs: DataFrame, runs: DataFrame) -> DataFrame:
 
     `same_asset` is false where the path only shares that prefix, as 'orders-old:2' with 'orders'.
     """
-    inputs = stemmed_inputs(runs, stemmer(configs))
+    entries = F.inline(F.arrays_zip("slots", "stems", F.map_values("inputs")))
+    inputs = with_profile(configs, runs).select("run_id", entries.alias("slot", "stem", "input_path"))
     same_asset = path_asset(F.col("input_path")).eqNullSafe(F.col("asset"))
     return skew_join(inputs, watched_stems(configs, inputs), ["slot", "stem"]).select(
         "slot", "asset", "run_id", "input_path", same_asset.alias("same_asset")
@@ -35,38 +31,39 @@ def filter_asset_consumers(configs: DataFrame, runs: DataFrame) -> DataFrame:
 def filter_all_assets(configs: DataFrame, runs: DataFrame) -> DataFrame:
     """For each config, the runs that read all its watched assets, whatever their names."""
     no_group = F.lit(None).cast("string")
-    index = ScopeIndex(configs.withColumn("model_groups", no_group), runs)
-    readers = index.match_assets(index.with_profile(runs.withColumn("group_name", no_group)))
-    return readers.select("config_id", "run_id", "display_name")
+    profiles = with_profile(configs, runs.withColumn("group_name", no_group))
+    index = ScopeIndex(configs.withColumn("model_groups", no_group), profiles)
+    return index.match_assets(profiles).select("config_id", "run_id", "display_name")
 
 
 def filter_model_groups(configs: DataFrame, runs: DataFrame) -> DataFrame:
     """For each config with an allow-list, the runs of the listed groups, whatever they read.
 
-    An entry is tried only on the distinct groups that start with its literal beginning.
+    Each distinct entry is tried once on each distinct group that starts with its literal beginning.
     """
     named = named_runs(runs).select("run_id", "group_name", "training_ts")
-    entries = configs.withColumn("entry", F.explode(run_names.allow_list_entries("model_groups")))
-    patterns = entries.select(
-        "config_id",
-        run_names.literal_start(F.col("entry")).alias("start"),
-        run_names.allow_list_patterns("entry").alias("patterns"),
-    )
-    line = F.concat("group_name", F.lit("\n"))
-    groups = named.select("group_name").distinct().withColumn("line", line)
-    allowed = (
-        prefix_join(groups, "line", patterns, "start", [])
+    entry = F.explode(run_names.allow_list_entries("model_groups")).alias("entry")
+    entries = configs.select("config_id", entry)
+    compiled = {
+        "start": run_names.literal_start(F.col("entry")),
+        "patterns": run_names.allow_list_patterns("entry"),
+    }
+    patterns = entries.select("entry").distinct().withColumns(compiled)
+    groups = materialize(named.select("group_name").distinct())
+    lines = groups.withColumn("line", F.concat("group_name", F.lit("\n")))
+    matching = materialize(
+        prefix_join(lines, "line", patterns, "start", [], product_join)
         .where(run_names.matches_any("group_name", "patterns"))
-        .select("config_id", "group_name")
-        .distinct()
+        .select("entry", "group_name")
     )
+    allowed = product_join(entries, matching, ["entry"]).drop("entry").distinct()
     return skew_join(named, allowed, ["group_name"]).select("config_id", *named.columns)
 
 
 def filter_in_scope(configs: DataFrame, runs: DataFrame) -> DataFrame:
     """For each config, the runs in its scope."""
-    index = ScopeIndex(configs, runs)
-    matches = index.match(index.with_profile(named_runs(runs)))
+    profiles = with_profile(configs, named_runs(runs))
+    matches = ScopeIndex(configs, profiles).match(profiles)
     return matches.select("config_id", "run_id", "group_name", "training_ts")
 
 
@@ -88,8 +85,7 @@ def group_templates(configs: DataFrame, runs: DataFrame) -> DataFrame:
     `n_candidates`, whether another is `tied` with it, and whether it `hides_later_run`, one that
     was created after it.
     """
-    index = ScopeIndex(configs, runs)
-    candidates = index.with_profile(named_runs(runs)).withColumns(
+    candidates = with_profile(configs, named_runs(runs)).withColumns(
         {
             "rank": template_rank("training_ts"),
             # This breaks ties the other way, so it picks another run exactly if there is a tie.
@@ -99,7 +95,8 @@ def group_templates(configs: DataFrame, runs: DataFrame) -> DataFrame:
         }
     )
     # Folding first keeps the configs on a busy asset from multiplying its history.
-    matches = index.match(_fold_candidates(candidates, PROFILE))
+    profiles = materialize(_fold_candidates(candidates, PROFILE))
+    matches = ScopeIndex(configs, profiles).match(profiles)
     return _fold_candidates(matches, ["config_id", "group_name"]).selectExpr(
         "config_id",
         "group_name",

@@ -13,8 +13,6 @@ Runs of one group with the same stems have the same *profile* and look alike to
 callers may fold them into one row before matching.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,23 +24,21 @@ from snaptrain.sources.scratch import materialize
 
 PROFILE = ["group_name", "slots", "stems"]
 
+# Up to this many watched assets that reach into a version are looked up without a join.
+MAX_LISTED_MARKS = 1000
+
 
 class ScopeIndex:
-    """`configs`, filed for looking up the runs of the history `runs`."""
+    """`configs`, filed for looking up runs whose slots and stems occur in `profiles`."""
 
-    def __init__(self, configs: DataFrame, runs: DataFrame):
-        self._stem = stemmer(configs)
-        self._n_lanes = shuffle_partitions(runs)
-        stems = watched_stems(configs, stemmed_inputs(runs, self._stem))
+    def __init__(self, configs: DataFrame, profiles: DataFrame):
+        self._n_lanes = shuffle_partitions(profiles)
+        inputs = profiles.select(F.inline(F.arrays_zip("slots", "stems")).alias("slot", "stem"))
+        stems = watched_stems(configs, inputs)
         rules = skew_join(_anchored_rules(configs), stems, ["slot", "asset"], "left")
         # Once stored, the index has a known size. If it is small, the runs are never shuffled.
         self._rules = materialize(rules.withColumn("key", self._rule_key()).drop(*stems.columns))
 
-    def with_profile(self, runs: DataFrame) -> DataFrame:
-        """Replace `inputs` by the parallel arrays `slots` and `stems`."""
-        stems = F.transform(F.map_values("inputs"), self._stem)
-        return runs.withColumns({"slots": F.map_keys("inputs"), "stems": stems}).drop("inputs")
-
     def match_assets(self, profiles: DataFrame) -> DataFrame:
         """Pair rows that have the `PROFILE` columns with the rules whose assets they all read."""
 
@@ -80,31 +76,35 @@ class ScopeIndex:
         return F.explode(F.concat(inputs, F.array(_group_key("group_name"), lane)))
 
 
-def stemmer(configs: DataFrame) -> Callable[[Column], Column]:
-    """A function that drops the version from a path if no watched asset could tell.
+def with_profile(configs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add the arrays `slots` and `stems`, which run parallel to the entries of `inputs`.
 
-    An asset such as 'orders:2025' reaches into the version, and any path that it matches that way
-    has the same `_colon_mark`. Paths with such a mark stay whole, which is never wrong.
+    A path loses its version only if no watched asset could tell. An asset such as 'orders:2025'
+    reaches into the version, and any path that it matches that way has the same `_colon_mark`.
+    Paths with such a mark stay whole, which is never wrong.
     """
-    assets = configs.selectExpr("explode(watched.asset) AS asset")
-    (watched_marks,) = assets.select(F.collect_set(_colon_mark(F.col("asset")))).first()
+    assets = configs.selectExpr("explode(watched.asset) AS asset").where("contains(asset, ':')")
+    marks = assets.select(_colon_mark(F.col("asset")).alias("mark")).distinct()
+    listed = [mark for (mark,) in marks.take(MAX_LISTED_MARKS + 1)]
+    is_listed, paths = len(listed) <= MAX_LISTED_MARKS, F.map_values("inputs")
+    if not is_listed:
+        own = runs.select("run_id", F.explode(F.transform(paths, _colon_mark)).alias("mark"))
+        watched = skew_join(own, marks, ["mark"], "semi").groupBy("run_id")
+        runs = runs.join(watched.agg(F.collect_set("mark").alias("_marks")), "run_id", "left")
 
     def stem(path: Column) -> Column:
-        may_be_cut = path.contains(":") & ~_colon_mark(path).isin(watched_marks)
-        return F.when(may_be_cut, F.concat(path_asset(path), F.lit(":"))).otherwise(path)
+        mark = _colon_mark(path)
+        is_watched = mark.isin(listed) if is_listed else F.array_contains("_marks", mark)
+        cut = F.concat(path_asset(path), F.lit(":"))
+        return F.when(is_watched | ~path.contains(":"), path).otherwise(cut)
 
-    return stem
+    profile = {"slots": F.map_keys("inputs"), "stems": F.transform(paths, stem)}
+    return runs.withColumns(profile).drop("_marks")
 
 
 def _colon_mark(path: Column) -> Column:
-    """One of 2**13 numbers, from the text up to the first character after the last colon."""
-    return F.ascii(path_version(path)) % 128 * 64 + F.pmod(F.hash(path_asset(path)), F.lit(64))
-
-
-def stemmed_inputs(runs: DataFrame, stem: Callable[[Column], Column]) -> DataFrame:
-    """`run_id`, `slot`, `input_path` and `stem` of every input."""
-    inputs = runs.selectExpr("run_id", "explode(inputs) AS (slot, input_path)")
-    return inputs.withColumn("stem", stem(F.col("input_path")))
+    """A 64-bit hash of the text up to the first character after the last colon."""
+    return F.xxhash64(path_asset(path), F.left(path_version(path), F.lit(1)))
 
 
 def watched_stems(configs: DataFrame, inputs: DataFrame) -> DataFrame:

@@ -1,23 +1,26 @@
-"""New runs and batches: cloning templates, and finding what a stopped submission left out."""
+"""New runs and batches: cloning templates, and finding the groups to submit again."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptrain.functions import run_names
-from snaptrain.operators.keyed import skew_join, with_serial
+from snaptrain.operators.keyed import latest_by, product_join, skew_join, with_serial
 from snaptrain.operators.ordered import interleave, running_min
-from snaptrain.operators.planning import new_display_name, with_template
+from snaptrain.operators.planning import new_display_name, parent_runs, with_template
 from snaptrain.operators.runs import named_runs, template_rank
-from snaptrain.operators.scope_index import PROFILE, ScopeIndex
+from snaptrain.operators.scope import filter_in_scope
+from snaptrain.operators.scope_index import PROFILE, ScopeIndex, with_profile
+from snaptrain.operators.status import completion_times, into_wait
 from snaptrain.sources.scratch import materialize
 
 
-def highest(column: str, *tables: DataFrame) -> Column:
-    """The greatest value of `column` in any of `tables`, and at least 0, as a scalar subquery."""
-    values = reduce(DataFrame.union, (table.select(column) for table in tables))
-    return values.select(F.greatest(F.max(column), F.lit(0))).scalar()
+def highest_ids(*tables: DataFrame) -> Column:
+    """The greatest `batch_id` and `list_pos` in any of `tables`, at least 0, as a scalar subquery."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    highest = (F.greatest(F.max(name), F.lit(0)).alias(name) for name in ("batch_id", "list_pos"))
+    return rows.select(F.struct(*highest)).scalar()
 
 
 def _run_id(origin: str, group: Column) -> Column:
@@ -60,19 +63,19 @@ def missing_groups(batches: DataFrame, configs: DataFrame, runs: DataFrame) -> D
     `parent_run_id` is the template as it was at that time. It is looked up within each profile,
     so that a history is never repeated for each batch or config.
     """
-    index = ScopeIndex(configs, runs)
     profile = F.unhex(F.sha2(F.to_json(F.struct(*PROFILE)), 224)).alias("profile")
     profiles = materialize(
-        index.with_profile(named_runs(runs)).select(
+        with_profile(configs, named_runs(runs)).select(
             *PROFILE, profile, "batch_id", "created_at", template_rank().alias("rank")
         )
     )
-    in_scope = index.match(profiles.select("profile", *PROFILE).distinct())
+    matches = ScopeIndex(configs, profiles).match(profiles.select("profile", *PROFILE).distinct())
+    in_scope = materialize(matches.drop("slots", "stems"))
     started = batches.where(F.isnotnull("asset_version")).select(
         "batch_id", "config_id", "asset_version", F.col("started_at").alias("at")
     )
     submitted = profiles.select("batch_id", "profile", F.lit(True).alias("submitted")).distinct()
-    due = skew_join(in_scope.drop("slots", "stems"), started, ["config_id"]).join(
+    due = product_join(in_scope, started, ["config_id"]).join(
         submitted, ["batch_id", "profile"], "left"
     )
     created = profiles.groupBy("profile", F.col("created_at").alias("at")).agg(
@@ -88,3 +91,31 @@ def missing_groups(batches: DataFrame, configs: DataFrame, runs: DataFrame) -> D
         .drop("n")
     )
     return skew_join(missing, configs.select("config_id", "watched"), ["config_id"])
+
+
+def unfinished_groups(
+    configs: DataFrame, batches: DataFrame, runs: DataFrame, events: DataFrame, now: Column
+) -> DataFrame:
+    """The groups that never completed in a config's latest batch, once its deadline has passed.
+
+    Each has that `failed_batch_id`, its `asset_version`, and the present template's `parent_run_id`.
+    """
+    latest = latest_by(batches, ["config_id"], ["started_at", "batch_id"])
+    overdue = latest.where(F.isnotnull("asset_version") & (into_wait(F.col("timeout_s")) < now))
+    scopes = configs.select("config_id", "watched", "model_groups")
+    due = materialize(scopes.join(overdue, "config_id"))
+    members = materialize(
+        skew_join(runs, due, ["batch_id"]).select("config_id", "run_id", "display_name", "inputs")
+    )
+    groups = (
+        filter_in_scope(due, members.drop("config_id"))
+        .join(members, ["run_id", "config_id"], "semi")
+        .join(completion_times(events), "run_id", "left")
+        .groupBy("config_id", "group_name")
+        .agg(F.count("completed_at").alias("n_completed"))
+        .where("n_completed = 0")
+        .join(parent_runs(due, runs), ["config_id", "group_name"])
+    )
+    return skew_join(groups, due, ["config_id"]).selectExpr(
+        "config_id", "group_name", "batch_id AS failed_batch_id", "asset_version", "parent_run_id"
+    )

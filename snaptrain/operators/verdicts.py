@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from snaptrain.functions.clock import (
     MICROS_PER_SECOND,
     ceil_div,
+    floor_div,
     micros_between,
     seconds_between,
     week_number,
@@ -30,6 +31,7 @@ from snaptrain.sources.scratch import materialize
 SUCCEEDED = "succeeded"
 HAS_FAILED = "failed"
 TIMED_OUT = "timed_out"
+WAITING = "waiting"
 
 VERDICT_COLUMNS = ["batch_id", "n_runs", "verdict", "settled_at", "n_failed"]
 
@@ -140,6 +142,14 @@ def decide_batches(
     return decided.where(F.coalesce("settled_at", "last_poll_at") < before)
 
 
+def as_seen_at(decided: DataFrame, now: Column) -> DataFrame:
+    """What the polls up to `now` tell of `decide_batches`: `WAITING`, unless settled or overdue."""
+    has_settled = F.col("settled_at") <= now
+    unsettled = F.when(into_wait(F.col("timeout_s")) < now, TIMED_OUT).otherwise(WAITING)
+    known = {name: F.when(has_settled, F.col(name)) for name in ("verdict", "settled_at", "n_failed")}
+    return decided.withColumns(known | {"verdict": known["verdict"].otherwise(unsettled)})
+
+
 def batch_verdict(
     batches: DataFrame,
     runs: DataFrame,
@@ -165,6 +175,22 @@ def _last_status(changes: DataFrame, *keep: str) -> DataFrame:
     return changes.groupBy("run_id", *keep).agg(F.max_by("status", "poll").alias("status"))
 
 
+def wait_so_far(
+    batches: DataFrame,
+    runs: DataFrame,
+    events: DataFrame,
+    now: Column,
+    failures: Sequence[str] = (FAILED,),
+) -> tuple[DataFrame, DataFrame]:
+    """The batches `as_seen_at` `now`, and `runs` with their `status` at the last poll made."""
+    changes = _stored_changes(batches, runs, events)
+    judged = materialize(as_seen_at(_settle(batches, runs, changes, failures), now))
+    delay = F.col("delay_s").cast("bigint") * MICROS_PER_SECOND
+    last_poll = F.least("settled_poll", floor_div(micros_between("started_at", now), delay))
+    seen = skew_join(changes, judged, ["batch_id"]).where(F.col("poll") <= last_poll)
+    return judged, runs.join(_last_status(seen), "run_id", "left")
+
+
 def failed_runs(
     batches: DataFrame, runs: DataFrame, events: DataFrame, failures: Sequence[str] = (FAILED,)
 ) -> DataFrame:

@@ -3,8 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame
-
-_EXAMPLES = 5
+from pyspark.sql import functions as F
 
 logger = logging.getLogger("snaptrain")
 
@@ -14,12 +13,13 @@ class JobError(RuntimeError):
 
 
 def report(problems: DataFrame, what: str, strict: bool = False) -> None:
-    """Log the number of `problems` and a few of them; if `strict`, any raise a `JobError`."""
-    n_problems = problems.count()
+    """Log how many `problems` there are, with two examples; if `strict`, any raise a `JobError`."""
+    row = F.struct("*")
+    n_problems, *examples = problems.select(F.count("*"), F.min(row), F.max(row)).first()
     if not n_problems:
         return
-    examples = ", ".join(str(row.asDict()) for row in problems.take(_EXAMPLES))
-    message = f"{what}: {n_problems}, such as {examples}"
+    shown = ", ".join(dict.fromkeys(str(example.asDict()) for example in examples))
+    message = f"{what}: {n_problems}, such as {shown}"
     logger.error(message)
     if strict:
         raise JobError(message)

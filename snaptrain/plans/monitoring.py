@@ -8,15 +8,21 @@ from pyspark.sql import functions as F
 
 from snaptrain.functions.clock import instant
 from snaptrain.operators.history import model_version_history
-from snaptrain.operators.status import FAILED
-from snaptrain.operators.verdicts import SUCCEEDED, batch_verdict
+from snaptrain.operators.status import COMPLETED, FAILED, has_status
+from snaptrain.operators.verdicts import SUCCEEDED, WAITING, batch_verdict, wait_so_far
 from snaptrain.plans.errors import report
+from snaptrain.plans.submission import Submission, submit_runs
+from snaptrain.sources.scratch import materialize
 from snaptrain.sources.tables import BATCHES, RUNS, STATUS_EVENTS, Table
 from snaptrain.sources.workspace import Workspace
 
 BATCH_VERDICTS = Table(
     "batch_verdicts",
     "batch_id bigint, n_runs bigint, verdict string, settled_at timestamp, n_failed bigint",
+    key=("batch_id",),
+)
+FAILED_RUNS = Table(
+    "failed_runs", "run_id string, batch_id bigint, display_name string", key=("run_id",)
 )
 MODEL_VERSIONS = Table(
     "model_versions",
@@ -30,17 +36,56 @@ def record_verdicts(
     now: datetime | None = None,
     failures: Sequence[str] = (FAILED,),
     strict: bool = False,
+    submitted_at: datetime | None = None,
 ) -> DataFrame:
     """Write the verdict of every batch whose wait is over `now`; without a time, of all.
 
-    With `strict`, the job then ends with a `JobError` if a batch failed or timed out.
+    `submitted_at` limits the job to the batches that started then, and leaves other verdicts as
+    they are. With `strict`, it ends with a `JobError` if one of its batches failed or timed out.
     """
-    log = map(workspace.read, (BATCHES, RUNS, STATUS_EVENTS))
+    batches, *log = map(workspace.read, (BATCHES, RUNS, STATUS_EVENTS))
+    write = workspace.replace
+    if submitted_at is not None:
+        batches, write = batches.where(F.col("started_at") == instant(submitted_at)), workspace.upsert
     before = None if now is None else instant(now)
-    verdicts = workspace.replace(BATCH_VERDICTS, batch_verdict(*log, failures, before))
+    verdicts = write(BATCH_VERDICTS, batch_verdict(batches, *log, failures, before))
+    _report_verdicts(verdicts, strict)
+    return verdicts
+
+
+def submit_and_wait(
+    workspace: Workspace,
+    submission: Submission,
+    at: datetime,
+    failures: Sequence[str] = (FAILED,),
+    strict: bool = False,
+) -> DataFrame:
+    """Submit, unless that is done, and tell how this submission's batches stand `at` a time.
+
+    Each batch has its `verdict`, which may be 'waiting', and its `failed_groups` and
+    `pending_groups`. Batches whose wait is over go to `BATCH_VERDICTS` and `FAILED_RUNS`. To go on
+    waiting, call it again later. With `strict`, a failure or timeout among them is a `JobError`.
+    """
+    runs = submit_runs(workspace, submission).select(*FAILED_RUNS.columns, "group_name")
+    batches = workspace.read_commit(BATCHES, submission.label())
+    judged, runs = wait_so_far(batches, runs, workspace.read(STATUS_EVENTS), instant(at), failures)
+    runs, has_failed = materialize(runs), has_status(*failures)
+    verdicts = workspace.upsert(BATCH_VERDICTS, judged.where(F.col("verdict") != WAITING))
+    failed = workspace.upsert(FAILED_RUNS, runs.where(has_failed).join(verdicts, "batch_id", "semi"))
+    report(failed.select("display_name"), "Failed runs")
+    _report_verdicts(verdicts, strict)
+
+    lists = {"failed_groups": has_failed, "pending_groups": ~has_status(COMPLETED, *failures)}
+    groups = runs.groupBy("batch_id").agg(
+        *(F.collect_list(F.when(holds, F.col("group_name"))).alias(n) for n, holds in lists.items())
+    )
+    ordered = {name: F.sort_array(F.coalesce(name, F.array())) for name in lists}
+    return judged.join(groups, "batch_id", "left").withColumns(ordered)
+
+
+def _report_verdicts(verdicts: DataFrame, strict: bool) -> None:
     unsuccessful = verdicts.where(F.col("verdict") != SUCCEEDED).select("batch_id", "verdict")
     report(unsuccessful, "Batches that failed or timed out", strict)
-    return verdicts
 
 
 def record_model_versions(workspace: Workspace) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from snaptrain.functions.clock import instant
 from snaptrain.operators import catalog, registration
+from snaptrain.plans.steps import side_by_side
+from snaptrain.sources.scratch import materialize
 from snaptrain.sources.tables import ASSETS, DATASTORES, REGISTRATIONS, Table
 from snaptrain.sources.workspace import Workspace
 
@@ -19,15 +21,18 @@ PUBLISHED_VERSIONS = Table(
     " pinned_name string, live_name string",
     key=("request_id",),
 )
+# The whole catalog after the latest registration, in one folder for readers outside a workspace.
+MERGED_CATALOG = Table("merged_catalog", ASSETS.ddl)
 
 
-def upsert_datastores(workspace: Workspace, label: str | None = None) -> DataFrame:
-    """Write the datastores merged with those requested; return them with the `action` taken."""
-    accepted = registration.accepted_requests(workspace.read(REGISTRATIONS))
+def upsert_datastores(
+    workspace: Workspace, accepted: DataFrame, label: str | None = None
+) -> DataFrame:
+    """Write the datastores merged with those of `accepted` requests; return each with its `action`."""
     merged = registration.merge_datastores(
         workspace.read(DATASTORES), registration.requested_datastores(accepted)
     )
-    workspace.replace(DATASTORES, merged, label)
+    workspace.upsert(DATASTORES, merged, label)
     return merged
 
 
@@ -46,12 +51,20 @@ def register_datasets(workspace: Workspace, label: str | None = None) -> DataFra
     also skips the steps that were finished.
     """
     requests = workspace.read(REGISTRATIONS)
-    accepted = registration.accepted_requests(requests)
-    workspace.upsert(REJECTED_REQUESTS, registration.rejected_requests(requests), label)
-    upsert_datastores(workspace, label)
+    accepted, _ = side_by_side(
+        workspace.spark,
+        lambda: materialize(registration.accepted_requests(requests)),
+        lambda: workspace.upsert(REJECTED_REQUESTS, registration.rejected_requests(requests), label),
+    )
+    upsert_datastores(workspace, accepted, label)
     entries = registration.requested_entries(accepted)
-    workspace.replace(ASSETS, registration.merge_catalog(workspace.read(ASSETS), entries), label)
-    return publish_versions(workspace, accepted, label)
+    workspace.upsert(ASSETS, registration.changed_entries(workspace.read(ASSETS), entries), label)
+    published, _ = side_by_side(
+        workspace.spark,
+        lambda: publish_versions(workspace, accepted, label),
+        lambda: workspace.replace(MERGED_CATALOG, workspace.read(ASSETS), label),
+    )
+    return published
 
 
 def published_entries(published: DataFrame) -> DataFrame:

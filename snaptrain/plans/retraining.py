@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from snaptrain.operators.configs import with_version
 from snaptrain.operators.keyed import skew_join
+from snaptrain.operators.planning import parent_runs
 from snaptrain.operators.status import FAILED, has_status
 from snaptrain.operators.verdicts import HAS_FAILED, SUCCEEDED
 from snaptrain.plans.errors import report
 from snaptrain.plans.registration import published_entries, register_datasets
+from snaptrain.plans.steps import side_by_side
 from snaptrain.plans.submission import (
     CONFIG_ERRORS,
     Submission,
@@ -70,11 +72,17 @@ def refresh_cycle(
     `RUN_MODELS`, each with its config's `verdict`. Repeating it with the same `now` resumes it.
     """
     label = Submission(now).label("refresh")
-    published = published_entries(register_datasets(workspace, label))
     valid = check_configs(workspace, label).where("is_valid")
-    unpinned = valid.withColumn("data_version", F.lit(None).cast("string"))
-    configs = with_version(unpinned, published).where(F.isnotnull("asset_version"))
-    submitted = submit_configs(workspace, configs, workspace.read(RUNS), now, label)
+
+    def register() -> DataFrame:
+        published = published_entries(register_datasets(workspace, label))
+        unpinned = valid.withColumn("data_version", F.lit(None).cast("string"))
+        return with_version(unpinned, published).where(F.isnotnull("asset_version"))
+
+    def find_parents() -> DataFrame:
+        return parent_runs(valid, workspace.read(RUNS))
+
+    submitted = submit_configs(workspace, register, find_parents, now, label)
     models = _train(workspace, submitted, trainer, label)
     outcomes = _conclude(workspace, models, label, strict)
     return skew_join(models, outcomes.selectExpr("config_id", "outcome AS verdict"), ["config_id"])
@@ -91,18 +99,30 @@ def _fit(workspace: Workspace, submitted: DataFrame, trainer: Trainer | None) ->
 def _train(
     workspace: Workspace, submitted: DataFrame, trainer: Trainer | None, label: str
 ) -> DataFrame:
-    """Write each submitted run's model, and only then log the status with which it ended."""
     models = workspace.read_commit(RUN_MODELS, label)
     if models is None:
         models = workspace.append(RUN_MODELS, _fit(workspace, submitted, trainer), label)
-    ended = F.col("created_at")
-    events = models.withColumns({"seq": F.lit(0), "event_ts": ended, "received_at": ended})
-    workspace.append(STATUS_EVENTS, events, label)
-    report(models.where(has_status(FAILED)).select("display_name", "error"), "Failed runs")
     return models
 
 
 def _conclude(workspace: Workspace, models: DataFrame, label: str, strict: bool) -> DataFrame:
+    """Now that the `models` are written, log how each run ended and each config's outcome."""
+    ended = F.col("created_at")
+    events = models.withColumns({"seq": F.lit(0), "event_ts": ended, "received_at": ended})
+    failures = models.where(has_status(FAILED)).select("display_name", "error")
+    outcomes, *_ = side_by_side(
+        workspace.spark,
+        lambda: workspace.append(RETRAIN_OUTCOMES, _outcomes(workspace, models, label), label),
+        lambda: workspace.append(STATUS_EVENTS, events, label),
+        lambda: report(failures, "Failed runs"),
+    )
+    if strict:
+        unsuccessful = outcomes.where(F.col("outcome") != SUCCEEDED)
+        report(unsuccessful.select("config_id", "outcome"), "Configs that did not succeed", strict)
+    return outcomes.drop("submitted_at")
+
+
+def _outcomes(workspace: Workspace, models: DataFrame, label: str) -> DataFrame:
     failed, submitted_at = has_status(FAILED), F.col("created_at").alias("submitted_at")
     trained = models.groupBy("config_id", "asset_version", submitted_at).agg(
         F.when(F.bool_or(failed), HAS_FAILED).otherwise(SUCCEEDED).alias("outcome"),
@@ -118,10 +138,4 @@ def _conclude(workspace: Workspace, models: DataFrame, label: str, strict: bool)
         F.lit(0).alias("n_failed"),
         F.array().alias("failed_groups"),
     )
-    outcomes = workspace.append(
-        RETRAIN_OUTCOMES, trained.unionByName(untrained, allowMissingColumns=True), label
-    )
-    if strict:
-        unsuccessful = outcomes.where(F.col("outcome") != SUCCEEDED)
-        report(unsuccessful.select("config_id", "outcome"), "Configs that did not succeed", strict)
-    return outcomes.drop("submitted_at")
+    return trained.unionByName(untrained, allowMissingColumns=True)

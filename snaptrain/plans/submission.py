@@ -6,6 +6,7 @@ it, each under the same label, and a restart does only the copies that are missi
 """
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -21,14 +22,16 @@ from snaptrain.operators.planning import parent_runs
 from snaptrain.operators.runs import listed_runs
 from snaptrain.operators.submission import (
     clone_templates,
-    highest,
+    highest_ids,
     is_from,
     missing_groups,
+    unfinished_groups,
     with_batch_ids,
 )
 from snaptrain.plans.errors import report
+from snaptrain.plans.steps import side_by_side
 from snaptrain.sources.scratch import materialize
-from snaptrain.sources.tables import ASSETS, BATCHES, RETRAIN_CONFIGS, RUNS, Table
+from snaptrain.sources.tables import ASSETS, BATCHES, RETRAIN_CONFIGS, RUNS, STATUS_EVENTS, Table
 from snaptrain.sources.workspace import Workspace
 
 REJECTED_CONFIGS = Table("rejected_configs", f"{RETRAIN_CONFIGS.ddl}, problem string")
@@ -39,13 +42,18 @@ SUBMISSIONS = Table(
     f"{RUNS.ddl}, config_id bigint, group_name string, asset_version string,"
     " watched array<struct<slot: string, asset: string>>, timeout_s int, delay_s int",
 )
+RETRIES = Table(
+    "retries",
+    "config_id bigint, group_name string, failed_batch_id bigint, asset_version string,"
+    " parent_run_id string",
+)
 
 # Why a config submits nothing.
 INVALID_CONFIG = "invalid_config"
 NO_SCOPE = "no_scope"
 NO_VERSION = "no_version"
 
-_SUBMITTED, _RESUMED = "run", "resumed"
+_SUBMITTED, _RESUMED, _RETRIED = "run", "resumed", "retried"
 
 
 @dataclass(frozen=True)
@@ -67,7 +75,7 @@ class Submission:
 
 def check_configs(workspace: Workspace, label: str | None = None) -> DataFrame:
     """Validate the configs, quarantine the invalid ones, and return them all."""
-    configs = validate_configs(workspace.read(RETRAIN_CONFIGS))
+    configs = materialize(validate_configs(workspace.read(RETRAIN_CONFIGS)))
     workspace.replace(REJECTED_CONFIGS, configs.where(~F.col("is_valid")), label)
     return configs
 
@@ -89,28 +97,47 @@ def submit_runs(workspace: Workspace, submission: Submission) -> DataFrame:
     if submission.groups is not None:
         configs = configs.fillna({"model_groups": submission.groups})
         runs = listed_runs(runs, submission.groups)
-    versioned = with_version(configs, workspace.read(ASSETS))
-    return submit_configs(workspace, versioned, runs, submission.now, label)
+    return submit_configs(
+        workspace,
+        lambda: with_version(configs, workspace.read(ASSETS)),
+        lambda: parent_runs(configs.where("is_valid"), runs),
+        submission.now,
+        label,
+    )
 
 
 def submit_configs(
-    workspace: Workspace, configs: DataFrame, runs: DataFrame, now: datetime, label: str
+    workspace: Workspace,
+    find_versions: Callable[[], DataFrame],
+    find_parents: Callable[[], DataFrame],
+    now: datetime,
+    label: str,
 ) -> DataFrame:
-    """Submit validated `configs` at their `asset_version`, with templates taken from `runs`.
+    """Submit the validated configs that `find_versions` returns with their `asset_version`.
 
-    A config that can submit nothing goes to `CONFIG_ERRORS` and does not hold up the others.
+    `find_parents` gives their `parent_runs`. The two run side by side, and not at all once the plan
+    is written. A config that can submit nothing goes to `CONFIG_ERRORS` and holds up no other.
     """
     submitted = workspace.read_commit(SUBMISSIONS, label)
-    if submitted is None:
-        parents = materialize(parent_runs(configs.where("is_valid"), runs))
-        configs = materialize(configs)
-        errors = _config_errors(configs, parents).withColumn("submitted_at", instant(now))
-        workspace.append(CONFIG_ERRORS, errors, label)
-        ready = configs.where(F.col("is_valid") & F.isnotnull("asset_version"))
-        submitted = record_submission(workspace, ready, parents, now, _SUBMITTED, label)
-    record_runs_and_batches(workspace, submitted, label)
     errors = workspace.read_commit(CONFIG_ERRORS, label)
-    report(errors.drop("submitted_at"), "Configs that submitted nothing")
+    if submitted is None or errors is None:
+        configs, parents = side_by_side(
+            workspace.spark,
+            lambda: materialize(find_versions()),
+            lambda: materialize(find_parents()),
+        )
+        problems = _config_errors(configs, parents).withColumn("submitted_at", instant(now))
+        ready = configs.where(F.col("is_valid") & F.isnotnull("asset_version"))
+        errors, submitted = side_by_side(
+            workspace.spark,
+            lambda: workspace.append(CONFIG_ERRORS, problems, label),
+            lambda: record_submission(workspace, ready, parents, now, _SUBMITTED, label),
+        )
+    side_by_side(
+        workspace.spark,
+        lambda: record_runs_and_batches(workspace, submitted, label),
+        lambda: report(errors.drop("submitted_at"), "Configs that submitted nothing"),
+    )
     return submitted
 
 
@@ -131,15 +158,21 @@ def record_submission(
     now: datetime,
     origin: str,
     label: str,
+    templates: DataFrame | None = None,
 ) -> DataFrame:
-    """Write to `SUBMISSIONS` a batch for each config and `asset_version`, with a run per parent."""
-    runs, earlier = workspace.read(RUNS), workspace.read(SUBMISSIONS)
+    """Write to `SUBMISSIONS` a batch for each config and `asset_version`, with a run per parent.
+
+    The parents' rows are taken from `templates` if given, and otherwise from the history.
+    """
+    runs = workspace.read(RUNS)
+    highest = highest_ids(runs, workspace.read(BATCHES), workspace.read(SUBMISSIONS))
     batches = with_batch_ids(
         configs.select("config_id", "asset_version", "watched", "timeout_s", "delay_s"),
-        above=highest("batch_id", workspace.read(BATCHES), runs, earlier),
+        above=highest["batch_id"],
     )
     plan = skew_join(parents, batches, ["config_id"])
-    clones = clone_templates(plan, runs, instant(now), origin, highest("list_pos", runs, earlier))
+    templates = runs if templates is None else templates
+    clones = clone_templates(plan, templates, instant(now), origin, highest["list_pos"])
     return workspace.append(SUBMISSIONS, clones, label)
 
 
@@ -158,7 +191,30 @@ def resume_batches(workspace: Workspace, now: datetime) -> DataFrame:
     missing = missing_groups(batches, workspace.read(RETRAIN_CONFIGS), runs).join(
         resumed.select("batch_id", group_name), ["batch_id", "group_name"], "anti"
     )
-    above = highest("list_pos", history, workspace.read(SUBMISSIONS))
+    above = highest_ids(history, workspace.read(SUBMISSIONS))["list_pos"]
     added = workspace.append(RUNS, clone_templates(missing, runs, instant(now), _RESUMED, above))
     versions = batches.select("batch_id", "config_id", "asset_version")
     return skew_join(added.select("*", group_name), versions, ["batch_id"])
+
+
+def retry_failed_groups(workspace: Workspace, now: datetime) -> DataFrame:
+    """Submit again, on the same version, the groups that never completed in a config's last batch.
+
+    Returns their `SUBMISSIONS` with the `failed_batch_id`. Retries are never retried or cloned
+    themselves. Repeating the job with the same `now` resumes it.
+    """
+    label = Submission(now).label("retry")
+    configs = check_configs(workspace, label).where("is_valid")
+    retries = workspace.read_commit(RETRIES, label)
+    if retries is None:
+        own = workspace.read(SUBMISSIONS).where(is_from(_RETRIED)).select("batch_id").distinct()
+        batches = workspace.read(BATCHES).join(own, "batch_id", "anti")
+        log = workspace.read(RUNS).where(~is_from(_RETRIED)), workspace.read(STATUS_EVENTS)
+        due = unfinished_groups(configs, batches, *log, instant(now))
+        retries = workspace.append(RETRIES, due, label)
+    retrying = configs.join(retries.select("config_id", "asset_version").distinct(), "config_id")
+    parents = retries.select("config_id", "group_name", "parent_run_id")
+    submitted = record_submission(workspace, retrying, parents, now, _RETRIED, label)
+    record_runs_and_batches(workspace, submitted, label)
+    key = ["config_id", "group_name"]
+    return submitted.join(retries.select(*key, "failed_batch_id"), key)

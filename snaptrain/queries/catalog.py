@@ -14,7 +14,7 @@ def register_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole registration job and return the catalog that it wrote."""
     workspace = Workspace.temporary(spark, folder)
     jobs.register_datasets(workspace)
-    return workspace.read(ASSETS)
+    return workspace.read(jobs.MERGED_CATALOG)
 
 
 def _register_kind(spark: SparkSession, folder: str, kind: str) -> DataFrame:
@@ -42,7 +42,9 @@ def repair_registrations(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_datastores(spark: SparkSession, folder: str) -> DataFrame:
     """Create or update a datastore for each requested container; return the merged table."""
-    return jobs.upsert_datastores(Workspace.temporary(spark, folder))
+    workspace = Workspace.temporary(spark, folder)
+    accepted = registration.accepted_requests(workspace.read(REGISTRATIONS))
+    return jobs.upsert_datastores(workspace, accepted)
 
 
 def stamp_versions(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,6 +67,13 @@ def resume_batches(spark: SparkSession, folder: str) -> DataFrame:
     return added.select("batch_id", "group_name", "config_id", "asset_version", "parent_run_id")
 
 
+def retry_failed_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Submit again, on the same version, the groups that a config's last batch never completed."""
+    return submission.retry_failed_groups(Workspace.temporary(spark, folder), NOW).select(
+        *submission.RETRIES.columns, or_empty(input_list("inputs")).alias("new_inputs")
+    )
+
+
 def retrain_models(spark: SparkSession, folder: str) -> DataFrame:
     """Validate, plan, submit and train every config; return each one's outcome."""
     return retraining.retrain_models(Workspace.temporary(spark, folder), submission.Submission(NOW))

@@ -69,6 +69,25 @@ GROUP BY b.batch_id, group_name, config_id, asset_version
 HAVING bool_or(created_at <= started_at) AND bool_and(s.batch_id IS DISTINCT FROM b.batch_id)
 """
 
+RETRY_FAILED_GROUPS = f"""
+WITH {SCOPES}, {CHECKED_CONFIGS},
+last_batches AS (
+    FROM batches
+    QUALIFY row_number() OVER (PARTITION BY config_id ORDER BY started_at DESC, batch_id DESC) = 1),
+unfinished AS (
+    SELECT config_id, group_name, batch_id AS failed_batch_id, asset_version
+    FROM last_batches JOIN scopes USING (config_id, batch_id) JOIN checked_configs USING (config_id)
+    LEFT JOIN status_events USING (run_id)
+    WHERE problem IS NULL AND asset_version IS NOT NULL
+        AND started_at + to_seconds(last_batches.timeout_s) < TIMESTAMPTZ '2025-07-07 08:00:00+00'
+    GROUP BY config_id, group_name, batch_id, asset_version
+    HAVING count(*) FILTER (status = 'Completed') = 0),
+plan AS (FROM templates JOIN unfinished USING (config_id, group_name)),
+{_REBOUND}
+SELECT config_id, group_name, failed_batch_id, asset_version, run_id AS parent_run_id, new_inputs
+FROM clones
+"""
+
 RETRAIN_MODELS = f"""
 WITH {PLAN}, {CHECKED_CONFIGS}, {planned_lines()},
 trained AS (

@@ -76,9 +76,10 @@ def test_upserting_datastores_again_changes_nothing(workspace_with):
         registrations=[request(1, "a_b"), request(2, "a-b"), request(3, "new")], datastores=stored
     )
 
-    merged = jobs.upsert_datastores(workspace)
+    accepted = registration.accepted_requests(workspace.read(REGISTRATIONS))
+    merged = jobs.upsert_datastores(workspace, accepted)
     once = values(workspace.read(DATASTORES))
-    jobs.upsert_datastores(workspace)
+    jobs.upsert_datastores(workspace, accepted)
 
     assert values(merged, "datastore", "container", "action") == [
         ("a_b", "a-b", "updated"),
@@ -115,3 +116,14 @@ def test_a_week_begins_with_mondays_refresh(workspace_with):
         ("a", MONDAY, 2, False),
         ("b", at(days=14), 1, True),
     ]
+
+
+def test_entries_that_reach_the_source_after_a_registration_are_read(workspace_with):
+    workspace = workspace_with(registrations=[request(1)], assets=[entry("earlier", "1")])
+    jobs.register_datasets(workspace)
+    workspace_with(assets=[entry("later", "1")], datastores=[{"datastore": "new", "updated_at": at()}])
+
+    names = ["earlier", "lake-orders-mltable", "lake-orders-uri"]
+    assert values(workspace.read(jobs.MERGED_CATALOG), "asset_name") == names
+    assert values(workspace.read(ASSETS), "asset_name") == [*names, "later"]
+    assert values(workspace.read(DATASTORES), "datastore") == ["lake", "new"]

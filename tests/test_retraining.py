@@ -10,7 +10,20 @@ from snaptrain.queries import retraining as queries
 from snaptrain.queries.retraining_sql import SUBMITTED_RUNS_WITHOUT_IDS
 from snaptrain.sources.tables import ASSETS, BATCHES, RUNS, STATUS_EVENTS
 from tests.comparison import assert_matches_sql
-from tests.rows import INPUTS, STAMP, URI, at, batch, config, entry, example, request, run, values
+from tests.rows import (
+    INPUTS,
+    STAMP,
+    URI,
+    at,
+    batch,
+    config,
+    entry,
+    events,
+    example,
+    request,
+    run,
+    values,
+)
 from tests.stopping import stop_after_every_write
 
 NOW = at(days=7)
@@ -161,3 +174,49 @@ def test_resuming_submits_only_missing_groups_from_the_template_of_the_time(work
     ]
     assert values(submission.resume_batches(workspace, NOW)) == []
     assert workspace.read(RUNS).count() == 6
+
+
+def test_waiting_follows_only_its_own_submission(workspace, workspace_with, caplog):
+    own, week = Submission(NOW), 7 * 24 * 3600
+
+    def wait(seconds, strict=False):
+        batches = monitoring.submit_and_wait(workspace, own, at(seconds, days=7), strict=strict)
+        return values(batches, "config_id", "verdict", "failed_groups", "pending_groups")
+
+    assert wait(0, True) == [(1, "waiting", [], ["model"]), (2, "waiting", [], ["model", "nodata"])]
+    endings = {(1, "model"): (31, "Completed"), (2, "nodata"): (1, "Failed")}
+    for row in workspace.read(submission.SUBMISSIONS).collect():
+        seconds, status = endings.get((row.config_id, row.group_name), (61, "Completed"))
+        workspace_with(status_events=events(row.run_id, (week + seconds, status)))
+
+    assert wait(60, True) == [(1, "succeeded", [], []), (2, "waiting", ["nodata"], ["model"])]
+    assert values(workspace.read(monitoring.BATCH_VERDICTS), "verdict") == ["succeeded"]
+    with pytest.raises(JobError, match="failed or timed out: 1,"):
+        wait(90, strict=True)
+    assert values(workspace.read(monitoring.BATCH_VERDICTS), "verdict") == ["failed", "succeeded"]
+    assert "nodata_20250310080000_" in caplog.text
+    assert workspace.read(RUNS).count() == 5
+
+
+def test_a_retry_submits_just_the_groups_that_never_completed(workspace_with):
+    workspace = workspace_with(
+        retrain_configs=[config(1, data_version="ignored"), config(2)],
+        batches=[batch(1), batch(2, asset_version="v2"), batch(3, config_id=2, timeout_s=7 * 86400)],
+        runs=[
+            *(run(group, f"{group}_{STAMP}_x", batch_id=2) for group in ("late", "failed", "silent")),
+            run("earlier batch", f"old_{STAMP}_x", batch_id=1),
+            run("still has time", f"open_{STAMP}_x", batch_id=3),
+            run("newest", "failed_20250401000000_x"),
+        ],
+        status_events=events("late", (999, "Completed")) + events("failed", (1, "Failed")),
+    )
+
+    retried, _ = stop_after_every_write(lambda: submission.retry_failed_groups(workspace, NOW))
+
+    found = values(retried, "group_name", "failed_batch_id", "parent_run_id", "inputs")
+    rebound = list(REBOUND.items())
+    assert found == [("failed", 2, "newest", rebound), ("silent", 2, "silent", rebound)]
+    assert values(workspace.read(BATCHES).where("batch_id > 3"), "started_at") == [NOW]
+    assert workspace.read(RUNS).count() == 8
+    again = submission.retry_failed_groups(workspace, at(-1, days=7))
+    assert values(again, "group_name", "failed_batch_id", "parent_run_id", "inputs") == found

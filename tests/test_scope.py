@@ -2,7 +2,7 @@ import pytest
 
 from snaptrain.operators import configs, scope
 from snaptrain.operators.runs import default_group_runs
-from snaptrain.operators.scope_index import stemmed_inputs, stemmer
+from snaptrain.operators.scope_index import MAX_LISTED_MARKS, with_profile
 from snaptrain.plans import submission
 from snaptrain.plans.errors import JobError
 from snaptrain.sources.tables import ASSETS, RETRAIN_CONFIGS, RUNS
@@ -53,16 +53,18 @@ def test_a_watched_asset_may_reach_into_the_version(workspace_with):
     assert values(counts, "config_id", "n_in_scope") == [(0, 1), (1, 3), (2, 4), (3, 4)]
 
 
-def test_an_asset_that_names_a_version_keeps_only_its_own_paths_whole(workspace_with):
-    paths = ["orders:2025", "orders:3", "other:2025", "bare"]
+@pytest.mark.parametrize("n_unrelated", [0, 400, MAX_LISTED_MARKS + 1])
+def test_an_asset_that_names_a_version_keeps_only_its_own_paths_whole(workspace_with, n_unrelated):
+    paths = ["orders:2025", "orders:3", "other:2025", "bare", None]
+    unrelated = [config(n + 2, [("s", f"unrelated{n}:2025")]) for n in range(n_unrelated)]
     workspace = workspace_with(
-        retrain_configs=[config(1, [("s", "orders:20")])],
-        runs=[run(path, inputs={"s": path}) for path in paths],
+        retrain_configs=[config(1, [("s", "orders:20")]), *unrelated],
+        runs=[run(str(path), inputs={"s": path}) for path in paths],
     )
-    watchers, runs = _tables(workspace)
 
-    stems = values(stemmed_inputs(runs, stemmer(watchers)), "stem")
-    assert stems == ["bare", "orders:", "orders:2025", "other:"]
+    stems = values(with_profile(*_tables(workspace)), "stems")
+    assert stems == [["bare"], ["orders:"], ["orders:2025"], ["other:"], [None]]
+    assert values(scope.filter_in_scope(*_tables(workspace)), "run_id") == ["orders:2025"]
 
 
 @pytest.mark.parametrize("select", [scope.filter_model_groups, scope.filter_in_scope])
