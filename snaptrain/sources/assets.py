@@ -2,32 +2,57 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from snaptrain.functions.clock import as_utc
+from snaptrain.functions.clock import as_utc, instant
+from snaptrain.sources import files
 from snaptrain.sources.tables import ASSETS, TRAINING_ROWS, Table
 from snaptrain.sources.workspace import Workspace
 
+# How to read the entries whose `table_uri` is a location of their own.
+TABLE_DEFINITIONS = Table(
+    "table_definitions",
+    "asset_name string, asset_version string, file_format string, options map<string, string>,"
+    " commit_column string",
+    key=ASSETS.key,
+)
+
 
 def read_asset(
     workspace: Workspace, name: str, version: str | None = None, table: Table = TRAINING_ROWS
 ) -> DataFrame:
-    """The rows of `table` that a catalog entry stands for; by default the latest version's.
+    """The rows that a catalog entry stands for; by default the latest version's.
 
-    A pinned entry always gives the same rows, and a live one those that are there now.
+    A pinned entry always gives the same rows, and a live one those that are there now. A table
+    that was registered where it lies is read there, with its own columns. Any other entry stands
+    for the rows of `table` that have its `table_uri`. An unknown entry is a `LookupError`.
     """
     entries = workspace.read(ASSETS).where(F.col("asset_name") == name)
     if version is not None:
         entries = entries.where(F.col("asset_version") == version)
-    newest_first = entries.orderBy(F.desc("asset_version"))
-    entry = newest_first.select("table_uri", F.unix_micros("as_of").alias("as_of")).first()
-    if entry is None:
+    defined = entries.join(workspace.read(TABLE_DEFINITIONS), list(ASSETS.key), "left")
+    found = defined.orderBy(F.desc("asset_version")).limit(1).toArrow().to_pylist()
+    if not found:
         raise LookupError(f"The catalog has no asset {name!r} with version {version or 'any'}.")
-    rows = workspace.read(table).where(F.col("table_uri") == entry.table_uri)
-    if entry.as_of is None:
+    (entry,) = found
+    if entry["file_format"] is None:
+        rows = workspace.read(table).where(F.col("table_uri") == entry["table_uri"])
+    else:
+        reader = workspace.spark.read.options(**dict(entry["options"]))
+        rows = reader.load(files.literal(entry["table_uri"]), entry["file_format"])
+    if entry["as_of"] is None:
         return rows
-    return rows.where(F.col("committed_at") <= F.timestamp_micros(F.lit(entry.as_of)))
+    return rows.where(is_committed(rows, entry["commit_column"] or "committed_at", entry["as_of"]))
+
+
+def is_committed(rows: DataFrame, column: str, as_of: datetime) -> Column:
+    """Whether the time in `column` is at or before `as_of`. Dates and times without a zone are UTC."""
+    if isinstance(rows.select(column).schema[0].dataType, TimestampType):
+        return F.col(column) <= instant(as_of)
+    wall_clock = F.lit(as_utc(as_of).replace(tzinfo=None).isoformat())
+    return F.col(column).cast("timestamp_ntz") <= wall_clock.cast("timestamp_ntz")
 
 
 def read_delta(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
