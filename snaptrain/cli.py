@@ -9,12 +9,14 @@ from datetime import UTC, datetime, timedelta
 from snaptrain.operators.status import FAILED
 from snaptrain.plans import exchange, models, monitoring, registration, retraining, submission
 from snaptrain.plans.errors import JobError, logger
+from snaptrain.plans.own_tables import OwnTable, register_tables, retrain_table
 from snaptrain.plans.reports import REPORTS, write_report
 from snaptrain.plans.submission import Submission
 from snaptrain.session import build_session
 from snaptrain.sources.workspace import Workspace
 from snaptrain.streaming import catalog, data, status
 from snaptrain.streaming.runner import Pace
+from snaptrain.training.learner import Recipe
 from snaptrain.training.trainer import Trainer
 
 
@@ -25,6 +27,13 @@ def _trainer(name: str) -> Trainer:
         raise argparse.ArgumentTypeError(f"cannot create {name}: {error}") from error
 
 
+def _recipe(name: str) -> Recipe:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"cannot find {name}: {error}") from error
+
+
 _OPTIONS = {
     "now": {
         "type": datetime.fromisoformat,
@@ -38,9 +47,24 @@ _OPTIONS = {
     "name": {"choices": sorted(REPORTS), "required": True},
     "interval": {"help": "such as '1 minute'; without it the stream ends once it has caught up"},
     "files_per_batch": {"type": int, "help": "the most files in a micro-batch"},
-    "lateness": {"type": int, "help": "seconds an event may be late; by default without limit"},
+    "lateness": {"type": int, "default": 0, "help": "seconds to hold a verdict for late events"},
+    "complete": {"action": "store_true", "help": "no event will follow, so every wait is over"},
+    "at": {"type": datetime.fromisoformat, "help": "the time of the last poll, by default now"},
+    "submitted_at": {"type": datetime.fromisoformat, "help": "only the batches submitted then"},
+    "recipe": {
+        "type": _recipe,
+        "default": "snaptrain.training.trees:TREE_RECIPE",
+        "help": "a Recipe as module:name; by default trees of y on x1 to x4 per model_group",
+    },
+    "table": {"required": True, "help": "the name from which the asset names are made"},
+    "location": {"required": True, "help": "where the table lies"},
+    "commit_column": {"required": True, "help": "the column with each row's commit time"},
+    "file_format": {"default": "parquet", "help": "any format that Spark reads"},
 }
 _SUBMISSION = ("now", "version", "groups")
+_OWN_TABLE = ("table", "location", "commit_column", "file_format", "now")
+_JUDGING = ("failures", "strict")
+_WATCHING = ("now", "lateness", "complete", "failures")
 _PACE = ("interval", "files_per_batch")
 
 
@@ -52,6 +76,25 @@ def _retrain(workspace: Workspace, trainer: Trainer | None, strict: bool, **opti
     retraining.retrain_models(workspace, Submission(**options), trainer, strict)
 
 
+def _wait(
+    workspace: Workspace, at: datetime | None, failures: list[str], strict: bool, **options
+) -> None:
+    at = at or datetime.now(UTC)
+    batches = monitoring.submit_and_wait(workspace, Submission(**options), at, failures, strict)
+    logger.info("Batches by verdict: %s", dict(batches.groupBy("verdict").count().collect()))
+
+
+def _register_table(workspace: Workspace, table: str, now: datetime, **definition) -> None:
+    version = register_tables(workspace, [OwnTable(table, **definition)], now)
+    logger.info("Registered %s as version %s", table, version)
+
+
+def _retrain_table(
+    workspace: Workspace, table: str, now: datetime, recipe: Recipe, **definition
+) -> None:
+    retrain_table(workspace, OwnTable(table, **definition), recipe, now)
+
+
 def _train(workspace: Workspace, trainer: Trainer | None) -> None:
     if trainer is None:
         models.train_planned_groups(workspace)
@@ -67,11 +110,12 @@ def _awaited(start: Callable) -> Callable:
     return lambda workspace, **pace: start(workspace, Pace(**pace)).awaitTermination()
 
 
-def _watch(workspace: Workspace, lateness: int | None, failures: list[str], **pace) -> None:
-    bound = None if lateness is None else timedelta(seconds=lateness)
-    status.watch_batches(workspace, bound, Pace(**pace), failures).awaitTermination()
-    if bound is None:
-        status.close_batches(workspace, failures=failures)
+def _watch(
+    workspace: Workspace, now: datetime, lateness: int, complete: bool, failures: list[str], **pace
+) -> None:
+    delay = timedelta(seconds=lateness)
+    status.watch_batches(workspace, delay, Pace(**pace), failures).awaitTermination()
+    status.close_batches(workspace, None if complete else now - delay, failures)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -88,9 +132,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add("refresh", "register, then retrain", retraining.refresh_cycle, "now", "trainer", "strict")
     add("register", "register the requested datasets", registration.register_datasets)
+    add("register-table", "version a table where it lies", _register_table, *_OWN_TABLE)
+    add("retrain-table", "version a table and train on it", _retrain_table, *_OWN_TABLE, "recipe")
     add("retrain", "submit and train all configs", _retrain, *_SUBMISSION, "trainer", "strict")
     add("submit", "submit runs without training them", _submit, *_SUBMISSION)
-    add("verdicts", "decide the batches", monitoring.record_verdicts, "now", "failures", "strict")
+    add("wait", "submit once, and judge those batches", _wait, *_SUBMISSION, "at", *_JUDGING)
+    add("verdicts", "decide batches", monitoring.record_verdicts, "now", "submitted_at", *_JUDGING)
+    add("retry", "submit the groups that never completed", submission.retry_failed_groups, "now")
     add("check-configs", "quarantine invalid configs", submission.check_configs)
     add("check-scopes", "find configs with nothing to retrain", submission.check_scopes, "strict")
     add("repair", "add missing live entries", registration.repair_registrations, "now")
@@ -102,11 +150,13 @@ def _parser() -> argparse.ArgumentParser:
     add("train-ridge", "fit ridge models on the latest versions", models.train_ridge_models)
     add("train-classifiers", "fit classifiers on the latest versions", models.train_classifiers)
     add("train-pooled", "fit one classifier on all rows so far", _train_pooled, "now")
+    add("train-latest", "fit a recipe on the latest versions", models.train_latest, "recipe")
     add("backfill", "fit lines on every pinned version", models.backfill_models)
+    add("score", "score each row by the line of its time", models.score_rows)
     add("stream-register", "register new requests", _awaited(catalog.register_requests), *_PACE)
     add("stream-retrain", "submit on new versions", _awaited(catalog.retrain_on_version), *_PACE)
     add("stream-status", "track each run's status", _awaited(status.track_run_status), *_PACE)
-    add("stream-verdicts", "give batches their verdicts", _watch, *_PACE, "lateness", "failures")
+    add("stream-verdicts", "give batches their verdicts", _watch, *_PACE, *_WATCHING)
     add("stream-changes", "keep the keyed tables current", _awaited(data.merge_changes), *_PACE)
     add("stream-new-data", "count new rows per refresh", _awaited(data.count_new_data), *_PACE)
     return parser

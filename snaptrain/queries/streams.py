@@ -9,14 +9,11 @@ from snaptrain.streaming import catalog, data, status
 
 
 def stream_batch_verdict(spark: SparkSession, folder: str) -> DataFrame:
-    """Watch the status stream and give each batch one final verdict.
-
-    A stored log says nothing about the order of its files, so no bound on lateness is assumed.
-    """
+    """Watch the status stream to its end, by which every batch has its final verdict."""
     workspace = Workspace.temporary(spark, folder)
-    status.watch_batches(workspace, lateness=None).awaitTermination()
-    status.close_batches(workspace)
-    return workspace.read(status.FINAL_VERDICTS)
+    status.watch_batches(workspace).awaitTermination()
+    status.close_batches(workspace, now=None)
+    return status.current_verdicts(workspace)
 
 
 def stream_run_status(spark: SparkSession, folder: str) -> DataFrame:

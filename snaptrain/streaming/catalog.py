@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from snaptrain.operators import registration
 from snaptrain.operators.catalog import ENTRY_KEY
 from snaptrain.operators.configs import with_every_version
-from snaptrain.operators.keyed import skew_join
+from snaptrain.operators.keyed import latest_by, skew_join
 from snaptrain.operators.planning import parent_runs
 from snaptrain.operators.submission import is_from
 from snaptrain.plans.registration import REJECTED_REQUESTS, publish_versions
@@ -23,11 +23,24 @@ from snaptrain.plans.submission import (
 from snaptrain.sources.scratch import materialize
 from snaptrain.sources.tables import ASSETS, DATASTORES, REGISTRATIONS, RUNS, Table
 from snaptrain.sources.workspace import Workspace
-from snaptrain.streaming.runner import CATCH_UP, Pace, start
+from snaptrain.streaming.runner import CATCH_UP, Pace, for_streaming, start
 
 FIRINGS = Table("firings", "config_id bigint, asset_version string, ready_at timestamp")
 
-_SEEN_REQUESTS = Table("seen_requests", REGISTRATIONS.ddl)
+# The winning request so far for each datastore, and for each asset and version.
+_REQUEST = "requested_at timestamp, request_id bigint"
+_DATASTORE_CLAIMS = Table(
+    "datastore_claims",
+    f"datastore string, storage_account string, container string, {_REQUEST}",
+    key=("datastore",),
+    precedence=registration.REQUEST_ORDER,
+)
+_ENTRY_CLAIMS = Table(
+    "entry_claims",
+    f"asset_stem string, asset_version string, table_uri string, {_REQUEST}",
+    key=("asset_stem", "asset_version"),
+    precedence=registration.REQUEST_ORDER,
+)
 _SEEN_ENTRIES = Table(
     "seen_entries", "asset_name string, asset_version string, registered_at timestamp"
 )
@@ -35,28 +48,32 @@ _FIRING_KEY = ["config_id", "asset_version"]
 _TRIGGERED = "triggered"
 
 
-def _sharing(rows: DataFrame, arrived: DataFrame, keys: list[str]) -> DataFrame:
-    """The `rows` that share their `keys` with one that has just `arrived`."""
-    return skew_join(rows, arrived.select(keys).distinct(), keys, "semi")
+def _sharing(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The `rows` that share their `key` with one of the `others`."""
+    return skew_join(rows, others.select(key).distinct(), [key], "semi")
 
 
 def register_requests(workspace: Workspace, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the datastores and the catalog current from the stream of registration requests.
 
-    The names that a micro-batch touches are decided among all requests ever seen for them, so a
-    late older request never overwrites a newer one.
+    A request competes with the winner so far for each of its names, so a late older request never
+    overwrites a newer one.
     """
+    workspace = for_streaming(workspace)
 
     def register(requests: DataFrame, label: str) -> None:
-        requests = workspace.append(_SEEN_REQUESTS, requests, label)
         workspace.upsert(REJECTED_REQUESTS, registration.rejected_requests(requests), label)
-        arrived = registration.accepted_requests(requests)
-        seen = registration.accepted_requests(workspace.read(_SEEN_REQUESTS))
-        for_datastores = _sharing(seen, arrived, ["datastore"])
-        for_entries = _sharing(seen, arrived, ["asset_stem", "asset_version"])
-        workspace.upsert(DATASTORES, registration.requested_datastores(for_datastores), label)
-        workspace.upsert(ASSETS, registration.requested_entries(for_entries), label)
-        publish_versions(workspace, arrived, label)
+        accepted = materialize(registration.accepted_requests(requests))
+
+        def winners(claims: Table) -> DataFrame:
+            latest = latest_by(accepted.select(claims.columns), claims.key, claims.precedence)
+            claimed = workspace.upsert(claims, latest, label).select(*claims.key)
+            return workspace.read(claims).join(claimed, claimed.columns, "semi")
+
+        datastores = registration.requested_datastores(winners(_DATASTORE_CLAIMS))
+        workspace.upsert(DATASTORES, datastores, label)
+        workspace.upsert(ASSETS, registration.requested_entries(winners(_ENTRY_CLAIMS)), label)
+        publish_versions(workspace, accepted, label)
 
     stream = workspace.stream(REGISTRATIONS, pace.files_per_batch)
     return start(workspace, "register", stream, register, pace)
@@ -73,22 +90,31 @@ def retrain_on_version(
     fires once per version. Configs and templates are those at the start of the stream, and the
     runs that it submits never become its templates.
     """
-    configs = materialize(check_configs(workspace).where("is_valid AND n_watched > 0"))
-    parents = materialize(parent_runs(configs, workspace.read(RUNS).where(~is_from(_TRIGGERED))))
+    workspace = for_streaming(workspace)
+    configs = check_configs(workspace).where("is_valid AND n_watched > 0")
+    history = workspace.read(RUNS).where(~is_from(_TRIGGERED))
+    parents = materialize(parent_runs(configs, history))
+    templates = materialize(_sharing(history, parents.selectExpr("parent_run_id AS run_id"), "run_id"))
+    watches = configs.select("config_id", F.explode("watched.asset").alias("asset_name"))
 
     def fire(entries: DataFrame, label: str) -> None:
         arrived = workspace.append(_SEEN_ENTRIES, entries, label)
+        if not arrived.inputFiles():
+            return
         candidates = (
-            _sharing(workspace.read(_SEEN_ENTRIES), arrived, ["asset_version"])
+            _sharing(workspace.read(_SEEN_ENTRIES), arrived, "asset_version")
             .groupBy(ENTRY_KEY)
             .agg(F.max("registered_at").alias("registered_at"))
         )
-        complete = with_every_version(configs, candidates)
+        concerned = _sharing(configs, _sharing(watches, arrived, "asset_name"), "config_id")
+        complete = with_every_version(materialize(concerned), candidates)
         due = complete.join(workspace.read(FIRINGS), _FIRING_KEY, "anti")
         fired = workspace.append(FIRINGS, due, label)
-        if not fired.isEmpty():
+        if fired.inputFiles():
             batches = skew_join(fired, configs, ["config_id"])
-            submitted = record_submission(workspace, batches, parents, clock(), _TRIGGERED, label)
+            submitted = record_submission(
+                workspace, batches, parents, clock(), _TRIGGERED, label, templates
+            )
             record_runs_and_batches(workspace, submitted, label)
 
     return start(workspace, "retrain", workspace.stream(ASSETS, pace.files_per_batch), fire, pace)

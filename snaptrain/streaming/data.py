@@ -8,7 +8,7 @@ from snaptrain.functions.clock import next_refresh, version_stamp
 from snaptrain.operators.changes import CHANGE_ORDER, RECORD_KEY, deciding_changes, present_records
 from snaptrain.sources.tables import RECORD_CHANGES, TRAINING_ROWS, Table
 from snaptrain.sources.workspace import Workspace
-from snaptrain.streaming.runner import CATCH_UP, Pace, start, start_aggregation
+from snaptrain.streaming.runner import CATCH_UP, Pace, for_streaming, start, start_aggregation
 
 # Deletes stay in the table, so that a late older change cannot revive their record.
 LIVE_RECORDS = Table("live_records", RECORD_CHANGES.ddl, key=RECORD_KEY, precedence=CHANGE_ORDER)
@@ -24,7 +24,7 @@ def merge_changes(workspace: Workspace, pace: Pace = CATCH_UP) -> StreamingQuery
     """Merge the change log into `LIVE_RECORDS` as it arrives, in whatever order."""
 
     def merge(changes: DataFrame, label: str) -> None:
-        workspace.upsert(LIVE_RECORDS, deciding_changes(changes), label)
+        for_streaming(workspace).upsert(LIVE_RECORDS, deciding_changes(changes), label)
 
     stream = workspace.stream(RECORD_CHANGES, pace.files_per_batch)
     return start(workspace, "live", stream, merge, pace)

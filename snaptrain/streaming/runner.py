@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,6 +38,11 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def for_streaming(workspace: Workspace) -> Workspace:
+    """`workspace` making no commit for a write without rows, of which a stream has many."""
+    return replace(workspace, keeps_empty=False)
+
+
 def start(
     workspace: Workspace, name: str, stream: DataFrame, handle: Handler, pace: Pace
 ) -> StreamingQuery:
@@ -68,7 +73,7 @@ def start_aggregation(
         if workspace.read_commit(table, label) is not None:
             # The write is skipped on a replay, but only computing the batch saves its state.
             changed.write.format("noop").mode("append").save()
-        written = workspace.upsert(table, changed, label)
+        written = for_streaming(workspace).upsert(table, changed, label)
         if then:
             then(written, label)
 

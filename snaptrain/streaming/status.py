@@ -1,26 +1,27 @@
 """Follow the status log in place of polling: each run's status, and each batch's verdict."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from snaptrain.functions.clock import instant
 from snaptrain.operators import verdicts
 from snaptrain.operators.keyed import skew_join
 from snaptrain.operators.status import FAILED, deciding_event, has_status
 from snaptrain.plans.monitoring import BATCH_VERDICTS
+from snaptrain.sources.scratch import materialize
 from snaptrain.sources.tables import BATCHES, RUNS, STATUS_EVENTS, Table
 from snaptrain.sources.workspace import Workspace
-from snaptrain.streaming.runner import CATCH_UP, Pace, start, start_aggregation
+from snaptrain.streaming.runner import CATCH_UP, Pace, for_streaming, start, start_aggregation
 
 RUN_STATUS = Table(
     "run_status",
     "run_id string, status string, status_ts timestamp, n_events bigint, ever_failed boolean",
     key=("run_id",),
 )
-FINAL_VERDICTS = Table("final_verdicts", BATCH_VERDICTS.ddl)
 
 _EVENT = "event struct<event_ts: timestamp, seq: bigint, status: string>"
 _EVENT_BLOCKS = Table(
@@ -28,7 +29,12 @@ _EVENT_BLOCKS = Table(
     f"run_id string, block bigint, n_seen int, {_EVENT}, ever_failed boolean",
     key=("run_id", "block"),
 )
-_OPEN_SIGHTINGS = Table("open_sightings", f"batch_id bigint, run_id string, poll bigint, {_EVENT}")
+_SIGHTINGS = Table("sightings", f"batch_id bigint, run_id string, poll bigint, {_EVENT}")
+_UNMATCHED_EVENTS = Table("unmatched_events", STATUS_EVENTS.ddl)
+# A verdict that a late event takes back is stored as 'waiting'.
+_VERDICTS = Table("stream_verdicts", f"{BATCH_VERDICTS.ddl}, judged_at timestamp", key=("batch_id",))
+
+_EPOCH, _END_OF_TIME = datetime(1970, 1, 1, tzinfo=UTC), datetime(9999, 1, 1, tzinfo=UTC)
 
 
 def track_run_status(workspace: Workspace, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -67,38 +73,31 @@ def track_run_status(workspace: Workspace, pace: Pace = CATCH_UP) -> StreamingQu
 
 def watch_batches(
     workspace: Workspace,
-    lateness: timedelta | None,
+    lateness: timedelta = timedelta(0),
     pace: Pace = CATCH_UP,
     failures: Sequence[str] = (FAILED,),
 ) -> StreamingQuery:
-    """Append one verdict per batch to `FINAL_VERDICTS` as soon as no event can change it.
+    """Keep the `current_verdicts`: one for each batch that has settled or passed its deadline.
 
-    `lateness` is the longest that an event may take to arrive. A verdict is final once the clock is
-    that far past the poll that settled the batch, or past its last poll, so a batch whose runs fall
-    silent or never report times out too. With None, events may be arbitrarily late, and the
-    verdicts wait for `close_batches`.
+    No event is dropped. One that arrives late, or before its batch's row, still counts and corrects
+    the verdict. Holding the clock back by the usual `lateness` of events makes that rarer.
 
     The clock is the log's `received_at`. A stream with an interval and no limit on its files is
     never behind the log, so it also follows the real time, which passes without any event.
     """
+    workspace = for_streaming(workspace)
     # A limited micro-batch may mix fresh files with the start of a backlog that is still unread.
-    clock = F.min if pace.files_per_batch else F.max
-
-    def watch(events: DataFrame, label: str) -> None:
-        batches = _open_batches(workspace)
-        if batches.isEmpty():
-            return
-        polled = verdicts.polled_runs(batches, workspace.read(RUNS))
-        workspace.append(_OPEN_SIGHTINGS, verdicts.sightings(polled, events), label)
-        if lateness is None:
-            return
-        (received,) = events.select(F.unix_micros(clock("received_at"))).first()
+    clock = F.unix_micros((F.min if pace.files_per_batch else F.max)("received_at"))
+
+    def watch(arrived: DataFrame, label: str) -> None:
+        received, n_events = arrived.select(clock, F.count("run_id")).first()
+        news = _file_events(workspace, arrived.dropna(subset="run_id"), label) if n_events else None
         if received is not None:
-            horizon = F.timestamp_micros(F.lit(received - lateness // timedelta(microseconds=1)))
-            close_batches(workspace, horizon, failures)
+            now = _EPOCH + timedelta(microseconds=received) - lateness
+            _judge(workspace, now, failures, news, label)
 
     stream = workspace.stream(STATUS_EVENTS, pace.files_per_batch)
-    if lateness is None or not pace.interval or pace.files_per_batch:
+    if not pace.interval or pace.files_per_batch:
         return start(workspace, "verdicts", stream, watch, pace)
     # A checkpoint is tied to its sources, hence another name. Seeing events again is harmless.
     ticks = workspace.spark.readStream.format("rate").load().selectExpr("timestamp AS received_at")
@@ -107,25 +106,63 @@ def watch_batches(
 
 
 def close_batches(
-    workspace: Workspace, horizon: Column | None = None, failures: Sequence[str] = (FAILED,)
-) -> DataFrame:
-    """Make final the verdicts decided before `horizon`, up to which all events must have been seen.
+    workspace: Workspace, now: datetime | None, failures: Sequence[str] = (FAILED,)
+) -> None:
+    """After the stream has caught up, move its clock to `now` though no event says so.
 
-    Without a horizon the log is over, and every batch still open gets its verdict. A batch that has
-    one is never decided again, and its sightings are dropped.
+    None declares the log complete, so that every deadline has passed.
     """
-    batches, runs = _open_batches(workspace), workspace.read(RUNS)
-    seen = workspace.read(_OPEN_SIGHTINGS)
-    merged = verdicts.merge_sightings(seen)
-    decided = verdicts.decide_batches(batches, runs, merged, failures, before=horizon)
-    closed = workspace.append(FINAL_VERDICTS, decided)
-    if horizon is None:
-        workspace.replace(_OPEN_SIGHTINGS, seen.limit(0))
-    elif not closed.isEmpty():
-        still_open = skew_join(seen, workspace.read(FINAL_VERDICTS), ["batch_id"], "anti")
-        workspace.replace(_OPEN_SIGHTINGS, still_open)
-    return closed
-
-
-def _open_batches(workspace: Workspace) -> DataFrame:
-    return workspace.read(BATCHES).join(workspace.read(FINAL_VERDICTS), "batch_id", "anti")
+    _judge(for_streaming(workspace), now or _END_OF_TIME, failures)
+
+
+def current_verdicts(workspace: Workspace) -> DataFrame:
+    """The verdicts that `watch_batches` and `close_batches` have given so far."""
+    given = workspace.read(_VERDICTS).where(F.col("verdict") != verdicts.WAITING)
+    return given.select(BATCH_VERDICTS.columns)
+
+
+def _file_events(workspace: Workspace, events: DataFrame, label: str) -> DataFrame:
+    """Store and return the sightings in `events`, and keep those whose batch is not known yet."""
+    runs = workspace.read(RUNS).join(events.select("run_id").distinct(), "run_id", "semi")
+    clocks = verdicts.polled_batches(workspace.read(BATCHES))
+    located = skew_join(runs.select("run_id", "batch_id"), clocks, ["batch_id"], "left")
+    known = materialize(located.where(F.isnull("batch_id") | F.isnotnull("started_at")))
+    # In this order, a batch that appears before a replay can repeat an event but not lose it.
+    workspace.append(_UNMATCHED_EVENTS, skew_join(events, known, ["run_id"], "anti"), label)
+    return workspace.append(_SIGHTINGS, verdicts.sightings(known, events), label)
+
+
+def _judge(
+    workspace: Workspace,
+    now: datetime,
+    failures: Sequence[str],
+    news: DataFrame | None = None,
+    label: str | None = None,
+) -> None:
+    """Decide the batches that are waiting or in the `news`, and write the verdicts that change."""
+    outcome = F.struct(*verdicts.VERDICT_COLUMNS)
+    written = workspace.read(_VERDICTS).select("batch_id", "judged_at", outcome.alias("written"))
+    batches = verdicts.polled_batches(workspace.read(BATCHES)).join(written, "batch_id", "left")
+    is_due = F.isnull("written") | (F.col("written.verdict") == verdicts.WAITING)
+    if news is not None:
+        batches = batches.join(news.groupBy("batch_id").count(), "batch_id", "left")
+        is_due |= F.isnotnull("count")
+    due = materialize(batches.where(is_due))
+    lowest, highest = due.select(F.min("batch_id"), F.max("batch_id")).first()
+    if lowest is None:
+        return
+
+    def of_due(table: Table) -> DataFrame:
+        # Ids rise with time, so the range lets the scan skip the files of older batches.
+        recent = workspace.read(table).where(F.col("batch_id").between(lowest, highest))
+        return skew_join(recent, due.select("batch_id"), ["batch_id"], "semi")
+
+    runs = of_due(RUNS)
+    early = verdicts.sightings(verdicts.polled_runs(due, runs), workspace.read(_UNMATCHED_EVENTS))
+    seen = verdicts.merge_sightings(of_due(_SIGHTINGS).unionByName(early))
+    decided = verdicts.decide_batches(due, runs, seen, failures)
+    judged = verdicts.as_seen_at(
+        decided.withColumn("judged_at", F.greatest("judged_at", instant(now))), F.col("judged_at")
+    )
+    is_first = F.isnull("written") & (F.col("verdict") != verdicts.WAITING)
+    workspace.upsert(_VERDICTS, judged.where(is_first | (outcome != F.col("written"))), label)

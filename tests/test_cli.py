@@ -5,11 +5,11 @@ from dataclasses import replace
 import pytest
 
 from snaptrain.cli import main
-from snaptrain.plans.models import CUSTOM_MODELS
+from snaptrain.plans.models import CUSTOM_MODELS, LEARNED_MODELS
 from snaptrain.plans.reports import REPORTS
 from snaptrain.plans.retraining import RETRAIN_OUTCOMES
 from snaptrain.sources.tables import ASSETS, BATCHES
-from snaptrain.streaming.status import FINAL_VERDICTS
+from snaptrain.streaming.status import current_verdicts
 from tests.rows import at, batch, config, entry, events, example, request, run, values
 
 
@@ -52,7 +52,35 @@ def test_only_a_strict_job_exits_with_an_error(workspace):
 
 def test_a_stream_ends_once_it_has_caught_up(workspace):
     assert _run(workspace, "stream-verdicts", "--failures", "Failed", "Canceled") == 0
-    assert values(workspace.read(FINAL_VERDICTS), "verdict") == ["failed"]
+    assert values(current_verdicts(workspace), "verdict") == ["failed"]
+
+
+def test_a_stream_that_has_caught_up_leaves_a_waiting_batch_open(workspace, workspace_with):
+    _run(workspace, "stream-verdicts", "--now", at(5).isoformat())
+    assert values(current_verdicts(workspace)) == []
+
+    workspace_with(status_events=events("a", (8, "Completed"), first_seq=1))
+    _run(workspace, "stream-verdicts", "--now", at(10).isoformat())
+    assert values(current_verdicts(workspace), "verdict") == ["succeeded"]
+
+
+def test_old_failures_do_not_fail_a_new_submission(workspace):
+    submission = ["--now", at(days=7).isoformat(), "--strict"]
+
+    assert _run(workspace, "wait", *submission, "--at", at(3600, days=7).isoformat()) == 0
+    assert _run(workspace, "verdicts", *submission, "--submitted-at", at(days=7).isoformat()) == 0
+    assert _run(workspace, "wait", *submission, "--at", at(3601, days=7).isoformat()) == 1
+
+
+def test_a_table_is_registered_and_trained_on_where_it_lies(workspace):
+    table = ["--table", "own", "--location", f"{workspace.source}/training_rows.parquet"]
+    table += ["--commit-column", "committed_at"]
+
+    assert _run(workspace, "register-table", *table, "--now", "2025-01-01") == 0
+    assert _run(workspace, "retrain-table", *table, "--now", "2025-06-01") == 0
+    assert workspace.read(ASSETS).where("asset_name LIKE 'own-%'").count() == 4
+    saved = values(workspace.read(LEARNED_MODELS), "asset_version", "n_rows", "status")
+    assert saved == [("20250601000000", 2, "Failed")]
 
 
 def test_a_trainer_is_named_by_its_class(workspace):
@@ -79,7 +107,7 @@ def test_every_job_and_report_runs_with_its_defaults(workspace, capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     jobs = re.findall(r"^    ([a-z-]+) ", capsys.readouterr().out, re.MULTILINE)
-    calls = [[job] for job in jobs if job != "report"]
+    calls = [[job] for job in jobs if job not in ("report", "register-table", "retrain-table")]
     calls += [["report", "--name", name] for name in REPORTS]
 
     def run_alone(call: list[str]) -> int:

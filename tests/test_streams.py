@@ -2,6 +2,7 @@
 
 import time
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -38,7 +39,7 @@ def _run_with_stops(start) -> None:
 
 
 def test_live_table(shuffled_into_files):
-    workspace = shuffled_into_files("record_changes", 4)
+    workspace = shuffled_into_files("record_changes", 20)
     _run_with_stops(lambda: data.merge_changes(workspace, FILE_BY_FILE))
 
     records = data.live_records(workspace)
@@ -62,14 +63,14 @@ def test_run_status(shuffled_into_files):
 
 def test_verdicts_with_events_in_any_order(shuffled_into_files):
     workspace = shuffled_into_files("status_events", 3)
-    _run_with_stops(lambda: status.watch_batches(workspace, None, FILE_BY_FILE))
-    stop_after_every_write(lambda: status.close_batches(workspace))
+    _run_with_stops(lambda: status.watch_batches(workspace, pace=FILE_BY_FILE))
+    stop_after_every_write(lambda: status.close_batches(workspace, now=None))
 
-    final = workspace.read(status.FINAL_VERDICTS)
+    final = status.current_verdicts(workspace)
     assert_matches_sql(final, streams_sql.STREAM_BATCH_VERDICT, workspace.source)
 
 
-def test_a_verdict_is_written_as_soon_as_no_late_event_can_change_it(workspace_with):
+def test_a_verdict_is_written_once_the_usual_lateness_has_passed(workspace_with):
     workspace = workspace_with(
         batches=[batch(1), batch(2), batch(3)],
         runs=[run("quick", batch_id=1), run("overtaken", batch_id=2), run("silent", batch_id=3)],
@@ -78,7 +79,7 @@ def test_a_verdict_is_written_as_soon_as_no_late_event_can_change_it(workspace_w
     def verdicts_after(*arriving):
         workspace_with(status_events=[event for log in arriving for event in log])
         status.watch_batches(workspace, timedelta(seconds=30)).awaitTermination()
-        return values(workspace.read(status.FINAL_VERDICTS), "batch_id", "verdict")
+        return values(status.current_verdicts(workspace), "batch_id", "verdict")
 
     first = events("quick", (5, "Completed")), events("overtaken", (45, "Completed"), first_seq=1)
     assert verdicts_after(*first) == [(1, "succeeded")]
@@ -88,6 +89,39 @@ def test_a_verdict_is_written_as_soon_as_no_late_event_can_change_it(workspace_w
     assert verdicts_after(past_the_deadline) == [(1, "succeeded"), (2, "failed"), (3, "timed_out")]
 
 
+def _verdicts_after(workspace_with, **arriving):
+    workspace = workspace_with(**arriving)
+    status.watch_batches(workspace).awaitTermination()
+    return values(status.current_verdicts(workspace), "verdict", "settled_at")
+
+
+def test_a_late_event_corrects_or_takes_back_a_verdict(workspace_with):
+    workspace_with(batches=[batch(1)], runs=[run("a", batch_id=1)])
+    expected = [
+        (events("a", (2, "Running")), []),
+        (events("other", (101, None)), [("timed_out", None)]),
+        (events("a", (41, "Failed"), first_seq=1), [("failed", at(50))]),
+        (events("a", (42, "Completed"), first_seq=2), [("succeeded", at(50))]),
+    ]
+    for arriving, verdicts in expected:
+        assert _verdicts_after(workspace_with, status_events=arriving) == verdicts
+
+    workspace_with(batches=[batch(2, started_at=at(100))], runs=[run("b", batch_id=2)])
+    failure = events("b", (101, "Failed")) + events("other", (110, None), first_seq=1)
+    assert ("failed", at(110)) in _verdicts_after(workspace_with, status_events=failure)
+    recovery = events("b", (102, "Running"), first_seq=1)
+    assert _verdicts_after(workspace_with, status_events=recovery) == [("succeeded", at(50))]
+
+
+def test_events_may_arrive_before_their_run_and_batch(workspace_with):
+    early = events("a", (5, "Completed")) + events("b", (15, "Completed"))
+    assert _verdicts_after(workspace_with, runs=[run("a", batch_id=1)], status_events=early) == []
+
+    rows = {"runs": [run("b", batch_id=1)], "batches": [batch(1)]}
+    verdicts = _verdicts_after(workspace_with, **rows, status_events=events("other", (999, None)))
+    assert verdicts == [("succeeded", at(20))]
+
+
 def test_fresh_events_do_not_time_out_a_backlog_that_is_still_unread(workspace_with):
     workspace = workspace_with(
         batches=[batch(1)],
@@ -99,9 +133,9 @@ def test_fresh_events_do_not_time_out_a_backlog_that_is_still_unread(workspace_w
     workspace_with(status_events=events("b", (6, "Completed")))
 
     status.watch_batches(workspace, timedelta(seconds=30), FILE_BY_FILE).awaitTermination()
-    status.close_batches(workspace)
+    status.close_batches(workspace, now=None)
 
-    assert values(workspace.read(status.FINAL_VERDICTS), "verdict") == ["succeeded"]
+    assert values(status.current_verdicts(workspace), "verdict") == ["succeeded"]
 
 
 def test_a_running_stream_times_out_a_batch_when_the_whole_log_is_silent(workspace_with):
@@ -117,13 +151,14 @@ def test_a_running_stream_times_out_a_batch_when_the_whole_log_is_silent(workspa
     query = status.watch_batches(workspace, timedelta(seconds=1), Pace(interval="1 second"))
     give_up = time.monotonic() + 120
     try:
-        while workspace.read(status.FINAL_VERDICTS).isEmpty() and time.monotonic() < give_up:
+        while status.current_verdicts(workspace).isEmpty() and time.monotonic() < give_up:
             query.awaitTermination(1)
     finally:
         query.stop()
 
-    final = workspace.read(status.FINAL_VERDICTS)
+    final = status.current_verdicts(workspace)
     assert values(final, "batch_id", "verdict") == [(1, "timed_out")]
+    assert len(list(Path(workspace.target).glob("*/*.commit"))) == 1
 
 
 def test_registration(shuffled_into_files, awkward_tables):
@@ -162,6 +197,8 @@ def test_retraining_follows_what_the_registration_job_writes(workspace_with):
     for _ in range(2):
         register_datasets(workspace)
         catalog.retrain_on_version(workspace).awaitTermination()
+        for table in ("seen_entries", "firings", "runs"):
+            assert len(list(Path(workspace.path(table)).iterdir())) == 1
 
     clones = workspace.read(RUNS).where("parent_run_id IS NOT NULL")
     assert values(clones, "inputs") == [[("data", "lake-orders-mltable:20250303080000")]]
