@@ -6,11 +6,11 @@ judged as well, since a document that is half one and half the other looks ordin
 """
 
 from bisect import bisect_right
-from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
-from math import log
+from math import log, log2
 
 import numpy as np
 import zstandard
@@ -34,8 +34,20 @@ PROSE_LIMITS = (
 )
 
 _SYMBOLS = b"#*$%&|<>"
-# White space, and the bytes of UTF-8 that only continue a character.
-_NO_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
+_WHITE_SPACE = b" \t\n\v\f\r"
+# The bytes of UTF-8 that only continue a character.
+_CONTINUATIONS = bytes(range(0x80, 0xC0))
+
+# The cells of the histogram from which limits are fitted.
+_STEPS_PER_DOUBLING = 2
+_DOUBLINGS = 32
+_RATIO_DIGITS = 3
+# A margin that rests on only this many documents is doubled.
+_FEW_DOCUMENTS = 15
+# The standard deviation of a normal distribution per median absolute deviation.
+_NORMAL_SCALE = 1.4826
+
+Limits = Sequence[tuple[float, float, float]]
 
 _FIELDS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"
@@ -46,22 +58,73 @@ _FIELDS = (
 
 @dataclass(frozen=True)
 class Bands:
-    """The allowed ratio of compressed to plain bytes at Zstandard `level`, by rising length."""
+    """The allowed ratio of compressed to plain bytes at Zstandard `level`, by rising length.
+
+    Scripts with more bytes per character compress better, so each such width may have limits of
+    its own in `by_width`.
+    """
 
-    limits: Sequence[tuple[int, float, float]] = PROSE_LIMITS
+    limits: Limits = PROSE_LIMITS
+    by_width: Mapping[int, Limits] = field(default_factory=dict)
     level: int = 3
     chunk_bytes: int = 1024
 
-    def at(self, length: int) -> tuple[float, float]:
+    def at(self, length: float, width: int = 1) -> tuple[float, float]:
         """The least and greatest ratio, interpolated over the logarithm of the length."""
-        place = bisect_right(self.limits, length, key=lambda limit: limit[0])
-        if place in (0, len(self.limits)):
-            return self.limits[max(place - 1, 0)][1:]
-        (shorter, *below), (longer, *above) = self.limits[place - 1 : place + 1]
+        limits = self.by_width.get(width, self.limits)
+        place = bisect_right(limits, length, key=lambda limit: limit[0])
+        if place in (0, len(limits)):
+            return limits[max(place - 1, 0)][1:]
+        (shorter, *below), (longer, *above) = limits[place - 1 : place + 1]
         way = log(length / shorter) / log(longer / shorter)
         return tuple(start + way * (end - start) for start, end in zip(below, above))
 
 
+def fit_bands(
+    docs: DataFrame,
+    text_col: str = "text",
+    *,
+    start: Bands = Bands(),
+    deviations: float = 4,
+    min_margin: float = 0.08,
+) -> Bands:
+    """`start` with its lower limits raised to suit all the `docs` that lie within it.
+
+    For each length and width, a ratio is too low if it lies both `deviations` robust standard
+    deviations and the share `min_margin` below the median. The fewer documents a limit rests on,
+    the wider that margin, and no rows leave `start` as it is. Null and empty texts are ignored, and
+    repeated ones count each time. Only a histogram of fixed size reaches the application.
+    """
+    compressor = per_worker(docs.sparkSession, partial(zstandard.ZstdCompressor, start.level))
+
+    def cell(text: bytes) -> tuple[int, int, float | None]:
+        length, width = max(len(text), 1), _character_width(text)
+        ratio, (low, high) = len(compressor().compress(text)) / length, start.at(length, width)
+        step = round(log2(length) * _STEPS_PER_DOUBLING)
+        return width, step, round(ratio, _RATIO_DIGITS) if text and low <= ratio <= high else None
+
+    cells = annotate(docs, "width int, step int, ratio double", cell, utf8_of(text_col))
+    histograms = defaultdict(dict)
+    for width, step, ratio, count in cells.groupBy("width", "step", "ratio").count().collect():
+        if ratio is not None:
+            histograms[width, step][ratio] = count
+
+    def limit(width: int, step: int) -> tuple[float, float, float]:
+        length = 2 ** (step / _STEPS_PER_DOUBLING)
+        low, high = start.at(length, width)
+        if histogram := histograms.get((width, step)):
+            ratios, counts = np.array(list(histogram.items())).T
+            median = partial(np.quantile, q=0.5, weights=counts, method="inverted_cdf")
+            usual = median(ratios)
+            margin = max(deviations * _NORMAL_SCALE * median(abs(ratios - usual)), min_margin * usual)
+            low = max(low, float(usual - margin * (1 + _FEW_DOCUMENTS / counts.sum())))
+        return length, low, high
+
+    steps, widths = range(_STEPS_PER_DOUBLING * _DOUBLINGS), {width for width, _ in histograms}
+    fitted = {width: [limit(width, step) for step in steps] for width in widths}
+    return replace(start, by_width={**start.by_width, **fitted})
+
+
 def judge_quality(
     docs: DataFrame,
     text_col: str = "text",
@@ -109,7 +172,7 @@ def _counts(text: bytes) -> tuple[int, ...]:
     lines = [line for line in text.split(b"\n") if line and not line.isspace()]
     return (
         len(words),
-        len(text.translate(None, _NO_WORD_CHARACTER)),
+        len(text.translate(None, _WHITE_SPACE + _CONTINUATIONS)),
         len(text) - len(text.translate(None, _SYMBOLS)),
         len(lines) - len(set(lines)),
         _repeated_words(words),
@@ -130,14 +193,18 @@ def _compression(
 ) -> tuple[float, ...]:
     if not text:
         return 1.0, *bands.at(0), 0.0, 0.0
-    width = min(bands.chunk_bytes, len(text))
-    low, high = bands.at(width)
+    size, width = min(bands.chunk_bytes, len(text)), _character_width(text)
+    low, high = bands.at(size, width)
     repetitive = incompressible = 0
-    for start in range(0, len(text), width):
+    for start in range(0, len(text), size):
         # The last chunk reaches back to be of full size, but stands only for its new bytes.
-        end = min(start + width, len(text))
-        ratio = len(compressor.compress(text[end - width : end])) / width
+        end = min(start + size, len(text))
+        ratio = len(compressor.compress(text[end - size : end])) / size
         repetitive += (end - start) * (ratio < low)
         incompressible += (end - start) * (ratio > high)
     whole = len(compressor.compress(text)) / len(text)
-    return whole, *bands.at(len(text)), repetitive / len(text), incompressible / len(text)
+    return whole, *bands.at(len(text), width), repetitive / len(text), incompressible / len(text)
+
+
+def _character_width(text: bytes) -> int:
+    return round(len(text) / max(len(text.translate(None, _CONTINUATIONS)), 1))

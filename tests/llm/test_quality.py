@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from snaptrain.llm.quality import Bands, judge_quality
+from snaptrain.llm.quality import Bands, fit_bands, judge_quality
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, in_order, numbered, prose, table, with_extras
 from tests.rows import values
 
@@ -64,6 +64,20 @@ def test_compression_rejects_what_word_counts_miss(spark):
     assert not any(row["base_failed"] for row in rows)
 
 
+def test_fitted_limits_catch_padding_but_spare_other_scripts_and_small_corpora(spark):
+    random = Random(5)
+    padded = " ".join(f"{word}###" for word in prose(random, 350).split())
+    texts = [padded, prose(random, 400, "cc"), None, *(prose(random, 550) for _ in range(300))]
+    docs = numbered(spark, texts + texts[-1:] * 500)
+
+    def rejected(bands):
+        return values(judge_quality(docs, bands=bands).where("NOT kept"), "doc_id", "rejection")
+
+    assert rejected(fit_bands(docs)) == [(0, "repetitive"), (2, "too_few_words")]
+    for n_rows in (0, 5):
+        assert rejected(fit_bands(docs.limit(n_rows))) == [(2, "too_few_words")]
+
+
 def test_limits_follow_the_length():
     bands = Bands([(10, 0.5, 1.0), (1000, 0.1, 0.6)])
 
