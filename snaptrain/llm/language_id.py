@@ -47,10 +47,10 @@ class Encoder:
         return self._vectors[letter]
 
     def bundle(self, texts: list[bytes], owners: np.ndarray) -> np.ndarray:
-        """One profile per owner, to which each n-gram of the owner's `texts` adds its vector."""
+        """Per owner, the sum of the vectors of all n-grams in its `texts`, then their number."""
         letters, text_numbers = self._letters(texts)
         n_owners, reach = int(owners.max()) + 1, self.gram_size - 1
-        profiles = np.zeros((n_owners, self.dimensions))
+        profiles = np.zeros((n_owners, self.dimensions + 1))
         for start in range(0, len(letters) - reach, _LETTERS_AT_ONCE):
             part = slice(start, start + _LETTERS_AT_ONCE + reach)
             grams, gram_numbers = self._distinct_grams(letters[part])
@@ -93,7 +93,8 @@ class Encoder:
             low, high = np.searchsorted(cells, [start * n_owners, start * n_owners + len(table)])
             table[cells[low:high] - start * n_owners] = counts[low:high]
             negatives += table.reshape(-1, n_owners).T @ bits.astype(np.float32)
-        return np.bincount(cells % n_owners, counts, n_owners)[:, None] - 2 * negatives
+        n_grams = np.bincount(cells % n_owners, counts, n_owners)[:, None]
+        return np.hstack([n_grams - 2 * negatives, n_grams])
 
     def _bind(self, grams: np.ndarray) -> np.ndarray:
         """The bits of each n-gram's vector. On bits, multiplying is exclusive or."""
@@ -107,17 +108,24 @@ class Encoder:
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The learned `languages` in code point order, each with a row of unit length."""
+    """The learned `languages` in code point order, each with a prototype of unit length.
+
+    A language's `coincidence` is the chance that two of its n-grams are the same.
+    """
 
     languages: list[str]
     prototypes: np.ndarray
+    coincidence: np.ndarray
     gram_size: int
     seed: int
 
-    @property
-    def chance_score(self) -> float:
-        """Three standard deviations of the cosine between unrelated profiles."""
-        return 3 / self.prototypes.shape[1] ** 0.5
+    def classify(self, bundled: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per bundled text, the nearest language, their cosine, and that usual for its length."""
+        cosines, n_grams = _unit_rows(bundled[:, :-1]) @ self.prototypes.T, bundled[:, -1]
+        nearest = cosines.argmax(axis=1)
+        names = np.where(n_grams > 0, np.array(self.languages, object)[nearest], UNDETERMINED)
+        signal = n_grams * self.coincidence[nearest]
+        return names, cosines.max(axis=1).clip(0, 1).round(12), np.sqrt(signal / (signal + 1))
 
 
 def learn_languages(
@@ -159,14 +167,16 @@ def learn_languages(
         .select("lang", F.posexplode("profile").alias("position", "value"))
         .groupBy("lang", "position")
         .agg(F.sum("value").alias("value"))
-        .limit(max_languages * dimensions + 1)
+        .limit(max_languages * (dimensions + 1) + 1)
         .toArrow()
         .sort_by([("lang", "ascending"), ("position", "ascending")])
     )
-    if cells.num_rows > max_languages * dimensions:
+    if cells.num_rows > max_languages * (dimensions + 1):
         raise ValueError(f"Column {lang_col} has more than {max_languages} languages.")
-    prototypes = _unit_rows(cells["value"].to_numpy().reshape(-1, dimensions).astype(float))
-    return LanguageProfiles(cells["lang"].unique().to_pylist(), prototypes, gram_size, seed)
+    bundled = cells["value"].to_numpy().reshape(-1, dimensions + 1).astype(float)
+    sums, n_grams = bundled[:, :-1], bundled[:, -1:]
+    languages, coincidence = cells["lang"].unique().to_pylist(), np.mean((sums / n_grams) ** 2, 1)
+    return LanguageProfiles(languages, _unit_rows(sums), coincidence, gram_size, seed)
 
 
 def identify_languages(
@@ -174,40 +184,39 @@ def identify_languages(
 ) -> DataFrame:
     """Add `lang_pred`, the language nearest to the whole text, and `score`, their cosine.
 
-    A negative cosine counts as 0, and a tie goes to the first language. A text that is null or has
-    no n-gram with a letter is `und` with score 0, as is every text if no language was learned.
-    Each row is judged by its text alone, so repeated rows get the same result.
+    `usual_score` is the cosine to expect of a text of this length in that language. A negative
+    cosine counts as 0, and a tie goes to the first language. A text that is null or has no n-gram
+    with a letter is `und` with both scores 0, as is every text if no language was learned. Each
+    row is judged by its text alone, so repeated rows get the same result.
     """
     shape = profiles.prototypes.shape[1], profiles.gram_size, profiles.seed
     model = per_worker(docs.sparkSession, lambda: (Encoder(*shape), profiles))
 
     def classify(texts: pa.Array) -> list:
         encoder, learned = model()
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        for part in slices(texts, _LETTERS_AT_ONCE, _TEXTS_AT_ONCE) if learned.languages else ():
-            owners = np.arange(part.stop - part.start, dtype=np.int32)
-            bundled = encoder.bundle(texts[part].to_pylist(), owners)
-            cosines = _unit_rows(bundled) @ learned.prototypes.T
-            nearest = np.array(learned.languages, object)[cosines.argmax(axis=1)]
-            names[part] = np.where(bundled.any(axis=1), nearest, UNDETERMINED)
-            scores[part] = cosines.max(axis=1).clip(0, 1).round(12)
-        return [names, scores]
+        if not learned.languages:
+            return [[UNDETERMINED] * len(texts), *np.zeros((2, len(texts)))]
+        parts = (texts[part].to_pylist() for part in slices(texts, _LETTERS_AT_ONCE, _TEXTS_AT_ONCE))
+        bundles = (encoder.bundle(part, np.arange(len(part), dtype=np.int32)) for part in parts)
+        return list(map(np.concatenate, zip(*map(learned.classify, bundles))))
 
-    return annotate_slices(docs, "lang_pred string, score double", classify, utf8_of(text_col))
+    fields = "lang_pred string, score double, usual_score double"
+    return annotate_slices(docs, fields, classify, utf8_of(text_col))
 
 
 def drop_unidentified(
-    docs: DataFrame, profiles: LanguageProfiles, text_col: str = "text"
+    docs: DataFrame, profiles: LanguageProfiles, text_col: str = "text", min_share: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, whose text is nearer to some language than chance would bring it.
+    """The rows, unchanged, whose score is above `min_share` of the usual one.
 
-    If no language was learned there is nothing to compare with, and only texts without a letter go.
+    That drops texts without a letter, in unknown languages, and of noise or a few repeated words.
+    If no language was learned there is nothing to compare with, and only the first kind goes.
     """
     if not profiles.languages:
         return docs.where(text_of(text_col).rlike(r"\p{L}"))
     packed = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     judged = identify_languages(packed, profiles)
-    return judged.where(F.col("score") > profiles.chance_score).select("row.*")
+    return judged.where(F.col("score") > min_share * F.col("usual_score")).select("row.*")
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:

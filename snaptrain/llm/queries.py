@@ -15,7 +15,7 @@ from snaptrain.llm.html_extraction import extract_main_text
 from snaptrain.llm.language_id import identify_languages, learn_languages
 from snaptrain.llm.lm_scoring import score_texts, train_language_model
 from snaptrain.llm.mixing import cycle_weights, mix_sources
-from snaptrain.llm.quality import judge_quality
+from snaptrain.llm.quality import fit_bands, judge_quality
 from snaptrain.llm.secret_scan import BASE_RULES, scan_secrets
 from snaptrain.llm.simhash import group_near_duplicates
 from snaptrain.llm.tables import read_table, read_texts
@@ -84,8 +84,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's word and repetition counts, and whether the quality rules keep it."""
-    return judge_quality(read_texts(spark, folder, "documents")).select(
+    """Every document's word and repetition counts, and whether bands fitted to all keep it."""
+    docs = read_texts(spark, folder, "documents")
+    return judge_quality(docs, bands=fit_bands(docs)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -148,4 +149,5 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, by profiles that have not seen a third of them."""
     docs = read_texts(spark, folder, "documents").withColumn("held_out", in_fold("doc_id", 1, 3))
     profiles = learn_languages(docs.where(~F.col("held_out")))
-    return identify_languages(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
+    judged = identify_languages(docs, profiles)
+    return judged.select("doc_id", "held_out", "lang_pred", "score", "usual_score")

@@ -43,7 +43,7 @@ def test_a_profile_is_the_sum_of_its_bound_grams(gram_size):
         spaced = " ".join(["", *words, ""])
         grams = Counter(spaced[i : i + gram_size] for i in range(len(spaced) - gram_size + 1))
         bound = [n * np.prod([vector(*p) for p in enumerate(g)], axis=0) for g, n in grams.items()]
-        assert profile.tolist() == sum(bound, np.zeros(64)).tolist()
+        assert profile.tolist() == [*sum(bound, np.zeros(64)), grams.total()]
 
 
 def test_unseen_short_texts_get_their_language(spark, profiles):
@@ -52,7 +52,15 @@ def test_unseen_short_texts_get_their_language(spark, profiles):
 
     rows = in_order(identify_languages(numbered(spark, texts), profiles))
     assert [row["lang_pred"] for row in rows] == languages
-    assert all(profiles.chance_score < row["score"] <= 1 for row in rows)
+    assert all(0.1 < row["score"] <= 1 for row in rows)
+
+
+@pytest.mark.parametrize("n_words", [3, 30, 300])
+def test_the_usual_score_follows_the_length(spark, profiles, n_words):
+    texts = [prose(Random(seed), n_words) for seed in range(100)]
+
+    judged = identify_languages(numbered(spark, texts), profiles)
+    assert judged.selectExpr("avg(score / usual_score)").first()[0] == pytest.approx(1, abs=0.1)
 
 
 def test_the_whole_of_a_long_text_counts(spark, profiles):
@@ -72,6 +80,7 @@ def test_partitioning_does_not_change_the_prototypes(spark, labelled, profiles):
 def test_odd_rows(spark, profiles):
     known = (None, prose(Random(5), 30, "bb"))
     rows = [(1, None), (2, ""), (3, "12 + 3 😀"), (4, "ελληνικά γράμματα μόνο"), known, known]
+    rows += [(5, "the quick brown fox jumps over a lazy dog and runs away"), (6, "momu " * 200)]
     extras = ["row", "lang", "score", "lang_pred"]
     docs = with_extras(table(spark, "doc_id bigint, text string", rows), *extras)
 
