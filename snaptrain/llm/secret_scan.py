@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrain.llm.columns import look_up, text_of, utf8_of
-from snaptrain.sources.scratch import new_folder
+from snaptrain.sources.scratch import materialize, new_folder
 from snaptrain.sources.tables import Table
 from snaptrain.sources.workspace import Workspace
 
@@ -120,16 +120,22 @@ def _versions(rules: Sequence[Rule]) -> Column:
 def _unseen(texts: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each blob once, with the `rule_versions` that have yet to scan it, if there are any.
 
-    Every task drops its own copies before the shuffle, so a much copied text is no hot key.
+    Which these are is worked out from the addresses alone. While they are few, as after an ordinary
+    day's changes, Spark picks their texts without shuffling any other. Every task drops its own
+    copies before the shuffle, so a much copied text is no hot key.
     """
+    blobs = texts.dropDuplicates(["blob"])
+    if not ledger.inputFiles():
+        return blobs.withColumn("rule_versions", _versions(rules))
     seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
-    due = F.array_except(_versions(rules), F.coalesce("seen", F.array()))
-    return (
-        texts.dropDuplicates(["blob"])
+    missing = F.array_except(_versions(rules), F.coalesce("seen", F.array()))
+    due = materialize(
+        blobs.select("blob")
         .join(seen, "blob", "left")
-        .select("blob", "text", due.alias("rule_versions"))
+        .select("blob", missing.alias("rule_versions"))
         .where(F.size("rule_versions") > 0)
     )
+    return blobs.join(due, "blob", "semi").join(due, "blob")
 
 
 def _matches(rule: Rule) -> Column:
