@@ -4,6 +4,7 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from itertools import accumulate
+from operator import mul
 from typing import NamedTuple
 
 from snaptrain.llm.html_blocks import HEADINGS, Block, Element, Page
@@ -31,6 +32,8 @@ _LABEL = re.compile(
     r"|(\d+ )?comments?|leave a (comment|reply)|related( articles| posts)?)\W*",
     re.IGNORECASE,
 )
+# Class names that tell what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<![a-z])(has|with|without|no|tag|category)[-_]\S+", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SENTENCE_ENDS = tuple('.!?…:"”»)。！？')
 
@@ -40,6 +43,7 @@ _BLOCKS_PER_POST = 6
 _BLOCKS_UNDER_TITLE = 4
 _CREDIT_BY_LEVEL = (1, 0.6, 0.3)
 _TITLE_BONUS = 3
+_NAME_BONUS = 1.5
 
 
 class Features(NamedTuple):
@@ -86,6 +90,11 @@ def _plain_chars(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
 
+def _name_words(element: Element) -> set[str]:
+    names = element.names and _NAME_WORD.findall(_QUALIFIER.sub("", element.names))
+    return {word.lower() for word in names}
+
+
 def _covered(page: Page, elements: list[Element]) -> list[bool]:
     """Whether each block is inside one of the `elements`."""
     changes = [0] * (len(page.blocks) + 1)
@@ -102,17 +111,21 @@ def _holds(numbers: list[int], start: int, end: int) -> bool:
 def _frames(page: Page) -> list[Element]:
     """The elements marked as surrounding the article, except for those that wrap it.
 
-    A wrapper, such as `<div class="with-sidebar">` or a form around the whole page, has the title
-    or is a form, and has more text of its own than lies outside all marked elements.
+    A wrapper, such as `<div class="sidebar-layout">`, holds `<main>`. Or it holds the title or is a
+    form, and has more text of its own than lies outside all marked elements.
     """
+    around_main = set()
+    for element in reversed(page.elements):
+        if element.tag in ("html", "body", "main") or element in around_main:
+            around_main |= {element, element.parent}
     nearest, in_article = {None: None}, {None: False}
     for element in page.elements:
-        words = {word.lower() for word in _NAME_WORD.findall(element.names)}
+        words = _name_words(element)
         marks = (words & _FRAME_WORDS) | ({element.tag} & _FRAME_TAGS)
         in_article[element] = in_article[element.parent] or element.tag in ("article", "main")
         if in_article[element] or words & _ARTICLE_WORDS:
             marks.discard("header")
-        is_marked = marks and element.tag not in ("html", "body", "main")
+        is_marked = marks and element not in around_main
         nearest[element] = element if is_marked else nearest[element.parent]
     own_chars, titled = Counter(), set()
     for block in page.blocks:
@@ -149,6 +162,9 @@ def _body(page: Page, prose: list[float]) -> range:
     """
     if not any(prose):
         return range(0)
+    in_main = _covered(page, [element for element in page.elements if element.tag == "main"])
+    if any(declared := list(map(mul, prose, in_main))):
+        prose = declared
     before = [0, *accumulate(prose)]
     titles = [n for n, block in enumerate(page.blocks) if block.element.tag == "h1" and prose[n]]
     credits = Counter()
@@ -167,7 +183,8 @@ def _body(page: Page, prose: list[float]) -> range:
 
     def merit(element: Element) -> float:
         has_title = _holds(titles, element.start - _BLOCKS_UNDER_TITLE, element.end)
-        return credits[element] * (_TITLE_BONUS if has_title else 1)
+        has_name = not _ARTICLE_WORDS.isdisjoint(_name_words(element))
+        return credits[element] * _TITLE_BONUS**has_title * _NAME_BONUS**has_name
 
     best = max(credits, key=merit)
     parts = [best]
