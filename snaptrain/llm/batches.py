@@ -92,7 +92,9 @@ def in_blocks(entries: DataFrame, size: Column, block_size: int) -> Iterator[lis
     if total <= block_size:
         yield entries.collect()
         return
-    listed = OrderedGroups.of_result(entries.withColumn("_all", F.lit(0)), ["_all"], entries.columns)
+    listed = OrderedGroups.of_result(
+        entries.withColumn("_all", F.lit(0)), ["_all"], entries.columns
+    )
     placed = materialize(listed.running(_end=running_sum(size)).rows)
     for start in range(0, total, block_size):
         block = placed.where(F.col("_end").between(start + 1, start + block_size))

@@ -12,7 +12,9 @@ _BLOCK_TAGS = HEADINGS | frozenset(
     " figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre search"
     " section summary table tbody td tfoot th thead tr ul".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _TEXTLESS_TAGS = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg"
     " template textarea title video".split()
@@ -42,7 +44,8 @@ class Element:
             self.style_class = attributes.get("class") or ""
             self.names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
             is_styled_away = _HIDING_STYLE.search(attributes.get("style") or "") is not None
-            self.is_hidden |= tag not in ("html", "body") and ("hidden" in attributes or is_styled_away)
+            if tag not in ("html", "body"):
+                self.is_hidden |= "hidden" in attributes or is_styled_away
         if parent:
             self.depth = parent.depth + 1
             self.container = self if tag in _BLOCK_TAGS else parent.container

@@ -92,7 +92,8 @@ def fit_block_weights(
     def examples(html: bytes, text: str) -> tuple[list]:
         page, lines = parse_page(html.decode(errors="replace")), set(text.split("\n"))
         pairs = zip(describe_blocks(page), page.blocks)
-        return ([(list(map(float, traits)), float(block.text in lines)) for traits, block in pairs],)
+        rows = [(list(map(float, traits)), float(block.text in lines)) for traits, block in pairs]
+        return (rows,)
 
     fields = "examples array<struct<traits: array<double>, label: double>>"
     described = annotate(labelled, fields, examples, utf8_of(html_col), text_of(text_col))

@@ -148,9 +148,10 @@ def _posts(page: Page) -> list[Element]:
         if element.tag in ("article", "div", "li", "section"):
             text, first, link_share = page.blocks[element.start]
             is_byline = len(text) < _BYLINE_CHARS and first.tag not in HEADINGS and text[-1] != "."
-            if 2 <= element.end - element.start <= _BLOCKS_PER_POST and (is_byline or link_share == 1):
+            is_brief = 2 <= element.end - element.start <= _BLOCKS_PER_POST
+            if is_brief and (is_byline or link_share == 1):
                 alike[element.parent, element.tag, element.style_class].append(element)
-    threads = (posts for posts in alike.values() if len(posts) >= (2 if posts[0].style_class else 3))
+    threads = (posts for posts in alike.values() if len(posts) > (1 if posts[0].style_class else 2))
     return [post for posts in threads for post in posts]
 
 

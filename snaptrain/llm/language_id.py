@@ -145,7 +145,7 @@ def learn_languages(
     which is why more than `max_languages` labels are an error.
     """
     if dimensions % 8 or not 2 <= gram_size <= dimensions // 8:
-        raise ValueError("dimensions must be a multiple of 8, and gram_size from 2 to an eighth of it.")
+        raise ValueError("dimensions must divide by 8, and gram_size be from 2 to an eighth of it.")
     encoder = per_worker(labelled.sparkSession, partial(Encoder, dimensions, gram_size, seed))
 
     def bundle_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +161,8 @@ def learn_languages(
                 yield pa.record_batch({"lang": [label], "profile": [profile]})
 
     cells = (
-        labelled.select(F.col(lang_col).cast("string").alias("lang"), utf8_of(text_col).alias("text"))
+        labelled.select(F.col(lang_col).cast("string"), utf8_of(text_col))
+        .toDF("lang", "text")
         .where(F.isnotnull("lang"))
         .mapInArrow(bundle_task, "lang string, profile array<bigint>")
         .select("lang", F.posexplode("profile").alias("position", "value"))
@@ -196,7 +197,7 @@ def identify_languages(
         encoder, learned = model()
         if not learned.languages:
             return [[UNDETERMINED] * len(texts), *np.zeros((2, len(texts)))]
-        parts = (texts[part].to_pylist() for part in slices(texts, _LETTERS_AT_ONCE, _TEXTS_AT_ONCE))
+        parts = (texts[cut].to_pylist() for cut in slices(texts, _LETTERS_AT_ONCE, _TEXTS_AT_ONCE))
         bundles = (encoder.bundle(part, np.arange(len(part), dtype=np.int32)) for part in parts)
         return list(map(np.concatenate, zip(*map(learned.classify, bundles))))
 

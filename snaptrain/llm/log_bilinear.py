@@ -101,7 +101,9 @@ class LogBilinear:
             chances[part] *= odds[np.arange(len(odds)), chosen[part]] / (odds @ prior)
         return chances
 
-    def train(self, symbols: np.ndarray, histories: np.ndarray, random: np.random.Generator) -> None:
+    def train(
+        self, symbols: np.ndarray, histories: np.ndarray, random: np.random.Generator
+    ) -> None:
         """Learn from every token once.
 
         Tokens of one class form groups that share their noise samples, which turns the contrast

@@ -84,7 +84,7 @@ def mix_sources(
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row of `mixed` as often as its `copies` say, numbered from 1 by `copy`."""
+    """The mix itself: each row as often as its `copies` say, numbered from 1 by `copy`."""
     chosen = mixed.where(F.col("copies") > 0)
     return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 

@@ -116,7 +116,9 @@ def fit_bands(
             ratios, counts = np.array(list(histogram.items())).T
             median = partial(np.quantile, q=0.5, weights=counts, method="inverted_cdf")
             usual = median(ratios)
-            margin = max(deviations * _NORMAL_SCALE * median(abs(ratios - usual)), min_margin * usual)
+            margin = max(
+                deviations * _NORMAL_SCALE * median(abs(ratios - usual)), min_margin * usual
+            )
             low = max(low, float(usual - margin * (1 + _FEW_DOCUMENTS / counts.sum())))
         return length, low, high
 

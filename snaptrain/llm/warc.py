@@ -31,7 +31,9 @@ SUFFIX = ".warc.zst"
 
 # The standard's profile for a revisit of the same content, and the response that a page stands for.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NO_URL = "about:blank"
 
 _RECORDS = (
@@ -98,12 +100,12 @@ def read_archives(
     """A row for every record of the `.warc.zst` files at or below `location`.
 
     The columns are `archive`, those of a `Record`, and `record_type`, `url`, `page_id` and
-    `refers_to` from its headers; the last two are ids as text, which `write_archives` adds. A record
-    that is damaged or above `max_record_bytes` is a row with only its place and `error`. An empty
-    file or folder has no rows.
+    `refers_to` from its headers; the last two are ids as text, which `write_archives` adds. A
+    record that is damaged or above `max_record_bytes` is a row with only its place and `error`. An
+    empty file or folder has no rows.
 
-    Spark fetches archives of up to `streaming_bytes` whole. Tasks stream larger ones through Arrow's
-    file systems, which must then be able to reach `location`.
+    Spark fetches archives of up to `streaming_bytes` whole. Tasks stream larger ones through
+    Arrow's file systems, which must then be able to reach `location`.
     """
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
@@ -117,8 +119,8 @@ def read_archives(
     reader = spark.read.options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
     listing = reader.load(files.literal(location), "binaryFile")
     is_small = F.col("length") <= streaming_bytes
-    archives = listing.where(is_small).select("path", "content")
-    archives = archives.unionByName(listing.where(~is_small).select("path"), allowMissingColumns=True)
+    small = listing.where(is_small).select("path", "content")
+    archives = small.unionByName(listing.where(~is_small).select("path"), allowMissingColumns=True)
     found = archives.mapInArrow(lambda batches: _batched(records(batches), schema), _RECORDS)
 
     def header(name: str) -> Column:

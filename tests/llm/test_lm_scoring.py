@@ -63,7 +63,9 @@ def test_counts_and_scores_equal_a_plain_computation(spark, common_words):
         neural = model.network.log10_probabilities(spelled, model.network.histories(spelled)).sum()
         shares = sum(log10((counts[t] + 1) / rare_mass) for t in tokens if t not in symbols)
         assert (row["n_tokens"], row["n_known"]) == (len(tokens), sum(t in counts for t in tokens))
-        assert row["base_score"] == pytest.approx(sum(log10((counts[t] + 1) / mass) for t in tokens))
+        assert row["base_score"] == pytest.approx(
+            sum(log10((counts[t] + 1) / mass) for t in tokens)
+        )
         assert row["score"] == pytest.approx(neural + shares)
         assert row["perplexity"] == pytest.approx(10 ** (-row["score"] / len(tokens)))
 

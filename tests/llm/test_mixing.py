@@ -19,7 +19,9 @@ def _plain_targets(sizes, weights, budget):
     while True:
         rest = {source: weights[source] for source in sizes if source not in capped}
         share = (budget - sum(capped.values())) / (sum(rest.values()) or 1)
-        over = {source: 3 * sizes[source] for source in rest if share * rest[source] > 3 * sizes[source]}
+        over = {
+            source: 3 * sizes[source] for source in rest if share * rest[source] > 3 * sizes[source]
+        }
         if not over:
             return capped | {source: share * weight for source, weight in rest.items()}
         capped |= over
@@ -41,7 +43,9 @@ def corpus():
 
 @pytest.mark.parametrize("budget", [1.0, 0.1, 4.0])
 def test_the_mix_equals_a_plain_pareto_sample(spark, corpus, budget):
-    mixed = mix_sources(table(spark, SIZED, corpus), _weights(spark, WEIGHTS.items()), budget=budget)
+    mixed = mix_sources(
+        table(spark, SIZED, corpus), _weights(spark, WEIGHTS.items()), budget=budget
+    )
     hashed = F.xxhash64(F.lit(0), "doc_id", F.struct("source"), "size")
     rows = in_order(mixed.withColumn("hash", hashed))
 
@@ -63,7 +67,9 @@ def test_the_mix_equals_a_plain_pareto_sample(spark, corpus, budget):
 
 def test_partitioning_does_not_change_the_mix_but_the_seed_does(spark, corpus, set_conf):
     def copies(docs, seed):
-        return values(mix_sources(docs, _weights(spark, WEIGHTS.items()), seed=seed), "doc_id", "copies")
+        return values(
+            mix_sources(docs, _weights(spark, WEIGHTS.items()), seed=seed), "doc_id", "copies"
+        )
 
     first = copies(table(spark, SIZED, corpus), seed=0)
     assert copies(table(spark, SIZED, corpus), seed=1) != first

@@ -9,9 +9,10 @@ from zlib import crc32
 import pytest
 
 import corpus_pipeline
-from snaptrain.llm import queries
+from snaptrain.llm import queries, queries_sql
 from snaptrain.llm.tables import read_table
 from snaptrain.sources.scratch import materialize
+from tests.comparison import assert_matches_sql
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, in_order, prose, table, with_extras
 from tests.rows import values
 
@@ -76,7 +77,9 @@ def test_reports_on_documents(spark, folder):
     def by_id(query):
         return {row["doc_id"]: row for row in in_order(query(spark, folder))}
 
-    reports = [queries.language_model_scores, queries.secret_findings, queries.near_duplicate_groups]
+    reports = [
+        queries.language_model_scores, queries.secret_findings, queries.near_duplicate_groups
+    ]
     reports += [queries.quality_verdicts, queries.source_mix, queries.benchmark_overlap]
     with ThreadPoolExecutor() as pool:
         results = list(pool.map(by_id, [*reports, queries.language_predictions]))
@@ -110,6 +113,13 @@ def test_reports_on_pages(spark, folder):
     ]
 
 
+def test_the_sample_overlap_matches_its_sql(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+
+    overlap = queries.benchmark_overlap(spark, folder)
+    assert_matches_sql(overlap, queries_sql.BENCHMARK_OVERLAP, folder)
+
+
 def test_models_do_well_on_held_out_sample_documents(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     docs = read_table(spark, folder, "documents")

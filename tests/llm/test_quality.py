@@ -37,7 +37,9 @@ def test_counts_equal_a_plain_computation(spark):
     texts += [" ".join([*half, *map(str, range(n)), *half]) for n in (23, 24, 25, 26)]
 
     rows = in_order(judge_quality(numbered(spark, texts)))
-    assert [[row[name] for name in COUNTS] for row in rows] == [_plain_counts(t or "") for t in texts]
+    assert [[row[name] for name in COUNTS] for row in rows] == [
+        _plain_counts(t or "") for t in texts
+    ]
     assert [row["base_failed"] for row in rows[-4:]] == [True, True, True, False]
     assert not any(row["kept"] and row["base_failed"] for row in rows)
 

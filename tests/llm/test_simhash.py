@@ -92,5 +92,7 @@ def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     kept = drop_near_duplicates(docs)
     staying = [rows[2], rows[0], (4, " "), (9, "one id"), (None, "no ids at all")]
     assert values(kept.withColumn("text", F.lower("text"))) == [(*row, *extras) for row in staying]
-    assert values(group_near_duplicates(docs), "component_id") == [1, 1, 1, 4, 4, 4, 9, 9, None, None]
+    assert values(group_near_duplicates(docs), "component_id") == [
+        1, 1, 1, 4, 4, 4, 9, 9, None, None
+    ]
     assert values(drop_near_duplicates(docs.limit(0))) == []

@@ -25,7 +25,9 @@ def test_the_longest_rule_wins_as_when_trying_them_all(spark, trie_bytes):
         return ".".join(random.choices(["a", "b", "ab", ""], [4, 4, 2, 1], k=random.randint(1, 3)))
 
     def path():
-        return "".join(f"/{random.choice(['x', 'xy', 'y', ''])}" for _ in range(random.randint(0, 3)))
+        return "".join(
+            f"/{random.choice(['x', 'xy', 'y', ''])}" for _ in range(random.randint(0, 3))
+        )
 
     rules = [(host() or "a", path(), random.choice(["allow", "block"])) for _ in range(50)]
     urls = [f"http://{host()}{path()}{random.choice(['', '?q=/x', '#/y'])}" for _ in range(1000)]
@@ -46,7 +48,9 @@ def test_odd_urls(spark):
     cases = {
         None: ("", "", None, "allow"),
         "example.net/en/": ("", "", None, "allow"),
-        "HTTP://WWW.Example.NET/en/?to=http://org/fr/": ("www.example.net", "/en/", "example.net/en/", "allow"),
+        "HTTP://WWW.Example.NET/en/?to=http://org/fr/": (
+            "www.example.net", "/en/", "example.net/en/", "allow"
+        ),
         "http://É.example.net/EN/": ("É.example.net", "/EN/", "net/", "block"),
         "http://myexample.net/en/\n": ("myexample.net", "/en/\n", "net/", "block"),
         "http://example.com/de": ("example.com", "/de", None, "allow"),

@@ -66,7 +66,9 @@ def test_a_plain_decoder_reads_the_files_with_their_dictionary(archived):
         content = path.read_bytes()
         magic, size = struct.unpack_from("<II", content)
         dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + size]))
-        frames = zstandard.ZstdDecompressor(dictionary).stream_reader(content, read_across_frames=True)
+        frames = zstandard.ZstdDecompressor(dictionary).stream_reader(
+            content, read_across_frames=True
+        )
         n_records += frames.read().count(b"WARC/1.1\r\n")
         assert magic == 0x184D2A5D
         assert zstandard.get_frame_parameters(content[8 + size :]).dict_id == dictionary.dict_id()
@@ -76,7 +78,9 @@ def test_a_plain_decoder_reads_the_files_with_their_dictionary(archived):
 def test_archives_of_other_writers_are_read():
     dictionary = zstandard.ZstdCompressionDict(RECORD * 3)
     opening = struct.pack("<II", 0x184D2A5D, len(RECORD) * 3) + RECORD * 3
-    frame = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress(RECORD)
+    frame = zstandard.ZstdCompressor(
+        dict_data=dictionary, write_content_size=False
+    ).compress(RECORD)
     extension = struct.pack("<II", 0x184D2A51, 2) + b"hi"
 
     first, second = _read(opening, frame, extension, frame)
