@@ -3,8 +3,12 @@
 Each stage takes a session, all documents that the stage before kept, and the corpus folder. The
 first four return some of those rows unchanged, further columns included. Every stage accepts nulls
 in any column, repeated rows and an empty table.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snaptrain.llm.columns import word_count
@@ -15,13 +19,14 @@ from snaptrain.llm.queries import SOURCE_WEIGHTS
 from snaptrain.llm.secret_scan import drop_leaking
 from snaptrain.llm.simhash import drop_near_duplicates
 from snaptrain.llm.tables import read_table, read_texts
+from snaptrain.session import build_session
 from snaptrain.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that resemble none.
 
-    Null texts and texts without a letter go. A document is not judged by its own label.
+    Null texts and texts without a letter go too. No document is judged by its own label.
     """
     return drop_unidentified(docs, learn_languages(docs))
 
@@ -47,7 +52,7 @@ def keep_free_of_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their weights, one row per copy.
 
-    It adds or replaces `size` in words (0 for a null text), `copy`, and the columns of `mix_sources`.
+    It sets `size` in words (0 for a null text), `copy`, and the columns of `mix_sources`.
     """
     sized = docs.withColumn("size", word_count("text"))
     return repeat_copies(mix_sources(sized, cycle_weights(docs, SOURCE_WEIGHTS)))
@@ -68,3 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
