@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per `column_name`, its `position` from 1, and the exact `n_rows`, `n_nulls` and `n_distinct`."""
+    """Per `column_name`, its `position` from 1, `n_rows`, `n_nulls` and `n_distinct`."""
     numbered = rows.toDF(*(f"c{position}" for position in range(1, len(rows.columns) + 1)))
     profiles = (
         F.struct(

@@ -124,7 +124,9 @@ def changed_entries(assets: DataFrame, entries: DataFrame) -> DataFrame:
     """The `entries` that `assets` does not already hold just as they are."""
     key = list(ASSETS.key)
     details = F.struct(*(name for name in ASSETS.columns if name not in key)).alias("details")
-    new = entries.select(*key, details).join(assets.select(*key, details), [*key, "details"], "anti")
+    new = entries.select(*key, details).join(
+        assets.select(*key, details), [*key, "details"], "anti"
+    )
     return new.select(*key, "details.*")
 
 

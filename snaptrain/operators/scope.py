@@ -21,7 +21,9 @@ def filter_asset_consumers(configs: DataFrame, runs: DataFrame) -> DataFrame:
     `same_asset` is false where the path only shares that prefix, as 'orders-old:2' with 'orders'.
     """
     entries = F.inline(F.arrays_zip("slots", "stems", F.map_values("inputs")))
-    inputs = with_profile(configs, runs).select("run_id", entries.alias("slot", "stem", "input_path"))
+    inputs = with_profile(configs, runs).select(
+        "run_id", entries.alias("slot", "stem", "input_path")
+    )
     same_asset = path_asset(F.col("input_path")).eqNullSafe(F.col("asset"))
     return skew_join(inputs, watched_stems(configs, inputs), ["slot", "stem"]).select(
         "slot", "asset", "run_id", "input_path", same_asset.alias("same_asset")

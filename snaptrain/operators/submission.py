@@ -17,7 +17,7 @@ from snaptrain.sources.scratch import materialize
 
 
 def highest_ids(*tables: DataFrame) -> Column:
-    """The greatest `batch_id` and `list_pos` in any of `tables`, at least 0, as a scalar subquery."""
+    """The greatest `batch_id` and `list_pos` in `tables`, at least 0, as a scalar subquery."""
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
     highest = (F.greatest(F.max(name), F.lit(0)).alias(name) for name in ("batch_id", "list_pos"))
     return rows.select(F.struct(*highest)).scalar()
@@ -98,7 +98,7 @@ def unfinished_groups(
 ) -> DataFrame:
     """The groups that never completed in a config's latest batch, once its deadline has passed.
 
-    Each has that `failed_batch_id`, its `asset_version`, and the present template's `parent_run_id`.
+    Each has that `failed_batch_id`, its `asset_version`, and today's template as `parent_run_id`.
     """
     latest = latest_by(batches, ["config_id"], ["started_at", "batch_id"])
     overdue = latest.where(F.isnotnull("asset_version") & (into_wait(F.col("timeout_s")) < now))

@@ -146,7 +146,9 @@ def as_seen_at(decided: DataFrame, now: Column) -> DataFrame:
     """What the polls up to `now` tell of `decide_batches`: `WAITING`, unless settled or overdue."""
     has_settled = F.col("settled_at") <= now
     unsettled = F.when(into_wait(F.col("timeout_s")) < now, TIMED_OUT).otherwise(WAITING)
-    known = {name: F.when(has_settled, F.col(name)) for name in ("verdict", "settled_at", "n_failed")}
+    known = {
+        name: F.when(has_settled, F.col(name)) for name in ("verdict", "settled_at", "n_failed")
+    }
     return decided.withColumns(known | {"verdict": known["verdict"].otherwise(unsettled)})
 
 

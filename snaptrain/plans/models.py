@@ -75,7 +75,7 @@ ROW_PREDICTIONS = Table(
 
 
 class Trained(NamedTuple):
-    """Saved `models`, and rows with the `prediction` of those and whether they are `in_snapshot`."""
+    """Saved `models`, and rows with their `prediction` and whether they are `in_snapshot`."""
 
     models: DataFrame
     predictions: DataFrame
@@ -101,7 +101,7 @@ def backfill_models(workspace: Workspace) -> DataFrame:
 
 
 def score_rows(workspace: Workspace) -> DataFrame:
-    """Write each row's prediction by the newest of the `BACKFILLED_MODELS` from before its commit."""
+    """Write each row's prediction by the last of the `BACKFILLED_MODELS` before its commit."""
     scored = lines.score_as_of(workspace.read(BACKFILLED_MODELS), *_data(workspace))
     return workspace.replace(ROW_PREDICTIONS, scored)
 
@@ -119,7 +119,8 @@ def train_latest(workspace: Workspace, recipe: Recipe) -> Trained:
         "in_snapshot": F.col("committed_at") <= F.col("as_of"),
     }
     usable = skew_join(rows.where(is_usable(recipe)), entries, ["table_uri"]).withColumns(own)
-    return Trained(saved, predict_groups(usable.drop("table_uri", "as_of"), saved, _BY_ASSET, recipe))
+    scored = predict_groups(usable.drop("table_uri", "as_of"), saved, _BY_ASSET, recipe)
+    return Trained(saved, scored)
 
 
 def train_ridge_models(workspace: Workspace) -> DataFrame:

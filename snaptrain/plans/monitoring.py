@@ -44,9 +44,9 @@ def record_verdicts(
     they are. With `strict`, it ends with a `JobError` if one of its batches failed or timed out.
     """
     batches, *log = map(workspace.read, (BATCHES, RUNS, STATUS_EVENTS))
-    write = workspace.replace
+    write = workspace.replace if submitted_at is None else workspace.upsert
     if submitted_at is not None:
-        batches, write = batches.where(F.col("started_at") == instant(submitted_at)), workspace.upsert
+        batches = batches.where(F.col("started_at") == instant(submitted_at))
     before = None if now is None else instant(now)
     verdicts = write(BATCH_VERDICTS, batch_verdict(batches, *log, failures, before))
     _report_verdicts(verdicts, strict)
@@ -71,7 +71,9 @@ def submit_and_wait(
     judged, runs = wait_so_far(batches, runs, workspace.read(STATUS_EVENTS), instant(at), failures)
     runs, has_failed = materialize(runs), has_status(*failures)
     verdicts = workspace.upsert(BATCH_VERDICTS, judged.where(F.col("verdict") != WAITING))
-    failed = workspace.upsert(FAILED_RUNS, runs.where(has_failed).join(verdicts, "batch_id", "semi"))
+    failed = workspace.upsert(
+        FAILED_RUNS, runs.where(has_failed).join(verdicts, "batch_id", "semi")
+    )
     report(failed.select("display_name"), "Failed runs")
     _report_verdicts(verdicts, strict)
 

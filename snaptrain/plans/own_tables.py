@@ -69,7 +69,7 @@ def register_tables(workspace: Workspace, tables: Sequence[OwnTable], now: datet
 
 
 def later_rows(workspace: Workspace, table: OwnTable, version: str) -> DataFrame:
-    """The rows of the live entry that the pinned one lacks, those without a commit time included."""
+    """The rows that only the live entry holds, those without a commit time included."""
     live = read_asset(workspace, table.live_name, version)
     is_pinned = is_committed(live, table.commit_column, datetime.strptime(version, "%Y%m%d%H%M%S"))
     return live.where(~is_pinned | F.isnull(table.commit_column))
@@ -78,7 +78,7 @@ def later_rows(workspace: Workspace, table: OwnTable, version: str) -> DataFrame
 def retrain_table(workspace: Workspace, table: OwnTable, recipe: Recipe, now: datetime) -> Trained:
     """Register `table`, save a model for each group of the pinned version, and apply them.
 
-    Rows with a finite label are trained on. Those of a null group are neither trained on nor scored.
+    Only rows with a finite label are trained on. Rows without a group are left out altogether.
     """
     version = register_tables(workspace, [table], now)
 
@@ -96,8 +96,9 @@ def retrain_table(workspace: Workspace, table: OwnTable, recipe: Recipe, now: da
 
 
 def model_errors(trained: Trained, label: str) -> DataFrame:
-    """The models of `retrain_table`, with `n_later` labelled rows, `train_rmse` and `later_rmse`."""
-    pinned, squared = F.col("in_snapshot"), F.pow(F.col(label).cast("double") - F.col("prediction"), 2)
+    """The models of `retrain_table`, with `n_later` rows, `train_rmse` and `later_rmse`."""
+    pinned = F.col("in_snapshot")
+    squared = F.pow(F.col(label).cast("double") - F.col("prediction"), 2)
     errors = (
         trained.predictions.where(all_finite(label))
         .groupBy("model_group")
@@ -111,7 +112,7 @@ def model_errors(trained: Trained, label: str) -> DataFrame:
 
 
 def train_estimator(workspace: Workspace, name: str, version: str, estimator: Estimator) -> None:
-    """Fit an MLlib estimator or pipeline on all of one asset version, and save the model with it."""
+    """Fit an MLlib estimator or pipeline on all of one asset version, and save the model."""
     model = Pipeline(stages=[estimator]).fit(read_asset(workspace, name, version))
     location = workspace.path("estimators", uuid.uuid4().hex)
     model.save(location)

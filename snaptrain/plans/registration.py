@@ -28,7 +28,7 @@ MERGED_CATALOG = Table("merged_catalog", ASSETS.ddl)
 def upsert_datastores(
     workspace: Workspace, accepted: DataFrame, label: str | None = None
 ) -> DataFrame:
-    """Write the datastores merged with those of `accepted` requests; return each with its `action`."""
+    """Write the datastores merged with those requested; return them with the `action` taken."""
     merged = registration.merge_datastores(
         workspace.read(DATASTORES), registration.requested_datastores(accepted)
     )
@@ -51,10 +51,11 @@ def register_datasets(workspace: Workspace, label: str | None = None) -> DataFra
     also skips the steps that were finished.
     """
     requests = workspace.read(REGISTRATIONS)
+    rejected = registration.rejected_requests(requests)
     accepted, _ = side_by_side(
         workspace.spark,
         lambda: materialize(registration.accepted_requests(requests)),
-        lambda: workspace.upsert(REJECTED_REQUESTS, registration.rejected_requests(requests), label),
+        lambda: workspace.upsert(REJECTED_REQUESTS, rejected, label),
     )
     upsert_datastores(workspace, accepted, label)
     entries = registration.requested_entries(accepted)

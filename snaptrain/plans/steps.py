@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """The results of `steps`, whose Spark jobs share the cluster. All end before any error is raised."""
+    """The results of `steps`, which share the cluster. All end before any error is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

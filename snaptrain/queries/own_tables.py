@@ -43,9 +43,9 @@ def open_registered_tables(spark: SparkSession, folder: str) -> DataFrame:
 
     names = [entry for t in tables for entry in ((t.pinned_name, PINNED), (t.live_name, LIVE))]
     steps = (partial(profile, *entry, version) for entry in names for version in versions)
-    key, counts = ["asset_name", "asset_version", "column_name"], ["n_rows", "n_nulls", "n_distinct"]
+    key = ["asset_name", "asset_version", "column_name"]
     profiles = reduce(DataFrame.union, side_by_side(spark, *steps))
-    return profiles.select(*key, "kind", "position", *counts)
+    return profiles.select(*key, "kind", "position", "n_rows", "n_nulls", "n_distinct")
 
 
 def retrain_own_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,7 @@ def read_asset(
 
 
 def is_committed(rows: DataFrame, column: str, as_of: datetime) -> Column:
-    """Whether the time in `column` is at or before `as_of`. Dates and times without a zone are UTC."""
+    """Whether `column` is at or before `as_of`. Dates and times without a zone are UTC."""
     if isinstance(rows.select(column).schema[0].dataType, TimestampType):
         return F.col(column) <= instant(as_of)
     wall_clock = F.lit(as_utc(as_of).replace(tzinfo=None).isoformat())

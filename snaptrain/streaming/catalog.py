@@ -94,7 +94,9 @@ def retrain_on_version(
     configs = check_configs(workspace).where("is_valid AND n_watched > 0")
     history = workspace.read(RUNS).where(~is_from(_TRIGGERED))
     parents = materialize(parent_runs(configs, history))
-    templates = materialize(_sharing(history, parents.selectExpr("parent_run_id AS run_id"), "run_id"))
+    templates = materialize(
+        _sharing(history, parents.selectExpr("parent_run_id AS run_id"), "run_id")
+    )
     watches = configs.select("config_id", F.explode("watched.asset").alias("asset_name"))
 
     def fire(entries: DataFrame, label: str) -> None:

@@ -32,7 +32,9 @@ _EVENT_BLOCKS = Table(
 _SIGHTINGS = Table("sightings", f"batch_id bigint, run_id string, poll bigint, {_EVENT}")
 _UNMATCHED_EVENTS = Table("unmatched_events", STATUS_EVENTS.ddl)
 # A verdict that a late event takes back is stored as 'waiting'.
-_VERDICTS = Table("stream_verdicts", f"{BATCH_VERDICTS.ddl}, judged_at timestamp", key=("batch_id",))
+_VERDICTS = Table(
+    "stream_verdicts", f"{BATCH_VERDICTS.ddl}, judged_at timestamp", key=("batch_id",)
+)
 
 _EPOCH, _END_OF_TIME = datetime(1970, 1, 1, tzinfo=UTC), datetime(9999, 1, 1, tzinfo=UTC)
 

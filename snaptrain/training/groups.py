@@ -37,14 +37,14 @@ def fit_groups(rows: DataFrame, keys: Sequence[str], recipe: Recipe, usable: Col
     feed, is_large = _feed(keys), F.col("n_rows") > recipe.max_task_rows
     sizes = rows.groupBy(*keys).agg(F.count_if(usable).alias("n_rows"))
     groups, (n_large,) = materialize_counting(sizes.select("*", feed), is_large)
-    label = F.col(recipe.label).cast("double").alias("label")
+    learner, label = recipe.learner, F.col(recipe.label).cast("double").alias("label")
     examples = rows.where(usable).select(feed, F.struct(*recipe.features).alias("features"), label)
     if n_large:
         large = groups.where(is_large).select("feed")
         small, spread = (skew_join(examples, large, ["feed"], how) for how in ("anti", "semi"))
-        fits = _fit_in_tasks(small, recipe.learner).union(_fit_spread(spread, large, recipe.learner))
+        fits = _fit_in_tasks(small, learner).union(_fit_spread(spread, large, learner))
     else:
-        fits = _fit_in_tasks(examples, recipe.learner)
+        fits = _fit_in_tasks(examples, learner)
     return groups.join(fits, "feed", "left").select(
         *keys,
         "n_rows",

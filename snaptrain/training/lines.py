@@ -86,21 +86,20 @@ def score_as_of(models: DataFrame, assets: DataFrame, rows: DataFrame) -> DataFr
     null.
     """
     entries, group = pinned_entries(assets), F.struct("model_group").alias("group")
-    series = ["asset_name", "table_uri", "group"]
+    asset = ["asset_name", "table_uri"]
     line = F.struct("as_of", "asset_version", "slope", "intercept").alias("line")
     # A line takes over a microsecond after its snapshot.
     lines = (
         models.where(has_status(COMPLETED))
         .join(entries, ENTRY_KEY)
-        .select(*series[:2], group, (F.unix_micros("as_of") + 1).alias("at"), line)
+        .select(*asset, group, (F.unix_micros("as_of") + 1).alias("at"), line)
     )
     scored = ["row_id", "committed_at", "model_group"]
-    lookups = product_join(
-        rows.select("table_uri", *scored, FEATURE), entries.select(series[:2]).distinct(), ["table_uri"]
-    ).select("*", group, F.unix_micros("committed_at").alias("at"))
+    timed = rows.select("table_uri", *scored, FEATURE, F.unix_micros("committed_at").alias("at"))
+    lookups = product_join(timed, entries.select(asset).distinct(), ["table_uri"])
     prediction = F.col("newest.intercept") + F.col("newest.slope") * F.col(FEATURE)
     return (
-        interleave(lines, lookups, series)
+        interleave(lines, lookups.select("*", group), [*asset, "group"])
         .running(newest=running_max("line"))
         .rows.where("is_lookup")
         .withColumn("prediction", F.when(all_finite(FEATURE), prediction))

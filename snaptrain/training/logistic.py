@@ -78,9 +78,10 @@ class _Search:
 
 @dataclass(frozen=True)
 class Logistic(Learner):
-    """The least `loss`: negative log-likelihood plus a positive `penalty` / 2 times squared weights.
+    """The least `loss`: negative log-likelihood plus `penalty` / 2 times the squared weights.
 
-    The intercept is free and features are not scaled. They must be finite, and both classes occur.
+    The penalty must be positive. The intercept is free and features are not scaled. They must be
+    finite, and both classes must occur.
     """
 
     penalty: float = 1.0
@@ -90,7 +91,8 @@ class Logistic(Learner):
     ) -> _Survey | _Slope:
         values = features.to_numpy(float)
         if state is None:
-            return _Survey(len(labels), np.count_nonzero(labels), _sample(np.asarray_chkfinite(values)))
+            sample = _sample(np.asarray_chkfinite(values))
+            return _Survey(len(labels), np.count_nonzero(labels), sample)
         with np.errstate(all="ignore"):
             return _slope(state, values - state.centre, np.where(labels, 1, -1))
 
@@ -121,7 +123,7 @@ class Logistic(Learner):
         return np.exp(-np.logaddexp(0, -log_odds))
 
     def _advance(self, search: _Search, slope: _Slope) -> tuple[_Search, bool]:
-        """Step on from a trial that gained, or else shorten the step; tell whether that is the end."""
+        """Step on from a trial that gained, or else shorten the step; True ends the search."""
         trial = search.trial
         ridge = np.append(0.0, np.full(len(trial) - 1, self.penalty))
         loss, gradient = slope.loss + ridge @ trial**2 / 2, slope.gradient + ridge * trial

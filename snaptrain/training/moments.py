@@ -30,5 +30,5 @@ class Moments(NamedTuple):
             return self if self.n_rows else other
         n_rows, gap = self.n_rows + other.n_rows, other.means - self.means
         share = other.n_rows / n_rows
-        between = np.outer(gap, gap) * self.n_rows * share
-        return type(self)(n_rows, self.means + gap * share, self.products + other.products + between)
+        products = self.products + other.products + np.outer(gap, gap) * self.n_rows * share
+        return type(self)(n_rows, self.means + gap * share, products)

@@ -55,7 +55,8 @@ class Ridge(Learner):
 
     def merge(self, first: _Products, second: _Products) -> _Products:
         least = min(first.exponent, second.exponent)
-        return _Products(sum(cells << exponent - least for cells, exponent in (first, second)), least)
+        aligned = (cells << (exponent - least) for cells, exponent in (first, second))
+        return _Products(sum(aligned), least)
 
     def update(self, state: None, summary: _Products) -> tuple[dict[str, Any], bool]:
         one = 1 << -summary.exponent

@@ -59,7 +59,7 @@ def merge_summaries(
 ) -> DataFrame:
     """The merged `summary`, or an `error`, of each `feed`.
 
-    `summarize_pieces` turns a task's batches, sorted by feed, into pairs of a feed and an `Outcome`.
+    `summarize_pieces` turns a task's batches, sorted by feed, into pairs of feed and `Outcome`.
     If a feed may span very many tasks, `lanes` lets that many share the merging before the last.
     """
     merged = data.sortWithinPartitions("feed").mapInArrow(

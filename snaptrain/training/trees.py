@@ -29,8 +29,8 @@ class _Bins(NamedTuple):
 class RegressionTree(Learner):
     """A tree whose every split lowers the squared error most, and whose leaves predict their mean.
 
-    Every threshold is tried if a feature has at most `max_bins` values in a node; beyond that, those
-    between so many bins. Features must be finite. Node n has the children 2n and 2n + 1.
+    Every threshold is tried if a feature has at most `max_bins` values in a node; beyond that,
+    those between so many bins. Features must be finite. Node n has the children 2n and 2n + 1.
     """
 
     max_depth: int = 5
@@ -99,7 +99,7 @@ class RegressionTree(Learner):
         return _Bins(np.maximum.reduceat(values, starts), *totals, dropped_bits)
 
     def _best_cut(self, bins: _Bins) -> tuple[float, int]:
-        """By how much an allowed split can lower the squared error, and its last bin on the left."""
+        """How much an allowed split can lower the squared error, and its last bin on the left."""
         if len(bins.counts) == 1:
             return 0.0, 0
         n_left, left = bins.counts[:-1].cumsum(), bins.sums[:-1].cumsum()

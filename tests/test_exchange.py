@@ -69,6 +69,8 @@ def test_a_small_assets_export_lies_in_one_or_two_files(workspace_with, set_conf
 
     exchange.export_latest_snapshots(workspace)
 
-    places = workspace.read(exchange.EXPORTED_ROWS).selectExpr("asset_name", "input_file_name() AS file")
+    places = workspace.read(exchange.EXPORTED_ROWS).selectExpr(
+        "asset_name", "input_file_name() AS file"
+    )
     assert len(set(values(places, "file"))) > 2
     assert max(values(places.distinct().groupBy("asset_name").count(), "count")) <= 2

@@ -23,7 +23,9 @@ def _fit(learner, features, labels, n_pieces=3):
     features, state, is_fitted = pd.DataFrame(features), None, False
     pieces = [slice(start, None, n_pieces) for start in range(min(n_pieces, len(labels)))]
     while not is_fitted:
-        summaries = (learner.summarize(state, features[p], np.asarray(labels, float)[p]) for p in pieces)
+        summaries = (
+            learner.summarize(state, features[p], np.asarray(labels, float)[p]) for p in pieces
+        )
         state, is_fitted = learner.update(state, reduce(learner.merge, summaries))
     return json.loads(json.dumps(state, allow_nan=False))
 
@@ -32,7 +34,9 @@ def _exact_ridge(features, labels):
     exact = np.vectorize(Fraction)
     design, labels = exact(np.column_stack([np.ones(len(labels)), features])), exact(labels)
     size = design.shape[1]
-    system = np.column_stack([design.T @ design + np.diag([0] + [1] * (size - 1)), design.T @ labels])
+    system = np.column_stack(
+        [design.T @ design + np.diag([0] + [1] * (size - 1)), design.T @ labels]
+    )
     for pivot in range(size):
         row = system[pivot] / system[pivot, pivot]
         system = system - np.outer(system[:, pivot], row)
@@ -93,7 +97,9 @@ def test_far_rows_cost_a_classifier_no_more_than_they_must(far):
     assert loss(features, agreeing) == pytest.approx(loss(features), rel=1e-6)
 
 
-@pytest.mark.parametrize(("n_rows", "max_bins", "slack"), [(10, 4096, 0), (400, 4096, 0), (1500, 256, 0.05)])
+@pytest.mark.parametrize(
+    ("n_rows", "max_bins", "slack"), [(10, 4096, 0), (400, 4096, 0), (1500, 256, 0.05)]
+)
 def test_a_tree_is_as_good_as_trying_every_threshold(n_rows, max_bins, slack):
     features, labels = _bumpy(n_rows)
     learner = RegressionTree(max_bins=max_bins)
@@ -109,7 +115,9 @@ def test_a_tree_is_as_good_as_trying_every_threshold(n_rows, max_bins, slack):
 
 
 def test_preparations_learn_from_the_training_rows_only():
-    training = {"a": [1, 3, np.inf, None], "flat": [0.1] * 4, "none": [None] * 4, "c": ["y", None, "x", "y"]}
+    training = {
+        "a": [1, 3, np.inf, None], "flat": [0.1] * 4, "none": [None] * 4, "c": ["y", None, "x", "y"]
+    }
     later = pd.DataFrame({"a": [5, np.nan], "flat": [9, 9], "none": [1, 2], "c": ["new", "y"]})
     learner = Chain(Standardize(["a", "flat", "none"]), OneHot("c"))
 
@@ -142,18 +150,28 @@ def test_saved_trees_predict_every_usable_row(workspace_with, max_task_rows):
         for number, ((x1, x2, x3, x4), y) in enumerate(zip(*data))
     ]
     later = {**rows[0], "committed_at": at(1), "y": 1e6}
-    odd = [later, {**later, "model_group": "new"}, {**rows[0], "x2": None}, {**later, "model_group": None}]
+    odd = [
+        later,
+        {**later, "model_group": "new"},
+        {**rows[0], "x2": None},
+        {**later, "model_group": None},
+    ]
     workspace_with(training_rows=rows[::2])
     workspace = workspace_with(assets=[entry("a", "1")], training_rows=rows[1::2] + odd)
 
-    saved, scored = models.train_latest(workspace, replace(TREE_RECIPE, max_task_rows=max_task_rows))
+    saved, scored = models.train_latest(
+        workspace, replace(TREE_RECIPE, max_task_rows=max_task_rows)
+    )
 
     assert values(saved, "model_group", "n_rows", "status") == [
         ("large", 300, "Completed"),
         ("small", 30, "Completed"),
         ("tiny", 9, "Failed"),
     ]
-    found = {row[:3]: row[3] for row in values(scored, "model_group", "row_id", "in_snapshot", "prediction")}
+    found = {
+        row[:3]: row[3]
+        for row in values(scored, "model_group", "row_id", "in_snapshot", "prediction")
+    }
     assert len(found) == len(rows) + 2
     assert found["large", 0, False] == found["large", 0, True]
     assert found["tiny", 0, True] is found["new", 0, False] is None

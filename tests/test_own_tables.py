@@ -45,7 +45,9 @@ def _add_sales(spark, sales, rows):
 def test_later_rows_reach_only_the_live_entry(
     spark, workspace_with, tmp_path, file_format, options, on_time, late
 ):
-    workspace, sales = workspace_with(), OwnTable("s", str(tmp_path / "s"), "booked", file_format, options)
+    workspace, sales = workspace_with(), OwnTable(
+        "s", str(tmp_path / "s"), "booked", file_format, options
+    )
     _add_sales(spark, sales, f"(1, 'a', 1D, 1D, {on_time}), (2, 'a', 1D, 1D, NULL)")
     version = own_tables.register_tables(workspace, [sales], NEW_YEAR.replace(microsecond=999_999))
     _add_sales(spark, sales, f"(3, 'a', 1D, 1D, {late})")
@@ -66,13 +68,16 @@ def test_later_appends_leave_the_models_unchanged(spark, workspace_with, sales):
     rows += [f"3, '{kind}', 1D, 1D" for kind in "abc"]
     _add_sales(spark, sales, ", ".join(f"({row}, {day})" for row in rows))
     before = values(own_tables.retrain_table(workspace, sales, recipe, NEW_YEAR).models)
-    _add_sales(spark, sales, f"(1, 'b', 4D, 2D, {day} + 2), (2, 'a', 1D, 1D, NULL), (4, 'a', 1D, 1D, NULL)")
+    _add_sales(
+        spark, sales, f"(1, 'b', 4D, 2D, {day} + 2), (2, 'a', 1D, 1D, NULL), (4, 'a', 1D, 1D, NULL)"
+    )
 
     trained = own_tables.retrain_table(workspace, sales, recipe, NEW_YEAR)
 
     assert values(workspace.read(LEARNED_MODELS)) == before
     errors = own_tables.model_errors(trained, "price")
-    assert values(errors, "model_group", "status", "n_rows", "n_later", "train_rmse", "later_rmse") == [
+    columns = ["model_group", "status", "n_rows", "n_later", "train_rmse", "later_rmse"]
+    assert values(errors, *columns) == [
         ("1", "Completed", 2, 1, 1.0, 7.0),
         ("2", "Failed", 0, 1, None, None),
         ("3", "Failed", 3, 0, None, None),
@@ -81,9 +86,14 @@ def test_later_appends_leave_the_models_unchanged(spark, workspace_with, sales):
 
 def test_an_estimator_is_fitted_on_the_pinned_rows_and_loaded_again(spark, workspace_with, sales):
     workspace, day = workspace_with(), "DATE '2025-01-01'"
-    _add_sales(spark, sales, f"(1, 'a', 0D, 1D, {day}), (1, 'a', 1D, 3D, {day}), (1, 'a', 5D, 0D, NULL)")
+    _add_sales(
+        spark, sales, f"(1, 'a', 0D, 1D, {day}), (1, 'a', 1D, 3D, {day}), (1, 'a', 5D, 0D, NULL)"
+    )
     version = own_tables.register_tables(workspace, [sales], NEW_YEAR)
-    stages = [VectorAssembler(inputCols=["area"], outputCol="features"), LinearRegression(labelCol="price")]
+    stages = [
+        VectorAssembler(inputCols=["area"], outputCol="features"),
+        LinearRegression(labelCol="price"),
+    ]
 
     own_tables.train_estimator(workspace, sales.pinned_name, version, Pipeline(stages=stages))
 
@@ -93,7 +103,9 @@ def test_an_estimator_is_fitted_on_the_pinned_rows_and_loaded_again(spark, works
 
 
 def test_a_profile_counts_equal_numbers_once(spark):
-    rows = spark.sql("FROM VALUES (0D), (-0D), (double('nan')), (double('nan')), (NULL) AS t(`a.b`) SELECT *")
+    rows = spark.sql(
+        "FROM VALUES (0D), (-0D), (double('nan')), (double('nan')), (NULL) AS t(`a.b`) SELECT *"
+    )
 
     assert values(profile_columns(rows)) == [("a.b", 1, 5, 1, 2)]
 
@@ -101,7 +113,9 @@ def test_a_profile_counts_equal_numbers_once(spark):
 def test_sample_profiles_match_their_sql(spark, data_dir):
     folder = str(data_dir / "sf0.001")
 
-    assert_matches_sql(queries.open_registered_tables(spark, folder), REGISTERED_TABLE_PROFILES, folder)
+    assert_matches_sql(
+        queries.open_registered_tables(spark, folder), REGISTERED_TABLE_PROFILES, folder
+    )
 
 
 def test_sample_price_models_equal_a_plain_fit(spark, data_dir):
@@ -111,14 +125,20 @@ def test_sample_price_models_equal_a_plain_fit(spark, data_dir):
     assert len(fitted) == items["l_suppkey"].nunique()
     for model in fitted:
         own = items[items["l_suppkey"] == model.l_suppkey]
-        pinned, labels = (own["l_shipdate"] <= "2000-01-03").to_numpy(), own["l_extendedprice"].to_numpy()
+        pinned, labels = (
+            own["l_shipdate"] <= "2000-01-03"
+        ).to_numpy(), own["l_extendedprice"].to_numpy()
         numbers = own[["l_quantity", "l_discount", "l_tax"]].to_numpy()
         scaled = (numbers - numbers[pinned].mean(axis=0)) / numbers[pinned].std(axis=0)
         design = np.column_stack([np.ones(len(own)), scaled, pd.get_dummies(own["l_returnflag"])])
         penalty = np.diag([0] + [1] * (design.shape[1] - 1))
-        best = np.linalg.solve(design[pinned].T @ design[pinned] + penalty, labels[pinned] @ design[pinned])
+        best = np.linalg.solve(
+            design[pinned].T @ design[pinned] + penalty, labels[pinned] @ design[pinned]
+        )
         squared = (labels - design @ best) ** 2
-        expected = [pinned.sum(), (~pinned).sum(), *(squared[p].mean() ** 0.5 for p in (pinned, ~pinned))]
+        expected = [
+            pinned.sum(), (~pinned).sum(), *(squared[p].mean() ** 0.5 for p in (pinned, ~pinned))
+        ]
         assert list(model[3:]) == pytest.approx(expected, rel=1e-12)
 
 

@@ -121,7 +121,9 @@ def test_a_week_begins_with_mondays_refresh(workspace_with):
 def test_entries_that_reach_the_source_after_a_registration_are_read(workspace_with):
     workspace = workspace_with(registrations=[request(1)], assets=[entry("earlier", "1")])
     jobs.register_datasets(workspace)
-    workspace_with(assets=[entry("later", "1")], datastores=[{"datastore": "new", "updated_at": at()}])
+    workspace_with(
+        assets=[entry("later", "1")], datastores=[{"datastore": "new", "updated_at": at()}]
+    )
 
     names = ["earlier", "lake-orders-mltable", "lake-orders-uri"]
     assert values(workspace.read(jobs.MERGED_CATALOG), "asset_name") == names

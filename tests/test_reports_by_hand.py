@@ -2,8 +2,30 @@
 
 import pytest
 
-from snaptrain.queries import SNAPSHOT_TIME, catalog, history, retraining, scope, snapshots, status, streams
-from tests.rows import MONDAY, STAMP, at, batch, change, config, entry, events, example, request, run, values
+from snaptrain.queries import (
+    SNAPSHOT_TIME,
+    catalog,
+    history,
+    retraining,
+    scope,
+    snapshots,
+    status,
+    streams,
+)
+from tests.rows import (
+    MONDAY,
+    STAMP,
+    at,
+    batch,
+    change,
+    config,
+    entry,
+    events,
+    example,
+    request,
+    run,
+    values,
+)
 
 TICK = 1e-6
 
@@ -14,7 +36,9 @@ def report(spark, workspace_with):
 
 
 def test_inputs_resolve_by_exact_name_and_version(report):
-    paths = {"bare": "a", "colons": "a:b:1", "empty": ":", "live": "a:2", "null": None, "prefix": "a:"}
+    paths = {
+        "bare": "a", "colons": "a:b:1", "empty": ":", "live": "a:2", "null": None, "prefix": "a:"
+    }
 
     assert report(
         catalog.resolve_inputs,
@@ -70,7 +94,9 @@ def test_consumers_match_by_literal_prefix(report):
 
 def test_rebinding_flags_inputs_that_switch_assets(report):
     watched = [("bare", "a"), ("longer", "a"), ("same", "a"), ("twice", "ab"), ("twice", "a")]
-    paths = {"bare": "a", "longer": "ab:9", "null": None, "other": "a:9", "same": "a:9", "twice": "ab:9"}
+    paths = {
+        "bare": "a", "longer": "ab:9", "null": None, "other": "a:9", "same": "a:9", "twice": "ab:9"
+    }
 
     assert report(
         retraining.rebind_inputs,
@@ -137,7 +163,9 @@ def test_coverage_counts_only_configs_that_have_a_version(report):
 
 
 def test_collisions_need_two_different_sources(report):
-    requests = [request(1, data_path="a/b"), request(2, data_path="a/b/"), request(3, data_path="a-b")]
+    requests = [
+        request(1, data_path="a/b"), request(2, data_path="a/b/"), request(3, data_path="a-b")
+    ]
     requests += [requests[0], request(4, data_path="a/b", requested_at=at(-1))]
     requests += [request(5, "x-y"), request(6, "x_y"), request(7, "x_y", workspace=None)]
 
@@ -171,7 +199,12 @@ def test_refresh_sets_follow_chains_of_configs(report):
         scope.refresh_sets,
         retrain_configs=[config(n, [(None, a) for a in names]) for n, names in enumerate(lists)],
         assets=[entry(name, version) for name, own in versions.items() for version in own],
-    ) == [("a", "a", 3, 3, "9"), ("alone", "alone", 1, 1, None), ("b", "a", 3, 3, "9"), ("c", "a", 3, 3, "9")]
+    ) == [
+        ("a", "a", 3, 3, "9"),
+        ("alone", "alone", 1, 1, None),
+        ("b", "a", 3, 3, "9"),
+        ("c", "a", 3, 3, "9"),
+    ]
 
 
 _THEN = (SNAPSHOT_TIME - MONDAY).total_seconds()
@@ -218,7 +251,9 @@ def test_sizes_follow_the_order_of_the_pinned_times(report):
 
 
 def test_a_live_input_is_reproducible_until_its_table_grows(report):
-    paths = {"early": "a:0", "live": "a:live", "no rows": "a:moved", "pinned": "a:1", "unknown": "a:7"}
+    paths = {
+        "early": "a:0", "live": "a:live", "no rows": "a:moved", "pinned": "a:1", "unknown": "a:7"
+    }
     entries = [entry("a", "0", at(-1)), entry("a", "1", at(1)), entry("a", "live", None)]
 
     assert report(
@@ -246,7 +281,15 @@ def test_the_weekly_report_averages_only_settled_waits(report):
 
 
 def test_a_stay_lasts_through_heartbeats_and_null_statuses(report):
-    first = events("a", (0, "Running"), (1, None), (2, "Running"), (3.5, "Failed"), (3.5, "Running"), (4, "Failed"))
+    first = events(
+        "a",
+        (0, "Running"),
+        (1, None),
+        (2, "Running"),
+        (3.5, "Failed"),
+        (3.5, "Running"),
+        (4, "Failed"),
+    )
     second = events("b", (9, "Failed"), (4, "Running"), (0, "Completed"))
 
     assert report(status.status_transitions, status_events=first * 2 + second) == [

@@ -201,9 +201,14 @@ def test_waiting_follows_only_its_own_submission(workspace, workspace_with, capl
 def test_a_retry_submits_just_the_groups_that_never_completed(workspace_with):
     workspace = workspace_with(
         retrain_configs=[config(1, data_version="ignored"), config(2)],
-        batches=[batch(1), batch(2, asset_version="v2"), batch(3, config_id=2, timeout_s=7 * 86400)],
+        batches=[
+            batch(1), batch(2, asset_version="v2"), batch(3, config_id=2, timeout_s=7 * 86400)
+        ],
         runs=[
-            *(run(group, f"{group}_{STAMP}_x", batch_id=2) for group in ("late", "failed", "silent")),
+            *(
+                run(group, f"{group}_{STAMP}_x", batch_id=2)
+                for group in ("late", "failed", "silent")
+            ),
             run("earlier batch", f"old_{STAMP}_x", batch_id=1),
             run("still has time", f"open_{STAMP}_x", batch_id=3),
             run("newest", "failed_20250401000000_x"),

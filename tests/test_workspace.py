@@ -101,7 +101,9 @@ def test_a_stream_sees_each_finished_commit_once_and_no_other(workspace_with, pr
     def streamed():
         seen = []
         stream = workspace.stream(PRICES)
-        start(workspace, "s", stream, lambda rows, _: seen.extend(values(rows, "day")), CATCH_UP).awaitTermination()
+        start(
+            workspace, "s", stream, lambda rows, _: seen.extend(values(rows, "day")), CATCH_UP
+        ).awaitTermination()
         return seen
 
     def look_then_publish(*arguments):
