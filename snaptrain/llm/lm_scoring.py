@@ -196,7 +196,7 @@ def _mean_change(
     comes back, however many tasks there are.
     """
     shared = per_worker(texts.sparkSession, lambda: (vocabulary, network))
-    n_stripes = min(shuffle_partitions(texts), texts.sparkSession.sparkContext.defaultParallelism)
+    n_stripes = shuffle_partitions(texts)
 
     def train_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, start = shared()
@@ -209,7 +209,9 @@ def _mean_change(
                 for piece in _in_pieces(own, words.places(tokens, words.rare_symbol)):
                     own.train(*piece, random)
         if n_tokens:
-            stripes = [stripe.tobytes() for stripe in np.array_split(own.state - start.state, n_stripes)]
+            stripes = [
+                stripe.tobytes() for stripe in np.array_split(own.state - start.state, n_stripes)
+            ]
             yield _stripe_batch(range(n_stripes), [n_tokens] * n_stripes, stripes)
 
     schema = "stripe int, n_tokens bigint, change binary"
