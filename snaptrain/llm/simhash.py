@@ -92,19 +92,13 @@ def drop_near_duplicates(
     """One row, unchanged, of each group that `group_near_duplicates` finds with `settings`.
 
     The least id stays, null ids coming last. Rows with one id are told apart by a hash of their
-    text, and of rows equal in both any one stays.
+    text, and of rows equal in both any one stays. The texts are shuffled once.
     """
-    identity = F.struct(
-        F.isnull(id_col).alias("is_unnamed"),
-        F.col(id_col).alias("id"),
-        F.xxhash64(text_of(text_col)).alias("text_hash"),
-    ).alias("identity")
-    texts = docs.select(identity, F.col(text_col).alias("text"))
-    grouped = group_near_duplicates(texts, "identity", **settings)
-    staying = grouped.where(F.col("identity") == F.col("component_id")).select("identity")
-    return (
-        docs.select(identity, F.struct("*").alias("row"))
-        .dropDuplicates(["identity"])
-        .join(staying.distinct(), "identity", "semi")
-        .select("row.*")
-    )
+    content = F.to_json(F.struct(id_col, F.xxhash64(text_of(text_col))))
+    key = F.unhex(F.md5(content)).alias("key")
+    rank = F.struct(F.isnull(id_col), F.col(id_col).alias("id"), key).alias("rank")
+    texts = docs.select(rank, F.col(text_col).alias("text"))
+    grouped = group_near_duplicates(texts, "rank", **settings)
+    staying = grouped.where(F.col("rank") == F.col("component_id")).select("rank.key").distinct()
+    once = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
+    return once.join(staying, "key", "semi").select("row.*")
