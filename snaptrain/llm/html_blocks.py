@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Elements of the HTML standard that start a new block, have no end tag, or show no running text.
@@ -30,6 +30,24 @@ _ENDED_BY = {
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Nothing here backtracks. Python's own parser takes quadratic time on tags that are never closed.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)
+        (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+      | <[!?/][^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
+# The ends of the elements whose content is no markup.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}(?![^\s/>])|\Z", re.ASCII | re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+# Eight digits are beyond any character already, and thousands would make `unescape` raise.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Element:
     """An element with the blocks from `start` up to `end`. `names` are its class, id and role."""
@@ -78,15 +96,26 @@ class Page(NamedTuple):
 
 def parse_page(html: str) -> Page:
     """Read any markup, however broken. Character references are decoded, and `<br>` is a space."""
-    parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
-    return Page(parser.blocks, [each for each in parser.elements if each.start < each.end])
-
-
-class _BlockParser(HTMLParser):
+    html, builder, position = _LONG_NUMBER.sub(r"&#\1", html), _PageBuilder(), 0
+    while markup := _MARKUP.search(html, position):
+        if position < markup.start():
+            builder.add_text(unescape(html[position : markup.start()]))
+        position, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["closing"]:
+            builder.end_tag(tag)
+        elif tag:
+            listed = _ATTRIBUTE.findall(markup["attributes"])
+            builder.start_tag(tag, {name.lower(): value.strip("\"'") for name, value in listed})
+            if _SELF_CLOSING.search(markup["attributes"][-2:]):
+                builder.end_tag(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+    builder.add_text(unescape(html[position:]))
+    return builder.finish()
+
+
+class _PageBuilder:
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
         self.elements = [Element("", {}, None, 0)]
         self._current = self.elements[0]
@@ -94,7 +123,7 @@ class _BlockParser(HTMLParser):
         self._pieces: list[str] = []
         self._linked: list[str] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCK_TAGS:
             ended = _ENDED_BY.get(tag, ())
             while (block := self._current.container).tag == "p" or block.tag in ended:
@@ -103,13 +132,13 @@ class _BlockParser(HTMLParser):
                 self._end(block)
             self._end_block()
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         if tag not in _VOID_TAGS:
-            self._current = Element(tag, dict(attrs), self._current, len(self.blocks))
+            self._current = Element(tag, attributes, self._current, len(self.blocks))
             self._open[tag].append(self._current)
             self.elements.append(self._current)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if not self._open[tag]:
             return
         element = self._open[tag][-1]
@@ -118,22 +147,18 @@ class _BlockParser(HTMLParser):
         if not is_formatting or element.container is self._current.container:
             self._end(element)
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         if not self._current.is_hidden:
-            self._pieces.append(data)
+            self._pieces.append(text)
             if self._current.is_link:
-                self._linked.append(data)
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip `<![...>` as browsers do; the standard parser raises on kinds it does not know."""
-        return self.parse_bogus_comment(i, report)
+                self._linked.append(text)
 
-    def close(self) -> None:
-        super().close()
+    def finish(self) -> Page:
         while self._current.parent:
             self._end(self._current)
         self._end_block()
         self._current.end = len(self.blocks)
+        return Page(self.blocks, [each for each in self.elements if each.start < each.end])
 
     def _end(self, element: Element) -> None:
         while self._current is not element.parent:
