@@ -1,6 +1,7 @@
 """Running Python over Arrow batches of texts in bounded memory."""
 
 import pickle
+import re
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
@@ -19,6 +20,8 @@ from snaptrain.sources.scratch import materialize
 T = TypeVar("T")
 
 _SLICE_BYTES = 1 << 21
+_RUN_BYTES = 1 << 16
+_WORD_END = re.compile(rb"\s|\Z")
 
 
 def slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES, max_rows: int = 4096) -> Iterator[slice]:
@@ -32,6 +35,15 @@ def slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES, max_rows: int = 4096)
         start = stop
 
 
+def word_runs(text: bytes) -> Iterator[list[bytes]]:
+    """The words of a text, at most 32,769 at a time, as a list of all takes ten times its size."""
+    start = 0
+    while start < len(text):
+        end = _WORD_END.search(text, start + _RUN_BYTES).start()
+        yield text[start:end].split()
+        start = end
+
+
 def annotate_slices(
     rows: DataFrame, fields: str, compute: Callable[..., list], *inputs: Column
 ) -> DataFrame:

@@ -63,11 +63,14 @@ class Encoder:
         """The letters and gaps of all `texts` in a row, and the number of the text of each."""
         padded = [f" {text.decode(errors='replace')} " for text in texts]
         lengths = np.array([len(text) for text in padded])
-        letters = self._folded.take(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"))
+        letters = self._folded[np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")]
         is_kept = letters != _GAP
         is_kept[1:] |= is_kept[:-1]
-        is_kept[np.cumsum(lengths) - lengths] = True
-        return letters[is_kept], np.repeat(np.arange(len(texts), dtype=np.int32), lengths)[is_kept]
+        starts = np.cumsum(lengths) - lengths
+        is_kept[starts] = True
+        letters = letters[is_kept]
+        n_kept = list(map(np.count_nonzero, np.split(is_kept, starts[1:])))
+        return letters, np.repeat(np.arange(len(texts), dtype=np.int32), n_kept)
 
     def _distinct_grams(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The different n-grams, and which of them starts at each position."""

@@ -6,18 +6,20 @@ judged as well, since a document that is half one and half the other looks ordin
 """
 
 from bisect import bisect_right
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import chain, count
 from math import log, log2
 
 import numpy as np
+import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaptrain.llm.batches import annotate, per_worker
+from snaptrain.llm.batches import annotate, per_worker, word_runs
 from snaptrain.llm.columns import utf8_of
 
 # Length in bytes, and the least and greatest compressed share of prose in an alphabetic script.
@@ -105,9 +107,9 @@ def fit_bands(
 
     cells = annotate(docs, "width int, step int, ratio double", cell, utf8_of(text_col))
     histograms = defaultdict(dict)
-    for width, step, ratio, count in cells.groupBy("width", "step", "ratio").count().collect():
+    for width, step, ratio, n_docs in cells.groupBy("width", "step", "ratio").count().collect():
         if ratio is not None:
-            histograms[width, step][ratio] = count
+            histograms[width, step][ratio] = n_docs
 
     def limit(width: int, step: int) -> tuple[float, float, float]:
         length = 2 ** (step / _STEPS_PER_DOUBLING)
@@ -170,7 +172,8 @@ def judge_quality(
 
 
 def _counts(text: bytes) -> tuple[int, ...]:
-    words = text.split()
+    numbers = defaultdict(count().__next__)
+    words = np.fromiter(map(numbers.__getitem__, chain.from_iterable(word_runs(text))), np.int64)
     lines = [line for line in text.split(b"\n") if line and not line.isspace()]
     return (
         len(words),
@@ -181,13 +184,14 @@ def _counts(text: bytes) -> tuple[int, ...]:
     )
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    windows = list(map(b" ".join, zip(words, words[1:], words[2:])))
-    occurrences = Counter(windows)
-    if len(occurrences) == len(windows):
+def _repeated_words(words: np.ndarray) -> int:
+    """Equal `words` have equal numbers, each below their count. Pairs and triples get such too."""
+    if len(words) < 3:
         return 0
-    is_repeated = np.fromiter(map(occurrences.get, windows), np.int64, len(windows)) > 1
-    return np.count_nonzero(np.convolve(is_repeated, [1, 1, 1]))
+    pairs, _ = pd.factorize(words[:-2] * len(words) + words[1:-1])
+    triples, _ = pd.factorize(pairs * len(words) + words[2:])
+    is_repeated = (np.bincount(triples) > 1)[triples]
+    return np.count_nonzero(np.convolve(is_repeated, [True] * 3))
 
 
 def _compression(

@@ -1,14 +1,15 @@
 """Near-duplicate documents, found by the SimHash fingerprints of their word shingles."""
 
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import repeat
 
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaptrain.llm.batches import annotate
+from snaptrain.llm.batches import annotate, word_runs
 from snaptrain.llm.columns import look_up, text_of, utf8_of
 from snaptrain.llm.hamming import spanning_links
 from snaptrain.operators.graph import connected_components
@@ -16,8 +17,6 @@ from snaptrain.operators.keyed import skew_join
 from snaptrain.sources.scratch import materialize
 
 _HASH_SEED = 42
-# As many as a 16-bit counter holds.
-_SHINGLES_AT_ONCE = 65_535
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -26,15 +25,23 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     A-Z are lower-cased and repeated shingles count each time. A text too short for a shingle is
     one shingle, and a text without words has fingerprint 0.
     """
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-    hashes = map(xxhash.xxh64_digest, shingles, repeat(_HASH_SEED))
-    votes = np.zeros(64, np.int64)
-    while digests := b"".join(islice(hashes, _SHINGLES_AT_ONCE)):
+    votes, n_shingles = np.zeros(64, np.int64), 0
+    for shingles in _shingle_runs(text.lower(), shingle_words):
+        digests = b"".join(map(xxhash.xxh64_digest, shingles, repeat(_HASH_SEED)))
         bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64)
+        # A run is short enough for 16-bit counters.
         votes += bits.sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(words) - width + 1).tobytes(), signed=True)
+        n_shingles += len(bits)
+    return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), signed=True)
+
+
+def _shingle_runs(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    words, n_words = [], 0
+    for run in word_runs(text):
+        words, n_words = words[max(len(words) - width + 1, 0) :] + run, n_words + len(run)
+        yield map(b" ".join, zip(*(words[skip:] for skip in range(width))))
+    if 0 < n_words < width:
+        yield [b" ".join(words)]
 
 
 def group_near_duplicates(
