@@ -6,23 +6,24 @@ lower-cased. Punctuation and spacing therefore never hide a passage.
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from functools import partial
-from itertools import repeat
-from math import isqrt
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache, partial
+from itertools import chain, repeat
+from math import ceil, isqrt
 
 import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaptrain.llm.batches import annotate, in_blocks, per_worker
+from snaptrain.llm.batches import annotate, in_blocks, per_worker, word_runs
 from snaptrain.llm.columns import utf8_of
 from snaptrain.sources.scratch import materialize
 
 _NORMALISED = re.sub(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]", b" ", bytes(range(256)).lower())
 _UNKNOWN_WORD = "  "
 _FIRST_LETTER = ord("!")
+_CACHED_PIECES = 4096
 
 _FIELDS = (
     "n_words bigint, n_hit bigint, item_ids array<string>,"
@@ -33,41 +34,61 @@ _FIELDS = (
 class WindowAutomaton:
     """Finds every window of `window_words` consecutive words of any item in one pass over a text.
 
-    Each word of the items is spelled with two letters from two separate alphabets. That takes a
-    third of the states that its characters would, and a match can only begin and end with a word.
+    Each word of the items is spelled with two letters from two separate alphabets, so a match can
+    only begin and end with a word. The automaton holds a short item whole, and a longer one in
+    pieces of half a window, one of which lies in each of its windows. That is two states per word,
+    where the overlapping windows would take dozens. Where a piece occurs, its windows are compared.
     """
 
-    def __init__(self, items: Iterable[tuple[str | None, bytes]], window_words: int):
-        worded = [(item_id, text.translate(_NORMALISED).split()) for item_id, text in items]
-        vocabulary = dict.fromkeys(word for _, words in worded for word in words)
+    def __init__(self, items: Sequence[tuple[str | None, bytes]], window_words: int):
+        vocabulary = dict.fromkeys(word for _, text in items for word in _words(text))
         size = isqrt(len(vocabulary)) + 1
         self._spellings = {
             word: chr(_FIRST_LETTER + number // size) + chr(_FIRST_LETTER + size + number % size)
             for number, word in enumerate(vocabulary)
         }
-        owners = defaultdict(list)
-        for item_id, words in worded:
-            spelled, width = self._spell(words), 2 * min(window_words, len(words))
-            for start in range(0, len(spelled) - width + 1, 2) if words else ():
-                owners[spelled[start : start + width]].append(item_id)
-        self._owners = list(owners.values())
-        self._automaton = ahocorasick.Automaton()
-        for number, window in enumerate(owners):
-            self._automaton.add_word(window, (number, len(window) // 2))
+        self._width = 2 * window_words
+        self._windows_around = lru_cache(_CACHED_PIECES)(self._list_windows)
+        self._places = defaultdict(list)
+        for item_id, text in items:
+            item = self._spell(text)
+            length = len(item) if len(item) <= self._width else 2 * ceil(window_words / 2)
+            for start in range(0, len(item) - length + 1, length) if item else ():
+                self._places[item[start : start + length]].append((item_id, item, start))
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for piece in self._places:
+            self._automaton.add_word(piece)
         self._automaton.make_automaton()
 
-    def _spell(self, words: list[bytes]) -> str:
-        return "".join(map(self._spellings.get, words, repeat(_UNKNOWN_WORD)))
-
-    def search(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
-        """The ranges of `words` that are windows, and the ids of the items that have those."""
-        ranges, windows = [], set()
-        matches = self._automaton.iter(self._spell(words)) if self._owners else ()
-        for last_letter, (window, n_words) in matches:
-            end = last_letter // 2 + 1
-            ranges.append((end - n_words, end))
-            windows.add(window)
-        return ranges, {item for window in windows for item in self._owners[window]} - {None}
+    def search(self, document: bytes) -> tuple[int, list[tuple[int, int]], set[str]]:
+        """The number of words, the ranges of them that are windows, and the items with those."""
+        text, ranges, found = self._spell(document), [], {}
+        for last_letter, length in self._automaton.iter(text) if self._places else ():
+            start = last_letter + 1 - length
+            for (lead, width), owners in self._windows_around(text[start : start + length]).items():
+                first = start - lead
+                if first >= 0 and (window := text[first : first + width]) in owners:
+                    ranges.append((first // 2, (first + width) // 2))
+                    found[window, lead, length] = owners[window]
+        return len(text) // 2, ranges, set().union(*found.values()) - {None}
+
+    def _spell(self, text: bytes) -> str:
+        return "".join(map(self._spellings.get, _words(text), repeat(_UNKNOWN_WORD)))
+
+    def _list_windows(self, piece: str) -> dict[tuple[int, int], dict[str, list]]:
+        """The windows around `piece` with their items, by their letters before it and in all."""
+        around = defaultdict(dict)
+        for item_id, item, start in self._places[piece]:
+            width = min(self._width, len(item))
+            earliest, latest = max(start + len(piece) - width, 0), min(start, len(item) - width)
+            for first in range(earliest, latest + 1, 2):
+                owners = around[start - first, width]
+                owners.setdefault(item[first : first + width], []).append(item_id)
+        return around
+
+
+def _words(text: bytes) -> Iterator[bytes]:
+    return chain.from_iterable(word_runs(text.translate(_NORMALISED)))
 
 
 def _merged(ranges: list[tuple[int, int]]) -> list[list[int]]:
@@ -93,15 +114,14 @@ def _scan(
     earlier_items: Sequence[str] = (),
     earlier_spans: Sequence[dict] = (),
 ) -> tuple:
-    words = text.translate(_NORMALISED).split()
-    ranges, items = automaton().search(words)
+    n_words, ranges, items = automaton().search(text)
     ranges = _merged(ranges + [(span["start_word"], span["end_word"]) for span in earlier_spans])
     if not ranges:
-        return len(words), 0, [], []
+        return n_words, 0, [], []
     offsets = _word_offsets(text.decode(errors="replace").encode().translate(_NORMALISED))
     spans = [(offsets[start, 0], offsets[end - 1, 1], start, end) for start, end in ranges]
     n_hit = sum(end - start for start, end in ranges)
-    return len(words), n_hit, sorted(items.union(earlier_items)), spans
+    return n_words, n_hit, sorted(items.union(earlier_items)), spans
 
 
 def find_benchmark_passages(
@@ -113,7 +133,7 @@ def find_benchmark_passages(
     item_text_cols: Sequence[str] = ("text",),
     window_words: int = 13,
     min_percent: float = 5,
-    automaton_bytes: int = 1 << 20,
+    automaton_bytes: int = 1 << 23,
 ) -> DataFrame:
     """Add `n_words`, `n_hit`, `item_ids`, `spans` and `contaminated` to `docs`.
 
@@ -126,7 +146,7 @@ def find_benchmark_passages(
     Null texts have no words, and an empty benchmark hits nothing. An item with a null id hits
     words but is not listed; a repeated id is listed once. Repeated documents are each returned.
 
-    One automaton holds `automaton_bytes` of items and takes up to 300 times that in each Python
+    One automaton holds `automaton_bytes` of items and takes about 25 times that in each Python
     worker. A larger benchmark is searched block by block, a pass for each, with the same result.
     """
     items = benchmark.select(
