@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptrain.llm.batches import annotate_slices, per_worker, slices
@@ -124,13 +124,13 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text") -
     )
     uncommon = (
         scored.select("key", F.explode("uncommon").alias("token"))
-        .join(model.counts.hint("shuffle_hash"), "token")
+        .join(model.counts, "token")
         .groupBy("key")
         .agg(F.count("*").alias("n_known"), F.sum(F.log10(F.col("count") + 1)).alias("counted"))
     )
     own = F.col(key)
 
-    def totals(rest):
+    def totals(rest: Column) -> dict[str, Column]:
         counted = F.coalesce(rest["counted"], F.lit(0.0))
         return {
             "n_tokens": own["n_tokens"],

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaptrain.sources import files
 
+_ID_COLUMNS = {"documents": "doc_id", "pages": "page_id"}
 _MIN_TASK_BYTES = 1 << 20
 _SMALL_TABLE_BYTES = 1 << 27
 
@@ -14,7 +15,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """`read_table` for a table that takes much work per row and has its id in the first column.
+    """`read_table` for `documents` or `pages`, which take much work per row.
 
     A single small file is usually one row group, which one core would get, so it is dealt out.
     """
@@ -25,4 +26,4 @@ def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
     size = files.total_bytes(spark, location)
     tasks = min(size // _MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
     is_worth_dealing = tasks > 1 and size <= _SMALL_TABLE_BYTES
-    return rows.repartition(tasks, rows[0]) if is_worth_dealing else rows
+    return rows.repartition(tasks, _ID_COLUMNS[name]) if is_worth_dealing else rows

@@ -179,14 +179,14 @@ def _page_record(
     }
     if not original:
         return format_record(headers, http_head + html)
-    reference = {
+    pointer = {
         "WARC-Profile": _SAME_PAYLOAD,
         "WARC-Refers-To": _record_id(original["id"], original["url"], digest),
         "WARC-Refers-To-Target-URI": _target(original["url"]),
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": quote(original["id"]),
     }
-    return format_record(headers | reference, http_head)
+    return format_record(headers | pointer, http_head)
 
 
 def _open(path: str, content: pa.BinaryScalar) -> BinaryIO:

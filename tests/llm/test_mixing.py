@@ -89,7 +89,7 @@ def test_documents_are_drawn_in_proportion_to_their_importance(spark):
     assert repeat_copies(mixed).count() == 20_000
 
 
-def test_weights_go_round_in_code_point_order(spark):
+def test_weights_repeat_in_code_point_order(spark):
     docs = table(spark, "source string", list(zip([None, "b", "😀", "￿", "B", "", "b"])))
 
     weights = dict(values(cycle_weights(docs, [5, 2, 1, 0.5])))
