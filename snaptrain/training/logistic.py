@@ -31,7 +31,7 @@ _FAR_SPREADS = 1e8
 _MEDIAN_ROWS = 501
 
 
-class _Survey(NamedTuple):
+class _Census(NamedTuple):
     """The first pass: counts, and the rows with the least hashes, from which to take medians."""
 
     n_rows: int
@@ -88,22 +88,22 @@ class Logistic(Learner):
 
     def summarize(
         self, state: _Search | None, features: pd.DataFrame, labels: np.ndarray
-    ) -> _Survey | _Slope:
+    ) -> _Census | _Slope:
         values = features.to_numpy(float)
         if state is None:
             sample = _sample(np.asarray_chkfinite(values))
-            return _Survey(len(labels), np.count_nonzero(labels), sample)
+            return _Census(len(labels), np.count_nonzero(labels), sample)
         with np.errstate(all="ignore"):
             return _slope(state, values - state.centre, np.where(labels, 1, -1))
 
-    def merge(self, first: _Survey | _Slope, second: _Survey | _Slope) -> _Survey | _Slope:
+    def merge(self, first: _Census | _Slope, second: _Census | _Slope) -> _Census | _Slope:
         sums = (one + other for one, other in zip(first[:-1], second[:-1]))
         stacked = np.vstack([first[-1], second[-1]])
-        if isinstance(first, _Survey):
-            return _Survey(*sums, _sample(stacked))
+        if isinstance(first, _Census):
+            return _Census(*sums, _sample(stacked))
         return _Slope(*sums, np.linalg.qr(stacked, "r"))
 
-    def update(self, state: _Search | None, summary: _Survey | _Slope) -> tuple[Any, bool]:
+    def update(self, state: _Search | None, summary: _Census | _Slope) -> tuple[Any, bool]:
         if state is None:
             return _first_search(summary), False
         with np.errstate(all="ignore"):
@@ -152,13 +152,13 @@ def _sample(rows: np.ndarray) -> np.ndarray:
     return rows[np.argpartition(hashes, _MEDIAN_ROWS)[:_MEDIAN_ROWS]]
 
 
-def _first_search(survey: _Survey) -> _Search:
-    if survey.n_true in (0, survey.n_rows):
+def _first_search(census: _Census) -> _Search:
+    if census.n_true in (0, census.n_rows):
         raise ValueError("the usable rows lack a class")
-    centre = np.median(survey.sample, axis=0)
-    spread = np.maximum(np.median(np.abs(survey.sample - centre), axis=0), 1)
-    reach = max(_FAR_SPREADS, 100.0 * survey.n_rows)
-    return _Search(survey.n_rows, centre, spread, reach, np.zeros(len(centre) + 1))
+    centre = np.median(census.sample, axis=0)
+    spread = np.maximum(np.median(np.abs(census.sample - centre), axis=0), 1)
+    reach = max(_FAR_SPREADS, 100.0 * census.n_rows)
+    return _Search(census.n_rows, centre, spread, reach, np.zeros(len(centre) + 1))
 
 
 def _slope(search: _Search, offsets: np.ndarray, signs: np.ndarray) -> _Slope:
