@@ -86,11 +86,12 @@ def records_in_snapshots(snapshots: DataFrame, changes: DataFrame) -> DataFrame:
     deciding = latest_by(
         skew_join(changes, held, commits.columns), [*RECORD_KEY, "number"], CHANGE_ORDER
     )
-    copies = (
+    # Unless they are stored, Spark takes the copies for as few as the changes and broadcasts them.
+    copies = materialize(
         OrderedGroups.of_result(deciding, RECORD_KEY, ["number"])
         .previous(superseded=F.col("number"))
         .rows.where(F.col("op") != DELETE)
-        .repartition(shuffle_partitions(changes), *RECORD_KEY)
+        .repartition(shuffle_partitions(changes), *RECORD_KEY, "number")
         .withColumn("number", F.explode(F.sequence(F.zeroifnull("superseded") + 1, "number")))
     )
     instants = numbered.where(~F.col("is_lookup")).select("table_uri", "number", "as_of")

@@ -62,13 +62,14 @@ def product_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFr
         n_own, n_other = (F.coalesce(name, F.lit(1)) for name in (own, other))
         return (
             skew_join(side, grids, on, "left")
-            .withColumn(own, F.pmod(content, n_own))
+            .withColumn(own, F.when(n_own > 1, F.pmod(content, n_own)).otherwise(0))
             .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
             .repartition(n_tasks, *on, "_rows", "_columns")
         )
 
-    sides = tiled(left, "_rows", "_columns"), tiled(right, "_columns", "_rows")
-    return DataFrame.join(*sides, [*on, "_rows", "_columns"]).drop("_rows", "_columns")
+    # Spark's estimates leave out the copies, so it must not broadcast a side on their word.
+    left, right = tiled(left, "_rows", "_columns"), tiled(right, "_columns", "_rows")
+    return left.join(right.hint("merge"), [*on, "_rows", "_columns"]).drop("_rows", "_columns")
 
 
 def prefix_join(

@@ -5,7 +5,7 @@ They go through Hadoop, so they work on every location that Spark itself can rea
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -72,10 +72,16 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Create a new folder that lasts until the application ends."""
+def make_temporary_folder(spark: SparkSession, location: str) -> Callable[[], None]:
+    """Create a new folder that lasts until the application ends, or the result is called."""
     file_system, path = _locate(spark, location)
     if file_system.exists(path):
         raise FileExistsError(location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+
+    def remove() -> None:
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+    return remove

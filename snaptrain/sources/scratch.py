@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrain.sources import files
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,10 +27,20 @@ def _shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession) -> str:
     """A fresh folder under `spark.checkpoint.dir`, removed when the application ends."""
     folder = f"{_shared_folder(spark).rstrip('/')}/snaptrain-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
+    remove = files.make_temporary_folder(spark, folder)
+    if (removals := _removals.get()) is not None:
+        removals.callback(remove)
     return folder
 
 
+@contextmanager
+def freed_afterwards() -> Iterator[None]:
+    """Remove, when the block ends, the intermediate results that this thread stores inside it."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return a scan of the result, which cuts the lineage.
 
@@ -40,8 +55,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
     """`materialize`, counting in the same job how many rows meet each of the `conditions`."""
+    return materialize_observing(rows, *map(F.count_if, conditions))
+
+
+def materialize_observing(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """`materialize`, computing in the same job some `aggregates` of all rows."""
     observation = Observation()
-    counts = {f"n{i}": F.count_if(condition) for i, condition in enumerate(conditions)}
-    stored = materialize(rows.observe(observation, *(c.alias(n) for n, c in counts.items())))
+    named = {f"value{number}": aggregate for number, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *(c.alias(n) for n, c in named.items())))
     observed = observation.get
-    return stored, [observed[name] for name in counts]
+    return stored, [observed[name] for name in named]

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from snaptrain.sources.scratch import freed_afterwards
 from snaptrain.sources.tables import Table
 from snaptrain.sources.workspace import Workspace
 
@@ -52,7 +53,8 @@ def start(
     def handle_batch(batch: DataFrame, number: int) -> None:
         # The id is kept in the checkpoint, so a new checkpoint never reuses an old one's labels.
         query_id = context.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{name}-{query_id[:8]}-{number}")
+        with freed_afterwards():
+            handle(batch, f"{name}-{query_id[:8]}-{number}")
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (

@@ -12,7 +12,7 @@ from snaptrain.operators import verdicts
 from snaptrain.operators.keyed import skew_join
 from snaptrain.operators.status import FAILED, deciding_event, has_status
 from snaptrain.plans.monitoring import BATCH_VERDICTS
-from snaptrain.sources.scratch import materialize
+from snaptrain.sources.scratch import materialize, materialize_observing
 from snaptrain.sources.tables import BATCHES, RUNS, STATUS_EVENTS, Table
 from snaptrain.sources.workspace import Workspace
 from snaptrain.streaming.runner import CATCH_UP, Pace, for_streaming, start, start_aggregation
@@ -149,8 +149,8 @@ def _judge(
     if news is not None:
         batches = batches.join(news.groupBy("batch_id").count(), "batch_id", "left")
         is_due |= F.isnotnull("count")
-    due = materialize(batches.where(is_due))
-    lowest, highest = due.select(F.min("batch_id"), F.max("batch_id")).first()
+    bounds = F.min("batch_id"), F.max("batch_id")
+    due, (lowest, highest) = materialize_observing(batches.where(is_due), *bounds)
     if lowest is None:
         return
 

@@ -96,7 +96,7 @@ def score_as_of(models: DataFrame, assets: DataFrame, rows: DataFrame) -> DataFr
     )
     scored = ["row_id", "committed_at", "model_group"]
     timed = rows.select("table_uri", *scored, FEATURE, F.unix_micros("committed_at").alias("at"))
-    lookups = product_join(timed, entries.select(asset).distinct(), ["table_uri"])
+    lookups = skew_join(timed, entries.select(asset).distinct(), ["table_uri"])
     prediction = F.col("newest.intercept") + F.col("newest.slope") * F.col(FEATURE)
     return (
         interleave(lines, lookups.select("*", group), [*asset, "group"])

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from snaptrain.operators import graph, ordered
+from snaptrain.operators import graph, ordered, scope, submission
 from snaptrain.operators.changes import records_in_snapshots
 from snaptrain.operators.keyed import prefix_join, product_join, skew_join, with_serial
 from snaptrain.operators.ordered import OrderedGroups
+from snaptrain.sources.tables import ASSETS, BATCHES, RETRAIN_CONFIGS, RUNS, TRAINING_ROWS
+from snaptrain.training import lines
 from tests.comparison import assert_same_frames
-from tests.rows import values
+from tests.rows import STAMP, batch, config, entry, example, run, values
 
 N_ROWS = 20_000
 
@@ -140,6 +142,48 @@ def test_the_pairs_of_a_small_hot_key_are_made_by_many_tasks(spark, set_conf, th
     assert _largest_task(pairs) < 3000 * 200 / 3
 
 
+@pytest.mark.parametrize(
+    ("module", "job", "tables"),
+    [
+        (lines, "backfill_models", (ASSETS, TRAINING_ROWS)),
+        (scope, "filter_model_groups", (RETRAIN_CONFIGS, RUNS)),
+        (submission, "missing_groups", (BATCHES, RETRAIN_CONFIGS, RUNS)),
+    ],
+    ids=["versions by groups", "patterns by groups", "batches by profiles"],
+)
+def test_no_task_makes_most_of_a_jobs_pairs(workspace_with, monkeypatch, module, job, tables):
+    groups = [f"group{number}" for number in range(1000)]
+    workspace = workspace_with(
+        assets=[entry("a", str(version)) for version in range(200)],
+        training_rows=[example(1, 1, model_group=group) for group in groups],
+        runs=[run(group, f"{group}_{STAMP}_x") for group in groups],
+        batches=[batch(number, config_id=-1) for number in range(200)],
+        retrain_configs=[
+            config(-1, []), *(config(n, None, model_groups=f".*{n}") for n in range(200))
+        ],
+    )
+    largest = []
+
+    def measured_join(*arguments):
+        pairs = product_join(*arguments)
+        largest.append(_largest_task(pairs))
+        return pairs
+
+    monkeypatch.setattr(module, "product_join", measured_join)
+    getattr(module, job)(*map(workspace.read, tables))
+    assert 200_000 / 8 <= max(largest) < 200_000 / 2
+
+
+def test_the_snapshots_of_one_table_are_built_by_many_tasks(spark):
+    log = spark.range(500, numPartitions=1).selectExpr(
+        "id AS change_id", "'t' AS table_uri", "id AS record_id", "timestamp_seconds(id) AS as_of"
+    )
+    changes = log.withColumnRenamed("as_of", "committed_at").withColumn("op", F.lit("insert"))
+
+    records = records_in_snapshots(log, changes)
+    assert _largest_task(records) < records.count() / 4
+
+
 def test_a_change_is_copied_only_to_the_snapshots_that_it_decides(spark):
     changes = spark.range(300).selectExpr(
         "id AS change_id",

@@ -1,6 +1,7 @@
 """The streams end as the batch jobs do, however their input is cut, ordered and interrupted."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from random import Random
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from snaptrain.plans.registration import PUBLISHED_VERSIONS, REJECTED_REQUESTS, register_datasets
 from snaptrain.queries import catalog_sql, streams_sql
 from snaptrain.sources.tables import ASSETS, BATCHES, DATASTORES, RUNS, STATUS_EVENTS
+from snaptrain.sources.workspace import Workspace
 from snaptrain.streaming import catalog, data, status
 from snaptrain.streaming.runner import Pace
 from tests.comparison import assert_matches_sql
-from tests.rows import at, batch, config, events, example, request, run, values
+from tests.rows import at, batch, config, events, example, request, run, values, write_tables
 from tests.stopping import stop_after_every_write
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -188,6 +190,34 @@ def test_retraining_fires_once_per_config_and_version(shuffled_into_files, awkwa
     assert len(set(batch_ids)) == len(batch_ids) == len(awkward_tables["batches"]) + n_firings
 
 
+def test_twenty_micro_batches_end_as_one_does(spark, tmp_path, awkward_tables):
+    def streamed(name, start):
+        rows, source = awkward_tables[name], tmp_path / start.__name__
+        for part in range(20):
+            write_tables(source, **{name: rows[part::20]})
+        write_tables(source, **awkward_tables | {name: []})
+        workspace = Workspace(spark.newSession(), str(source), str(source / "target"))
+        start(workspace, pace=FILE_BY_FILE).awaitTermination()
+        return workspace
+
+    names = ["status_events", "status_events", "registrations", "assets"]
+    starts = [status.watch_batches, status.track_run_status]
+    starts += [catalog.register_requests, catalog.retrain_on_version]
+    with ThreadPoolExecutor() as pool:
+        watched, tracked, registered, retrained = pool.map(streamed, names, starts)
+    status.close_batches(watched, now=None)
+
+    firing = ["config_id", "asset_version", "group_name", "parent_run_id", "ready_at"]
+    results = {
+        streams_sql.STREAM_BATCH_VERDICT: status.current_verdicts(watched),
+        streams_sql.STREAM_RUN_STATUS: tracked.read(status.RUN_STATUS),
+        streams_sql.STREAM_REGISTER_DATASETS: registered.read(ASSETS),
+        streams_sql.STREAM_RETRAIN_ON_VERSION: catalog.triggered_runs(retrained).select(firing),
+    }
+    for sql, result in results.items():
+        assert_matches_sql(result, sql, watched.source)
+
+
 def test_retraining_follows_what_the_registration_job_writes(workspace_with):
     workspace = workspace_with(
         registrations=[request(1)],

@@ -172,3 +172,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
     cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(cluster)
+
+
+def test_a_block_frees_just_its_own_intermediate_results(spark):
+    before = scratch.materialize(spark.range(3))
+    with scratch.freed_afterwards():
+        inside = scratch.materialize(before)
+    after = scratch.materialize(before)
+
+    found = [files.exists(spark, rows.inputFiles()[0]) for rows in (before, inside, after)]
+    assert found == [True, False, True]
