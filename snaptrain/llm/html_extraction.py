@@ -20,7 +20,7 @@ from snaptrain.llm.columns import text_of, utf8_of
 from snaptrain.llm.html_blocks import Block, parse_page
 from snaptrain.llm.html_features import Features, describe_blocks
 from snaptrain.llm.min_cut import source_side
-from snaptrain.sources.scratch import materialize
+from snaptrain.sources.scratch import materialize_counting
 
 # Set by hand. With labelled pages, `fit_block_weights` learns them.
 DEFAULT_WEIGHTS = Features(
@@ -81,12 +81,13 @@ def _smoothness_edges(blocks: list[Block], strength: float) -> Iterator[tuple[in
 
 
 def fit_block_weights(
-    labelled: DataFrame, html_col: str = "html", text_col: str = "text", penalty: float = 1e-3
+    labelled: DataFrame, html_col: str = "html", text_col: str = "text", weight_scale: float = 10
 ) -> Features:
     """Logistic-regression weights from all blocks of pages whose main text is known.
 
     A block is content if it is a line of that text. Nulls are empty, and repeated rows count each
-    time. Unless both kinds of block occur, the result is `DEFAULT_WEIGHTS`.
+    time. Unless both kinds of block occur, the result is `DEFAULT_WEIGHTS`. Weights have a normal
+    prior with deviation `weight_scale`, so a rare trait counts as soon as it is seen often enough.
     """
 
     def examples(html: bytes, text: str) -> tuple[list]:
@@ -97,9 +98,10 @@ def fit_block_weights(
 
     fields = "examples array<struct<traits: array<double>, label: double>>"
     described = annotate(labelled, fields, examples, utf8_of(html_col), text_of(text_col))
-    blocks = materialize(described.select(F.inline("examples")))
-    if blocks.select("label").distinct().count() < 2:
+    kinds = F.col("label") == 0, F.col("label") == 1
+    blocks, counts = materialize_counting(described.select(F.inline("examples")), *kinds)
+    if not all(counts):
         return DEFAULT_WEIGHTS
-    learner = LogisticRegression(regParam=penalty, fitIntercept=True, standardization=False)
+    learner = LogisticRegression(regParam=1 / sum(counts) / weight_scale**2, standardization=False)
     model = learner.fit(blocks.withColumn("features", array_to_vector(F.col("traits"))))
     return Features(*model.coefficients.toArray().tolist())._replace(constant=model.intercept)

@@ -21,15 +21,20 @@ _FRAME_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
 _PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
-# Wording typical of notices, and labels that make up a whole block.
+# Wording typical of notices, and headings and labels that make up a whole block.
 _NOTICE = re.compile(
     r"©|all rights reserved|cookies|newsletter|privacy policy|terms of (use|service)"
     r"|subscribe|sign (in|up)|log in",
     re.IGNORECASE,
 )
+_THREAD_HEADING = re.compile(
+    r"((\d+ |reader )?(comments?|kommentare|commentaires|comentarios)|leave a (comment|reply)"
+    r"|related (articles|posts|stories))[\W\d]*",
+    re.IGNORECASE,
+)
 _LABEL = re.compile(
-    r"(advertisement|sponsored|anzeige|werbung|publicité|publicidad|share( this)?|read more|reply"
-    r"|(\d+ )?comments?|leave a (comment|reply)|related( articles| posts)?)\W*",
+    r"(advertisement|sponsored|anzeige|werbung|publicité|publicidad|share( this)?|read more|reply)"
+    rf"\W*|{_THREAD_HEADING.pattern}",
     re.IGNORECASE,
 )
 # Class names that tell what an element has or is about, not what it is.
@@ -40,8 +45,8 @@ _SENTENCE_ENDS = tuple('.!?…:"”»)。！？')
 _PARAGRAPH_CHARS = 200
 _BYLINE_CHARS = 60
 _BLOCKS_PER_POST = 6
-_BLOCKS_UNDER_TITLE = 4
-_CREDIT_BY_LEVEL = (1, 0.6, 0.3)
+_MENU_BLOCKS = 3
+_CREDIT_BY_LEVEL = (1, 0.5, 0.25)
 _TITLE_BONUS = 3
 _NAME_BONUS = 1.5
 
@@ -142,57 +147,99 @@ def _frames(page: Page) -> list[Element]:
 
 
 def _posts(page: Page) -> list[Element]:
-    """Alike siblings that each open with a byline or link, as comments and teasers do."""
-    alike = defaultdict(list)
+    """Comments and teasers: lists headed as such, and alike siblings that open with a byline."""
+    alike, headed = defaultdict(list), []
     for element in page.elements:
         if element.tag in ("article", "div", "li", "section"):
             text, first, link_share = page.blocks[element.start]
             is_byline = len(text) < _BYLINE_CHARS and first.tag not in HEADINGS and text[-1] != "."
             is_brief = 2 <= element.end - element.start <= _BLOCKS_PER_POST
-            if is_brief and (is_byline or link_share == 1):
+            if first.parent is element and _THREAD_HEADING.fullmatch(text) and first.tag != "h1":
+                headed.append(element)
+            elif is_brief and (is_byline or link_share == 1):
                 alike[element.parent, element.tag, element.style_class].append(element)
     threads = (posts for posts in alike.values() if len(posts) > (1 if posts[0].style_class else 2))
-    return [post for posts in threads for post in posts]
+    return headed + [post for posts in threads for post in posts]
 
 
 def _body(page: Page, prose: list[float]) -> range:
-    """The blocks from the title to the end of the element that most likely holds the article.
-
-    That is an `<article>` with a title or most of the prose, else the element with the most prose
-    close beneath it, together with its look-alike siblings.
-    """
+    """The blocks of the likeliest element and of its look-alike siblings, from their title on."""
     if not any(prose):
         return range(0)
     in_main = _covered(page, [element for element in page.elements if element.tag == "main"])
     if any(declared := list(map(mul, prose, in_main))):
         prose = declared
-    before = [0, *accumulate(prose)]
-    titles = [n for n, block in enumerate(page.blocks) if block.element.tag == "h1" and prose[n]]
-    credits = Counter()
-    for element in page.elements:
-        amount = before[element.end] - before[element.start]
-        is_main = 2 * amount > before[-1] or _holds(titles, element.start, element.end)
-        if element.tag == "article" and is_main:
-            credits[element] = amount
-    for block, amount in () if credits else zip(page.blocks, prose):
-        element = block.element
-        if element.end - element.start == 1:
-            element = element.parent or element
-        for share in _CREDIT_BY_LEVEL[: element.depth + 1]:
-            credits[element] += share * amount
-            element = element.parent
+    titles = _titles(page, prose)
+    credits, bonuses = _credits(page, prose, titles), _title_bonuses(page, prose, titles)
 
     def merit(element: Element) -> float:
-        has_title = _holds(titles, element.start - _BLOCKS_UNDER_TITLE, element.end)
         has_name = not _ARTICLE_WORDS.isdisjoint(_name_words(element))
-        return credits[element] * _TITLE_BONUS**has_title * _NAME_BONUS**has_name
+        return credits[element] * bonuses[element] * _NAME_BONUS**has_name
 
     best = max(credits, key=merit)
-    parts = [best]
-    if best.tag == "section" or best.tag != "article" and best.style_class:
+    start, end = best.start, best.end
+    is_part = best.tag == "section" or best.style_class or not _holds(titles, start, end)
+    if is_part and best.tag != "article":
         look = best.parent, best.tag, best.style_class
         parts = [e for e in page.elements if (e.parent, e.tag, e.style_class) == look]
-    start, end = parts[0].start, parts[-1].end
+        # Without a class, siblings look alike only as the parts of what a title heads.
+        if best.tag == "section" or best.style_class or best.parent and best.parent.start in titles:
+            start, end = parts[0].start, parts[-1].end
     if not _holds(titles, start, end) and _holds(titles, 0, start):
         start = titles[bisect_left(titles, start) - 1]
-    return range(start, end)
+    # Links at either end are menus that share the article's element.
+    plain = [number for number in range(start, end) if page.blocks[number].link_share <= 0.5]
+    return range(plain[0], plain[-1] + 1) if plain else range(0)
+
+
+def _titles(page: Page, prose: list[float]) -> list[int]:
+    """The `h1` blocks, or else the first `h2`, that head text and not, as a site's name, a menu."""
+    following = [block.link_share for block in page.blocks[1:]]
+    for tag, most in (("h1", None), ("h2", 1)):
+        titles = [
+            number
+            for number, block in enumerate(page.blocks)
+            if block.element.tag == tag and prose[number]
+            if sum(following[number : number + _MENU_BLOCKS]) <= _MENU_BLOCKS - 1
+        ]
+        if titles:
+            return titles[:most]
+    return []
+
+
+def _credits(page: Page, prose: list[float], titles: list[int]) -> Counter[Element]:
+    """The prose in each `<article>` with a title or most of it, else close below any element."""
+    before, credits = [0, *accumulate(prose)], Counter()
+    for element in page.elements:
+        if element.tag == "article":
+            amount = before[element.end] - before[element.start]
+            if 2 * amount > before[-1] or _holds(titles, element.start, element.end):
+                credits[element] = amount
+    for block, amount in () if credits else zip(page.blocks, prose):
+        element = block.element
+        while element.parent and element.end - element.start == 1:
+            element = element.parent
+        for share in _CREDIT_BY_LEVEL[: element.depth + 1]:
+            credits[element] += share * amount
+            element = element.parent
+    return credits
+
+
+def _title_bonuses(page: Page, prose: list[float], titles: list[int]) -> dict[Element, float]:
+    """Favour what lies in the smallest element with a title and one paragraph, and again two."""
+    is_paragraph = (
+        amount > _BYLINE_CHARS and block.element.tag not in HEADINGS
+        for block, amount in zip(page.blocks, prose)
+    )
+    before, homes = [0, *accumulate(is_paragraph)], Counter()
+    for n_paragraphs in (1, 2):
+        seeking = {page.blocks[number].element for number in titles}
+        for element in filter(seeking.__contains__, reversed(page.elements)):
+            if before[element.end] - before[element.start] >= n_paragraphs:
+                homes[element] += 1
+            else:
+                seeking.add(element.parent)
+    bonuses = {None: 1.0}
+    for element in page.elements:
+        bonuses[element] = bonuses[element.parent] * _TITLE_BONUS ** homes[element]
+    return bonuses
