@@ -28,6 +28,10 @@ from snaptrain.sources.scratch import materialize
 _END_TOKEN = b""
 _MAX_COMMON_BYTES = 64
 _TOKENS_AT_ONCE = 1 << 17
+_SUMS = (
+    "struct<n_tokens: bigint, n_known: bigint, counted: double, score: double,"
+    " uncommon: array<binary>>"
+)
 
 
 @dataclass(frozen=True)
@@ -111,24 +115,19 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text") -
     """
     parts = model.vocabulary, model.network
     shared = per_worker(docs.sparkSession, lambda: parts)
-    key = unused_name(docs, "_scored")
-    fields = "n_tokens bigint, n_known bigint, counted double, score double, uncommon array<binary>"
-    packed = docs.select(F.struct("*", F.lit(0).alias(key)).alias("row"), utf8_of(text_col))
+    name = unused_name(docs, "_scored")
+    own = F.col(name)
     scored = annotate_slices(
-        packed.toDF("row", "text"), fields, lambda texts: _score(texts, *shared()), F.col("text")
-    )
-    scored = materialize(
-        scored.drop("text").withColumns(
-            {"row": F.col("row").dropFields(text_col), "key": F.monotonically_increasing_id()}
-        )
+        docs, f"{name} {_SUMS}", lambda texts: [_score(texts, *shared())], utf8_of(text_col)
     )
+    numbered = own.withField("key", F.monotonically_increasing_id())
+    scored = materialize(scored.drop(text_col).withColumn(name, numbered))
     uncommon = (
-        scored.select("key", F.explode("uncommon").alias("token"))
+        scored.select(own["key"].alias("key"), F.explode(own["uncommon"]).alias("token"))
         .join(model.counts, "token")
         .groupBy("key")
         .agg(F.count("*").alias("n_known"), F.sum(F.log10(F.col("count") + 1)).alias("counted"))
     )
-    own = F.col(key)
 
     def totals(rest: Column) -> dict[str, Column]:
         counted = F.coalesce(rest["counted"], F.lit(0.0))
@@ -140,9 +139,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text") -
             "perplexity": F.pow(10.0, -(own["score"] + counted) / own["n_tokens"]),
         }
 
-    sums = F.struct("key", "n_tokens", "n_known", "counted", "score")
-    rows = scored.select(F.col("row").withField(key, sums).alias("row")).select("row.*")
-    return look_up(rows, own["key"], uncommon, totals).drop(key)
+    return look_up(scored, own["key"], uncommon, totals).drop(name)
 
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -240,7 +237,7 @@ def _mean_of_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _stripe_batch([stripe], [n_tokens], [(total / n_tokens).astype(np.float32).tobytes()])
 
 
-def _score(texts: pa.Array, vocabulary: Vocabulary, network: LogBilinear) -> list:
+def _score(texts: pa.Array, vocabulary: Vocabulary, network: LogBilinear) -> pa.StructArray:
     """Sums per text that take uncommon words as unseen, and those words for the join."""
     tokens, starts = tokenize(texts)
     places = vocabulary.places(tokens, len(vocabulary.tokens))
@@ -251,10 +248,12 @@ def _score(texts: pa.Array, vocabulary: Vocabulary, network: LogBilinear) -> lis
     scores += (symbols == vocabulary.rare_symbol) * (counted - log10(vocabulary.symbol_masses[-1]))
     uncommon = np.flatnonzero(places == len(vocabulary.tokens))
     bounds = np.append(starts, len(tokens))
-    return [
-        np.diff(bounds),
-        np.add.reduceat(counts > 0, starts, dtype=np.int64),
-        np.add.reduceat(counted, starts),
-        np.add.reduceat(scores, starts),
-        pa.ListArray.from_arrays(np.searchsorted(uncommon, bounds), tokens.take(uncommon)),
-    ]
+    listed = pa.ListArray.from_arrays(np.searchsorted(uncommon, bounds), tokens.take(uncommon))
+    sums = {
+        "n_tokens": np.diff(bounds),
+        "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+        "counted": np.add.reduceat(counted, starts),
+        "score": np.add.reduceat(scores, starts),
+        "uncommon": listed,
+    }
+    return pa.record_batch(sums).to_struct_array()
