@@ -20,7 +20,7 @@ from snaptrain.llm.secret_scan import drop_leaking
 from snaptrain.llm.simhash import drop_near_duplicates
 from snaptrain.llm.tables import read_table, read_texts
 from snaptrain.session import build_session
-from snaptrain.sources.scratch import materialize
+from snaptrain.sources.scratch import freed_afterwards, new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,9 +69,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, writing each result to the shared folder as Parquet."""
-    docs = read_texts(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, results = read_texts(spark, sf_dir, "documents"), new_folder(spark)
+    for name, stage in STAGES:
+        with freed_afterwards():
+            stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}.parquet")
+        docs = read_table(spark, results, name)
     return docs
 
 
