@@ -213,4 +213,5 @@ def _compression(
 
 
 def _character_width(text: bytes) -> int:
-    return round(len(text) / max(len(text.translate(None, _CONTINUATIONS)), 1))
+    """The mean bytes per character, at most the 4 of valid UTF-8."""
+    return min(round(len(text) / max(len(text.translate(None, _CONTINUATIONS)), 1)), 4)
