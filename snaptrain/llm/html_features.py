@@ -3,7 +3,7 @@
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from operator import mul
 from typing import NamedTuple
 
@@ -68,6 +68,7 @@ class Features(NamedTuple):
 
 def describe_blocks(page: Page) -> list[Features]:
     """The features of each block of `page`."""
+    page = _with_plain_titles(page)
     in_frame, in_thread = _covered(page, _frames(page)), _covered(page, _posts(page))
     prose = [
         0 if framed or threaded else _plain_chars(block)
@@ -91,6 +92,15 @@ def describe_blocks(page: Page) -> list[Features]:
     ]
 
 
+def _with_plain_titles(page: Page) -> Page:
+    """An `h1` right above text counts as no link, as titles often link to their own page."""
+    blocks = [
+        each._replace(link_share=0) if each.element.tag == "h1" and not below.link_share else each
+        for each, below in pairwise(page.blocks)
+    ]
+    return page._replace(blocks=blocks + page.blocks[-1:])
+
+
 def _plain_chars(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
@@ -137,13 +147,13 @@ def _frames(page: Page) -> list[Element]:
         own_chars[nearest[block.element]] += _plain_chars(block)
         if block.element.tag == "h1":
             titled.add(nearest[block.element])
-    most = max(own_chars[None], _PARAGRAPH_CHARS)
-    return [
-        element
-        for element in page.elements
-        if nearest[element] is element
-        and not (own_chars[element] > most and (element in titled or element.tag == "form"))
-    ]
+
+    def wraps(element: Element) -> bool:
+        signs = element in titled, element.tag == "form"
+        least = max(own_chars[None], 0 if all(signs) else _PARAGRAPH_CHARS)
+        return any(signs) and own_chars[element] > least
+
+    return [each for each in page.elements if nearest[each] is each and not wraps(each)]
 
 
 def _posts(page: Page) -> list[Element]:
