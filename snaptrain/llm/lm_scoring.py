@@ -28,6 +28,7 @@ from snaptrain.sources.scratch import materialize
 _END_TOKEN = b""
 _MAX_COMMON_BYTES = 64
 _TOKENS_AT_ONCE = 1 << 17
+_COUNTED_BYTES = 1 << 22
 _SUMS = (
     "struct<n_tokens: bigint, n_known: bigint, counted: double, score: double,"
     " uncommon: array<binary>>"
@@ -153,7 +154,7 @@ def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch["text"], max_bytes=1 << 23):
+        for part in slices(batch["text"], max_bytes=_COUNTED_BYTES):
             tokens, _ = tokenize(batch["text"][part])
             yield pa.record_batch(tokens.value_counts().flatten(), ["token", "count"])
 
