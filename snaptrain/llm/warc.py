@@ -101,8 +101,8 @@ def read_archives(
 
     The columns are `archive`, those of a `Record`, and `record_type`, `url`, `page_id` and
     `refers_to` from its headers; the last two are ids as text, which `write_archives` adds. A
-    record that is damaged or above `max_record_bytes` is a row with only its place and `error`. An
-    empty file or folder has no rows.
+    record that is damaged or above `max_record_bytes` is a row with only its place and `error`, and
+    costs no record after it. An empty file or folder has no rows.
 
     Spark fetches archives of up to `streaming_bytes` whole. Tasks stream larger ones through
     Arrow's file systems, which must then be able to reach `location`.
@@ -195,7 +195,7 @@ def _open(path: str, content: pa.BinaryScalar) -> BinaryIO:
     scheme, _, rest = path.partition(":")
     uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
     file_system, name = FileSystem.from_uri(uri)
-    return io.BufferedReader(file_system.open_input_stream(name, compression=None), _BATCH_BYTES)
+    return io.BufferedReader(file_system.open_input_file(name), _BATCH_BYTES)
 
 
 def _batched(records: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -24,6 +24,10 @@ _BLANK_LINE = b"\r\n\r\n"
 EMPTY_FRAME = struct.pack("<II", _SKIPPABLE_FRAMES[0], 0)
 
 _RUN_LENGTH_BLOCK = 1
+_PIECE_BYTES = 1 << 16
+_FRAME_START = re.compile(
+    b"|".join(re.escape(struct.pack("<I", magic)) for magic in (_DATA_FRAME, _DICTIONARY_FRAME))
+)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _HTTP_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]{1,18})\b", re.IGNORECASE)
 
@@ -76,63 +80,96 @@ def start_archive(
 
 
 def read_records(stream: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
-    """Every record of an archive, holding one at a time.
+    """Every record of a seekable archive, holding one at a time.
 
-    A damaged record is reported and the next is read. Where the frames themselves cannot be told
-    apart any more, a last error stands for the rest of the archive.
+    A damaged or oversized record is reported and the next is read. Where the frames themselves
+    cannot be told apart, one error stands for all bytes up to the next frame that can.
     """
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
-    try:
-        while magic := stream.read(4):
-            kind = int.from_bytes(magic, "little")
+    decompressor, is_adrift = zstandard.ZstdDecompressor(), False
+    while magic := stream.read(4):
+        offset, kind, frame = stream.tell() - len(magic), int.from_bytes(magic, "little"), None
+        try:
+            frame = _read_frame(stream, magic, max_record_bytes)
             if kind == _DATA_FRAME:
-                frame = _read_frame(stream, magic, max_record_bytes)
                 yield _decode(frame, offset, decompressor, max_record_bytes)
-                offset += len(frame)
-            elif kind in _SKIPPABLE_FRAMES:
-                size = int.from_bytes(_read(stream, 4), "little")
-                content = _read(stream, _checked(size, max_record_bytes))
-                if kind == _DICTIONARY_FRAME:
-                    decompressor = _with_dictionary(content, max_record_bytes)
-                offset += 8 + size
-            else:
-                raise DamagedArchive("no Zstandard frame starts here")
-    except (DamagedArchive, zstandard.ZstdError) as error:
-        yield Record(offset, error=f"the rest of the archive is unreadable: {error}")
+            elif kind == _DICTIONARY_FRAME:
+                decompressor = _with_dictionary(frame, max_record_bytes)
+            is_adrift = False
+        except (DamagedArchive, zstandard.ZstdError) as error:
+            is_whole = frame is not None and _is_between_frames(stream)
+            if is_whole or not is_adrift:
+                yield Record(offset, error=str(error))
+            if is_adrift := not is_whole:
+                _seek_frame(stream, offset + 1)
+
+
+def _is_between_frames(stream: BinaryIO) -> bool:
+    magic = stream.read(4)
+    stream.seek(stream.tell() - len(magic))
+    kind = int.from_bytes(magic, "little")
+    return not magic or kind == _DATA_FRAME or kind in _SKIPPABLE_FRAMES
+
+
+def _seek_frame(stream: BinaryIO, start: int) -> None:
+    """Go to the first magic number of a record or dictionary from `start` on, or to the end."""
+    stream.seek(start)
+    window = b""
+    while piece := stream.read(_PIECE_BYTES):
+        window = window[-3:] + piece
+        if found := _FRAME_START.search(window):
+            stream.seek(stream.tell() - len(window) + found.start())
+            return
 
 
 def _read(stream: BinaryIO, size: int) -> bytes:
     if len(content := stream.read(size)) < size:
-        raise DamagedArchive("it ends inside a frame")
+        raise DamagedArchive("a frame reaches past the end of the archive")
     return content
 
 
-def _checked(size: int, limit: int) -> int:
+def _check_size(size: int, limit: int) -> None:
     if size > limit:
         raise DamagedArchive(f"a frame holds more than {limit} bytes")
-    return size
 
 
 def _read_frame(stream: BinaryIO, magic: bytes, limit: int) -> bytearray:
-    """Follow the block headers to the frame's end, which works even if its content is damaged."""
-    frame = bytearray(magic + _read(stream, 1))
-    has_checksum, is_last = frame[-1] & 0b100, False
-    frame += _read(stream, zstandard.frame_header_size(frame) - len(frame))
-    while not is_last:
-        header = _read(stream, 3)
-        fields = int.from_bytes(header, "little")
-        is_last, kind, size = fields & 1, fields >> 1 & 3, fields >> 3
-        frame += header + _read(stream, 1 if kind == _RUN_LENGTH_BLOCK else size)
-        _checked(len(frame), limit)
-    return frame + _read(stream, 4 if has_checksum else 0)
+    """Pass over the rest of a frame, and return it whole or cut somewhere beyond `limit`."""
+    frame = bytearray(magic)
+    for piece in _frame_pieces(stream, magic):
+        if len(frame) <= limit:
+            frame += piece
+    return frame
+
+
+def _frame_pieces(stream: BinaryIO, magic: bytes) -> Iterator[bytes]:
+    """Follow the stated lengths to the frame's end, which works even if its content is damaged."""
+    kind = int.from_bytes(magic, "little")
+    if kind in _SKIPPABLE_FRAMES:
+        yield (stated := _read(stream, 4))
+        for left in range(int.from_bytes(stated, "little"), 0, -_PIECE_BYTES):
+            yield _read(stream, min(left, _PIECE_BYTES))
+    elif kind == _DATA_FRAME:
+        yield (descriptor := _read(stream, 1))
+        yield _read(stream, zstandard.frame_header_size(magic + descriptor) - 5)
+        has_checksum, is_last = descriptor[0] & 0b100, False
+        while not is_last:
+            yield (header := _read(stream, 3))
+            fields = int.from_bytes(header, "little")
+            is_last, block_kind, size = fields & 1, fields >> 1 & 3, fields >> 3
+            yield _read(stream, 1 if block_kind == _RUN_LENGTH_BLOCK else size)
+        yield _read(stream, 4 if has_checksum else 0)
+    else:
+        raise DamagedArchive("no Zstandard frame starts here")
 
 
 def _decompress(frame: bytes, decompressor: zstandard.ZstdDecompressor, limit: int) -> bytes:
-    _checked(zstandard.frame_content_size(frame), limit)
+    _check_size(max(len(frame), zstandard.frame_content_size(frame)), limit)
     return decompressor.decompress(frame, max_output_size=limit)
 
 
-def _with_dictionary(content: bytes, limit: int) -> zstandard.ZstdDecompressor:
+def _with_dictionary(frame: bytes, limit: int) -> zstandard.ZstdDecompressor:
+    _check_size(len(frame), limit)
+    content = bytes(frame[len(EMPTY_FRAME) :])
     if int.from_bytes(content[:4], "little") == _DATA_FRAME:
         content = _decompress(content, zstandard.ZstdDecompressor(), limit)
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
@@ -141,20 +178,17 @@ def _with_dictionary(content: bytes, limit: int) -> zstandard.ZstdDecompressor:
 def _decode(
     frame: bytes, offset: int, decompressor: zstandard.ZstdDecompressor, limit: int
 ) -> Record:
-    try:
-        headers, block = _split_record(_decompress(frame, decompressor, limit))
-        if "warc-block-digest" in headers:
-            _verified_digest(block, headers["warc-block-digest"])
-        http_head, payload = b"", block
-        if headers.get("content-type", "").lower().startswith("application/http"):
-            http_head, _, payload = block.partition(_BLANK_LINE)
-        stated = headers.get("warc-payload-digest", "")
-        if headers["warc-type"] != "revisit":
-            return Record(offset, headers, payload, len(payload), _verified_digest(payload, stated))
-        size = _HTTP_LENGTH.search(http_head)
-        return Record(offset, headers, None, size and int(size[1]), _stated_digest(stated))
-    except (DamagedArchive, zstandard.ZstdError) as error:
-        return Record(offset, error=str(error))
+    headers, block = _split_record(_decompress(frame, decompressor, limit))
+    if "warc-block-digest" in headers:
+        _verified_digest(block, headers["warc-block-digest"])
+    http_head, payload = b"", block
+    if headers.get("content-type", "").lower().startswith("application/http"):
+        http_head, _, payload = block.partition(_BLANK_LINE)
+    stated = headers.get("warc-payload-digest", "")
+    if headers["warc-type"] != "revisit":
+        return Record(offset, headers, payload, len(payload), _verified_digest(payload, stated))
+    size = _HTTP_LENGTH.search(http_head)
+    return Record(offset, headers, None, size and int(size[1]), _stated_digest(stated))
 
 
 def _split_record(record: bytes) -> tuple[dict[str, str], bytes]:

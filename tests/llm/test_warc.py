@@ -121,6 +121,39 @@ def test_no_flipped_or_missing_byte_goes_unnoticed():
             assert first == good and rest and all(record.error for record in rest)
 
 
+def test_the_records_after_a_broken_frame_are_found_again():
+    frame = zstandard.ZstdCompressor(write_checksum=True).compress(RECORD)
+    # The frames are damaged on purpose. The zeros put the next one across two pieces of the search.
+    damages = [bytes(size) for size in range((1 << 16) - 4, (1 << 16) + 2)]
+    for place in range(1, len(frame)):
+        flipped = frame[:place] + bytes([frame[place] ^ 0xFF]) + frame[place + 1 :]
+        damages += [flipped, frame[:place], frame[place:]]
+    for damaged in damages:
+        records = _read(frame, damaged, frame, frame)
+        after = len(frame + damaged)
+        assert [record.offset for record in records] == [0, len(frame), after, after + len(frame)]
+        assert [record.payload_bytes for record in records] == [9, None, 9, 9]
+
+
+def test_oversized_frames_are_passed_over():
+    noise, good = Random(1).randbytes(300_000), zstandard.compress(RECORD)
+    extension = struct.pack("<II", 0x184D2A51, len(noise)) + noise
+
+    large, small = _read(extension, zstandard.compress(noise + good + noise), good, limit=1000)
+    assert "more than 1000" in large.error and small.payload_bytes == 9
+
+
+@pytest.mark.parametrize("streaming_bytes", [1 << 30, 0], ids=["fetched whole", "streamed"])
+def test_a_hole_in_an_archive_costs_one_record(spark, archived, tmp_path, streaming_bytes):
+    content = min(archived[0].glob("*.warc.zst")).read_bytes()
+    offsets = [record.offset for record in _read(content, limit=1 << 28)]
+    (tmp_path / "a.warc.zst").write_bytes(content[: offsets[2] + 20] + content[offsets[2] + 50 :])
+
+    records = read_archives(spark, str(tmp_path), streaming_bytes=streaming_bytes).collect()
+    assert len(records) == len(offsets)
+    assert [record.offset for record in records if record.error] == [offsets[2]]
+
+
 def test_odd_rows(spark, tmp_path):
     rows = [(2, "http://a/\r\nWARC-Type: é", "same"), (1, None, "same"), (1, None, "same")]
     rows += [(None, "u", "same"), *[(None, "u", "no id")] * 2, (3, "u", "abc"), (4, "u", "abc")]
