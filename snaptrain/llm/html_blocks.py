@@ -28,7 +28,9 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_FRAGMENT = re.compile(r"#\w")
 
 # Nothing here backtracks. Python's own parser takes quadratic time on tags that are never closed.
 _MARKUP = re.compile(
@@ -50,7 +52,7 @@ _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
-    """An element with the blocks from `start` up to `end`. `names` are its class, id and role."""
+    """An element with the blocks from `start` up to `end`. `names` say what it is for."""
 
     def __init__(self, tag: str, attributes: dict, parent: "Element | None", start: int):
         self.tag, self.parent, self.start, self.end = tag, parent, start, start
@@ -60,7 +62,7 @@ class Element:
         self.depth, self.container = 0, self
         if attributes:
             self.style_class = attributes.get("class") or ""
-            self.names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+            self.names = " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES)))
             is_styled_away = _HIDING_STYLE.search(attributes.get("style") or "") is not None
             if tag not in ("html", "body"):
                 self.is_hidden |= "hidden" in attributes or is_styled_away
@@ -68,6 +70,9 @@ class Element:
             self.depth = parent.depth + 1
             self.container = self if tag in _BLOCK_TAGS else parent.container
             self.is_hidden |= parent.is_hidden
+            # A heading that links to its own place in the page leads nowhere else.
+            if self.is_link and self.container.tag in HEADINGS:
+                self.is_link = not _FRAGMENT.match(attributes["href"])
             self.is_link |= parent.is_link
 
     def distance(self, other: "Element") -> int:

@@ -22,18 +22,20 @@ from snaptrain.llm.html_features import Features, describe_blocks
 from snaptrain.llm.min_cut import source_side
 from snaptrain.sources.scratch import materialize_counting
 
-# Set by hand. With labelled pages, `fit_block_weights` learns them.
+# What `fit_block_weights` learns from 1,820 generated pages of many layouts; a test fits them anew.
 DEFAULT_WEIGHTS = Features(
-    constant=-4,
-    length=2,
-    link_share=-8,
-    ends_sentence=0.75,
-    has_prose_tag=0.75,
-    reads_as_notice=-2,
-    is_label=-6,
-    in_frame=-12,
-    in_thread=-7,
-    in_body=6,
+    constant=-5.0,
+    length=-1.3,
+    link_share=-7.2,
+    ends_sentence=0.9,
+    has_prose_tag=0.8,
+    has_usual_look=1.6,
+    reads_as_notice=-4.0,
+    is_label=-10.6,
+    heads_no_prose=-9.3,
+    in_frame=-9.5,
+    in_thread=-10.5,
+    in_body=8.9,
 )
 
 # Capacities are whole hundredths, which keeps the flow exact.

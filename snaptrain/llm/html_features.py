@@ -4,6 +4,7 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
+from math import inf
 from operator import mul
 from typing import NamedTuple
 
@@ -12,15 +13,17 @@ from snaptrain.llm.html_blocks import HEADINGS, Block, Element, Page
 # Tags, and words in class names, ids and roles, by which pages mark what surrounds an article.
 _FRAME_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _FRAME_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb"
-    " breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies"
-    " copyright dialog discussion disqus foot footer gdpr header legal login masthead menu modal"
-    " nav navbar navigation newsletter notice pager pagination popup promo promotion recommended"
-    " related replies reply respond responses share sharing side sidebar signup social sponsor"
-    " sponsored subscribe toolbar topbar trending widget".split()
+    "ad ads adsense adslot advert alert aside banner breadcrumb comment complementary consent"
+    " contentinfo cookie copyright dialog discussion disqus feedback foot footer gdpr header legal"
+    " login masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
+    " promo promotion recommended related replies reply respond responses share sharing side"
+    " sidebar signup social sponsor subscribe toolbar topbar trending widget".split()
 )
+# Those of the words that also count inside a longer one, as in `usercomments`.
+_FRAME_STEM = re.compile(r"advert|breadcrumb|comment(?!ary|ed)|cookie|footer|menu|sidebar|sponsor")
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
 _PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
+_TEXT_PART_TAGS = HEADINGS | {"caption", "dd", "dt", "figcaption", "li", "pre", "td", "th"}
 # Wording typical of notices, and headings and labels that make up a whole block.
 _NOTICE = re.compile(
     r"©|all rights reserved|cookies|newsletter|privacy policy|terms of (use|service)"
@@ -40,6 +43,7 @@ _LABEL = re.compile(
 # Class names that tell what an element has or is about, not what it is.
 _QUALIFIER = re.compile(r"(?<![a-z])(has|with|without|no|tag|category)[-_]\S+", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SPEAKER = re.compile(r"\S{1,30}( \S{1,30}){0,2}: ")
 _SENTENCE_ENDS = tuple('.!?…:"”»)。！？')
 
 _PARAGRAPH_CHARS = 200
@@ -48,6 +52,7 @@ _BLOCKS_PER_POST = 6
 _MENU_BLOCKS = 3
 _CREDIT_BY_LEVEL = (1, 0.5, 0.25)
 _TITLE_BONUS = 3
+_LEAD_BONUS = 2
 _NAME_BONUS = 1.5
 
 
@@ -59,8 +64,10 @@ class Features(NamedTuple):
     link_share: float
     ends_sentence: float
     has_prose_tag: float
+    has_usual_look: float
     reads_as_notice: float
     is_label: float
+    heads_no_prose: float
     in_frame: float
     in_thread: float
     in_body: float
@@ -74,7 +81,12 @@ def describe_blocks(page: Page) -> list[Features]:
         0 if framed or threaded else _plain_chars(block)
         for block, framed, threaded in zip(page.blocks, in_frame, in_thread)
     ]
-    body = _body(page, prose)
+    body, idle_headings = _body(page, prose), _idle_headings(page, prose)
+    looks = Counter()
+    for number in body:
+        if (element := page.blocks[number].element).tag not in HEADINGS:
+            looks[element.tag, element.style_class] += prose[number]
+    usual_look = max(looks, key=looks.get, default=None)
     return [
         Features(
             constant=1,
@@ -82,8 +94,10 @@ def describe_blocks(page: Page) -> list[Features]:
             link_share=link_share**2,
             ends_sentence=text.endswith(_SENTENCE_ENDS),
             has_prose_tag=element.tag in _PROSE_TAGS,
+            has_usual_look=number in body and (element.tag, element.style_class) == usual_look,
             reads_as_notice=len(text) < _PARAGRAPH_CHARS and _NOTICE.search(text) is not None,
             is_label=_LABEL.fullmatch(text) is not None,
+            heads_no_prose=number in idle_headings,
             in_frame=in_frame[number],
             in_thread=in_thread[number],
             in_body=number in body,
@@ -105,9 +119,17 @@ def _plain_chars(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
 
+def _is_running_text(block: Block) -> bool:
+    """Whether a block is more than links and what separates them."""
+    is_sentence = block.link_share < 0.9 and block.text.endswith(_SENTENCE_ENDS)
+    return block.link_share <= 0.5 or is_sentence or _plain_chars(block) > _BYLINE_CHARS
+
+
 def _name_words(element: Element) -> set[str]:
-    names = element.names and _NAME_WORD.findall(_QUALIFIER.sub("", element.names))
-    return {word.lower() for word in names}
+    if not element.names:
+        return set()
+    names = _QUALIFIER.sub("", element.names)
+    return {*map(str.lower, _NAME_WORD.findall(names)), *_FRAME_STEM.findall(names.lower())}
 
 
 def _covered(page: Page, elements: list[Element]) -> list[bool]:
@@ -157,19 +179,71 @@ def _frames(page: Page) -> list[Element]:
 
 
 def _posts(page: Page) -> list[Element]:
-    """Comments and teasers: lists headed as such, and alike siblings that open with a byline."""
+    """Comments and teasers: lists headed as such, and alike siblings that each have a byline."""
     alike, headed = defaultdict(list), []
+    titles = [number for number, block in enumerate(page.blocks) if block.element.tag == "h1"]
     for element in page.elements:
         if element.tag in ("article", "div", "li", "section"):
-            text, first, link_share = page.blocks[element.start]
-            is_byline = len(text) < _BYLINE_CHARS and first.tag not in HEADINGS and text[-1] != "."
-            is_brief = 2 <= element.end - element.start <= _BLOCKS_PER_POST
+            text, first, _ = page.blocks[element.start]
             if first.parent is element and _THREAD_HEADING.fullmatch(text) and first.tag != "h1":
                 headed.append(element)
-            elif is_brief and (is_byline or link_share == 1):
+            elif not _holds(titles, element.start, element.end):
                 alike[element.parent, element.tag, element.style_class].append(element)
-    threads = (posts for posts in alike.values() if len(posts) > (1 if posts[0].style_class else 2))
-    return headed + [post for posts in threads for post in posts]
+    return headed + [post for siblings in alike.values() for post in _thread(page, siblings)]
+
+
+def _thread(page: Page, siblings: list[Element]) -> list[Element]:
+    """Those `siblings` that are signed, if they are the rule and no part of a running text."""
+    posts = [element for element in siblings if _is_signed(page, element)]
+    if len(posts) < 2 or 2 * len(posts) <= len(siblings):
+        return []
+    first, holder = posts[0], posts[0].parent
+    fills_holder = first.start <= holder.start + 1 and posts[-1].end == holder.end
+    if len(posts) == 2 and not (first.style_class or fills_holder):
+        return []
+    is_teaser = page.blocks[first.start].link_share == 1
+    sides = [_is_paragraph_beside(page, number, holder) for number in (first.start - 1, holder.end)]
+    is_plain_list = first.tag == "li" and not first.names and not holder.names
+    return [] if sides[0] and (sides[1] or is_plain_list) and not is_teaser else posts
+
+
+def _is_signed(page: Page, element: Element) -> bool:
+    """Whether a brief `element` opens or closes with a name, a date or a link."""
+
+    def is_byline(block: Block) -> bool:
+        is_brief = len(block.text) < _BYLINE_CHARS and block.text[-1] != "."
+        is_in_text = block.element.tag in _TEXT_PART_TAGS and block.element is not element
+        return is_brief and not is_in_text
+
+    n_blocks = element.end - element.start
+    first, last = page.blocks[element.start], page.blocks[element.end - 1]
+    if n_blocks == 1:
+        return first.link_share > 0 and _SPEAKER.match(first.text) is not None
+    signs_off = is_byline(last) and (last.link_share > 0 or any(map(str.isdigit, last.text)))
+    return n_blocks <= _BLOCKS_PER_POST and (is_byline(first) or first.link_share == 1 or signs_off)
+
+
+def _is_paragraph_beside(page: Page, number: int, element: Element) -> bool:
+    """Whether block `number` is a paragraph that has the same parent as `element`."""
+    if not 0 <= number < len(page.blocks):
+        return False
+    neighbour = page.blocks[number].element
+    return neighbour.tag in ("p", "div") and neighbour.parent is element.parent
+
+
+def _idle_headings(page: Page, prose: list[float]) -> set[int]:
+    """The subheadings that have something below them, but only links, frames and posts."""
+    is_prose = (amount > 0 and _is_running_text(block) for block, amount in zip(page.blocks, prose))
+    before, idle = [0, *accumulate(is_prose)], set()
+    headings = [number for number, block in enumerate(page.blocks) if block.element.tag in HEADINGS]
+    for number, following in pairwise([*headings, len(page.blocks)]):
+        heading = page.blocks[number].element
+        end = min(following, heading.parent.end)
+        if end == following < heading.parent.end and not prose[following]:
+            end += 1
+        if heading.tag != "h1" and end > number + 1 and before[end] == before[number + 1]:
+            idle.add(number)
+    return idle - set(_titles(page, prose))
 
 
 def _body(page: Page, prose: list[float]) -> range:
@@ -180,37 +254,77 @@ def _body(page: Page, prose: list[float]) -> range:
     if any(declared := list(map(mul, prose, in_main))):
         prose = declared
     titles = _titles(page, prose)
-    credits, bonuses = _credits(page, prose, titles), _title_bonuses(page, prose, titles)
+    paragraphs = [
+        number
+        for number, block in enumerate(page.blocks)
+        if prose[number] > _BYLINE_CHARS and block.element.tag not in HEADINGS
+    ]
+    credits, bonuses = _credits(page, prose, titles), _title_bonuses(page, paragraphs, titles)
+    opening = (bisect_left(paragraphs, title) for title in titles)
+    leads = sorted(number for place in opening for number in paragraphs[place : place + 2])
 
     def merit(element: Element) -> float:
         has_name = not _ARTICLE_WORDS.isdisjoint(_name_words(element))
-        return credits[element] * bonuses[element] * _NAME_BONUS**has_name
-
-    best = max(credits, key=merit)
-    start, end = best.start, best.end
-    is_part = best.tag == "section" or best.style_class or not _holds(titles, start, end)
-    if is_part and best.tag != "article":
-        look = best.parent, best.tag, best.style_class
-        parts = [e for e in page.elements if (e.parent, e.tag, e.style_class) == look]
-        # Without a class, siblings look alike only as the parts of what a title heads.
-        if best.tag == "section" or best.style_class or best.parent and best.parent.start in titles:
-            start, end = parts[0].start, parts[-1].end
+        has_lead = _holds(leads, element.start, element.end)
+        return credits[element] * bonuses[element] * _NAME_BONUS**has_name * _LEAD_BONUS**has_lead
+
+    parts = _parts(page, max(credits, key=merit), titles, paragraphs)
+    start, end = parts[0].start, parts[-1].end
     if not _holds(titles, start, end) and _holds(titles, 0, start):
         start = titles[bisect_left(titles, start) - 1]
     # Links at either end are menus that share the article's element.
-    plain = [number for number in range(start, end) if page.blocks[number].link_share <= 0.5]
+    plain = [number for number in range(start, end) if _is_running_text(page.blocks[number])]
     return range(plain[0], plain[-1] + 1) if plain else range(0)
 
 
+def _parts(page: Page, best: Element, titles: list[int], paragraphs: list[int]) -> list[Element]:
+    """`best` and the siblings that look like further parts of the same article."""
+    is_marked = best.tag == "section" or best.style_class
+    if best.tag == "article" or not is_marked and _holds(titles, best.start, best.end):
+        return [best]
+    holder = best.parent
+    # Below one title, each part may also sit in a wrapper of its own, such as a row of a grid.
+    is_wrapped = is_marked and holder.parent and holder.parent.start in titles
+    is_wrapped = is_wrapped and not _holds(titles, holder.start, holder.end)
+
+    def look(element: Element) -> tuple:
+        outer = element.parent
+        place = (outer.parent, outer.tag, outer.style_class) if is_wrapped and outer else outer
+        return place, element.tag, element.style_class
+
+    alike = [element for element in page.elements if look(element) == look(best)]
+    if is_marked:
+        return alike
+    if not holder or holder.start not in titles:
+        return [best]
+
+    # Without a class, parts share a title, and their paragraphs lie no deeper than those of `best`.
+    def depth(part: Element) -> float:
+        own = paragraphs[bisect_left(paragraphs, part.start) : bisect_left(paragraphs, part.end)]
+        return min((page.blocks[number].element.depth for number in own), default=inf)
+
+    deepest = depth(best)
+    return [part for part in alike if depth(part) <= deepest]
+
+
 def _titles(page: Page, prose: list[float]) -> list[int]:
     """The `h1` blocks, or else the first `h2`, that head text and not, as a site's name, a menu."""
-    following = [block.link_share for block in page.blocks[1:]]
+    shares = [block.link_share for block in page.blocks]
+
+    def starts_menu(number: int) -> bool:
+        return sum(shares[number : number + _MENU_BLOCKS]) > _MENU_BLOCKS - 1
+
+    first_menu = next(filter(starts_menu, range(len(shares))), None)
+
+    def names_site(number: int) -> bool:
+        has_motto = first_menu == number + 2 and page.blocks[number + 1].text[-1] != "."
+        return has_motto or starts_menu(number + 1)
+
     for tag, most in (("h1", None), ("h2", 1)):
         titles = [
             number
             for number, block in enumerate(page.blocks)
-            if block.element.tag == tag and prose[number]
-            if sum(following[number : number + _MENU_BLOCKS]) <= _MENU_BLOCKS - 1
+            if block.element.tag == tag and prose[number] and not names_site(number)
         ]
         if titles:
             return titles[:most]
@@ -223,7 +337,7 @@ def _credits(page: Page, prose: list[float], titles: list[int]) -> Counter[Eleme
     for element in page.elements:
         if element.tag == "article":
             amount = before[element.end] - before[element.start]
-            if 2 * amount > before[-1] or _holds(titles, element.start, element.end):
+            if 2 * amount > before[-1] or _holds(titles, element.start - 1, element.end):
                 credits[element] = amount
     for block, amount in () if credits else zip(page.blocks, prose):
         element = block.element
@@ -235,17 +349,14 @@ def _credits(page: Page, prose: list[float], titles: list[int]) -> Counter[Eleme
     return credits
 
 
-def _title_bonuses(page: Page, prose: list[float], titles: list[int]) -> dict[Element, float]:
+def _title_bonuses(page: Page, paragraphs: list[int], titles: list[int]) -> dict[Element, float]:
     """Favour what lies in the smallest element with a title and one paragraph, and again two."""
-    is_paragraph = (
-        amount > _BYLINE_CHARS and block.element.tag not in HEADINGS
-        for block, amount in zip(page.blocks, prose)
-    )
-    before, homes = [0, *accumulate(is_paragraph)], Counter()
+    homes = Counter()
     for n_paragraphs in (1, 2):
         seeking = {page.blocks[number].element for number in titles}
         for element in filter(seeking.__contains__, reversed(page.elements)):
-            if before[element.end] - before[element.start] >= n_paragraphs:
+            n_held = bisect_left(paragraphs, element.end) - bisect_left(paragraphs, element.start)
+            if n_held >= n_paragraphs:
                 homes[element] += 1
             else:
                 seeking.add(element.parent)

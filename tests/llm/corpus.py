@@ -1,6 +1,7 @@
 """Small corpora for the tests. All words and languages are made up."""
 
-from itertools import product
+from functools import cache
+from itertools import accumulate, product
 from random import Random
 
 import pyarrow as pa
@@ -34,12 +35,17 @@ ODD_TEXTS = [
 ]
 
 
-def prose(random: Random, n_words: int, language: str = "aa") -> str:
-    """Words of one to three syllables, the shorter ones being more frequent."""
+@cache
+def _vocabulary(language: str) -> tuple[list[str], list[float]]:
     syllables = SYLLABLES[language]
     words = ["".join(parts) for size in (1, 2, 3) for parts in product(syllables, repeat=size)]
-    weights = [1 / (rank + 20) for rank in range(len(words))]
-    return " ".join(random.choices(words, weights, k=n_words))
+    return words, list(accumulate(1 / (rank + 20) for rank in range(len(words))))
+
+
+def prose(random: Random, n_words: int, language: str = "aa") -> str:
+    """Words of one to three syllables, the shorter ones being more frequent."""
+    words, weights_so_far = _vocabulary(language)
+    return " ".join(random.choices(words, cum_weights=weights_so_far, k=n_words))
 
 
 def table(spark: SparkSession, ddl: str, rows: list[tuple]) -> DataFrame:
