@@ -9,16 +9,19 @@ Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing" (2012
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snaptrain.operators.keyed import shuffle_partitions
 from snaptrain.sources.scratch import materialize_counting
 
 MAX_DISTANCE = 9
 
+_BITS = 64
 _HALF = 32
 
 
@@ -27,7 +30,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, block_size: int =
 
     `fingerprints` has distinct values in column `fingerprint`, and is read twice. A bucket yields
     fewer pairs than it has members. A crowded one is dealt into blocks of about `block_size`, and
-    every two blocks form a tile of their own, so no task holds it and no link is lost.
+    every two blocks form a tile of their own, so no task holds it and no link is lost. Where those
+    tiles would outnumber the points of a ball around the whole fingerprint, its members meet at
+    these points instead. The entries per fingerprint are thus bounded, however large the crowd.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}.")
@@ -80,24 +85,45 @@ def _into_tiles(halves: DataFrame, max_distance: int, block_size: int) -> DataFr
     # Rarer halves cannot fill a block even if all that reach a bucket come together.
     frequent = halves.groupBy("half").count()
     frequent = frequent.where(F.col("count") > block_size // len(_flips(max_distance)))
-    crowded, (n_crowded,) = materialize_counting(
+    radius = ceil(max_distance / 2)
+    ball_size = sum(comb(_BITS, n_flipped) for n_flipped in range(radius + 1))
+    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    is_dense = n_blocks > ball_size // len(_flips(max_distance))
+    crowded, (n_crowded, n_dense) = materialize_counting(
         _into_buckets(frequent, max_distance)
         .groupBy("bucket")
         .agg(F.ceil(F.sum("count") / block_size).alias("n_blocks"))
         .where("n_blocks > 1"),
         F.lit(True),
+        is_dense,
     )
     entries = _into_buckets(halves, max_distance)
     if not n_crowded:
         return entries.select(F.col("bucket").alias("tile"), "fingerprint")
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    entries = entries.join(crowded, "bucket", "left")
     own = F.pmod(F.xxhash64("fingerprint"), n_blocks)
     tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    return (
-        entries.join(crowded, "bucket", "left")
+    tiles = (
+        entries.where(~is_dense)
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .select(tile.alias("tile"), "fingerprint")
     )
+    if not n_dense:
+        return tiles
+    return tiles.union(_into_balls(entries.where(is_dense), radius))
+
+
+def _into_balls(members: DataFrame, radius: int) -> DataFrame:
+    """Each distinct `fingerprint` with, as `tile`, every value at most `radius` bits away."""
+    # A stated count keeps adaptive execution from giving these few bytes to a single task.
+    spread = members.select("fingerprint").repartition(shuffle_partitions(members), "fingerprint")
+    points = spread.distinct().withColumns({"tile": F.col("fingerprint"), "bit": F.lit(-1)})
+    for _ in range(radius):
+        # Each step flips a higher bit than the last. The one beyond the end stands for none.
+        higher = F.sequence(F.least(F.col("bit") + 1, F.lit(_BITS)), F.lit(_BITS))
+        flipped = F.expr(f"if(bit < {_BITS}, tile ^ shiftleft(1L, bit), tile)")
+        points = points.withColumn("bit", F.explode(higher)).withColumn("tile", flipped)
+    return points.select("tile", "fingerprint")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

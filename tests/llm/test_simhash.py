@@ -46,7 +46,8 @@ def _clouds(random, max_distance):
 
 
 @pytest.mark.parametrize(
-    ("max_distance", "block_size"), [(4, 512), (4, 16), (0, 512), (1, 8), (3, 512), (6, 64)]
+    ("max_distance", "block_size"),
+    [(4, 512), (4, 16), (4, 2), (0, 512), (0, 2), (1, 8), (2, 8), (3, 512), (3, 1), (6, 64)],
 )
 def test_links_connect_just_what_all_close_pairs_connect(spark, max_distance, block_size):
     nodes = _clouds(Random(max_distance), max_distance)
@@ -64,6 +65,14 @@ def test_a_crowded_bucket_is_dealt_into_small_tiles(spark):
     assert tiles.agg(F.max("count")).first()[0] < 150
 
 
+def test_the_entries_of_a_dense_crowd_grow_in_proportion_to_it(spark):
+    for size in (200, 800):
+        halves = spark.range(size).selectExpr("xxhash64(id) AS fingerprint", "7 AS half")
+
+        entries = hamming._into_tiles(halves, max_distance=4, block_size=2)
+        assert entries.count() == size * (1 + 64 + 64 * 63 // 2)
+
+
 def test_groups_equal_a_comparison_of_all_pairs(spark):
     random = Random(1)
     texts = [*ODD_TEXTS, "a b c d", "a b c d e", "a a a a a a", prose(random, 150_000)]
