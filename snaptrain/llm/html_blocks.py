@@ -49,6 +49,14 @@ _RAW_TEXT_ENDS = {
 }
 # Eight digits are beyond any character already, and thousands would make `unescape` raise.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# The older character sets that pages still declare.
+_CHARSET = re.compile(
+    rb"""charset\s*+=\s*+["']?(iso-8859-(?:1[013-6]|[1-9])|windows-125[0-8]|koi8-[ru]|shift_jis"""
+    rb"|euc-jp|euc-kr|gb2312|gbk|gb18030|big5)\b",
+    re.IGNORECASE,
+)
+# Browsers read these two as their supersets.
+_SUPERSETS = {"iso-8859-1": "windows-1252", "gb2312": "gb18030"}
 
 
 class Element:
@@ -99,6 +107,16 @@ class Page(NamedTuple):
     elements: list[Element]
 
 
+def decode_page(html: bytes) -> str:
+    """UTF-8 where the bytes allow it, else the declared character set. Bad bytes become U+FFFD."""
+    try:
+        return html.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        declared = _CHARSET.search(html)
+        charset = declared[1].decode().lower() if declared else "utf-8-sig"
+        return html.decode(_SUPERSETS.get(charset, charset), errors="replace")
+
+
 def parse_page(html: str) -> Page:
     """Read any markup, however broken. Character references are decoded, and `<br>` is a space."""
     html, builder, position = _LONG_NUMBER.sub(r"&#\1", html), _PageBuilder(), 0

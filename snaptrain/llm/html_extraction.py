@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from snaptrain.llm.batches import annotate
 from snaptrain.llm.columns import text_of, utf8_of
-from snaptrain.llm.html_blocks import Block, parse_page
+from snaptrain.llm.html_blocks import Block, decode_page, parse_page
 from snaptrain.llm.html_features import Features, describe_blocks
 from snaptrain.llm.min_cut import source_side
 from snaptrain.sources.scratch import materialize_counting
@@ -53,11 +53,12 @@ def extract_main_text(
 
     White space inside a block becomes one space. `smoothness` is the cost, in log odds, of parting
     two sibling blocks; a block whose costs tie is left out. Null or contentless markup gives an
-    empty text. No other column is read, and repeated rows are each returned.
+    empty text. Binary markup, such as an archive's payload, is read by `decode_page`. No other
+    column is read, and repeated rows are each returned.
     """
 
     def extract(html: bytes) -> tuple[str, int]:
-        text = main_text(html.decode(errors="replace"), weights, smoothness)
+        text = main_text(decode_page(html), weights, smoothness)
         return text, len(text)
 
     return annotate(pages, "text string, n_chars bigint", extract, utf8_of(html_col))
@@ -93,7 +94,7 @@ def fit_block_weights(
     """
 
     def examples(html: bytes, text: str) -> tuple[list]:
-        page, lines = parse_page(html.decode(errors="replace")), set(text.split("\n"))
+        page, lines = parse_page(decode_page(html)), set(text.split("\n"))
         pairs = zip(describe_blocks(page), page.blocks)
         rows = [(list(map(float, traits)), float(block.text in lines)) for traits, block in pairs]
         return (rows,)
