@@ -5,7 +5,6 @@ records in a snapshot of a keyed one. Each feed is summarized once, however many
 """
 
 import json
-import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from typing import Any
@@ -21,6 +20,7 @@ from snaptrain.operators.keyed import shuffle_partitions, skew_join
 from snaptrain.operators.status import COMPLETED, FAILED
 from snaptrain.sources.scratch import materialize
 from snaptrain.training.common import GROUP_KEY
+from snaptrain.training.packing import Packer
 from snaptrain.training.summaries import Outcome, attempt, summarize_feeds
 from snaptrain.training.trainer import Trainer, TrainingRun
 
@@ -38,9 +38,10 @@ def train_custom(
     `runs` also has `group_name`, `asset_version`, `watched`, `inputs` and `run_settings`.
     """
     inputs = materialize(_resolved_inputs(runs, key, assets, trainer))
-    summaries = {"rows": _row_summaries(inputs, rows, trainer)}
+    packer = Packer(trainer)
+    summaries = {"rows": _row_summaries(inputs, rows, trainer, packer)}
     if trainer.record_columns:
-        summaries["records"] = _record_summaries(inputs, changes, trainer)
+        summaries["records"] = _record_summaries(inputs, changes, trainer, packer)
     feeds = inputs.select("run", "slot", F.explode("feeds").alias("kind", "feed"))
     # A run has no more summaries than two for each of its input slots.
     fed = (
@@ -53,7 +54,7 @@ def train_custom(
     def fit_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch["details"].to_pylist(), batch["summaries"].to_pylist())
-            outcomes = [_fit(trainer, details, found or []) for details, found in pairs]
+            outcomes = [_fit(trainer, packer, details, found or []) for details, found in pairs]
             texts = (pa.array(column, pa.string()) for column in zip(*outcomes))
             yield pa.record_batch([batch["run"], *texts], names=["run", "model", "error"])
 
@@ -106,13 +107,17 @@ def _is_held() -> Column:
     return F.isnull("as_of") | (F.col("committed_at") <= F.col("as_of"))
 
 
-def _row_summaries(inputs: DataFrame, rows: DataFrame, trainer: Trainer) -> DataFrame:
+def _row_summaries(
+    inputs: DataFrame, rows: DataFrame, trainer: Trainer, packer: Packer
+) -> DataFrame:
     feeds = inputs.selectExpr("feeds['rows'] AS feed", *GROUP_KEY, "as_of", "summary_settings")
     held = skew_join(rows, feeds.distinct(), GROUP_KEY).where(_is_held())
-    return summarize_feeds(held, trainer.row_columns, trainer.summarize_rows, trainer.merge)
+    return summarize_feeds(held, trainer.row_columns, trainer.summarize_rows, trainer.merge, packer)
 
 
-def _record_summaries(inputs: DataFrame, changes: DataFrame, trainer: Trainer) -> DataFrame:
+def _record_summaries(
+    inputs: DataFrame, changes: DataFrame, trainer: Trainer, packer: Packer
+) -> DataFrame:
     columns = dict.fromkeys([*RECORD_KEY, *CHANGE_ORDER, "op", *trainer.record_columns])
     records = records_in_snapshots(inputs, changes.select(*columns))
     return summarize_feeds(
@@ -120,17 +125,20 @@ def _record_summaries(inputs: DataFrame, changes: DataFrame, trainer: Trainer) -
         trainer.record_columns,
         lambda piece, _: trainer.summarize_records(piece),
         trainer.merge,
+        packer,
     )
 
 
-def _fit(trainer: Trainer, details: dict[str, Any], summaries: list[dict[str, Any]]) -> Outcome:
+def _fit(
+    trainer: Trainer, packer: Packer, details: dict[str, Any], summaries: list[dict[str, Any]]
+) -> Outcome:
     """A run's model as JSON, unless one of its summaries or the fit itself failed."""
     errors = [summary["error"] for summary in summaries if summary["error"]]
     if errors:
         return None, min(errors)
 
     def by_slot(kind: str) -> dict[str, Any]:
-        return {s["slot"]: pickle.loads(s["summary"]) for s in summaries if s["kind"] == kind}
+        return {s["slot"]: packer.unpack(s["summary"]) for s in summaries if s["kind"] == kind}
 
     def fit() -> str:
         run = TrainingRun(

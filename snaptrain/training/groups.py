@@ -12,7 +12,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from snaptrain.operators.keyed import shuffle_partitions, skew_join
 from snaptrain.operators.status import COMPLETED, FAILED
 from snaptrain.sources.scratch import materialize, materialize_counting
 from snaptrain.training.learner import Learner, Recipe
+from snaptrain.training.packing import Packer
 from snaptrain.training.summaries import as_batches, attempt, merge_summaries
 
 _STATES = "feed binary, state binary, model string, error string"
@@ -145,6 +145,7 @@ def _fit_in_tasks(examples: DataFrame, learner: Learner) -> DataFrame:
 
 def _fit_spread(examples: DataFrame, groups: DataFrame, learner: Learner) -> DataFrame:
     """Fit all large `groups` together, pass by pass, on pieces that are stored once."""
+    packer = Packer(learner)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for feed, piece in _pieces(batches):
@@ -152,15 +153,15 @@ def _fit_spread(examples: DataFrame, groups: DataFrame, learner: Learner) -> Dat
 
     def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for feed, *stored in zip(batch["feed"], batch["state"], batch["piece"]):
-                state, data = (pickle.loads(value.as_py()) for value in stored)
+            for feed, packed, piece in zip(batch["feed"], batch["state"], batch["piece"]):
+                state, data = packer.unpack(packed.as_py()), pickle.loads(piece.as_py())
                 yield feed.as_py(), attempt(learner.summarize, state, *data)
 
     def update(state: bytes, summary: bytes) -> dict[str, Any]:
-        state, is_fitted = learner.update(pickle.loads(state), pickle.loads(summary))
+        state, is_fitted = learner.update(packer.unpack(state), packer.unpack(summary))
         if is_fitted:
             return {"model": json.dumps(state, allow_nan=False)}
-        return {"state": cloudpickle.dumps(state)}
+        return {"state": packer.pack(state)}
 
     def update_all(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -171,11 +172,12 @@ def _fit_spread(examples: DataFrame, groups: DataFrame, learner: Learner) -> Dat
 
     pieces = examples.sortWithinPartitions("feed").mapInArrow(pack, "feed binary, piece binary")
     pieces, is_open = materialize(pieces), F.isnotnull("state")
-    states, finished, n_open = groups.withColumn("state", F.lit(pickle.dumps(None))), [], 1
+    states, finished, n_open = groups.withColumn("state", F.lit(packer.pack(None))), [], 1
     while n_open:
         states = states.where(is_open).select("feed", "state")
         fed = skew_join(pieces, states, ["feed"])
-        merged = merge_summaries(fed, summarize, learner.merge, _MERGE_LANES).join(states, "feed")
+        summaries = merge_summaries(fed, summarize, learner.merge, packer, _MERGE_LANES)
+        merged = summaries.join(states, "feed")
         updated = merged.mapInArrow(lambda b: as_batches(update_all(b), _STATE_SCHEMA), _STATES)
         states, (n_open,) = materialize_counting(updated, is_open)
         finished.append(states.where(~is_open))

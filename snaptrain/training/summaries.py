@@ -5,7 +5,6 @@ shuffle. If the user's code raises, the error takes the place of that group's su
 """
 
 import json
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import groupby, islice, pairwise
@@ -14,10 +13,11 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snaptrain.training.packing import Packer
+
 _SCHEMA = "feed binary, summary binary, error string"
 _SUMMARIES_PER_BATCH = 1000
 
@@ -34,9 +34,9 @@ def attempt(function: Callable, *arguments: Any) -> Outcome:
 
 
 def summarize_feeds(
-    data: DataFrame, columns: Sequence[str], summarize: Callable, merge: Callable
+    data: DataFrame, columns: Sequence[str], summarize: Callable, merge: Callable, packer: Packer
 ) -> DataFrame:
-    """One pickled `summary`, or an `error`, for each binary key `feed` in `data`.
+    """One packed `summary`, or an `error`, for each binary key `feed` in `data`.
 
     `summarize` gets the `columns` of at most one Arrow batch of a feed, and the feed's JSON
     `summary_settings`. `merge` combines two summaries.
@@ -51,36 +51,40 @@ def summarize_feeds(
 
     # Rebalancing brings a small feed together in one task and splits a large one over many.
     dealt = data.select("feed", "summary_settings", *columns).hint("rebalance", "feed")
-    return merge_summaries(dealt, summarize_pieces, merge)
+    return merge_summaries(dealt, summarize_pieces, merge, packer)
 
 
 def merge_summaries(
-    data: DataFrame, summarize_pieces: Callable, merge: Callable, lanes: int = 1
+    data: DataFrame, summarize_pieces: Callable, merge: Callable, packer: Packer, lanes: int = 1
 ) -> DataFrame:
-    """The merged `summary`, or an `error`, of each `feed`.
+    """The merged `summary` of each `feed` as `packer` packs it, or an `error`.
 
     `summarize_pieces` turns a task's batches, sorted by feed, into pairs of feed and `Outcome`.
     If a feed may span very many tasks, `lanes` lets that many share the merging before the last.
     """
     merged = data.sortWithinPartitions("feed").mapInArrow(
-        lambda batches: _merge_pieces(summarize_pieces(batches), merge), _SCHEMA
+        lambda batches: _merge_pieces(summarize_pieces(batches), merge, packer), _SCHEMA
     )
     lane = F.spark_partition_id() % lanes
     for keys in [["feed", lane], ["feed"]] if lanes > 1 else [["feed"]]:
         gathered = merged.repartition(*keys).sortWithinPartitions("feed")
-        merged = gathered.mapInArrow(lambda b: _merge_pieces(_load_pieces(b), merge), _SCHEMA)
+        merged = gathered.mapInArrow(
+            lambda batches: _merge_pieces(_load_pieces(batches, packer), merge, packer), _SCHEMA
+        )
     return merged
 
 
-def _load_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, Outcome]]:
+def _load_pieces(
+    batches: Iterable[pa.RecordBatch], packer: Packer
+) -> Iterator[tuple[bytes, Outcome]]:
     for batch in batches:
         for row in batch.to_pylist():
-            summary = None if row["error"] else pickle.loads(row["summary"])
+            summary = None if row["error"] else packer.unpack(row["summary"])
             yield row["feed"], (summary, row["error"])
 
 
 def _merge_pieces(
-    pieces: Iterable[tuple[bytes, Outcome]], merge: Callable
+    pieces: Iterable[tuple[bytes, Outcome]], merge: Callable, packer: Packer
 ) -> Iterator[pa.RecordBatch]:
     """Merge the consecutive pieces of each feed into one row."""
 
@@ -92,7 +96,7 @@ def _merge_pieces(
         for feed, own in groupby(pieces, key=itemgetter(0)):
             summary, error = reduce(combine, (outcome for _, outcome in own))
             if not error:
-                summary, error = attempt(cloudpickle.dumps, summary)
+                summary, error = attempt(packer.pack, summary)
             yield {"feed": feed, "summary": summary, "error": error}
 
     schema = pa.schema({"feed": pa.binary(), "summary": pa.binary(), "error": pa.string()})

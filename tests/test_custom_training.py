@@ -9,6 +9,10 @@ from snaptrain.plans.submission import Submission
 from snaptrain.queries.models import retrain_custom_trainer
 from snaptrain.queries.retraining_sql import RETRAIN_PLAN
 from snaptrain.sources.tables import STATUS_EVENTS
+from snaptrain.training import custom
+from snaptrain.training.moments import Moments
+from snaptrain.training.packing import Packer
+from snaptrain.training.summaries import summarize_feeds
 from snaptrain.training.trainer import GradientDescentTrainer, Trainer
 from tests.comparison import assert_matches_sql
 from tests.rows import STAMP, at, change, config, entry, example, run, values
@@ -145,6 +149,38 @@ def test_gradient_descent_predicts_held_out_rows(workspace_with):
     assert model["rmse"]["holdout"] < 0.12
 
 
+def test_a_summary_is_shuffled_without_the_code_of_its_class(workspace_with, monkeypatch):
+    workspace = workspace_with(
+        retrain_configs=[config(1, WATCHED)],
+        runs=[run("a", inputs={"main": "train:v1"})],
+        assets=CATALOG,
+        training_rows=[example(x1, 2 * x1, x2=0, x3=0, x4=0) for x1 in range(9)],
+    )
+    sizes = []
+
+    def measured(*arguments):
+        summaries = summarize_feeds(*arguments)
+        sizes.extend(map(len, values(summaries, "summary")))
+        return summaries
+
+    monkeypatch.setattr(custom, "summarize_feeds", measured)
+    saved = models.train_with(workspace, GradientDescentTrainer())
+
+    (model,) = map(json.loads, values(saved, "model"))
+    assert model["weights"] == pytest.approx([2, 0, 0, 0])
+    assert max(sizes) < 1000
+
+
+def test_a_summary_may_hold_classes_that_the_trainer_did_not_bring():
+    class Unforeseen:
+        size = 3
+
+    packer = Packer(GradientDescentTrainer())
+
+    moments, other = packer.unpack(packer.pack([Moments.of(np.ones((2, 1))), Unforeseen()]))
+    assert (type(moments), moments.n_rows, other.size) == (Moments, 2, 3)
+
+
 def test_every_planned_group_ends_with_a_model_or_an_error(spark, awkward_dir):
     trained = retrain_custom_trainer(spark, awkward_dir)
 
