@@ -35,6 +35,15 @@ def skew_join(
     return left.join(right, ["_route", *on], how).drop("_route")
 
 
+def lookup_join(many: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner `skew_join` in which a task holds its share of `few`, and `many` only streams by.
+
+    Long keys that many rows repeat compress to almost nothing. Adaptive execution then takes a
+    partition for small that would fill a task's memory in the sort of a merge join.
+    """
+    return skew_join(many, few.hint("shuffle_hash"), on)
+
+
 def product_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner equi-join for keys with many rows on both sides. It reads each side twice.
 

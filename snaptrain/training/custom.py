@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from snaptrain.functions.inputs import path_asset, path_version
 from snaptrain.operators.catalog import ENTRY_KEY
 from snaptrain.operators.changes import CHANGE_ORDER, RECORD_KEY, records_in_snapshots
-from snaptrain.operators.keyed import shuffle_partitions, skew_join
+from snaptrain.operators.keyed import lookup_join, shuffle_partitions, skew_join
 from snaptrain.operators.status import COMPLETED, FAILED
 from snaptrain.sources.scratch import materialize
 from snaptrain.training.common import GROUP_KEY
@@ -111,7 +111,7 @@ def _row_summaries(
     inputs: DataFrame, rows: DataFrame, trainer: Trainer, packer: Packer
 ) -> DataFrame:
     feeds = inputs.selectExpr("feeds['rows'] AS feed", *GROUP_KEY, "as_of", "summary_settings")
-    held = skew_join(rows, feeds.distinct(), GROUP_KEY).where(_is_held())
+    held = lookup_join(rows, feeds.distinct(), GROUP_KEY).where(_is_held())
     return summarize_feeds(held, trainer.row_columns, trainer.summarize_rows, trainer.merge, packer)
 
 

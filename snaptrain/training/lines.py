@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptrain.operators.catalog import ENTRY_KEY, SIDES, last_two_pinned, pinned_entries
-from snaptrain.operators.keyed import product_join, skew_join
+from snaptrain.operators.keyed import lookup_join, product_join, skew_join
 from snaptrain.operators.ordered import interleave, running_max, running_min, running_sum
 from snaptrain.operators.status import COMPLETED, has_status
 from snaptrain.sources.scratch import materialize
@@ -50,7 +50,7 @@ def train_planned(plan: DataFrame, assets: DataFrame, rows: DataFrame) -> DataFr
     snapshot = [*GROUP_KEY, "until"]
     slope = F.try_divide(F.covar_pop(FEATURE, LABEL), F.var_pop(FEATURE))
     fits = (
-        skew_join(_points(rows), requests.select(snapshot).distinct(), GROUP_KEY)
+        lookup_join(_points(rows), requests.select(snapshot).distinct(), GROUP_KEY)
         .where(F.unix_micros("committed_at") <= F.col("until"))
         .groupBy(snapshot)
         .agg(
@@ -136,7 +136,7 @@ def retrain_gain(assets: DataFrame, rows: DataFrame) -> DataFrame:
 
     versions = (F.col(side)["asset_version"].alias(f"{side}_version") for side in SIDES)
     return (
-        skew_join(points, materialize(rivals), GROUP_KEY)
+        lookup_join(points, materialize(rivals), GROUP_KEY)
         .where(F.col("committed_at") > F.col("cutoff"))
         .groupBy("asset_name", "model_group", *versions)
         .agg(F.count("*").alias("n_test"), *map(rmse, SIDES))

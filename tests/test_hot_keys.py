@@ -14,7 +14,8 @@ from snaptrain.operators.ordered import OrderedGroups
 from snaptrain.sources.tables import ASSETS, BATCHES, RETRAIN_CONFIGS, RUNS, TRAINING_ROWS
 from snaptrain.training import lines
 from tests.comparison import assert_same_frames
-from tests.rows import STAMP, batch, config, entry, example, run, values
+from tests.plans import plan_metric
+from tests.rows import STAMP, at, batch, config, entry, example, run, values
 
 N_ROWS = 20_000
 
@@ -85,6 +86,21 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_totals(skewed, how):
     assert _largest_task(split) < N_ROWS / 4 and _largest_task(plain) > N_ROWS / 2
 
 
+def test_rows_meet_their_lines_without_being_held_in_a_sort(workspace_with, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    workspace = workspace_with(
+        assets=[entry("a", "1"), entry("a", "2", at(1))],
+        training_rows=[example(x1, -x1, committed_at=at(x1 % 3)) for x1 in range(900)],
+    )
+
+    gain = lines.retrain_gain(workspace.read(ASSETS), workspace.read(TRAINING_ROWS))
+
+    (found,) = gain.collect()
+    assert (found.n_test, found.old_rmse, found.new_rmse) == pytest.approx((300, 0, 0), abs=1e-8)
+    assert plan_metric(gain, "Exchange", "recordsRead") >= 300
+    assert plan_metric(gain, "Sort", "peakMemory") == 0
+
+
 def test_serial_numbers_are_unique_nearly_dense_and_repeatable(skewed):
     numbered = with_serial(skewed, "serial", ["key", "id"], above=100)
 
