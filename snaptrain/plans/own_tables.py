@@ -1,5 +1,6 @@
 """Version a table of your own where it lies, with whatever columns it has, and train on it."""
 
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -111,15 +112,35 @@ def model_errors(trained: Trained, label: str) -> DataFrame:
     return trained.models.join(errors, "model_group", "left").fillna(0, "n_later")
 
 
-def train_estimator(workspace: Workspace, name: str, version: str, estimator: Estimator) -> None:
-    """Fit an MLlib estimator or pipeline on all of one asset version, and save the model."""
-    model = Pipeline(stages=[estimator]).fit(read_asset(workspace, name, version))
+def train_estimator(
+    workspace: Workspace, name: str, version: str, estimator: Estimator, task_rows: int = 500_000
+) -> None:
+    """Fit an MLlib estimator or pipeline on all of one asset version, and save the model.
+
+    MLlib caches each partition at many times its size on disk and reads it in every pass, so
+    partitions of more than `task_rows` rows are split first.
+    """
+    rows = _in_small_partitions(read_asset(workspace, name, version), task_rows)
+    model = Pipeline(stages=[estimator]).fit(rows)
     location = workspace.path("estimators", uuid.uuid4().hex)
     model.save(location)
     entry = workspace.spark.range(1).select(*map(F.lit, (name, version, location)))
     workspace.upsert(ESTIMATOR_MODELS, entry.toDF(*ESTIMATOR_MODELS.columns))
 
 
+def _in_small_partitions(rows: DataFrame, task_rows: int) -> DataFrame:
+    """All `rows` of a scan, dealt anew if one of its partitions has more than `task_rows`."""
+    sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    n_rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if not n_rows or largest <= task_rows:
+        return rows
+    n_tasks = max(math.ceil(n_rows / task_rows), rows.sparkSession.sparkContext.defaultParallelism)
+    # Dealt and ordered by their place in the scan, equal rows spread out, and a seeded estimator
+    # meets the rows in the same order however the shuffle delivers them.
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    return placed.repartition(n_tasks, "_place").sortWithinPartitions("_place").drop("_place")
+
+
 def load_estimator_model(workspace: Workspace, name: str, version: str) -> PipelineModel:
     """The model that `train_estimator` saved last for an asset version."""
     is_wanted = (F.col("asset_name") == name) & (F.col("asset_version") == version)

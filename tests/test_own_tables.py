@@ -1,11 +1,13 @@
+from collections import Counter
 from datetime import UTC, datetime
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
 from snaptrain.operators.profiling import profile_columns
 from snaptrain.plans import own_tables
@@ -102,6 +104,28 @@ def test_an_estimator_is_fitted_on_the_pinned_rows_and_loaded_again(spark, works
     assert values(scored, "prediction") == [pytest.approx(11)]
 
 
+def test_an_estimator_gets_all_rows_of_a_large_file_in_small_tasks(spark, workspace_with, sales):
+    rows = spark.range(600_000, numPartitions=1).selectExpr(
+        "id % 2 AS area", "map('a', 1) AS tags", "DATE '2025-01-01' AS booked"
+    )
+    rows.write.parquet(sales.location)
+    workspace, tasks, areas = workspace_with(), Counter(), Counter()
+    version = own_tables.register_tables(workspace, [sales], NEW_YEAR)
+
+    class Counting(Estimator):
+        def _fit(self, dataset):
+            assert dataset.dtypes == rows.dtypes
+            seen = dataset.select("area", F.spark_partition_id().alias("task")).toArrow()
+            tasks.update(seen["task"].to_pylist())
+            areas.update(seen["area"].to_pylist())
+            return VectorAssembler(inputCols=["area"], outputCol="features")
+
+    own_tables.train_estimator(workspace, sales.pinned_name, version, Counting())
+
+    assert areas == {0: 300_000, 1: 300_000}
+    assert max(tasks.values()) <= 500_000
+
+
 def test_a_profile_counts_equal_numbers_once(spark):
     rows = spark.sql(
         "FROM VALUES (0D), (-0D), (double('nan')), (double('nan')), (NULL) AS t(`a.b`) SELECT *"
