@@ -1,20 +1,42 @@
 """What a table of any schema holds."""
 
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per `column_name`, its `position` from 1, `n_rows`, `n_nulls` and `n_distinct`."""
-    numbered = rows.toDF(*(f"c{position}" for position in range(1, len(rows.columns) + 1)))
-    profiles = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("position"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull(f"c{position}")).alias("n_nulls"),
-            F.count_distinct(f"c{position}").alias("n_distinct"),
+    """Per `column_name`, its `position` from 1, `n_rows`, `n_nulls` and `n_distinct`.
+
+    Columns of one type are counted together, as pairs of column and value. With a distinct count
+    for each in one aggregation, Spark would make a row as wide as the table for every value.
+    """
+    positions, by_type = range(1, len(rows.columns) + 1), defaultdict(list)
+    for position, field in zip(positions, rows.schema):
+        by_type[field.dataType].append(position)
+    numbered = rows.toDF(*(f"c{position}" for position in positions))
+    # These keep the columns of an empty table in the result.
+    zeros = rows.sparkSession.range(1, positions.stop, numPartitions=1).selectExpr(
+        "int(id) AS position", "true AS is_null", "0L AS count"
+    )
+    counts = reduce(DataFrame.union, (_value_counts(numbered, p) for p in by_type.values()), zeros)
+    return (
+        counts.groupBy("position")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(F.when(F.col("is_null"), F.col("count"))).alias("n_nulls"),
+            F.count_if(~F.col("is_null")).alias("n_distinct"),
         )
-        for position, name in enumerate(rows.columns, start=1)
+        .select(F.element_at(F.lit(rows.columns), F.col("position")).alias("column_name"), "*")
     )
-    return numbered.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
+def _value_counts(numbered: DataFrame, positions: Sequence[int]) -> DataFrame:
+    """For each different value in the columns at `positions`, its `count` and if it `is_null`."""
+    pairs = ", ".join(f"{position}, c{position}" for position in positions)
+    cells = numbered.selectExpr(f"stack({len(positions)}, {pairs}) AS (position, value)")
+    counts = cells.groupBy("position", "value").count()
+    return counts.selectExpr("position", "value IS NULL AS is_null", "count")
